@@ -1,0 +1,76 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+HOT_KEY_SHARE = 0.001
+_FIELD_OVERHEAD_BYTES = 16
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
+Combiner = Callable[[Column], Column]
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join unaggregated ``rows`` to a ``lookup`` that has few rows per key but grows with the data.
+
+    The lookup is measured first. Within the session's ``spark.sql.autoBroadcastJoinThreshold`` it
+    is broadcast and ``rows`` are not shuffled at all; beyond that, :func:`join_salted` takes over.
+    """
+    limit = _broadcast_limit(rows.sparkSession)
+    if limit > 0 and _size_in_bytes(lookup) <= limit:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_salted(rows, lookup, on, how)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left, semi or anti join that spreads each hot key of ``rows`` over all tasks.
+
+    A frequent-items sketch names at most ``1 / HOT_KEY_SHARE`` keys, among them every key above
+    that share. Only their lookup rows are replicated. A row's salt comes from its values and its
+    input partition, so exact copies spread too and a retried task salts as it did before.
+    """
+    key = F.xxhash64(*on)
+    hot_keys = rows.select(key.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    is_hot = key.isin(hot_keys)
+    n_salts = _shuffle_partitions(rows.sparkSession)
+    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(n_salts))).otherwise(0)
+    all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
+    replicated = lookup.withColumn("_salt", F.explode(all_salts))
+    return rows.withColumn("_salt", salt).join(replicated, [*on, "_salt"], how).drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame, by: Sequence[str], spread: str, **totals: tuple[Combiner, Column]
+) -> DataFrame:
+    """Give each row totals over its group, as a window would, without moving a group to one task.
+
+    Each total is ``name=(combiner, value)`` with ``F.sum``, ``F.min`` or ``F.max`` as combiner.
+    Groups are cut into slices by a hash of the column ``spread``; only the slices' subtotals meet,
+    and each slice gets the total back. The columns ``by`` must not be null.
+    """
+    n_slices = _shuffle_partitions(rows.sparkSession)
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread), F.lit(n_slices)))
+    subtotals = sliced.groupBy(*by, "_slice").agg(
+        *[combine(value).alias(name) for name, (combine, value) in totals.items()]
+    )
+    group = Window.partitionBy(*by)
+    per_slice = subtotals.withColumns({name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()})
+    return sliced.join(per_slice, [*by, "_slice"]).select(*rows.columns, *totals)
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    widths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in rows.columns]
+    return rows.agg(F.sum(sum(widths) + _FIELD_OVERHEAD_BYTES * len(widths))).first()[0] or 0
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** _SIZE_UNITS.index(unit)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
