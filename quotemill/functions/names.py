@@ -1,4 +1,4 @@
-"""Company names reduced to what stays the same across spellings."""
+"""Names reduced to what stays the same across spellings, or to what a file system accepts."""
 
 import html
 import unicodedata
@@ -23,6 +23,15 @@ _HTML_ESCAPES = ("&amp;", "&#39;", "&apos;", "&quot;", "&nbsp;")
 # The Unicode blocks of accented Latin letters and of full-width forms.
 _FOLDED_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00), range(0xFF01, 0xFF5F))
 
+_READABLE_LENGTH = 40
+_DIGEST_LENGTH = 16
+
+
+def folder_name(name: Column) -> Column:
+    """A short, safe folder name that keeps apart even names that differ only in case or blanks."""
+    readable = F.substring(F.regexp_replace(F.lower(name), "[^a-z0-9]+", "-"), 1, _READABLE_LENGTH)
+    return F.concat(readable, F.lit("_"), F.substring(F.md5(name), 1, _DIGEST_LENGTH))
+
 
 def name_words(name: Column) -> Column:
     """The words of a name, in upper case, without accents or punctuation, and abbreviated."""

@@ -1,9 +1,10 @@
 """Rewriting the history for other readers: compacted, or as CSV folders per sector and year."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import exact_sum
+from quotemill.functions.names import folder_name
 from quotemill.operators.directory import label_quotes, stock_attribute
 from quotemill.operators.quotes import is_usable, one_quote_per_day
 from quotemill.operators.summaries import with_bigint_volume
@@ -14,8 +15,6 @@ from quotemill.sources.versions import VersionedFolder
 LINES_PER_FILE = 2_000_000
 
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_READABLE_LENGTH = 40
-_DIGEST_LENGTH = 16
 
 
 def compact_daily_quotes(prices: DataFrame, output_dir: str) -> DataFrame:
@@ -34,8 +33,7 @@ def export_sector_files(prices: DataFrame, stocks: DataFrame, path: str) -> str:
     The table ``sectors`` beside the files maps folder names back to sectors. An export takes the
     place of the one before it as a whole. Returns the folder of this one.
     """
-    folder = _folder_name(F.col("sector"))
-    listings = stock_attribute(stocks, "sector").withColumn("folder", folder)
+    listings = stock_attribute(stocks, "sector").withColumn("folder", folder_name(F.col("sector")))
     quotes = label_quotes(prices, listings, "folder").select(*PRICE_COLUMNS, "folder", "year")
     with VersionedFolder(prices.sparkSession, path).commit(keep_earlier=False) as export:
         listings.select("folder", "sector").distinct().write.parquet(f"{export}/sectors")
@@ -66,9 +64,3 @@ def control_totals(quotes: DataFrame) -> DataFrame:
         F.max("close").alias("max_close"),
     )
     return with_bigint_volume(totals)
-
-
-def _folder_name(sector: Column) -> Column:
-    """A name that is safe on any file system and keeps apart sectors that differ only in case or blanks."""
-    readable = F.substring(F.regexp_replace(F.lower(sector), "[^a-z0-9]+", "-"), 1, _READABLE_LENGTH)
-    return F.concat(readable, F.lit("_"), F.substring(F.sha2(sector, 256), 1, _DIGEST_LENGTH))

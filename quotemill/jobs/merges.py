@@ -12,10 +12,10 @@ from quotemill.functions.dates import trade_year
 from quotemill.operators.directory import stock_attribute
 from quotemill.operators.listings import CHANGE_ORDER, is_delisting, last_changes
 from quotemill.operators.quotes import in_years, price_columns
-from quotemill.operators.skew import join_lookup
-from quotemill.operators.summaries import ticker_year_summary
+from quotemill.operators.summaries import in_ticker_years, ticker_year_summary
 from quotemill.operators.updates import MESSAGE_ORDER, is_withdrawal, untouched_rows, winning_updates
 from quotemill.sources.schemas import LISTING_ATTRIBUTES, LISTING_CHANGES, PRICE_COLUMNS, PRICE_UPDATES, STOCK_COLUMNS
+from quotemill.sources.scratch import checkpoint
 from quotemill.sources.tables import MAX_PENDING_CHANGES, KeyedTable, Table, UpdatedTable
 
 
@@ -83,9 +83,7 @@ class TickerYears(KeyedTable):
 
         ``history`` must already include the updates, as :meth:`PriceHistory.read` does.
         """
-        year = trade_year(F.col("date")).alias("year")
-        touched = updates.select("ticker", year).distinct()
+        touched = checkpoint(updates.select("ticker", trade_year(F.col("date")).alias("year")).distinct())
         years = touched.agg(F.collect_set("year")).first()[0]
         if years:
-            quotes = price_columns(in_years(history, years)).select("*", year)
-            self.upsert(ticker_year_summary(join_lookup(quotes, touched, touched.columns, "left_semi")), touched)
+            self.upsert(ticker_year_summary(in_ticker_years(price_columns(in_years(history, years)), touched)), touched)

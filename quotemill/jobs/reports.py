@@ -34,8 +34,8 @@ class Report(IntEnum):
 _USING_DIRECTORY = (Report.SECTOR, Report.TREND)
 
 
-class MalformedInputError(ValueError):
-    """A strict run met malformed lines."""
+class InputError(ValueError):
+    """An input is missing, or a strict run met malformed lines."""
 
 
 def ticker_lines(figures: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ class ReportJob:
     @cached_property
     def _stocks(self) -> Load:
         if self._stocks_path is None:
-            raise ValueError("The sector and trend reports need the directory files.")
+            raise InputError("The sector and trend reports need the directory files.")
         return self._load("stocks", load_stocks, self._stocks_path, STOCK_COLUMNS, used_by=_USING_DIRECTORY)
 
     def _load(
@@ -135,7 +135,7 @@ class ReportJob:
         else:
             load = loader(self._spark, csv_path, table_path, columns)
         if self._strict and load.n_malformed:
-            raise MalformedInputError(f"{csv_path} has {load.n_malformed} malformed lines; see {table_path}.")
+            raise InputError(f"{csv_path} has {load.n_malformed} malformed lines; see {table_path}.")
         return load
 
     def _tally(self, report: Report, inputs: Sequence[Load]) -> DataFrame:

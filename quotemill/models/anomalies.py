@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.numbers import is_finite
 from quotemill.operators.directory import with_sector
 from quotemill.operators.skew import join_lookup
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import checkpoint, materialize
 
 # Log moves per day: what is assumed of a ticker without a sector, and the least assumed of any.
 DEFAULT_MOVE = 0.01
@@ -39,7 +39,7 @@ def suspect_quotes(prices: DataFrame, stocks: DataFrame, min_score: float = 20.0
     close, expected = F.col("close"), F.exp((F.col("floor") + F.col("ceiling")) / 2)
     reason = F.when(close <= 0, "not_positive").when(close > expected, "too_high").otherwise("too_low")
     return (
-        join_lookup(quotes, materialize(suspect_days), ["ticker", "date"])
+        join_lookup(quotes, checkpoint(suspect_days), ["ticker", "date"])
         .withColumns({"expected_close": expected, "score": _score(close), "reason": reason})
         .where((close <= 0) | (F.col("score") >= min_score))
         .groupBy("ticker", "date", "close", "expected_close", "score", "reason")
@@ -47,6 +47,12 @@ def suspect_quotes(prices: DataFrame, stocks: DataFrame, min_score: float = 20.0
     )
 
 
+def without_suspects(prices: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The history without the rows that :func:`suspect_quotes` has listed."""
+    key = ["ticker", "date", "close"]
+    return join_lookup(prices, checkpoint(suspects.select(*key)), key, "left_anti").select(*prices.columns)
+
+
 def _score(close: Column) -> Column:
     """Moves grow with the square root of time, so distant neighbours allow a wider margin."""
     outside = F.greatest(F.col("floor") - F.log(close), F.log(close) - F.col("ceiling"))
@@ -83,10 +89,10 @@ def _middle_level(three_days: WindowSpec) -> Column:
 
 def _usual_moves(days: DataFrame, stocks: DataFrame) -> DataFrame:
     """Each ticker's median move, leaning on its sector's while it has few days of its own."""
-    own = days.groupBy("ticker").agg(F.median("move").alias("own_move"), F.count("move").alias("n_moves"))
+    own = checkpoint(days.groupBy("ticker").agg(F.median("move").alias("own_move"), F.count("move").alias("n_moves")))
     members = with_sector(own, stocks)
     sectors = members.groupBy("sector").agg(F.percentile_approx("own_move", 0.5).alias("sector_move"))
-    priors = members.join(sectors, "sector").groupBy("ticker").agg(F.max("sector_move").alias("sector_move"))
+    priors = join_lookup(members, sectors, ["sector"]).groupBy("ticker").agg(F.max("sector_move").alias("sector_move"))
     own_part = F.coalesce(F.col("own_move") * F.col("n_moves"), F.lit(0.0))
     sector_part = F.coalesce("sector_move", F.lit(DEFAULT_MOVE)) * SECTOR_WEIGHT
     usual = F.greatest((own_part + sector_part) / (F.col("n_moves") + SECTOR_WEIGHT), F.lit(MIN_MOVE))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import finite_or_null
 from quotemill.operators.companies import TREND_YEARS
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import checkpoint
 
 
 class TrendClusters(NamedTuple):
@@ -31,7 +31,7 @@ def trend_clusters(
     """
     columns = [f"pct_{year}" for year in years]
     by_year = changes.groupBy("name").pivot("year", list(years)).agg(F.max("avg_pct_change"))
-    points = materialize(by_year.toDF("name", *columns).dropna(subset=columns))
+    points = checkpoint(by_year.toDF("name", *columns).dropna(subset=columns))
 
     cluster = _median_cell(points, columns)
     centres = _centres(points, columns, cluster).collect()
@@ -56,8 +56,10 @@ def _centres(points: DataFrame, columns: Sequence[str], cluster: Column, *extra:
 
 
 def _nearest(centres: Sequence[Row], columns: Sequence[str]) -> Column:
-    def candidate(centre: Row) -> Column:
-        distance = sum((F.col(name) - centre[name]) ** 2 for name in columns)
-        return F.struct(distance.alias("distance"), F.lit(centre["cluster"]).alias("cluster"))
+    """The cluster of the nearest centre. Written as SQL, which is far quicker to build on every pass."""
 
-    return F.array_min(F.array(*map(candidate, centres)))["cluster"]
+    def candidate(centre: Row) -> str:
+        distance = " + ".join(f"pow({name} - {centre[name]!r}D, 2)" for name in columns)
+        return f"struct({distance} AS distance, {centre['cluster']} AS cluster)"
+
+    return F.expr(f"array_min(array({', '.join(map(candidate, centres))})).cluster")

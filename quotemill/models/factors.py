@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import dot
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import checkpoint
 
 MIN_VARIANCE_SHARE = 1e-6
 
@@ -41,7 +41,7 @@ def return_factors(profiles: DataFrame, months: Sequence[datetime.date], k: int
     nothing are left out, so identical profiles give no rows.
     """
     spark = profiles.sparkSession
-    profiles = materialize(profiles)
+    profiles = checkpoint(profiles)
     components = _fit(profiles, k)
     if not components:
         return ReturnFactors(spark.createDataFrame([], _SCORES), spark.createDataFrame([], _WEIGHTS))

@@ -16,7 +16,8 @@ from quotemill.functions.dates import Day, day_literal
 from quotemill.functions.numbers import clamp
 from quotemill.operators.directory import with_sector
 from quotemill.operators.quotes import PERIOD_END, daily_volumes
-from quotemill.sources.scratch import materialize
+from quotemill.operators.skew import with_group_totals
+from quotemill.sources.scratch import checkpoint, materialize
 
 # Just enough regularisation to keep the fit defined when features coincide.
 RIDGE = 1e-6
@@ -55,14 +56,14 @@ def next_year_change_forecast(summary: DataFrame, stocks: DataFrame, test_from:
     """
     log_change = clamp(F.log(F.col("last_close")) - F.log(F.col("first_close")), MAX_LOG_CHANGE)
     log_volume = F.log1p(F.greatest(F.col("volume_sum").cast("double") / F.col("n_rows"), F.lit(0.0)))
-    years = materialize(
+    years = checkpoint(
         summary.select("ticker", "year", "pct_change", log_change.alias("change"), log_volume.alias("volume")).where(
             F.col("change").isNotNull()
         )
     )
     history = Window.partitionBy("ticker").orderBy("year")
     year_after = history.rangeBetween(1, 1)
-    examples = materialize(
+    examples = checkpoint(
         years.join(_sector_changes(years, stocks), ["ticker", "year"], "left").select(
             "ticker",
             (F.col("year") + 1).alias("next_year"),
@@ -94,10 +95,9 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 
 def _sector_changes(years: DataFrame, stocks: DataFrame) -> DataFrame:
     """Per ticker and year, the mean change of its sector, or of its sectors if it has several."""
-    members = with_sector(years, stocks)
-    sectors = members.groupBy("sector", "year").agg(F.avg("change").alias("sector_change"))
-    peers = members.join(sectors, ["sector", "year"])
-    return peers.groupBy("ticker", "year").agg(F.avg("sector_change").alias("sector_change"))
+    totals = {"total": (F.sum, F.col("change")), "size": (F.sum, F.lit(1))}
+    members = with_group_totals(with_sector(years, stocks), ["sector", "year"], spread="ticker", **totals)
+    return members.groupBy("ticker", "year").agg(F.avg(F.col("total") / F.col("size")).alias("sector_change"))
 
 
 def _fit_linear(rows: DataFrame, features: Mapping[str, Column], label: Column) -> Column:

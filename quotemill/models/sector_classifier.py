@@ -15,7 +15,7 @@ from quotemill.functions.numbers import clamp, denoise
 from quotemill.operators.directory import UNCLASSIFIED
 from quotemill.operators.resampling import monthly_returns
 from quotemill.operators.skew import join_lookup
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import checkpoint
 
 # A larger monthly move is mostly a split or a recording error, and says no more about the sector.
 MAX_MOVE = 0.2
@@ -32,7 +32,7 @@ def predict_sectors(prices: DataFrame, stocks: DataFrame) -> DataFrame:
     A sector is known if the directory gives exactly one real one. The prediction is null only when
     no other ticker has a known sector.
     """
-    tickers = materialize(_known_sectors(stocks).join(prices.select("ticker").distinct(), "ticker"))
+    tickers = checkpoint(_known_sectors(stocks).join(prices.select("ticker").distinct(), "ticker"))
     evidence = _name_evidence(tickers, stocks).unionByName(_move_evidence(tickers, prices), allowMissingColumns=True)
     predictions = (
         evidence.groupBy("ticker", "sector")
@@ -41,7 +41,7 @@ def predict_sectors(prices: DataFrame, stocks: DataFrame) -> DataFrame:
         .groupBy("ticker")
         .agg(F.max(F.struct("score", "sector"))["sector"].alias("predicted_sector"))
     )
-    return materialize(tickers.join(predictions, "ticker", "left"))
+    return checkpoint(tickers.join(predictions, "ticker", "left"))
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def _labelled(rows: DataFrame) -> DataFrame:
 def _name_evidence(tickers: DataFrame, stocks: DataFrame) -> DataFrame:
     """The log ``prior`` of every sector, and each word's log odds for the sectors that use it."""
     words_of_name = F.array_append(name_words(F.coalesce("name", F.lit(""))), _ANY_NAME)
-    words = materialize(stocks.select("ticker", F.explode(words_of_name).alias("word")).distinct().join(tickers, "ticker"))
+    words = checkpoint(stocks.select("ticker", F.explode(words_of_name).alias("word")).distinct().join(tickers, "ticker"))
     sizes = _labelled(tickers).groupBy("sector").agg(F.count("*").alias("size"))
     counts = _labelled(words).groupBy("word", "sector").agg(F.count("*").alias("uses")).join(sizes, "sector")
 
@@ -92,7 +92,7 @@ def _name_evidence(tickers: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def _move_evidence(tickers: DataFrame, prices: DataFrame) -> DataFrame:
     """How much better each sector's mean move explains a ticker's month than the market's does."""
-    moves = materialize(
+    moves = checkpoint(
         monthly_returns(prices)
         .select("ticker", "month", clamp(F.col("return"), MAX_MOVE).alias("move"))
         .join(tickers, "ticker")

@@ -7,7 +7,7 @@ from quotemill.functions.names import name_key
 from quotemill.operators.graph import edges_within, follow_pointers, with_component
 from quotemill.operators.listings import is_delisting, last_changes
 from quotemill.operators.skew import join_lookup, with_group_totals
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import checkpoint
 
 # In a shorter name key, one letter is too much of the name to be put down to a slip.
 MIN_LENGTH_FOR_TYPOS = 8
@@ -26,7 +26,7 @@ def company_families(stocks: DataFrame, changes: DataFrame) -> DataFrame:
     ``n_tickers`` and ``n_names`` give the family's size. Every name is counted at its lowest
     ticker, which leaves a graph of tickers alone.
     """
-    links = materialize(
+    links = checkpoint(
         with_group_totals(ticker_names(stocks, changes), ["name"], spread="ticker", lowest=(F.min, F.col("ticker")))
         .select("ticker", "lowest")
     )
@@ -42,7 +42,7 @@ def ticker_successors(changes: DataFrame) -> DataFrame:
 
     ``outcome`` says whether that symbol is ``live`` or ``delisted``, or that the path is a ``loop``.
     """
-    retired = materialize(
+    retired = checkpoint(
         last_changes(changes.select("ticker", "effective_date", "change_id", "op", "successor"))
         .where(is_delisting())
         .select("ticker", "successor")
@@ -61,7 +61,7 @@ def match_company_names(stocks: DataFrame, changes: DataFrame) -> DataFrame:
     are one slip of the pen apart and one ticker has carried both. Without that ticker, a single
     letter may well tell two companies apart. ``n_spellings`` counts the company's names.
     """
-    links = materialize(ticker_names(stocks, changes).withColumn("key", name_key(F.col("name"))))
+    links = checkpoint(ticker_names(stocks, changes).withColumn("key", name_key(F.col("name"))))
     names = links.groupBy("name", F.md5("key").alias("key_id")).agg(F.sum("n_rows").alias("n_rows"))
     companies = with_component(names, "key_id", _typo_edges(links), "company")
     preference = F.struct((-F.col("n_rows")).alias("rarity"), F.length("name").alias("length"), "name")
@@ -73,7 +73,7 @@ def match_company_names(stocks: DataFrame, changes: DataFrame) -> DataFrame:
 def with_canonical_names(stocks: DataFrame, matches: DataFrame) -> DataFrame:
     """The directory with each name replaced by its match from :func:`match_company_names`."""
     respelled = matches.where(F.col("name") != F.col("canonical_name")).select("name", "canonical_name")
-    matched = join_lookup(stocks, materialize(respelled), ["name"], "left")
+    matched = join_lookup(stocks, checkpoint(respelled), ["name"], "left")
     return matched.withColumn("name", F.coalesce("canonical_name", "name")).select(*stocks.columns)
 
 

@@ -12,24 +12,24 @@ from pyspark.sql import functions as F
 from quotemill.operators.companies import TREND_YEARS
 from quotemill.operators.graph import with_component
 from quotemill.operators.skew import join_lookup, with_group_totals
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import checkpoint
 
 
 def near_trend_peers(signatures: DataFrame, n_years: int = len(TREND_YEARS), tolerance: int = 1) -> DataFrame:
     """For each company, how many others have its trend and how many are within ``tolerance`` every year."""
-    companies = materialize(signatures.select("name", "signature"))
+    companies = checkpoint(signatures.select("name", "signature"))
     counts = (
         _adjacent_cells(_cells(companies), n_years, tolerance)
         .groupBy("signature")
         .agg((F.max("size") - 1).alias("n_same"), (F.sum("other_size") - 1).alias("n_near"))
     )
-    return join_lookup(companies, materialize(counts), ["signature"]).select("name", *counts.columns)
+    return join_lookup(companies, checkpoint(counts), ["signature"]).select("name", *counts.columns)
 
 
 def near_trend_clusters(signatures: DataFrame, n_years: int = len(TREND_YEARS), tolerance: int = 1) -> DataFrame:
     """Each company's ``cluster``: the lowest name that a chain of near trends leads to."""
-    companies = materialize(signatures.select("name", "signature"))
-    cells = materialize(_cells(companies))
+    companies = checkpoint(signatures.select("name", "signature"))
+    cells = checkpoint(_cells(companies))
     edges = _adjacent_cells(cells, n_years, tolerance).select("first_name", "other_first_name")
     clusters = with_group_totals(
         with_component(cells, "first_name", edges, "cluster"),
@@ -37,7 +37,7 @@ def near_trend_clusters(signatures: DataFrame, n_years: int = len(TREND_YEARS),
         spread="signature",
         n_companies=(F.sum, F.col("size")),
     ).select("signature", "cluster", "n_companies")
-    return join_lookup(companies, materialize(clusters), ["signature"]).drop("signature")
+    return join_lookup(companies, checkpoint(clusters), ["signature"]).drop("signature")
 
 
 def _cells(companies: DataFrame) -> DataFrame:
@@ -46,9 +46,8 @@ def _cells(companies: DataFrame) -> DataFrame:
 
 def _adjacent_cells(cells: DataFrame, n_years: int, tolerance: int) -> DataFrame:
     """Each cell beside every occupied cell around it, itself included, as columns ``other_*``."""
-    steps = itertools.product(range(-tolerance, tolerance + 1), repeat=n_years)
-    around = [
-        F.array(*[F.try_add(F.col("signature")[year], F.lit(move)) for year, move in enumerate(step)]) for step in steps
-    ]
+    steps = [list(step) for step in itertools.product(range(-tolerance, tolerance + 1), repeat=n_years)]
+    around = F.array(*[F.try_add(F.col("signature")[year], F.col("step")[year]) for year in range(n_years)])
     others = cells.toDF(*[f"other_{name}" for name in cells.columns])
-    return cells.withColumn("other_signature", F.explode(F.array(*around))).join(others, "other_signature")
+    probes = cells.withColumn("step", F.explode(F.lit(steps))).withColumn("other_signature", around)
+    return probes.join(others, "other_signature")

@@ -23,6 +23,11 @@ def price_columns(prices: DataFrame) -> DataFrame:
     return prices.select(*REPORT_COLUMNS)
 
 
+def adjusted_prices(prices: DataFrame) -> DataFrame:
+    """The history with the adjusted close as ``close``, to run any report net of splits and dividends."""
+    return prices.withColumn("close", F.col("adj_close"))
+
+
 def in_period(prices: DataFrame, start: Day | None = PERIOD_START, end: Day | None = PERIOD_END) -> DataFrame:
     """Rows dated from ``start`` through ``end``. ``None`` leaves that side open."""
     if start is not None:

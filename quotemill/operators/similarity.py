@@ -17,7 +17,7 @@ from quotemill.operators import kernels
 from quotemill.operators.directory import classified
 from quotemill.operators.ranking import top_per_group
 from quotemill.operators.skew import join_lookup
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import checkpoint
 
 TILE_SIZE = 20_000
 MAX_REGIONS = 32_768
@@ -31,7 +31,7 @@ def industry_peers(profiles: DataFrame, stocks: DataFrame, k: int = 5, tile_size
     industry; where that is too much, use :func:`similar_tickers`.
     """
     industries = classified(stocks, "industry").withColumnRenamed("industry", "cell")
-    members = materialize(_varying(profiles).join(industries, "ticker"))
+    members = checkpoint(_varying(profiles).join(industries, "ticker"))
     peers = _best(_compare_in_cells(members, members, k, tile_size), ["cell", "ticker"], k)
     return peers.withColumnRenamed("cell", "industry")
 
@@ -44,7 +44,7 @@ def similar_tickers(profiles: DataFrame, k: int = 5, recall: float = 0.96, tile_
     nearest few regions. How many is measured rather than assumed: enough to find the share
     ``recall`` of the true peers of a fixed-size sample.
     """
-    profiles = materialize(_varying(profiles))
+    profiles = checkpoint(_varying(profiles))
     n_tickers = profiles.count()
     if n_tickers < 2:
         return profiles.sparkSession.createDataFrame([], "ticker string, place int, peer string, correlation double")
@@ -55,7 +55,7 @@ def similar_tickers(profiles: DataFrame, k: int = 5, recall: float = 0.96, tile_
     # Every region holds at least its centre, so k + 1 regions always yield k peers.
     n_searched = max(_regions_needed(profiles, drawn.tail(CALIBRATION_TICKERS), centres, k, recall), k + 1)
 
-    routed = materialize(_with_nearest_regions(profiles, centres, n_searched))
+    routed = checkpoint(_with_nearest_regions(profiles, centres, n_searched))
     residents = routed.select("ticker", "returns", F.col("regions")[0].alias("cell"))
     seekers = routed.select("ticker", "returns", F.explode("regions").alias("cell"))
     return _best(_compare_in_cells(seekers, residents, k, tile_size), ["ticker"], k)
@@ -73,33 +73,33 @@ def _best(pairs: DataFrame, by: Sequence[str], k: int) -> DataFrame:
 def _compare_in_cells(seekers: DataFrame, residents: DataFrame, k: int, tile_size: int) -> DataFrame:
     """Each seeker's best peers in every tile of its cell: ``cell``, ``ticker``, ``peer``, ``correlation``."""
     # Of many identical profiles only the lowest tickers can be anyone's peers.
-    residents = materialize(top_per_group(residents, ["cell", "returns"], ["ticker"], k + 1).drop("place"))
+    residents = top_per_group(residents, ["cell", "returns"], ["ticker"], k + 1).drop("place")
+    members = seekers.withColumn("seeks", F.lit(True)).unionByName(residents.withColumn("seeks", F.lit(False)))
 
-    def n_bands(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        if tile["seeks"].nunique() < 2:
+            return pd.DataFrame()
+        return kernels.best_peers(tile.loc[tile["seeks"], ["cell", "ticker", "returns"]], tile[~tile["seeks"]], k)
 
-    grids = materialize(n_bands(seekers, "n_rows").join(n_bands(residents, "n_columns"), "cell"))
+    cell_type = seekers.schema["cell"].dataType.simpleString()
+    tiles = _in_tiles(members, tile_size).groupBy("cell", "row", "column")
+    return tiles.applyInPandas(compare, f"cell {cell_type}, ticker string, peer string, correlation double")
 
-    def tiled(rows: DataFrame, row: Column, column: Column) -> DataFrame:
-        placed = join_lookup(rows, grids, ["cell"])
-        return placed.select("cell", row.alias("row"), column.alias("column"), "ticker", "returns")
 
-    def own_band(count: str) -> Column:
-        return F.pmod(F.xxhash64("ticker"), F.col(count))
+def _in_tiles(members: DataFrame, tile_size: int) -> DataFrame:
+    """Lay each cell out as a grid in which a seeker fills one ``row`` and a resident one ``column``."""
+    seeks = F.col("seeks")
+    grids = members.groupBy("cell").agg(
+        F.floor(F.count_if(seeks) / tile_size + 1).alias("n_rows"),
+        F.floor(F.count_if(~seeks) / tile_size + 1).alias("n_columns"),
+    )
 
-    def every_band(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    def bands(count: str, has_own: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("ticker"), F.col(count)))
+        return F.explode(F.when(has_own, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame()
-        return kernels.best_peers(left.drop(columns=["row", "column"]), right, k)
-
-    tile = ["cell", "row", "column"]
-    left = tiled(seekers, own_band("n_rows"), every_band("n_columns")).groupBy(*tile)
-    right = tiled(residents, every_band("n_rows"), own_band("n_columns")).groupBy(*tile)
-    cell_type = seekers.schema["cell"].dataType.simpleString()
-    return left.cogroup(right).applyInPandas(compare, f"cell {cell_type}, ticker string, peer string, correlation double")
+    placed = join_lookup(members, checkpoint(grids), ["cell"])
+    return placed.withColumn("row", bands("n_rows", seeks)).withColumn("column", bands("n_columns", ~seeks))
 
 
 def _distinct_centres(centres: np.ndarray) -> np.ndarray:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import denoise
 from quotemill.operators.ranking import top_per_group, with_group_place, with_place
-from quotemill.operators.skew import with_group_totals
+from quotemill.operators.skew import join_lookup, with_group_totals
+from quotemill.sources.scratch import checkpoint
 
 QUINTILES = 5
 
@@ -36,15 +37,15 @@ def ticker_vs_sector(summary: DataFrame) -> DataFrame:
         denoise(F.avg("pct_change")).alias("sector_mean"),
     )
     from_middle = F.col("row") - F.col("first_row") - (F.col("n_tickers") - 1) / 2
-    figures = (
-        ordered.join(sectors, sector_year)
+    figures = checkpoint(
+        join_lookup(ordered, checkpoint(sectors), sector_year)
         .where(F.abs(from_middle) < 1)
         .groupBy(*sectors.columns)
         .agg(F.avg("pct_change").alias("sector_median"))
     )
     tied = with_group_totals(ordered, [*sector_year, "pct_change"], spread="row", first_tied=(F.min, F.col("row")))
     place = F.col("first_tied") - F.col("first_row") + 1
-    return tied.join(figures, sector_year).select(
+    return join_lookup(tied, figures, sector_year).select(
         *sector_year, "ticker", "pct_change", "sector_mean", "sector_median", "n_tickers", place.alias("place")
     )
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.operators import companies, near_trends
+from quotemill.operators import companies, identity, near_trends
+from quotemill.operators.quotes import adjusted_prices
 from quotemill.plans import sql
 from quotemill.sources.market import Market
 
@@ -47,6 +48,23 @@ def same_trend_groups_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return companies.same_trend_groups(market.prices, market.stocks, years=None)
 
 
+_ADJUSTED_PRICES = "(SELECT * REPLACE (adj_close AS close) FROM prices)"
+SAME_TREND_GROUPS_ADJUSTED_SQL = f"SELECT * FROM {sql.trend_groups(sql.signatures(sql.company_grid(_ADJUSTED_PRICES)))}"
+
+
+def same_trend_groups_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-trend groups by adjusted close, so that a split does not take a company out of its group."""
+    market = Market(spark, data_dir)
+    return companies.same_trend_groups(adjusted_prices(market.prices), market.stocks)
+
+
+def same_trend_groups_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-trend groups under canonical names, so that two spellings of a company are not a group."""
+    market = Market(spark, data_dir)
+    matches = identity.match_company_names(market.stocks, market.listing_changes)
+    return companies.same_trend_groups(market.prices, identity.with_canonical_names(market.stocks, matches))
+
+
 ROLLING_TREND_GROUPS_SQL = " UNION ALL ".join(
     f"""(SELECT {year} AS first_year, signature[1] AS pct_1, signature[2] AS pct_2, signature[3] AS pct_3,
                 string_agg(name, '; ' ORDER BY name) AS companies, count(*) AS n_companies

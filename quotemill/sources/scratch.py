@@ -41,8 +41,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: compact, prunable, and of a size the planner knows.
 
-    Loops need this form. A checkpoint inherits its plan's size estimate, and every self-join
-    squares that number until planning itself grinds to a halt.
+    Worth its higher fixed cost for rows by the day, and needed in loops: a checkpoint inherits its
+    plan's size estimate, which every self-join squares until planning itself grinds to a halt.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")

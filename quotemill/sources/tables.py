@@ -107,10 +107,10 @@ class KeyedTable(UpdatedTable):
         self._table.replace(self._stamped(rows))
 
     def upsert(self, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
-        """Write the keys in ``rows``, and remove those in ``touched`` that ``rows`` lacks.
+        """Replace the rows of the keys in ``rows``. Repeating a call changes nothing.
 
-        ``touched`` lists distinct keys and includes all keys of ``rows``. Repeating a call changes
-        nothing. Returns the written keys, read back so that using them recomputes nothing.
+        With ``touched``, a frame of distinct keys, exactly those keys are written, and the ones that
+        ``rows`` lacks are removed. Returns the written keys, read back so that nothing is recomputed.
         """
         return self._record(self._stamped(rows, touched)).select(*self._key)
 

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.names import folder_name
 from quotemill.sources.filesystem import Location
 from quotemill.sources.scratch import checkpoint, new_folder
 
@@ -53,7 +54,7 @@ def unpack_archive(lines: DataFrame) -> str:
     Returns the path to read.
     """
     path = new_folder(lines.sparkSession, "delivery")
-    lines.select("file_name", "line").write.partitionBy("file_name").text(path)
+    lines.select(folder_name(F.col("file_name")).alias("file"), "line").write.partitionBy("file").text(path)
     return path
 
 
