@@ -4,11 +4,13 @@ Every expression gives the same answer with ANSI mode on or off.
 """
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SIGNIFICANT_DECIMALS = 8
+_HALF_STEP = Decimal("0.5").scaleb(-SIGNIFICANT_DECIMALS)
 _BIGINT_LIMIT = float(2**63)
 
 
@@ -41,6 +43,16 @@ def denoise(value: Column) -> Column:
     return F.round(value, SIGNIFICANT_DECIMALS)
 
 
+def at_least(value: Column, bound: float) -> Column:
+    """``denoise(value) >= bound`` for a bound above zero, without the cost of rounding every row."""
+    return value >= float(round(Decimal(bound), SIGNIFICANT_DECIMALS) - _HALF_STEP)
+
+
+def at_most(value: Column, bound: float) -> Column:
+    """``denoise(value) <= bound`` for a bound of zero or more, without the cost of rounding every row."""
+    return value < float(round(Decimal(bound), SIGNIFICANT_DECIMALS) + _HALF_STEP)
+
+
 def round_pct(value: Column) -> Column:
     """Whole percent with halves going up: 2.5 gives 3 and -2.5 gives -2. Null beyond 64 bits."""
     clean = denoise(value)

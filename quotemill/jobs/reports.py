@@ -90,10 +90,8 @@ class ReportJob:
 
     def publish(self, report: Report) -> DataFrame:
         """Write one report unless it is finished, and return the rows behind its lines."""
-        build = {Report.TICKER: ticker_report, Report.SECTOR: sector_report, Report.TREND: trend_report}[report]
-        rows = build(*[load.rows for load in self._inputs(report)])
+        rows = checkpoint(self._rows(report))
         if not self.is_finished(report):
-            rows = checkpoint(rows)
             write_report(rows.select("line"), self.path(report))
         return rows
 
@@ -105,13 +103,18 @@ class ReportJob:
         # All inputs are loaded first, so that a strict run fails before it has written any report.
         inputs = {report: self._inputs(report) for report in chosen}
         for report in chosen:
-            self.publish(report)
+            if not self.is_finished(report):
+                write_report(self._rows(report).select("line"), self.path(report))
         return reduce(DataFrame.unionByName, [self._tally(report, inputs[report]) for report in chosen])
 
     def preview(self, report: Report) -> None:
         """Print the beginnings of a few lines of a finished report."""
         read_report(self._spark, self.path(report)).show(PREVIEW_LINES, truncate=PREVIEW_WIDTH)
 
+    def _rows(self, report: Report) -> DataFrame:
+        build = {Report.TICKER: ticker_report, Report.SECTOR: sector_report, Report.TREND: trend_report}[report]
+        return build(*[load.rows for load in self._inputs(report)])
+
     def _inputs(self, report: Report) -> list[Load]:
         return [self._prices, self._stocks] if report in _USING_DIRECTORY else [self._prices]
 

@@ -6,13 +6,13 @@ distance from that range is measured in the ticker's own usual daily moves. Leve
 are medians of log closes, so the errors themselves do not shift them.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_finite
 from quotemill.operators.directory import with_sector
 from quotemill.operators.skew import join_lookup
-from quotemill.sources.scratch import checkpoint, materialize
+from quotemill.sources.scratch import checkpoint
 
 # Log moves per day: what is assumed of a ticker without a sector, and the least assumed of any.
 DEFAULT_MOVE = 0.01
@@ -29,18 +29,21 @@ def suspect_quotes(prices: DataFrame, stocks: DataFrame, min_score: float = 20.0
     the level of the surrounding days.
     """
     quotes = prices.select("ticker", "date", "close").dropna().where(is_finite(F.col("close")))
-    days = materialize(_days_in_context(quotes))
-    worst_score = F.greatest(_score(F.col("lowest")), _score(F.col("highest")))
+    # A sector can only add to a usual move. So few days can be suspect that only those are kept,
+    # along with each ticker's first day, which stands for the ticker in its sector's median.
+    least_move = _usual_move(sector_move=F.lit(0.0))
+    days = checkpoint(_days_in_context(quotes).where(F.col("is_first") | _has_suspect(least_move, min_score)))
     suspect_days = (
-        days.join(_usual_moves(days, stocks), "ticker")
-        .where((F.col("lowest") <= 0) | (worst_score >= min_score))
+        days.join(_sector_moves(days.where("is_first"), stocks), "ticker", "left")
+        .withColumn("usual_move", _usual_move(F.coalesce("sector_move", F.lit(DEFAULT_MOVE))))
+        .where(_has_suspect(F.col("usual_move"), min_score))
         .select("ticker", "date", "floor", "ceiling", "days_away", "usual_move")
     )
     close, expected = F.col("close"), F.exp((F.col("floor") + F.col("ceiling")) / 2)
     reason = F.when(close <= 0, "not_positive").when(close > expected, "too_high").otherwise("too_low")
     return (
         join_lookup(quotes, checkpoint(suspect_days), ["ticker", "date"])
-        .withColumns({"expected_close": expected, "score": _score(close), "reason": reason})
+        .withColumns({"expected_close": expected, "score": _score(close, F.col("usual_move")), "reason": reason})
         .where((close <= 0) | (F.col("score") >= min_score))
         .groupBy("ticker", "date", "close", "expected_close", "score", "reason")
         .agg(F.count("*").alias("n_quotes"))
@@ -53,47 +56,56 @@ def without_suspects(prices: DataFrame, suspects: DataFrame) -> DataFrame:
     return join_lookup(prices, checkpoint(suspects.select(*key)), key, "left_anti").select(*prices.columns)
 
 
-def _score(close: Column) -> Column:
+def _score(close: Column, usual_move: Column) -> Column:
     """Moves grow with the square root of time, so distant neighbours allow a wider margin."""
     outside = F.greatest(F.col("floor") - F.log(close), F.log(close) - F.col("ceiling"))
-    return outside / (F.col("usual_move") * F.sqrt("days_away"))
+    return outside / (usual_move * F.sqrt("days_away"))
+
+
+def _has_suspect(usual_move: Column, min_score: float) -> Column:
+    lowest, highest = F.col("lowest"), F.col("highest")
+    return (lowest <= 0) | (F.greatest(_score(lowest, usual_move), _score(highest, usual_move)) >= min_score)
+
+
+def _usual_move(sector_move: Column) -> Column:
+    """A ticker's median move, leaning on its sector's while it has few days of its own."""
+    own_part = F.coalesce(F.col("own_move") * F.col("n_moves"), F.lit(0.0))
+    return F.greatest((own_part + sector_move * SECTOR_WEIGHT) / (F.col("n_moves") + SECTOR_WEIGHT), F.lit(MIN_MOVE))
 
 
 def _days_in_context(quotes: DataFrame) -> DataFrame:
-    """Per ticker and day: its extreme closes, its ``move``, and the range that its neighbours span."""
+    """Per ticker and day: its extreme closes, the range that its neighbours span, and the ticker's moves."""
     history = Window.partitionBy("ticker").orderBy("date")
-    day, level = F.unix_date("date"), F.col("level")
-    earlier, later = history.rowsBetween(-3, -1), history.rowsBetween(1, 3)
-    sides = [_middle_level(earlier), _middle_level(later)]
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    day, level = F.col("day"), F.col("level")
+    previous, before_that = (F.lag(level, back).over(history) for back in (1, 2))
+    three = (level, previous, before_that)
+    sides = [F.lag("middle", 1).over(history), F.lead("middle", len(three)).over(history)]
     return (
         quotes.groupBy("ticker", "date")
         .agg(F.avg(F.log("close")).alias("level"), F.min("close").alias("lowest"), F.max("close").alias("highest"))
+        .withColumn("day", F.unix_date("date"))
+        .select(
+            "*",
+            # The median of the last three days; null with fewer, when one error could not be outvoted.
+            (sum(three) - F.least(*three) - F.greatest(*three)).alias("middle"),
+            (F.abs(level - previous) / F.sqrt(day - F.lag(day).over(history))).alias("move"),
+            F.least(day - F.lag(day, 2).over(history), F.lead(day, 2).over(history) - day).alias("days_away"),
+            F.lag(day).over(history).isNull().alias("is_first"),
+        )
         .select(
-            "ticker",
-            "date",
-            "lowest",
-            "highest",
-            (F.abs(level - F.lag(level).over(history)) / F.sqrt(day - F.lag(day).over(history))).alias("move"),
+            "*",
             F.least(*sides).alias("floor"),
             F.greatest(*sides).alias("ceiling"),
-            F.least(day - F.lag(day, 2).over(history), F.lead(day, 2).over(history) - day).alias("days_away"),
+            F.percentile("move", 0.5).over(whole).alias("own_move"),
+            F.count("move").over(whole).alias("n_moves"),
         )
     )
 
 
-def _middle_level(three_days: WindowSpec) -> Column:
-    """The median level of three days. Null with fewer, when one error could not be outvoted."""
-    total, lowest, highest, count = (measure("level").over(three_days) for measure in (F.sum, F.min, F.max, F.count))
-    return F.when(count == 3, total - lowest - highest)
-
-
-def _usual_moves(days: DataFrame, stocks: DataFrame) -> DataFrame:
-    """Each ticker's median move, leaning on its sector's while it has few days of its own."""
-    own = checkpoint(days.groupBy("ticker").agg(F.median("move").alias("own_move"), F.count("move").alias("n_moves")))
-    members = with_sector(own, stocks)
+def _sector_moves(tickers: DataFrame, stocks: DataFrame) -> DataFrame:
+    """For each listed ticker, the median move in its sector, or in the liveliest of its sectors."""
+    members = with_sector(tickers.select("ticker", "own_move"), stocks)
     sectors = members.groupBy("sector").agg(F.percentile_approx("own_move", 0.5).alias("sector_move"))
-    priors = join_lookup(members, sectors, ["sector"]).groupBy("ticker").agg(F.max("sector_move").alias("sector_move"))
-    own_part = F.coalesce(F.col("own_move") * F.col("n_moves"), F.lit(0.0))
-    sector_part = F.coalesce("sector_move", F.lit(DEFAULT_MOVE)) * SECTOR_WEIGHT
-    usual = F.greatest((own_part + sector_part) / (F.col("n_moves") + SECTOR_WEIGHT), F.lit(MIN_MOVE))
-    return own.join(priors, "ticker", "left").select("ticker", usual.alias("usual_move"))
+    peers = join_lookup(members, checkpoint(sectors), ["sector"])
+    return peers.groupBy("ticker").agg(F.max("sector_move").alias("sector_move"))

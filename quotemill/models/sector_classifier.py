@@ -102,5 +102,5 @@ def _move_evidence(tickers: DataFrame, prices: DataFrame) -> DataFrame:
 
     move, market_move = F.col("move"), F.col("market_move")
     sector_move = (_without_own("total", move) + MARKET_WEIGHT * market_move) / (_without_own("size") + MARKET_WEIGHT)
-    gain = F.try_divide((move - market_move) ** 2 - (move - sector_move) ** 2, 2 * F.col("variance"))
+    gain = F.try_divide((sector_move - market_move) * (move - (sector_move + market_move) / 2), F.col("variance"))
     return join_lookup(moves, sectors.join(market, "month"), ["month"]).select("ticker", "sector", gain.alias("evidence"))

@@ -10,6 +10,7 @@ from quotemill.functions.dates import trade_month, trade_year
 from quotemill.operators.directory import label_quotes, with_attributes, with_sector
 from quotemill.operators.quotes import price_columns, priced_rows, traded_rows
 from quotemill.operators.skew import with_group_totals
+from quotemill.sources.scratch import checkpoint
 
 _SECTOR_YEAR = ("sector", "year")
 
@@ -21,7 +22,7 @@ def traded_value_share(prices: DataFrame, stocks: DataFrame) -> DataFrame:
         .groupBy("ticker", trade_year(F.col("date")).alias("year"))
         .agg(F.sum(F.col("close") * F.col("volume")).alias("traded_value"))
     )
-    companies = (
+    companies = checkpoint(
         with_attributes(tickers, stocks, "sector", "name")
         .groupBy(*_SECTOR_YEAR, "name")
         .agg(F.sum("traded_value").alias("traded_value"))
@@ -41,9 +42,8 @@ def most_traded(prices: DataFrame, stocks: DataFrame, one_in: int = 1000) -> Dat
         .groupBy("ticker", trade_year(F.col("date")).alias("year"))
         .agg(exact_sum(F.col("volume")).alias("volume"))
     )
-    totalled = with_group_totals(
-        with_sector(tickers, stocks), _SECTOR_YEAR, spread="ticker", total=(F.sum, F.col("volume"))
-    )
+    members = checkpoint(with_sector(tickers, stocks))
+    totalled = with_group_totals(members, _SECTOR_YEAR, spread="ticker", total=(F.sum, F.col("volume")))
     entry = F.struct(F.col("volume").try_cast("bigint").alias("volume"), "ticker")
     leaders = F.sort_array(F.collect_list(F.when(F.col("volume") * one_in >= F.col("total"), entry)), asc=False)
     return totalled.groupBy(*_SECTOR_YEAR).agg(

@@ -22,6 +22,7 @@ from quotemill.operators.directory import with_company
 from quotemill.operators.quotes import PERIOD_END, PERIOD_START, in_years, usable_quotes
 from quotemill.operators.skew import with_group_totals
 from quotemill.operators.summaries import ticker_year_summary
+from quotemill.sources.scratch import checkpoint
 
 # The years that a trend covers unless told otherwise.
 TREND_YEARS = (2016, 2017, 2018)
@@ -87,7 +88,7 @@ def with_group_size(signatures: DataFrame) -> DataFrame:
 
     This is the report as one row per company, which stays usable however large a group grows.
     """
-    return with_group_totals(signatures, ["signature"], spread="name", group_size=(F.sum, F.lit(1)))
+    return with_group_totals(checkpoint(signatures), ["signature"], spread="name", group_size=(F.sum, F.lit(1)))
 
 
 def group_by_trend(signatures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -115,6 +116,14 @@ def first_groups(groups: DataFrame, k: int = 10) -> DataFrame:
     return groups.orderBy("companies", "trend").limit(k)
 
 
+def groups_from_summary(
+    summary: DataFrame, stocks: DataFrame, years: Sequence[int], min_size: int = 2, missing: Missing = "zero"
+) -> DataFrame:
+    """The described groups, from ticker-year summaries of just those ``years``."""
+    signatures = trend_signature(company_year_change(year_grid(summary, stocks, years)), missing)
+    return describe_groups(shared_trends(group_by_trend(signatures), min_size), years)
+
+
 def same_trend_groups(
     prices: DataFrame,
     stocks: DataFrame,
@@ -124,8 +133,7 @@ def same_trend_groups(
 ) -> DataFrame:
     """The groups of companies with the same trend over ``years``; ``None`` means the latest three."""
     years = latest_years(prices) if years is None else sorted(set(years))
-    groups = group_by_trend(company_signatures(prices, stocks, years, missing))
-    return describe_groups(shared_trends(groups, min_size), years)
+    return groups_from_summary(ticker_year_summary(in_years(prices, years)), stocks, years, min_size, missing)
 
 
 def rolling_trend_groups(

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.aggregates import varies
+from quotemill.operators import kernels
 from quotemill.operators.skew import with_group_totals
 from quotemill.sources.scratch import materialize
 
@@ -10,16 +12,17 @@ from quotemill.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to its ``component``, the lowest node it is connected to.
 
-    ``edges`` has two columns of one orderable type and is undirected. A node that is itself the
-    lowest gets no row; :func:`with_component` fills that in.
+    ``edges`` has two columns, both text or both numbers, and is undirected. A node that is itself
+    the lowest gets no row; :func:`with_component` fills that in.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which never add to the number of edges.
+    MapReduce and Beyond" (2014), which never add to the number of edges. In between, each task
+    shortens whatever chains lie within its own batches of edges, which saves passes.
     """
-    links = materialize(_as_links(edges))
+    links = _shortened(edges)
     while not _are_stars(links):
-        links = materialize(_as_links(_small_star(_large_star(links))))
-    return links.toDF("node", "component")
+        links = _shortened(_small_star(_large_star(links)))
+    return links.distinct().toDF("node", "component")
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> DataFrame:
@@ -51,10 +54,11 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     return paths.select("node", F.when(ended, F.col("target")).alias("end"), F.when(ended, F.col("n_steps")).alias("n_steps"))
 
 
-def _as_links(edges: DataFrame) -> DataFrame:
-    """Distinct edges without loops, each running from its ``high`` node to its ``low`` one."""
+def _shortened(edges: DataFrame) -> DataFrame:
+    """Stored links that connect the same nodes, each running from its ``high`` node to its ``low`` one."""
     links = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))
-    return links.where(F.col("high") != F.col("low")).distinct()
+    links = links.where(F.col("high") != F.col("low")).distinct()
+    return materialize(links.mapInPandas(kernels.local_stars, links.schema))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other neighbour."""
     has_lower = F.bool_or(F.col("neighbour") < F.col("node"))
-    nodes = _both_ways(links).groupBy("node").agg((has_lower & (F.count("*") > 1)).alias("unsettled"))
+    nodes = _both_ways(links).groupBy("node").agg((has_lower & varies(F.col("neighbour"))).alias("unsettled"))
     return nodes.where("unsettled").isEmpty()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import exact_sum
-from quotemill.functions.numbers import SIGNIFICANT_DECIMALS, denoise, pct_change
+from quotemill.functions.numbers import at_least, at_most, denoise, pct_change
 from quotemill.operators import kernels
 from quotemill.operators.quotes import daily_closes, daily_volumes
 
@@ -40,7 +40,7 @@ def moving_average_crossings(prices: DataFrame, short: int = 50, long: int = 200
     parts = [F.lag("short_sum", frame * short).over(_history()) for frame in range(whole_frames)]
     if rest:
         parts.append(F.sum("close").over(_history().rowsBetween(1 - long, rest - long)))
-    above = F.when(F.col("n_closes") >= long, denoise(F.col("short_mean") - F.col("long_mean")) > 0)
+    above = F.when(F.col("n_closes") >= long, ~at_most(F.col("short_mean") - F.col("long_mean"), 0))
     direction = F.when(F.col("above"), "up").otherwise("down")
     return (
         daily_closes(prices)
@@ -79,8 +79,7 @@ def new_highs_and_lows(prices: DataFrame, days: int = 364) -> DataFrame:
     recent = by_day.rangeBetween(-days, -1)
     is_high, is_low = F.col("close") > F.col("highest"), F.col("close") < F.col("lowest")
     return (
-        daily_closes(prices)
-        .withColumn("day", F.unix_date("date"))
+        _block_records(daily_closes(prices).withColumn("day", F.unix_date("date")), days)
         .withColumn("age", F.col("day") - F.first("day").over(by_day))
         .withColumns({"highest": F.max("close").over(recent), "lowest": F.min("close").over(recent)})
         .where((F.col("age") >= days) & (is_high | is_low))
@@ -128,7 +127,6 @@ def bull_bear_phases(prices: DataFrame, reversal: float = 0.2) -> DataFrame:
     the highest close of a bull phase or the lowest of a bear phase. Each turn depends on the one
     before, so a ticker's days are folded in order.
     """
-    fall, rise = round(1 - reversal, SIGNIFICANT_DECIMALS), round(1 + reversal, SIGNIFICANT_DECIMALS)
 
     def phase(bull: Column, start_date: Column, end_date: Column, n_days: Column, extreme: Column) -> Column:
         return F.struct(bull, start_date, end_date, n_days, extreme).cast(_PHASE)
@@ -139,8 +137,8 @@ def bull_bear_phases(prices: DataFrame, reversal: float = 0.2) -> DataFrame:
     def advance(before: Column, day: Column) -> Column:
         finished, current, date, close = before["finished"], before["current"], day["date"], day["close"]
         bull, extreme = current["bull"], current["extreme"]
-        ratio = denoise(close / extreme)
-        turns = F.when(bull, ratio <= fall).otherwise(ratio >= rise)
+        ratio = close / extreme
+        turns = F.when(bull, at_most(ratio, 1 - reversal)).otherwise(at_least(ratio, 1 + reversal))
         furthest = F.when(bull, F.greatest(extreme, close)).otherwise(F.least(extreme, close))
         turned = state(F.array_append(finished, current), phase(~bull, date, date, F.lit(1), close))
         extended = state(finished, phase(bull, current["start_date"], date, current["n_days"] + 1, furthest))
@@ -182,5 +180,21 @@ def volume_spikes(prices: DataFrame, lookback: int = 20, factor: int = 3) -> Dat
     )
 
 
+def _block_records(closes: DataFrame, days: int) -> DataFrame:
+    """The closes that can be a new extreme over ``days`` days, or the extreme that one has to beat.
+
+    Cut the calendar into blocks of that length, and every window is the end of one block plus the
+    start of the next. So only closes that are extreme since their block's start or until its end
+    matter. That is a fraction of the rows, and a sliding frame costs the square of their density.
+    """
+    closes = closes.withColumn("block", F.floor(F.col("day") / days))
+    block = Window.partitionBy("ticker", "block")
+    for name, order in (("since_start", F.asc("day")), ("until_end", F.desc("day"))):
+        passed = block.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        matched = F.col("close").between(F.min("close").over(passed), F.max("close").over(passed))
+        closes = closes.withColumn(name, ~matched.eqNullSafe(True))
+    return closes.where(F.col("since_start") | F.col("until_end"))
+
+
 def _history() -> WindowSpec:
     return Window.partitionBy("ticker").orderBy("date")

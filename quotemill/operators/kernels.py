@@ -62,6 +62,19 @@ def best_peers(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.Da
     return pairs[pairs["ticker"] != pairs["peer"]]
 
 
+def local_stars(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace each batch of ``high``-``low`` links by links from every node to the lowest it reaches."""
+    for links in batches:
+        codes, nodes = pd.factorize(pd.concat([links["high"], links["low"]]), sort=True)
+        lowest, ends = np.arange(len(nodes)), codes.reshape(2, -1)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+            ends = lowest[ends]
+        yield pd.DataFrame({"high": nodes, "low": nodes[lowest]})[lowest != np.arange(len(nodes))]
+
+
 def _whole_tickers(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Move the batch boundaries so that no ticker straddles one."""
     held_back = None

@@ -7,9 +7,14 @@ effect in the order of ``effective_date``, then ``change_id``, whenever they wer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.dates import trade_year
 from quotemill.operators.directory import stock_attribute
+from quotemill.operators.quotes import price_columns, usable_quotes
+from quotemill.operators.skew import join_lookup
+from quotemill.operators.summaries import summarize
 from quotemill.operators.updates import latest_per_key
 from quotemill.sources.schemas import LISTING_ATTRIBUTES, STOCK_COLUMNS
+from quotemill.sources.scratch import checkpoint
 
 DELIST = "delist"
 CHANGE_ORDER = ("effective_date", "change_id")
@@ -44,6 +49,21 @@ def listing_history(stocks: DataFrame, changes: DataFrame) -> DataFrame:
     return changed.unionByName(original, allowMissingColumns=True)
 
 
+def spell_summary(prices: DataFrame, history: DataFrame) -> DataFrame:
+    """Summaries per ``ticker`` and ``year``, cut into a new ``spell`` wherever the listing changes.
+
+    All quotes of a spell fall under the same versions, so the spell can be looked up in their place.
+    """
+    cuts = (
+        history.select("ticker", F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("cut"))
+        .groupBy("ticker", trade_year(F.col("cut")).alias("year"))
+        .agg(F.collect_set("cut").alias("cuts"))
+    )
+    quotes = usable_quotes(price_columns(prices)).withColumn("year", trade_year(F.col("date")))
+    spell = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("date"))).alias("spell")
+    return summarize(join_lookup(quotes, checkpoint(cuts), ["ticker", "year"], "left"), "ticker", "year", spell)
+
+
 def with_attribute_as_of(days: DataFrame, history: DataFrame, attribute: str) -> DataFrame:
     """Attach to one row per ``ticker`` and ``date`` the attribute that held on that date.
 

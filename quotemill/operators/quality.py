@@ -1,11 +1,11 @@
 """Audits of the faults in the inputs that would distort the reports without a trace."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import varies
 from quotemill.functions.dates import trade_year
-from quotemill.functions.numbers import SIGNIFICANT_DECIMALS, denoise, is_finite, is_positive
+from quotemill.functions.numbers import at_least, at_most, is_finite, is_positive
 from quotemill.operators.quotes import is_usable, priced_rows, usable_quotes
 from quotemill.operators.returns import numbered_sessions
 from quotemill.sources.schemas import LISTING_ATTRIBUTES, STOCK_COLUMNS
@@ -141,9 +141,5 @@ def split_candidates(prices: DataFrame, min_jump: float = 1.25) -> DataFrame:
             F.lag("date").over(history).alias("previous_date"),
             F.try_divide("factor", F.lag("factor").over(history)).alias("ratio"),
         )
-        .where(_is_jump(denoise(F.col("ratio")), min_jump))
+        .where(at_least(F.col("ratio"), min_jump) | at_most(F.col("ratio"), 1 / min_jump))
     )
-
-
-def _is_jump(ratio: Column, min_jump: float) -> Column:
-    return (ratio >= min_jump) | (ratio <= round(1 / min_jump, SIGNIFICANT_DECIMALS))

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import pooled_mean, values_in_order
-from quotemill.functions.dates import Day, trade_year
+from quotemill.functions.dates import Day
 from quotemill.functions.labels import ENTRY_SEPARATOR, sector_year_entry
 from quotemill.functions.numbers import two_decimals
 from quotemill.operators.directory import with_attributes, with_sector
-from quotemill.operators.listings import with_attribute_as_of
+from quotemill.operators.listings import spell_summary, with_attribute_as_of
 from quotemill.operators.quotes import PERIOD_END, PERIOD_START, in_period
-from quotemill.operators.summaries import combine_summaries, ticker_day_summary, ticker_year_summary
+from quotemill.operators.summaries import combine_summaries, ticker_year_summary
 
 _LEVELS_BELOW_MARKET = ("exchange", "sector", "industry")
 
@@ -86,8 +86,9 @@ def sector_trends_point_in_time(
 
     ``history`` comes from :func:`~quotemill.operators.listings.listing_history`.
     """
-    days = with_attribute_as_of(ticker_day_summary(in_period(prices, start, end)), history, "sector")
-    return sector_means(combine_summaries(days, "ticker", "sector", trade_year(F.col("date")).alias("year")))
+    spells = spell_summary(in_period(prices, start, end), history)
+    labelled = with_attribute_as_of(spells.withColumn("date", F.col("first_date")), history, "sector")
+    return sector_means(combine_summaries(labelled, "ticker", "sector", "year"))
 
 
 def trends_by_level(

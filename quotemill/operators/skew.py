@@ -49,7 +49,8 @@ def with_group_totals(
 
     Each total is ``name=(combiner, value)`` with ``F.sum``, ``F.min`` or ``F.max`` as combiner.
     Groups are cut into slices by a hash of the column ``spread``; only the slices' subtotals meet,
-    and each slice gets the total back. The columns ``by`` must not be null.
+    and each slice gets the total back. The columns ``by`` must not be null. ``rows`` is read twice,
+    so checkpoint it if it is costly.
     """
     n_slices = _shuffle_partitions(rows.sparkSession)
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread), F.lit(n_slices)))

@@ -50,13 +50,6 @@ def in_ticker_years(prices: DataFrame, ticker_years: DataFrame) -> DataFrame:
     return join_lookup(dated, ticker_years, ["ticker", "year"], "left_semi").select(*prices.columns)
 
 
-def ticker_day_summary(prices: DataFrame) -> DataFrame:
-    """One summary per ``ticker`` and ``date``."""
-    groups = usable_quotes(prices).groupBy("ticker", "date")
-    first, last = _endpoint(F.col("date"), F.min("close")), _endpoint(F.col("date"), F.max("close"))
-    return _summary(groups, first, last, F.sum("close"), exact_sum(F.col("volume")), F.count("*"))
-
-
 def combine_summaries(summaries: DataFrame, *keys: Column | str) -> DataFrame:
     """One summary per group of summaries, equal to summarizing the quotes behind them."""
     first = F.min(_endpoint(F.col("first_date"), F.col("first_close")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.functions.dates import MICROS_PER_HOUR, utc_date, utc_hour
-from quotemill.functions.numbers import denoise, is_finite, is_positive, pct_change
+from quotemill.functions.numbers import at_least, is_finite, is_positive, pct_change
 from quotemill.operators.updates import is_withdrawal, latest_per_key, winning_updates
 from quotemill.sources.tables import KeyedTable, Table, UpdatedTable
 from quotemill.streaming.base import LiveTable
@@ -91,7 +91,7 @@ class MoveAlerts(_PerTickerView):
             "close",
             pct_change(F.lag("close").over(history), F.col("close")).alias("pct_change"),
         )
-        return moves.where(F.abs(denoise(F.col("pct_change"))) >= self._threshold)
+        return moves.where(at_least(F.abs("pct_change"), self._threshold))
 
 
 class FeedMonitor(LiveTable):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.functions.dates import trade_year
-from quotemill.operators import companies
+from quotemill.operators.companies import TREND_YEARS, groups_from_summary
 from quotemill.operators.directory import with_sector
 from quotemill.operators.quotes import in_period, in_years, price_columns
 from quotemill.operators.sectors import sector_means
@@ -15,7 +15,7 @@ from quotemill.operators.summaries import ENDPOINT_COLUMNS, in_ticker_years, tic
 from quotemill.operators.tickers import ticker_figures
 from quotemill.operators.updates import apply_winners
 from quotemill.sources.scratch import checkpoint
-from quotemill.sources.tables import KeyedTable
+from quotemill.sources.tables import KeyedTable, Table
 from quotemill.streaming.base import LiveTable
 from quotemill.streaming.feed import FeedWinners
 
@@ -68,84 +68,56 @@ class LiveSectorTrends(LiveTable):
 class LiveTrendGroups(LiveTable):
     """The same-trend groups of a stored history, revised by a stream of feed messages.
 
-    A batch is followed only as far as it reaches: to the ticker-years whose first or last day it
-    touches, the companies that own them, and the groups that those companies leave or join.
+    A trend depends only on each ticker-year's first and last quote, so those endpoints are stored.
+    A batch goes back to the history only for the ticker-years whose endpoints it reaches, and the
+    groups are then formed anew from the endpoints. A batch that reaches none is merely recorded.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        prices: DataFrame,
-        stocks: DataFrame,
-        years: Sequence[int] = companies.TREND_YEARS,
+        self, spark: SparkSession, path: str, prices: DataFrame, stocks: DataFrame, years: Sequence[int] = TREND_YEARS
     ):
         super().__init__(spark, path)
-        self._years = years
         self._prices = price_columns(in_years(prices, years))
-        self._names = stocks.select("ticker", "name").fillna("", ["name"])
+        self._stocks = stocks
+        self._years = years
         self._winners = FeedWinners(spark, f"{path}/winners")
         self._endpoints = KeyedTable(spark, f"{path}/endpoints", key=["ticker", "year"])
-        self._signatures = KeyedTable(spark, f"{path}/signatures", key=["name"])
-        self._result = KeyedTable(spark, f"{path}/result", key=["signature"])
+        self._result = Table(spark, f"{path}/result")
 
     def read(self) -> DataFrame:
         """One row per trend that two or more companies share."""
-        return companies.describe_groups(self._result.read(), self._years)
+        return self._result.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         if not self._result.exists():
             self._endpoints.replace(_yearly_endpoints(self._prices))
-            self._signatures.replace(self._sign(self._endpoints.read(), self._names))
-            self._result.replace(_groups(self._signatures.read()))
+            self._regroup()
         return in_years(stream, self._years).writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
-        touched = checkpoint(self._touched(self._winners.merge(batch)))
-        if touched.isEmpty():
-            return
-        tickers = touched.select("ticker")
-        history = apply_winners(in_ticker_years(self._prices, touched), self._winners.read(only=tickers))
-        self._endpoints.upsert(_yearly_endpoints(history), touched)
-        moves = checkpoint(self._moves(tickers))
-        if not moves.isEmpty():
-            self._regroup(moves)
-
-    def _touched(self, updates: DataFrame) -> DataFrame:
-        """The ticker-years with an update that does not lie strictly between their endpoints."""
+        reached = checkpoint(self._reached(self._winners.merge(batch)))
+        if not reached.isEmpty():
+            history = apply_winners(in_ticker_years(self._prices, reached), self._winners.read())
+            self._endpoints.upsert(_yearly_endpoints(history), touched=reached)
+            self._regroup()
+
+    def _reached(self, updates: DataFrame) -> DataFrame:
+        """The ticker-years with an update that does not lie strictly between their endpoints.
+
+        An update that has moved an endpoint still passes this test, so a repeated batch is finished.
+        """
         inside = (F.col("first_date") < F.col("date")) & (F.col("date") < F.col("last_date"))
         return (
             updates.withColumn("year", trade_year(F.col("date")))
-            .join(self._endpoints.read(only=updates.select("ticker")), ["ticker", "year"], "left")
+            .join(self._endpoints.read(), ["ticker", "year"], "left")
             .where(~inside.eqNullSafe(True))
             .select("ticker", "year")
             .distinct()
         )
 
-    def _regroup(self, moves: DataFrame) -> None:
-        movers, arrivals = moves.select("name"), moves.select("name", "signature").dropna()
-        trends = moves.select(F.explode(F.array("signature", "old_signature")).alias("signature")).dropna().distinct()
-        stayers = self._signatures.read().join(trends, "signature", "left_semi").join(movers, "name", "left_anti")
-        # Groups go first: were the job to stop in between, the repeated batch must find the same moves.
-        self._result.upsert(_groups(stayers.unionByName(arrivals)), touched=trends)
-        self._signatures.upsert(arrivals, touched=movers)
-
-    def _moves(self, tickers: DataFrame) -> DataFrame:
-        """The owners of ``tickers`` whose ``signature`` is not their ``old_signature``; null means none."""
-        owners = self._names.join(tickers, "ticker", "left_semi").select("name").distinct()
-        listings = checkpoint(self._names.join(owners, "name", "left_semi"))
-        new = self._sign(self._endpoints.read(only=listings.select("ticker")), listings)
-        old = self._signatures.read(only=owners).withColumnRenamed("signature", "old_signature")
-        return new.join(old, "name", "full").where(~F.col("signature").eqNullSafe(F.col("old_signature")))
-
-    def _sign(self, summary: DataFrame, listings: DataFrame) -> DataFrame:
-        changes = companies.company_year_change(companies.year_grid(summary, listings, self._years))
-        return companies.trend_signature(changes).select("name", "signature")
+    def _regroup(self) -> None:
+        self._result.replace(groups_from_summary(self._endpoints.read(), self._stocks, self._years))
 
 
 def _yearly_endpoints(prices: DataFrame) -> DataFrame:
     return ticker_year_summary(prices).select("ticker", "year", *ENDPOINT_COLUMNS)
-
-
-def _groups(signatures: DataFrame) -> DataFrame:
-    return companies.shared_trends(companies.group_by_trend(signatures))

@@ -17,9 +17,11 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # An offset of half an hour, so that any dependence on the session's time zone shows.
             "spark.sql.session.timeZone": "Asia/Kolkata",
-            # The suite runs thousands of tiny plans, which these two settings make cheaper.
+            # The suite runs thousands of tiny plans, which these settings make cheaper.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": 5000,
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -42,6 +42,19 @@ def test_only_gains_get_a_plus_sign(check):
     check(lambda pct: labels.trend_label(F.lit(2017), pct), "bigint", {3: "2017: +3%", -1: "2017: -1%", 0: "2017: 0%"})
 
 
+@pytest.mark.parametrize("bound", [0.8, 1.2, 5.0])
+def test_thresholds_agree_with_rounding_first(check, bound):
+    edges = [float(f"{bound + offset:.9f}") for offset in (-5e-9, 0, 5e-9)]
+    values = [value for edge in edges for value in (math.nextafter(edge, 0), edge, math.nextafter(edge, 9))]
+
+    def agrees(value):
+        rounded = numbers.denoise(value)
+        quick = F.struct(numbers.at_least(value, bound), numbers.at_most(value, bound))
+        return quick == F.struct(rounded >= bound, rounded <= bound)
+
+    check(agrees, "double", dict.fromkeys(values, True))
+
+
 def test_clamp_keeps_null(check):
     check(lambda value: numbers.clamp(value, 0.5), "double", {2.0: 0.5, -2.0: -0.5, 0.1: 0.1, None: None})
 

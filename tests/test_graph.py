@@ -3,12 +3,16 @@
 import itertools
 import random
 
+import pytest
+
 from quotemill.operators import companies, graph, identity
 from tests.compare import assert_rows
 from tests.markets import frame, listing, relisting, trend, tuples
 
 
-def test_components_match_merging_sets(spark):
+@pytest.mark.parametrize("edges_per_batch", [3, 10_000])
+def test_components_match_merging_sets(spark, settings, edges_per_batch):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chance = random.Random(3)
     chain = list(itertools.pairwise(chance.sample(range(100), 100)))
     hub = [(150, spoke) for spoke in range(100, 200)]

@@ -106,8 +106,8 @@ def test_mean_volume_survives_overflow_and_truncates_toward_zero(spark):
     assert_rows(tickers.mean_volume(prices), [("HUGE", 2**63 - 2), ("NEGATIVE", -1)])
 
 
-def test_combined_day_summaries_equal_a_direct_summary(prices):
-    combined = summaries.combine_summaries(summaries.ticker_day_summary(prices), "ticker")
+def test_combined_yearly_summaries_equal_a_direct_summary(prices):
+    combined = summaries.combine_summaries(summaries.ticker_year_summary(prices), "ticker")
     assert_rows(combined, summaries.summarize(prices, "ticker"))
 
 
