@@ -7,6 +7,7 @@ from quotemill.functions.aggregates import exact_sum
 from quotemill.functions.names import folder_name
 from quotemill.operators.directory import label_quotes, stock_attribute
 from quotemill.operators.quotes import is_usable, one_quote_per_day
+from quotemill.operators.skew import join_lookup
 from quotemill.operators.summaries import with_bigint_volume
 from quotemill.sources.schemas import PRICE_COLUMNS, PRICES
 from quotemill.sources.tables import Table
@@ -51,7 +52,7 @@ def read_sector_files(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.schema(f"{PRICES.toDDL()}, folder STRING, year INT").options(multiLine=True, **_CSV_DIALECT)
     quotes = reader.csv(f"{exports[-1]}/files").fillna("", ["ticker"])
     sectors = spark.read.schema("folder STRING, sector STRING").parquet(f"{exports[-1]}/sectors")
-    return quotes.join(sectors, "folder").select(*PRICE_COLUMNS, "sector", "year")
+    return join_lookup(quotes, sectors, ["folder"]).select(*PRICE_COLUMNS, "sector", "year")
 
 
 def control_totals(quotes: DataFrame) -> DataFrame:

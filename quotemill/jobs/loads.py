@@ -65,7 +65,7 @@ class StrictPriceTable:
     """A quote table that takes each file whole or not at all, and never twice.
 
     Quotes and verdicts of a load are published together, so a stopped load has loaded nothing. A
-    file is judged once; deliver a repaired file under a new name.
+    file is checked once; deliver a repaired file under a new name.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -73,14 +73,14 @@ class StrictPriceTable:
         self._versions = VersionedFolder(spark, path)
 
     def load(self, lines: DataFrame) -> None:
-        """Judge the files not seen before and append those without a malformed line.
+        """Check the files not seen before and append those without a malformed line.
 
         ``lines`` is numbered, as from :func:`~quotemill.sources.text.read_numbered_lines`.
         """
         if self._versions.paths():
             lines = join_lookup(lines, self._read("verdicts").select("file_name"), ["file_name"], "left_anti")
         with self._versions.commit(keep_earlier=True) as folder:
-            _judge_files(lines).write.parquet(f"{folder}/verdicts")
+            _verdicts(lines).write.parquet(f"{folder}/verdicts")
             accepted = self._spark.read.parquet(f"{folder}/verdicts").where("accepted").select("file_name")
             quotes = check_price_lines(join_lookup(drop_headers(lines), accepted, ["file_name"], "left_semi"))
             quotes.select("file_name", *PRICE_COLUMNS).write.parquet(f"{folder}/quotes")
@@ -98,7 +98,7 @@ class StrictPriceTable:
         return self._spark.read.parquet(*[f"{folder}/{part}" for folder in self._versions.paths()])
 
 
-def _judge_files(lines: DataFrame) -> DataFrame:
+def _verdicts(lines: DataFrame) -> DataFrame:
     return (
         check_price_lines(lines)
         .groupBy("file_name")

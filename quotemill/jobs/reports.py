@@ -1,5 +1,6 @@
 """The three reports, from folders of CSV files to folders of text."""
 
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from enum import IntEnum
 from functools import cached_property, reduce
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.labels import sector_line, ticker_line, trend_line
 from quotemill.jobs.loads import Load, load_prices, load_stocks
-from quotemill.operators.companies import TREND_YEARS, company_signatures, group_by_trend, shared_trends
-from quotemill.operators.quotes import PERIOD_START, REPORT_COLUMNS, after_date, in_period
+from quotemill.operators.companies import company_signatures, group_by_trend, shared_trends
+from quotemill.operators.quotes import PERIOD_START, REPORT_COLUMNS, TREND_YEARS, after_date, in_period
 from quotemill.operators.sectors import sector_timeline, sector_trends
 from quotemill.operators.tickers import numbered_top_movers, ticker_figures
 from quotemill.sources.filesystem import Location
@@ -22,6 +23,8 @@ from quotemill.sources.text import read_report, write_report
 PREVIEW_LINES = 10
 PREVIEW_WIDTH = 160
 
+_log = logging.getLogger(__name__)
+
 
 class Report(IntEnum):
     """The reports, by the numbers that users know them under."""
@@ -65,7 +68,7 @@ def trend_report(prices: DataFrame, stocks: DataFrame, years: Sequence[int] = TR
 class ReportJob:
     """Produces reports from one delivery into one output folder.
 
-    The CSV files are parsed once, into the tables ``prices`` and ``stocks`` of the output folder,
+    The CSV files are parsed once, into the tables ``loaded_prices`` and ``loaded_stocks`` there,
     which also hold the malformed lines. With ``strict``, any such line stops the job before it
     writes a report. Each report appears whole or not at all, and running the job again keeps the
     finished ones and makes the rest from the same loaded tables.
@@ -132,13 +135,18 @@ class ReportJob:
         self, name: str, loader: Callable[..., Load], csv_path: str, columns: Sequence[str], used_by: Iterable[Report]
     ) -> Load:
         """Load an input, unless a finished report already rests on an earlier load of it."""
-        table_path = f"{self._output_dir}/{name}"
+        table_path = f"{self._output_dir}/loaded_{name}"
         if any(map(self.is_finished, used_by)):
+            _log.info("Resuming from %s; %s is not read again", table_path, csv_path)
             load = Load(Table(self._spark, table_path).read(), columns)
         else:
             load = loader(self._spark, csv_path, table_path, columns)
         if self._strict and load.n_malformed:
-            raise InputError(f"{csv_path} has {load.n_malformed} malformed lines; see {table_path}.")
+            file_name, line, reason = load.quarantine.first()
+            raise InputError(
+                f"{csv_path} has {load.n_malformed} malformed lines, now quarantined in {table_path}. "
+                f"One in {file_name} fails on its {reason}: {line[:PREVIEW_WIDTH]!r}"
+            )
         return load
 
     def _tally(self, report: Report, inputs: Sequence[Load]) -> DataFrame:

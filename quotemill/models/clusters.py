@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import finite_or_null
-from quotemill.operators.companies import TREND_YEARS
+from quotemill.operators.quotes import TREND_YEARS
 from quotemill.sources.scratch import checkpoint
 
 

@@ -45,7 +45,7 @@ def return_factors(profiles: DataFrame, months: Sequence[datetime.date], k: int
     components = _fit(profiles, k)
     if not components:
         return ReturnFactors(spark.createDataFrame([], _SCORES), spark.createDataFrame([], _WEIGHTS))
-    scores = [
+    entries = [
         F.struct(
             F.lit(component.number).alias("component"),
             (dot(F.col("returns"), F.lit(component.weights)) - component.score_of_mean).alias("score"),
@@ -58,7 +58,8 @@ def return_factors(profiles: DataFrame, months: Sequence[datetime.date], k: int
         for component in components
         for month, weight in zip(months, component.weights, strict=True)
     ]
-    return ReturnFactors(profiles.select("ticker", F.inline(F.array(*scores))), spark.createDataFrame(weights, _WEIGHTS))
+    scores = profiles.select("ticker", F.inline(F.array(*entries)))
+    return ReturnFactors(scores, spark.createDataFrame(weights, _WEIGHTS))
 
 
 def _fit(profiles: DataFrame, k: int) -> list[_Component]:

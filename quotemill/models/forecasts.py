@@ -53,6 +53,9 @@ def next_year_change_forecast(summary: DataFrame, stocks: DataFrame, test_from:
     There is a row for every year from ``test_from`` on that follows a quoted one, so the last rows
     look into the future and have no ``actual``. Only earlier years are trained on. The features are
     the ticker's last and usual change, the level and trend of its volume, and its sector's change.
+
+    Yearly changes are close to a random walk, so compare the errors with those of predicting no
+    change at all before relying on the forecast.
     """
     log_change = clamp(F.log(F.col("last_close")) - F.log(F.col("first_close")), MAX_LOG_CHANGE)
     log_volume = F.log1p(F.greatest(F.col("volume_sum").cast("double") / F.col("n_rows"), F.lit(0.0)))
@@ -83,9 +86,10 @@ def next_year_change_forecast(summary: DataFrame, stocks: DataFrame, test_from:
     return examples.where(is_test).select("ticker", "year", "actual", "previous", predicted.alias("predicted"))
 
 
-def forecast_errors(forecast: DataFrame) -> DataFrame:
-    """One row: the root mean squared and mean absolute error, beside those of repeating ``previous``."""
-    errors = {"model": F.col("predicted") - F.col("actual"), "previous": F.col("previous") - F.col("actual")}
+def forecast_errors(forecast: DataFrame, **baselines: Column) -> DataFrame:
+    """One row of root mean squared and mean absolute errors: of the model, ``previous`` and any ``baselines``."""
+    guesses = {"model": F.col("predicted"), "previous": F.col("previous"), **baselines}
+    errors = {name: guess - F.col("actual") for name, guess in guesses.items()}
     return forecast.where(F.col("actual").isNotNull()).agg(
         F.count("*").alias("n_rows"),
         *[F.sqrt(F.avg(error**2)).alias(f"{name}_rmse") for name, error in errors.items()],

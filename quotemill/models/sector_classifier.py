@@ -74,15 +74,15 @@ def _labelled(rows: DataFrame) -> DataFrame:
 
 def _name_evidence(tickers: DataFrame, stocks: DataFrame) -> DataFrame:
     """The log ``prior`` of every sector, and each word's log odds for the sectors that use it."""
-    words_of_name = F.array_append(name_words(F.coalesce("name", F.lit(""))), _ANY_NAME)
-    words = checkpoint(stocks.select("ticker", F.explode(words_of_name).alias("word")).distinct().join(tickers, "ticker"))
+    word = F.explode(F.array_append(name_words(F.coalesce("name", F.lit(""))), _ANY_NAME))
+    words = checkpoint(stocks.select("ticker", word.alias("word")).distinct().join(tickers, "ticker"))
     sizes = _labelled(tickers).groupBy("sector").agg(F.count("*").alias("size"))
-    counts = _labelled(words).groupBy("word", "sector").agg(F.count("*").alias("uses")).join(sizes, "sector")
+    counts = _labelled(words).groupBy("word", "sector").agg(F.count("*").alias("uses"))
 
     n_others = _labelled(tickers).count() - F.col("known_sector").isNotNull().cast("int")
     odds = F.log1p(F.try_divide(_without_own("uses") * n_others, _without_own("size")))
     is_prior = F.col("word") == _ANY_NAME
-    return join_lookup(words, counts, ["word"]).select(
+    return join_lookup(join_lookup(words, counts, ["word"]), sizes, ["sector"]).select(
         "ticker",
         "sector",
         F.when(is_prior, F.log(_without_own("size"))).alias("prior"),
@@ -103,4 +103,5 @@ def _move_evidence(tickers: DataFrame, prices: DataFrame) -> DataFrame:
     move, market_move = F.col("move"), F.col("market_move")
     sector_move = (_without_own("total", move) + MARKET_WEIGHT * market_move) / (_without_own("size") + MARKET_WEIGHT)
     gain = F.try_divide((sector_move - market_move) * (move - (sector_move + market_move) / 2), F.col("variance"))
-    return join_lookup(moves, sectors.join(market, "month"), ["month"]).select("ticker", "sector", gain.alias("evidence"))
+    months = checkpoint(sectors.join(market, "month"))
+    return join_lookup(moves, months, ["month"]).select("ticker", "sector", gain.alias("evidence"))

@@ -19,14 +19,11 @@ from quotemill.functions.dates import trade_year
 from quotemill.functions.labels import COMPANY_SEPARATOR, trend_label, trend_text
 from quotemill.functions.numbers import denoise, pct_change, round_pct
 from quotemill.operators.directory import with_company
-from quotemill.operators.quotes import PERIOD_END, PERIOD_START, in_years, usable_quotes
+from quotemill.operators.quotes import PERIOD_END, PERIOD_START, TREND_YEARS, in_years, usable_quotes
 from quotemill.operators.skew import with_group_totals
 from quotemill.operators.summaries import ticker_year_summary
 from quotemill.sources.scratch import checkpoint
 
-# The years that a trend covers unless told otherwise.
-TREND_YEARS = (2016, 2017, 2018)
-
 Missing = Literal["zero", "drop"]
 
 

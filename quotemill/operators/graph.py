@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import varies
 from quotemill.operators import kernels
-from quotemill.operators.skew import with_group_totals
+from quotemill.operators.skew import join_lookup, with_group_totals
 from quotemill.sources.scratch import materialize
 
 
@@ -50,8 +50,8 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
         n_open_before, n_open = n_open, paths.where(~F.col("ended")).count()
         if n_open == n_open_before:
             break
-    ended = F.col("ended")
-    return paths.select("node", F.when(ended, F.col("target")).alias("end"), F.when(ended, F.col("n_steps")).alias("n_steps"))
+    end, n_steps = (F.when(F.col("ended"), F.col(name)) for name in ("target", "n_steps"))
+    return paths.select("node", end.alias("end"), n_steps.alias("n_steps"))
 
 
 def _shortened(edges: DataFrame) -> DataFrame:
@@ -62,8 +62,7 @@ def _shortened(edges: DataFrame) -> DataFrame:
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (("high", "low"), ("low", "high"))]
-    return links.select(F.inline(F.array(*ends)))
+    return links.select(F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -88,19 +87,12 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _double_paths(paths: DataFrame) -> DataFrame:
-    """Extend each open path by the path that starts at its target.
-
-    Both sides come straight from storage, so adaptive execution can split a popular target.
-    """
+    """Extend each open path by the path that starts at its target."""
     onward = paths.toDF("target", "next_target", "next_steps", "next_ended")
-    extended = (
-        paths.where(~F.col("ended"))
-        .join(onward, "target", "left")
-        .select(
-            "node",
-            F.coalesce("next_target", "target").alias("target"),
-            (F.col("n_steps") + F.coalesce("next_steps", F.lit(0))).alias("n_steps"),
-            F.coalesce("next_ended", F.lit(True)).alias("ended"),
-        )
+    extended = join_lookup(paths.where(~F.col("ended")), onward, ["target"], "left").select(
+        "node",
+        F.coalesce("next_target", "target").alias("target"),
+        (F.col("n_steps") + F.coalesce("next_steps", F.lit(0))).alias("n_steps"),
+        F.coalesce("next_ended", F.lit(True)).alias("ended"),
     )
     return paths.where("ended").unionByName(extended)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import Day, day_literal
 from quotemill.functions.numbers import is_finite, is_positive
 
-# The period that the reports cover unless told otherwise, both days included.
+# What the reports cover unless told otherwise: a period, both days included, and the years of a trend.
 PERIOD_START = datetime.date(2008, 1, 1)
 PERIOD_END = datetime.date(2018, 12, 31)
+TREND_YEARS = (2016, 2017, 2018)
 
 REPORT_COLUMNS = ("ticker", "close", "volume", "date")
 

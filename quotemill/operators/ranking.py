@@ -12,11 +12,11 @@ Order = Sequence[Column | str]
 
 
 def with_place(rows: DataFrame, order: Order) -> DataFrame:
-    """Number all rows from 1 along ``order``, which must leave no ties, as the first column ``place``.
+    """Sort all rows by ``order``, which must leave no ties, and number them from 1 as ``place``.
 
     The rows are range-sorted and counted within each partition. Only one count per partition is
     collected, to tell each partition how many rows precede it. The checkpoint pins the sampled
-    range boundaries, so the counts hold for every later use of the result.
+    range boundaries, so the counts and the order hold for every later use of the result.
     """
     counted = checkpoint(
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

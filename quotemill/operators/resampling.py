@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import exact_sum, values_in_order
 from quotemill.functions.dates import trade_month
 from quotemill.functions.numbers import finite_or_null, is_finite
-from quotemill.operators.companies import TREND_YEARS
-from quotemill.operators.quotes import in_period, priced_rows, usable_quotes
+from quotemill.operators.quotes import TREND_YEARS, in_period, priced_rows, usable_quotes
 from quotemill.operators.summaries import first_quote, last_quote, with_bigint_volume
 
 
@@ -51,11 +50,11 @@ def month_end_closes(prices: DataFrame) -> DataFrame:
     A month without quotes carries the earlier close forward, so thin tickers line up with the rest.
     """
     next_quoted = F.lead("month").over(Window.partitionBy("ticker").orderBy("month"))
-    months_covered = F.sequence(F.lit(0), F.coalesce(F.months_between("next_quoted", "month").cast("int") - 1, F.lit(0)))
+    n_unquoted = F.coalesce(F.months_between("next_quoted", "month").cast("int") - 1, F.lit(0))
     return (
         monthly_closes(prices)
         .withColumn("next_quoted", next_quoted)
-        .withColumn("age", F.explode(months_covered))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), n_unquoted)))
         .select("ticker", F.last_day(F.add_months("month", "age")).alias("month_end"), "quote_date", "close")
     )
 

@@ -55,7 +55,7 @@ def numbered_top_movers(figures: DataFrame, k: int = 10) -> DataFrame:
 
 def rank_by_change(figures: DataFrame, change: str = "pct_change") -> DataFrame:
     """Sort like :func:`sort_by_change` on the column ``change`` and number the rows as ``place``."""
-    return with_place(figures, _best_first(change)).orderBy("place")
+    return with_place(figures, _best_first(change))
 
 
 def ticker_stats(

@@ -38,7 +38,8 @@ QUOTE_QUALITY_AUDIT_SQL = """
 SELECT coalesce(year(date), 0)::INT AS year, count(*) AS n_rows, count(*) FILTER (NOT usable) AS n_unusable,
        count(*) FILTER (usable AND close <= 0) AS n_nonpositive,
        count(*) FILTER (usable AND volume < 0) AS n_negative_volume,
-       count(*) FILTER (usable AND isfinite(low) AND isfinite(high) AND (close < low OR close > high)) AS n_out_of_range,
+       count(*) FILTER (usable AND isfinite(low) AND isfinite(high) AND (close < low OR close > high))
+           AS n_out_of_range,
        count(*) FILTER (usable AND date NOT IN (FROM trading_days)) AS n_off_calendar,
        count(*) FILTER (usable) - count(DISTINCT (ticker, date)) FILTER (usable) AS n_surplus,
        count(DISTINCT (ticker, date)) FILTER (usable AND n_closes > 1) AS n_conflicts

@@ -1,27 +1,38 @@
 """The streaming jobs, each run until it has caught up with a replay of its input table.
 
-A replay starts from the beginning, so ``output_dir`` must be a new folder.
+Given the ``output_dir`` of a run that was stopped, each carries on from its checkpoint.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from quotemill.operators.quotes import price_columns
+from quotemill.operators.quotes import REPORT_COLUMNS
 from quotemill.plans import sql
 from quotemill.sources.market import Market
+from quotemill.sources.schemas import TABLES
 from quotemill.sources.scratch import new_folder
+from quotemill.streaming.base import LiveTable
 from quotemill.streaming.feed import FeedMonitor, LatestQuotes, MoveAlerts
 from quotemill.streaming.loads import LivePriceLoad
 from quotemill.streaming.replay import replay
 from quotemill.streaming.reports import LiveSectorTrends, LiveTickerStats, LiveTrendGroups
 
+
+def _catch_up(live: LiveTable, market: Market, table: str, columns: Sequence[str] = ()) -> DataFrame:
+    schema = StructType([TABLES[table][name] for name in columns]) if columns else TABLES[table]
+    return live.catch_up(replay(market.spark, market.path(table), schema, f"{live.path}/replay"))
+
+
 STREAM_LOAD_PRICES_SQL = f"""
 SELECT file_name, {sql.PRICE_FIELDS} FROM {sql.CHECKED_PRICE_LINES} WHERE NOT is_header AND reason IS NULL"""
 
 
 def stream_load_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load price lines into a typed table as they arrive, each exactly once."""
-    table = LivePriceLoad(spark, output_dir or new_folder(spark, "live_prices"))
-    return table.catch_up(replay(Market(spark, data_dir).price_lines))
+    live = LivePriceLoad(spark, output_dir or new_folder(spark, "live_prices"))
+    return _catch_up(live, Market(spark, data_dir), "price_lines")
 
 
 STREAM_TICKER_STATS_SQL = f"""
@@ -32,8 +43,8 @@ FROM {sql.QUOTES} GROUP BY ticker"""
 
 def stream_ticker_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the ticker report's figures current while quotes arrive in any order."""
-    table = LiveTickerStats(spark, output_dir or new_folder(spark, "live_ticker_stats"))
-    return table.catch_up(replay(price_columns(Market(spark, data_dir).prices)))
+    live = LiveTickerStats(spark, output_dir or new_folder(spark, "live_ticker_stats"))
+    return _catch_up(live, Market(spark, data_dir), "prices", REPORT_COLUMNS)
 
 
 STREAM_SECTOR_TRENDS_SQL = f"SELECT * FROM {sql.SECTOR_TRENDS}"
@@ -42,8 +53,8 @@ STREAM_SECTOR_TRENDS_SQL = f"SELECT * FROM {sql.SECTOR_TRENDS}"
 def stream_sector_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the sector report current while quotes arrive in any order."""
     market = Market(spark, data_dir)
-    table = LiveSectorTrends(spark, output_dir or new_folder(spark, "live_sector_trends"), market.stocks)
-    return table.catch_up(replay(price_columns(market.prices)))
+    live = LiveSectorTrends(spark, output_dir or new_folder(spark, "live_sector_trends"), market.stocks)
+    return _catch_up(live, market, "prices", REPORT_COLUMNS)
 
 
 STREAM_TREND_GROUPS_SQL = f"SELECT * FROM {sql.trend_groups(sql.signatures(sql.company_grid(sql.MERGED_PRICES)))}"
@@ -52,8 +63,8 @@ STREAM_TREND_GROUPS_SQL = f"SELECT * FROM {sql.trend_groups(sql.signatures(sql.c
 def stream_trend_groups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the same-trend groups current while corrections and withdrawals move companies about."""
     market = Market(spark, data_dir)
-    table = LiveTrendGroups(spark, output_dir or new_folder(spark, "live_trend_groups"), market.prices, market.stocks)
-    return table.catch_up(replay(market.price_updates))
+    live = LiveTrendGroups(spark, output_dir or new_folder(spark, "live_trend_groups"), market.prices, market.stocks)
+    return _catch_up(live, market, "price_updates")
 
 
 STREAM_LATEST_QUOTES_SQL = f"""
@@ -63,8 +74,8 @@ QUALIFY date = max(date) OVER (PARTITION BY ticker)"""
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a board of every ticker's latest standing quote in the feed."""
-    table = LatestQuotes(spark, output_dir or new_folder(spark, "latest_quotes"))
-    return table.catch_up(replay(Market(spark, data_dir).price_updates))
+    live = LatestQuotes(spark, output_dir or new_folder(spark, "latest_quotes"))
+    return _catch_up(live, Market(spark, data_dir), "price_updates")
 
 
 STREAM_MOVE_ALERTS_SQL = f"""
@@ -76,8 +87,8 @@ WINDOW history AS (PARTITION BY ticker ORDER BY date) QUALIFY abs(round(pct_chan
 
 def stream_move_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep alerts for moves of 5% or more, revising them when late quotes or corrections arrive."""
-    table = MoveAlerts(spark, output_dir or new_folder(spark, "move_alerts"))
-    return table.catch_up(replay(Market(spark, data_dir).price_updates))
+    live = MoveAlerts(spark, output_dir or new_folder(spark, "move_alerts"))
+    return _catch_up(live, Market(spark, data_dir), "price_updates")
 
 
 STREAM_FEED_WINDOWS_SQL = """
@@ -92,5 +103,5 @@ GROUP BY ALL"""
 
 def stream_feed_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Monitor the feed by hour of sending: messages, tickers, withdrawals, corrections and delays."""
-    table = FeedMonitor(spark, output_dir or new_folder(spark, "feed_monitor"))
-    return table.catch_up(replay(Market(spark, data_dir).price_updates))
+    live = FeedMonitor(spark, output_dir or new_folder(spark, "feed_monitor"))
+    return _catch_up(live, Market(spark, data_dir), "price_updates")

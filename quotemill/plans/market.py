@@ -127,7 +127,8 @@ def approx_sector_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 INDUSTRY_PEERS_SQL = f"""
 WITH members AS (
     FROM {sql.PROFILE_RETURNS} JOIN {sql.listed("industry")} USING (ticker) WHERE industry NOT IN ('', 'N/A'))
-SELECT industry, ticker, row_number() OVER (PARTITION BY industry, ticker ORDER BY correlation DESC, peer)::INT AS place,
+SELECT industry, ticker,
+       row_number() OVER (PARTITION BY industry, ticker ORDER BY correlation DESC, peer)::INT AS place,
        peer, correlation
 FROM (SELECT industry, a.ticker, b.ticker AS peer, round({_correlation("a.ret", "b.ret")}, 8) AS correlation
       FROM members a JOIN members b USING (industry, month) WHERE a.ticker <> b.ticker

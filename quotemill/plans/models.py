@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.models import anomalies, clusters, factors, forecasts, growth
 from quotemill.models.sector_classifier import held_out_accuracy, predict_sectors
@@ -76,7 +77,7 @@ def next_year_change_forecast(spark: SparkSession, data_dir: str, output_dir: st
     """A forecast of each ticker's change in 2019, and in 2018 as a test; stores the ``errors``."""
     market = Market(spark, data_dir)
     forecast = forecasts.next_year_change_forecast(ticker_year_summary(in_period(market.prices)), market.stocks)
-    _report(forecasts.forecast_errors(forecast), "errors", output_dir)
+    _report(forecasts.forecast_errors(forecast, no_change=F.lit(0.0)), "errors", output_dir)
     return forecast
 
 

@@ -172,7 +172,8 @@ PROFILE_RETURNS = f"""(
     QUALIFY count(*) OVER (PARTITION BY this.ticker) = 36)"""
 
 WINNERS = """(
-    FROM price_updates QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY sent_at DESC, update_id DESC) = 1)"""
+    FROM price_updates
+    QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY sent_at DESC, update_id DESC) = 1)"""
 
 MERGED_PRICES = f"""(
     SELECT {PRICE_FIELDS} FROM prices ANTI JOIN price_updates USING (ticker, date)

@@ -136,7 +136,8 @@ def round_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TWO_DECIMALS_SQL = f"""
-SELECT ticker, year, {sql.two_decimals("pct_change")}::DOUBLE AS pct, coalesce({sql.two_decimals("pct_change")}::VARCHAR, 'NaN') AS text
+SELECT ticker, year, {sql.two_decimals("pct_change")}::DOUBLE AS pct,
+       coalesce({sql.two_decimals("pct_change")}::VARCHAR, 'NaN') AS text
 FROM {sql.TICKER_YEARS}"""
 
 

@@ -1,4 +1,4 @@
-"""A session with the settings that the jobs like. The library itself works with any session."""
+"""A session with the settings that the jobs like. The library does not depend on any of them."""
 
 from collections.abc import Mapping
 
@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

@@ -3,9 +3,8 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from quotemill.sources import schemas
+from quotemill.sources.schemas import TABLES
 
 
 @dataclass(frozen=True)
@@ -18,37 +17,41 @@ class Market:
     @property
     def prices(self) -> DataFrame:
         """Daily quotes. Any value may be missing or wrong, and a ticker's day may have many rows."""
-        return self._read("prices", schemas.PRICES)
+        return self._read("prices")
 
     @property
     def stocks(self) -> DataFrame:
         """The directory of listings. A ticker may be listed several times, or not at all."""
-        return self._read("stocks", schemas.STOCKS)
+        return self._read("stocks")
 
     @property
     def price_lines(self) -> DataFrame:
         """The archive of delivered price CSV files, one row per line."""
-        return self._read("price_lines", schemas.ARCHIVED_LINES)
+        return self._read("price_lines")
 
     @property
     def stock_lines(self) -> DataFrame:
         """The archive of delivered directory CSV files, one row per line."""
-        return self._read("stock_lines", schemas.ARCHIVED_LINES)
+        return self._read("stock_lines")
 
     @property
     def price_updates(self) -> DataFrame:
         """The quote feed: new quotes, corrections and withdrawals, possibly late or repeated."""
-        return self._read("price_updates", schemas.PRICE_UPDATES)
+        return self._read("price_updates")
 
     @property
     def listing_changes(self) -> DataFrame:
         """The log of new listings, renamings, reclassifications and delistings."""
-        return self._read("listing_changes", schemas.LISTING_CHANGES)
+        return self._read("listing_changes")
 
     @property
     def trading_days(self) -> DataFrame:
         """The days on which the market is open, each once."""
-        return self._read("trading_days", schemas.TRADING_DAYS)
+        return self._read("trading_days")
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{table}.parquet")
+    def path(self, table: str) -> str:
+        """Where a table lies: a Parquet file, or a folder of them."""
+        return f"{self.data_dir}/{table}.parquet"
+
+    def _read(self, table: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[table]).parquet(self.path(table))

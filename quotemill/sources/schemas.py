@@ -48,6 +48,16 @@ ARCHIVED_LINES = StructType(_fields(file_name=StringType(), line_no=LongType(),
 
 TRADING_DAYS = StructType(_fields(date=DateType()))
 
+TABLES = {
+    "prices": PRICES,
+    "stocks": STOCKS,
+    "price_lines": ARCHIVED_LINES,
+    "stock_lines": ARCHIVED_LINES,
+    "price_updates": PRICE_UPDATES,
+    "listing_changes": LISTING_CHANGES,
+    "trading_days": TRADING_DAYS,
+}
+
 PRICE_COLUMNS = tuple(PRICES.fieldNames())
 STOCK_COLUMNS = tuple(STOCKS.fieldNames())
 LISTING_ATTRIBUTES = STOCK_COLUMNS[1:]

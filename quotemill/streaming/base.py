@@ -16,7 +16,7 @@ class LiveTable(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = str(path)
+        self.path = str(path)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -28,7 +28,7 @@ class LiveTable(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` with a batch ``every`` interval, like ``1 minute``; by default until caught up."""
-        writer = self._writer(stream).option("checkpointLocation", f"{self._path}/checkpoint")
+        writer = self._writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ class LivePriceLoad(LiveTable):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         lines = with_status(check_price_lines(drop_headers(stream)), _COLUMNS)
-        return lines.writeStream.format("parquet").partitionBy(STATUS).option("path", f"{self._path}/lines")
+        return lines.writeStream.format("parquet").partitionBy(STATUS).option("path", f"{self.path}/lines")
 
     def _load(self) -> Load:
         stored = f"file_name STRING, {PRICES.toDDL()}, line STRING, reason STRING, {STATUS} STRING"
-        return Load(self._spark.read.schema(stored).parquet(f"{self._path}/lines"), _COLUMNS)
+        return Load(self._spark.read.schema(stored).parquet(f"{self.path}/lines"), _COLUMNS)

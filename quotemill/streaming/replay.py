@@ -1,19 +1,30 @@
-"""Replaying stored rows as a stream, to backfill a live table or rehearse a job on past data."""
+"""Replaying a stored table as a stream, to backfill a live table or rehearse a job on past data."""
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from quotemill.sources.scratch import new_folder
+from quotemill.sources.versions import VersionedFolder
 
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A file stream with the fixed schema of ``rows`` that delivers them in about ``batches`` batches.
+def replay(spark: SparkSession, path: str, schema: StructType, staging_path: str, batches: int = 3) -> DataFrame:
+    """The Parquet table at ``path`` as a file stream that delivers it in about ``batches`` batches.
 
-    The rows are copied to the shared folder without a shuffle, in files that no batch outgrows.
+    A batch consists of whole files. A table with enough of them is streamed where it lies; any other
+    is first cut into pieces under ``staging_path``. Those are kept, so a restarted stream finds the
+    same files again.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "replay")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-    n_files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(n_files // batches, 1)).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    if len(rows.inputFiles()) < batches:
+        path = _pieces(rows, VersionedFolder(spark, staging_path), batches)
+        rows = spark.read.schema(schema).parquet(path)
+    files_per_batch = max(len(rows.inputFiles()) // batches, 1)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def _pieces(rows: DataFrame, staging: VersionedFolder, count: int) -> str:
+    if not staging.paths():
+        with staging.commit(keep_earlier=False) as folder:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / count)).parquet(folder)
+    return staging.paths()[0]

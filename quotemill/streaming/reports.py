@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.functions.dates import trade_year
-from quotemill.operators.companies import TREND_YEARS, groups_from_summary
+from quotemill.operators.companies import groups_from_summary
 from quotemill.operators.directory import with_sector
-from quotemill.operators.quotes import in_period, in_years, price_columns
+from quotemill.operators.quotes import TREND_YEARS, in_period, in_years, price_columns
 from quotemill.operators.sectors import sector_means
 from quotemill.operators.summaries import ENDPOINT_COLUMNS, in_ticker_years, ticker_year_summary
 from quotemill.operators.tickers import ticker_figures

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("prices", "stocks", "price_lines", "stock_lines", "price_updates", "listing_changes", "trading_days")
+from quotemill.sources.schemas import TABLES
 
 _SPARK_TYPES = {
     "VARCHAR": "string",

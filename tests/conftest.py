@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
             # The suite runs thousands of tiny plans, which these settings make cheaper.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": 5000,
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.leafNodeDefaultParallelism": 2,
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
         }
     )

@@ -14,16 +14,6 @@ from pyspark.sql.types import StructType
 
 from quotemill.sources import schemas
 
-SCHEMAS = {
-    "prices": schemas.PRICES,
-    "stocks": schemas.STOCKS,
-    "price_lines": schemas.ARCHIVED_LINES,
-    "stock_lines": schemas.ARCHIVED_LINES,
-    "price_updates": schemas.PRICE_UPDATES,
-    "listing_changes": schemas.LISTING_CHANGES,
-    "trading_days": schemas.TRADING_DAYS,
-}
-
 FEED_START = datetime.datetime(2019, 1, 14, 22, tzinfo=datetime.UTC)
 
 day = datetime.date.fromisoformat
@@ -85,12 +75,12 @@ def archive(files: Mapping[str, Sequence[str]]) -> list[dict]:
 
 def arrow_table(table: str, rows: Iterable[dict]) -> pa.Table:
     """Rows with the schema of one of the market's tables."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table]))
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(schemas.TABLES[table]))
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
     """Rows as a frame with the schema of one of the market's tables."""
-    return spark.createDataFrame(arrow_table(table, rows), SCHEMAS[table])
+    return spark.createDataFrame(arrow_table(table, rows), schemas.TABLES[table])
 
 
 def tuples(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -102,7 +92,7 @@ def tuples(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame
 
 def write_market(folder: Path, tables: Mapping[str, Iterable[dict]]) -> str:
     """Write a market folder. Tables that are not given are empty."""
-    for table in SCHEMAS:
+    for table in schemas.TABLES:
         pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet")
     return str(folder)
 

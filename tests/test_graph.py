@@ -42,8 +42,8 @@ def test_a_slip_of_the_pen_matches_only_on_a_shared_ticker(spark):
     names = [("A", "ACME MINING, INC."), ("A.B", "ACME MINING, INC."), ("C", "Acme Mining Incorporated ")]
     names += [("D", "ACME DINING, INC."), ("E", "AB CO"), ("E", "AC CO"), ("F", ""), ("F", None)]
     stocks = frame(spark, "stocks", [listing(*pair) for pair in names])
-    renamings = [relisting(1, "2016-01-01", "A", name="ACME MINNIG INC"), relisting(2, "2017-01-01", "A", name="ZENITH")]
-    matches = identity.match_company_names(stocks, frame(spark, "listing_changes", renamings))
+    changes = [relisting(1, "2016-01-01", "A", name="ACME MINNIG INC"), relisting(2, "2017-01-01", "A", name="ZENITH")]
+    matches = identity.match_company_names(stocks, frame(spark, "listing_changes", changes))
     spellings = ["ACME MINING, INC.", "Acme Mining Incorporated ", "ACME MINNIG INC"]
     alone = ["ACME DINING, INC.", "AB CO", "AC CO", "ZENITH"]
     assert_rows(matches, [(name, spellings[0], 3) for name in spellings] + [(name, name, 1) for name in alone])

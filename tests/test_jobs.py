@@ -7,6 +7,7 @@ import pytest
 
 from quotemill.jobs import exports, loads
 from quotemill.jobs.reports import InputError, Report, ReportJob
+from quotemill.plans import files, tickers
 from quotemill.sources.csv import read_prices
 from quotemill.sources.tables import Table
 from quotemill.sources.text import read_numbered_lines
@@ -67,6 +68,15 @@ def test_a_strict_run_writes_nothing_until_all_inputs_are_repaired(spark, tmp_pa
     assert [job.is_finished(report) for report in Report] == [False, True, False]
 
 
+def test_the_written_ranking_reads_back_to_the_exact_figures(spark, sample_dir, tmp_path):
+    files.write_report(spark, sample_dir, str(tmp_path / "ranking"))
+    parsed = [
+        (ticker, None if change == "NaN" else float(change), float(low), float(high), int(volume))
+        for ticker, change, low, high, volume in (line[1:-1].rsplit(",", 4) for line in text_of(tmp_path / "ranking"))
+    ]
+    assert parsed == rows_of(tickers.sort_by_change(spark, sample_dir))
+
+
 def test_a_price_load_accounts_for_every_line_and_can_be_rerun(spark, tmp_path):
     path = write_files(tmp_path / "in", {"a.csv": golden.PRICE_LINES * 2, "b.csv": [BAD_LINE, BAD_LINE]})
     loads.load_prices(spark, path, tmp_path / "table")

@@ -111,8 +111,9 @@ def test_the_yearly_forecast_learns_a_planted_reversal(spark):
     summary, stocks = ticker_year_summary(frame(spark, "prices", rows)), frame(spark, "stocks", [listing("T0")])
     forecast = forecasts.next_year_change_forecast(summary, stocks)
     assert_rows(forecast.groupBy("year").agg(F.count("predicted"), F.count("actual")), [(2018, 60, 60), (2019, 60, 0)])
-    errors = forecasts.forecast_errors(forecast).first()
+    errors = forecasts.forecast_errors(forecast, no_change=F.lit(0.0)).first()
     assert errors.model_rmse < 3 < 15 < errors.previous_rmse
+    assert errors.model_rmse < errors.no_change_rmse / 3
 
 
 def test_planted_errors_are_found_and_a_split_is_not(spark):
@@ -128,7 +129,7 @@ def test_planted_errors_are_found_and_a_split_is_not(spark):
     odd = [quote("LONE", "2016-01-01", 5.0), quote("A", None, 1e6), quote("A", "2016-01-09", math.nan)]
     prices = frame(spark, "prices", [*rows, rival, rival, *odd])
     suspects = anomalies.suspect_quotes(prices, frame(spark, "stocks", [listing("A")]))
-    expected = [(rows[position]["date"], rows[position]["close"], reason, 1) for position, (_, reason) in errors.items()]
+    expected = [(rows[n]["date"], rows[n]["close"], reason, 1) for n, (_, reason) in errors.items()]
     expected.append((rival["date"], rival["close"], "too_high", 2))
     assert_rows(suspects.select("date", "close", "reason", "n_quotes"), expected)
     assert anomalies.without_suspects(prices, suspects).count() == len(rows) - len(errors) + len(odd)

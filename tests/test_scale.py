@@ -35,7 +35,8 @@ def skewed(spark, settings):
     """Rows of which half are exact copies under the key 0, in tasks that Spark does not merge."""
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     value = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
-    return spark.range(6000, numPartitions=24).select(F.nullif(value % 1000, F.lit(7)).alias("key"), value.alias("value"))
+    key = F.nullif(value % 1000, F.lit(7))
+    return spark.range(6000, numPartitions=24).select(key.alias("key"), value.alias("value"))
 
 
 @pytest.mark.parametrize("name", ["top_movers", "sector_trends", "same_trend_groups", "rolling_trend_groups"])
@@ -87,7 +88,7 @@ class TestWithoutBroadcast:
         rows = skewed.dropna().withColumn("id", F.monotonically_increasing_id())
         order = [F.desc("value"), F.col("id")]
         placed = ranking.with_place(rows, order)
-        assert_rows(placed, rows.select(F.row_number().over(Window.orderBy(*order)), "*"))
+        assert_rows(placed, rows.select(F.row_number().over(Window.orderBy(*order)), "*"), ordered=True)
         assert largest_task_share(placed) < 0.3
         group = Window.partitionBy("key")
         expected = rows.select(F.row_number().over(group.orderBy(*order)), "*", F.count("*").over(group))

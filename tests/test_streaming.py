@@ -6,6 +6,7 @@ import itertools
 import pyarrow.parquet as pq
 import pytest
 
+from quotemill.sources.schemas import TABLES
 from quotemill.sources.text import stream_lines
 from quotemill.streaming.feed import FeedMonitor, LatestQuotes, MoveAlerts
 from quotemill.streaming.loads import LivePriceLoad
@@ -13,7 +14,7 @@ from quotemill.streaming.replay import replay
 from quotemill.streaming.reports import LiveSectorTrends, LiveTickerStats, LiveTrendGroups
 from tests.compare import assert_rows
 from tests.faults import stopped_before_publishing
-from tests.markets import SCHEMAS, arrow_table, day, frame, listing, quote, trend, update, write_files
+from tests.markets import arrow_table, day, frame, listing, quote, trend, update, write_files
 
 MON, TUE, WED = "2019-01-14", "2019-01-15", "2019-01-16"
 
@@ -31,18 +32,22 @@ def deliver(spark, tmp_path):
 
     def deliver_rows(table, *rows):
         pq.write_table(arrow_table(table, rows), inbox / f"{next(numbers)}.parquet")
-        return spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))
+        return spark.readStream.schema(TABLES[table]).parquet(str(inbox))
 
     return deliver_rows
 
 
-def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path):
-    batches = []
-    writer = replay(spark.range(100, numPartitions=1), batches=4).writeStream.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda batch, _: batches.append(batch.collect()))
-    writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
+@pytest.mark.parametrize("n_files", [1, 8])
+def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, n_files):
+    rows, batches = spark.range(100, numPartitions=n_files), []
+    rows.write.parquet(f"{tmp_path}/table")
+    for _ in range(2):
+        stream = replay(spark, f"{tmp_path}/table", rows.schema, f"{tmp_path}/staging", batches=4)
+        writer = stream.writeStream.trigger(availableNow=True).foreachBatch(lambda df, _: batches.append(df.collect()))
+        writer.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
     assert len(batches) == 4
     assert sorted(row.id for batch in batches for row in batch) == list(range(100))
+    assert (tmp_path / "staging").exists() == (n_files == 1)
 
 
 def test_a_repeated_batch_loads_no_line_twice(spark, tmp_path):
