@@ -7,8 +7,8 @@ from quotemill.functions.aggregates import exact_sum
 from quotemill.functions.names import folder_name
 from quotemill.operators.directory import label_quotes, stock_attribute
 from quotemill.operators.quotes import is_usable, one_quote_per_day
-from quotemill.operators.skew import join_lookup
 from quotemill.operators.summaries import with_bigint_volume
+from quotemill.skew import join_lookup
 from quotemill.sources.schemas import PRICE_COLUMNS, PRICES
 from quotemill.sources.tables import Table
 from quotemill.sources.versions import VersionedFolder

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.skew import join_lookup
+from quotemill.skew import join_lookup
 from quotemill.sources.csv import check_price_lines, check_stock_lines, drop_headers, is_header, is_malformed
 from quotemill.sources.schemas import PRICE_COLUMNS, STOCK_COLUMNS
 from quotemill.sources.tables import Table

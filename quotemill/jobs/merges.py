@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import trade_year
 from quotemill.operators.directory import stock_attribute
 from quotemill.operators.listings import CHANGE_ORDER, is_delisting, last_changes
-from quotemill.operators.quotes import in_years, price_columns
-from quotemill.operators.summaries import in_ticker_years, ticker_year_summary
-from quotemill.operators.updates import MESSAGE_ORDER, is_withdrawal, untouched_rows, winning_updates
+from quotemill.operators.quotes import in_years
+from quotemill.operators.summaries import ticker_year_summary
+from quotemill.operators.updates import (
+    MESSAGE_ORDER,
+    is_withdrawal,
+    untouched_rows,
+    updated_ticker_years,
+    winning_updates,
+)
 from quotemill.sources.schemas import LISTING_ATTRIBUTES, LISTING_CHANGES, PRICE_COLUMNS, PRICE_UPDATES, STOCK_COLUMNS
 from quotemill.sources.scratch import checkpoint
 from quotemill.sources.tables import MAX_PENDING_CHANGES, KeyedTable, Table, UpdatedTable
@@ -78,12 +84,15 @@ class TickerYears(KeyedTable):
         """Build the whole summary from ``prices``."""
         self.replace(ticker_year_summary(prices))
 
-    def refresh(self, history: DataFrame, updates: DataFrame) -> None:
-        """Recompute the ticker-years that ``updates`` touch and remove those left without quotes.
+    def refresh(self, prices: DataFrame, feed: DataFrame, news: DataFrame | None = None) -> None:
+        """Recompute the ticker-years that ``news`` touch and remove those left without quotes.
 
-        ``history`` must already include the updates, as :meth:`PriceHistory.read` does.
+        ``feed`` is every message so far, and ``news`` the part of it that came since the last
+        refresh, by default all. ``prices`` may or may not have the feed merged in already.
         """
-        touched = checkpoint(updates.select("ticker", trade_year(F.col("date")).alias("year")).distinct())
+        news = feed if news is None else news
+        touched = checkpoint(news.select("ticker", trade_year(F.col("date")).alias("year")).distinct())
         years = touched.agg(F.collect_set("year")).first()[0]
         if years:
-            self.upsert(ticker_year_summary(in_ticker_years(price_columns(in_years(history, years)), touched)), touched)
+            winners = winning_updates(in_years(feed, years))
+            self.upsert(updated_ticker_years(in_years(prices, years), winners, touched), touched)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import is_finite
 from quotemill.operators.directory import with_sector
-from quotemill.operators.skew import join_lookup
+from quotemill.skew import join_lookup
 from quotemill.sources.scratch import checkpoint
 
 # Log moves per day: what is assumed of a ticker without a sector, and the least assumed of any.

@@ -16,7 +16,7 @@ from quotemill.functions.dates import Day, day_literal
 from quotemill.functions.numbers import clamp
 from quotemill.operators.directory import with_sector
 from quotemill.operators.quotes import PERIOD_END, daily_volumes
-from quotemill.operators.skew import with_group_totals
+from quotemill.skew import with_group_totals
 from quotemill.sources.scratch import checkpoint, materialize
 
 # Just enough regularisation to keep the fit defined when features coincide.

@@ -14,7 +14,7 @@ from quotemill.functions.names import name_words
 from quotemill.functions.numbers import clamp, denoise
 from quotemill.operators.directory import UNCLASSIFIED
 from quotemill.operators.resampling import monthly_returns
-from quotemill.operators.skew import join_lookup
+from quotemill.skew import join_lookup
 from quotemill.sources.scratch import checkpoint
 
 # A larger monthly move is mostly a split or a recording error, and says no more about the sector.

@@ -9,7 +9,7 @@ from quotemill.functions.aggregates import exact_sum
 from quotemill.functions.dates import trade_month, trade_year
 from quotemill.operators.directory import label_quotes, with_attributes, with_sector
 from quotemill.operators.quotes import price_columns, priced_rows, traded_rows
-from quotemill.operators.skew import with_group_totals
+from quotemill.skew import with_group_totals
 from quotemill.sources.scratch import checkpoint
 
 _SECTOR_YEAR = ("sector", "year")

@@ -20,8 +20,8 @@ from quotemill.functions.labels import COMPANY_SEPARATOR, trend_label, trend_tex
 from quotemill.functions.numbers import denoise, pct_change, round_pct
 from quotemill.operators.directory import with_company
 from quotemill.operators.quotes import PERIOD_END, PERIOD_START, TREND_YEARS, in_years, usable_quotes
-from quotemill.operators.skew import with_group_totals
 from quotemill.operators.summaries import ticker_year_summary
+from quotemill.skew import with_group_totals
 from quotemill.sources.scratch import checkpoint
 
 Missing = Literal["zero", "drop"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import trade_year
 from quotemill.operators.quotes import usable_quotes
-from quotemill.operators.skew import join_lookup
+from quotemill.skew import join_lookup
 
 # What the directory writes for a sector or industry that it does not know.
 UNCLASSIFIED = ("", "N/A")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import varies
 from quotemill.operators import kernels
-from quotemill.operators.skew import join_lookup, with_group_totals
+from quotemill.skew import join_lookup, with_group_totals
 from quotemill.sources.scratch import materialize
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.names import name_key
 from quotemill.operators.graph import edges_within, follow_pointers, with_component
 from quotemill.operators.listings import is_delisting, last_changes
-from quotemill.operators.skew import join_lookup, with_group_totals
+from quotemill.skew import join_lookup, with_group_totals
 from quotemill.sources.scratch import checkpoint
 
 # In a shorter name key, one letter is too much of the name to be put down to a slip.

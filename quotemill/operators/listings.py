@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import trade_year
 from quotemill.operators.directory import stock_attribute
 from quotemill.operators.quotes import price_columns, usable_quotes
-from quotemill.operators.skew import join_lookup
 from quotemill.operators.summaries import summarize
 from quotemill.operators.updates import latest_per_key
+from quotemill.skew import join_lookup
 from quotemill.sources.schemas import LISTING_ATTRIBUTES, STOCK_COLUMNS
 from quotemill.sources.scratch import checkpoint
 

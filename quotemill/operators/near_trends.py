@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.graph import with_component
 from quotemill.operators.quotes import TREND_YEARS
-from quotemill.operators.skew import join_lookup, with_group_totals
+from quotemill.skew import join_lookup, with_group_totals
 from quotemill.sources.scratch import checkpoint
 
 

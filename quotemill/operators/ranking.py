@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.skew import with_group_totals
+from quotemill.skew import with_group_totals
 from quotemill.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]

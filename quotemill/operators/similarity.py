@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quotemill.operators import kernels
 from quotemill.operators.directory import classified
 from quotemill.operators.ranking import top_per_group
-from quotemill.operators.skew import join_lookup
+from quotemill.skew import join_lookup
 from quotemill.sources.scratch import checkpoint
 
 TILE_SIZE = 20_000

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.numbers import denoise
 from quotemill.operators.ranking import top_per_group, with_group_place, with_place
-from quotemill.operators.skew import join_lookup, with_group_totals
+from quotemill.skew import join_lookup, with_group_totals
 from quotemill.sources.scratch import checkpoint
 
 QUINTILES = 5

@@ -13,7 +13,6 @@ from quotemill.functions.aggregates import exact_sum
 from quotemill.functions.dates import trade_year
 from quotemill.functions.numbers import pct_change
 from quotemill.operators.quotes import usable_quotes
-from quotemill.operators.skew import join_lookup
 
 ENDPOINT_COLUMNS = ("first_date", "first_close", "last_date", "last_close")
 
@@ -44,12 +43,6 @@ def ticker_year_summary(prices: DataFrame) -> DataFrame:
     return summarize(prices, "ticker", trade_year(F.col("date")).alias("year"))
 
 
-def in_ticker_years(prices: DataFrame, ticker_years: DataFrame) -> DataFrame:
-    """The rows behind some ticker-year summaries, given as a frame of ``ticker`` and ``year``."""
-    dated = prices.withColumn("year", trade_year(F.col("date")))
-    return join_lookup(dated, ticker_years, ["ticker", "year"], "left_semi").select(*prices.columns)
-
-
 def combine_summaries(summaries: DataFrame, *keys: Column | str) -> DataFrame:
     """One summary per group of summaries, equal to summarizing the quotes behind them."""
     first = F.min(_endpoint(F.col("first_date"), F.col("first_close")))

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import truncated_mean
-from quotemill.functions.dates import Day
+from quotemill.functions.dates import Day, trade_year
 from quotemill.operators.quotes import PERIOD_END, PERIOD_START, in_period, price_columns, usable_quotes
-from quotemill.operators.skew import join_lookup
-from quotemill.operators.summaries import combine_summaries, summarize
+from quotemill.operators.summaries import combine_summaries, summarize, ticker_year_summary
+from quotemill.skew import join_lookup
 from quotemill.sources.schemas import PRICE_COLUMNS
+from quotemill.sources.scratch import checkpoint
 
 DELETE = "delete"
 QUOTE_KEY = ("ticker", "date")
@@ -44,14 +45,24 @@ def untouched_rows(prices: DataFrame, winners: DataFrame) -> DataFrame:
     return join_lookup(prices, winners.select(*QUOTE_KEY), QUOTE_KEY, "left_anti").select(*prices.columns)
 
 
-def apply_winners(prices: DataFrame, winners: DataFrame) -> DataFrame:
-    """The history with the days of :func:`winning_updates` replaced or withdrawn."""
+def apply_price_updates(prices: DataFrame, updates: DataFrame) -> DataFrame:
+    """The history after the feed. Rows that no message touches stay as they are, however odd."""
+    winners = winning_updates(updates)
     return untouched_rows(prices, winners).unionByName(winners.where(~is_withdrawal()).select(*prices.columns))
 
 
-def apply_price_updates(prices: DataFrame, updates: DataFrame) -> DataFrame:
-    """The history after the feed. Rows that no message touches stay as they are, however odd."""
-    return apply_winners(prices, winning_updates(updates))
+def updated_ticker_years(prices: DataFrame, winners: DataFrame, touched: DataFrame) -> DataFrame:
+    """The summaries, after the feed, of just the ``touched`` pairs of ``ticker`` and ``year``.
+
+    Each pair must have a message among the ``winners``. One join against their dates both picks the
+    stored rows that matter and tells which of them are replaced.
+    """
+    key, year = ["ticker", "year"], trade_year(F.col("date"))
+    messages = checkpoint(winners.withColumn("year", year).join(touched, key, "left_semi"))
+    replaced = messages.groupBy(*key).agg(F.collect_list("date").alias("replaced"))
+    stored = join_lookup(usable_quotes(price_columns(prices)).withColumn("year", year), replaced, key)
+    kept = stored.where(~F.array_contains("replaced", F.col("date")))
+    return ticker_year_summary(price_columns(kept).unionByName(price_columns(messages.where(~is_withdrawal()))))
 
 
 def restated_ticker_stats(

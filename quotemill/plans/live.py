@@ -22,7 +22,7 @@ from quotemill.streaming.reports import LiveSectorTrends, LiveTickerStats, LiveT
 
 def _catch_up(live: LiveTable, market: Market, table: str, columns: Sequence[str] = ()) -> DataFrame:
     schema = StructType([TABLES[table][name] for name in columns]) if columns else TABLES[table]
-    return live.catch_up(replay(market.spark, market.path(table), schema, f"{live.path}/replay"))
+    return live.catch_up(*replay(market.spark, market.path(table), schema, f"{live.path}/replay"))
 
 
 STREAM_LOAD_PRICES_SQL = f"""

@@ -36,7 +36,7 @@ def refresh_ticker_years(spark: SparkSession, data_dir: str, output_dir: str | N
     market, summary = Market(spark, data_dir), TickerYears(spark, output_dir or new_folder(spark, "ticker_years"))
     if not summary.exists():
         summary.store(market.prices)
-    summary.refresh(updates.apply_price_updates(market.prices, market.price_updates), market.price_updates)
+    summary.refresh(market.prices, market.price_updates)
     return with_bigint_volume(summary.read())
 
 

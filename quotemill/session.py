@@ -1,10 +1,14 @@
-"""A session with the settings that the jobs like. The library does not depend on any of them."""
+"""Starting a session with the settings that suit the jobs, and reading those that size the work."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# No result depends on these.
 DEFAULT_SETTINGS = {
     "spark.app.name": "quotemill",
     "spark.ui.enabled": "false",
@@ -17,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
+
 
 def build_session(settings: Mapping[str, object] | None = None) -> SparkSession:
     """Start a session. ``settings`` outrank what ``spark-submit`` was given, which outranks the defaults."""
@@ -26,3 +32,15 @@ def build_session(settings: Mapping[str, object] | None = None) -> SparkSession:
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session splits a shuffle."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes the session is willing to broadcast; negative if it never does."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** _SIZE_UNITS.index(unit)

@@ -1,14 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.session import broadcast_limit, shuffle_partitions
+
 HOT_KEY_SHARE = 0.001
 _FIELD_OVERHEAD_BYTES = 16
-_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 Combiner = Callable[[Column], Column]
 
@@ -19,7 +19,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     The lookup is measured first. Within the session's ``spark.sql.autoBroadcastJoinThreshold`` it
     is broadcast and ``rows`` are not shuffled at all; beyond that, :func:`join_salted` takes over.
     """
-    limit = _broadcast_limit(rows.sparkSession)
+    limit = broadcast_limit(rows.sparkSession)
     if limit > 0 and _size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_salted(rows, lookup, on, how)
@@ -35,7 +35,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     key = F.xxhash64(*on)
     hot_keys = rows.select(key.alias("key")).stat.freqItems(["key"], HOT_KEY_SHARE).first()[0]
     is_hot = key.isin(hot_keys)
-    n_salts = _shuffle_partitions(rows.sparkSession)
+    n_salts = shuffle_partitions(rows.sparkSession)
     salt = F.when(is_hot, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(n_salts))).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))
     replicated = lookup.withColumn("_salt", F.explode(all_salts))
@@ -52,7 +52,7 @@ def with_group_totals(
     and each slice gets the total back. The columns ``by`` must not be null. ``rows`` is read twice,
     so checkpoint it if it is costly.
     """
-    n_slices = _shuffle_partitions(rows.sparkSession)
+    n_slices = shuffle_partitions(rows.sparkSession)
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread), F.lit(n_slices)))
     subtotals = sliced.groupBy(*by, "_slice").agg(
         *[combine(value).alias(name) for name, (combine, value) in totals.items()]
@@ -65,13 +65,3 @@ def with_group_totals(
 def _size_in_bytes(rows: DataFrame) -> int:
     widths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in rows.columns]
     return rows.agg(F.sum(sum(widths) + _FIELD_OVERHEAD_BYTES * len(widths))).first()[0] or 0
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** _SIZE_UNITS.index(unit)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.skew import join_lookup
 from quotemill.sources.versions import Version, VersionedFolder
 
 MAX_PENDING_CHANGES = 16
@@ -84,7 +85,7 @@ class UpdatedTable(ABC):
         version = self._table.versions.current()
         rows = self._table.read(version)
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
+            rows = join_lookup(rows, only, only.columns, "left_semi").select(*rows.columns)
         return self._resolve(rows) if len(version.folders) > 1 else rows
 
     def _pending(self) -> int:

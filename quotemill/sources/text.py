@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.names import folder_name
+from quotemill.skew import join_lookup
 from quotemill.sources.filesystem import Location
-from quotemill.sources.scratch import checkpoint, new_folder
+from quotemill.sources.scratch import checkpoint, materialize, new_folder
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +30,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     A large file is still read in parallel: lines are counted within each block, and only the
     blocks' sizes are added up along the file.
     """
-    lines = checkpoint(
+    lines = materialize(
         spark.read.text(str(path), recursiveFileLookup=True).select(
             *_line_columns(),
             F.col("_metadata.file_block_start").alias("block"),
@@ -42,7 +43,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
         .select("file_name", "block", (lines_before + 1 - F.col("first_serial")).alias("shift"))
     )
-    return lines.join(shifts, ["file_name", "block"]).select(
+    return join_lookup(lines, checkpoint(shifts), ["file_name", "block"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
     )
 

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from quotemill.functions.dates import trade_year
 from quotemill.operators.companies import groups_from_summary
 from quotemill.operators.directory import with_sector
-from quotemill.operators.quotes import TREND_YEARS, in_period, in_years, price_columns
+from quotemill.operators.quotes import TREND_YEARS, in_period, in_years
 from quotemill.operators.sectors import sector_means
-from quotemill.operators.summaries import ENDPOINT_COLUMNS, in_ticker_years, ticker_year_summary
+from quotemill.operators.summaries import ENDPOINT_COLUMNS, ticker_year_summary
 from quotemill.operators.tickers import ticker_figures
-from quotemill.operators.updates import apply_winners
+from quotemill.operators.updates import updated_ticker_years
 from quotemill.sources.scratch import checkpoint
 from quotemill.sources.tables import KeyedTable, Table
 from quotemill.streaming.base import LiveTable
@@ -77,7 +77,7 @@ class LiveTrendGroups(LiveTable):
         self, spark: SparkSession, path: str, prices: DataFrame, stocks: DataFrame, years: Sequence[int] = TREND_YEARS
     ):
         super().__init__(spark, path)
-        self._prices = price_columns(in_years(prices, years))
+        self._prices = in_years(prices, years)
         self._stocks = stocks
         self._years = years
         self._winners = FeedWinners(spark, f"{path}/winners")
@@ -90,15 +90,15 @@ class LiveTrendGroups(LiveTable):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         if not self._result.exists():
-            self._endpoints.replace(_yearly_endpoints(self._prices))
+            self._endpoints.replace(_endpoints(ticker_year_summary(self._prices)))
             self._regroup()
         return in_years(stream, self._years).writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
         reached = checkpoint(self._reached(self._winners.merge(batch)))
         if not reached.isEmpty():
-            history = apply_winners(in_ticker_years(self._prices, reached), self._winners.read())
-            self._endpoints.upsert(_yearly_endpoints(history), touched=reached)
+            summary = updated_ticker_years(self._prices, self._winners.read(), reached)
+            self._endpoints.upsert(_endpoints(summary), touched=reached)
             self._regroup()
 
     def _reached(self, updates: DataFrame) -> DataFrame:
@@ -119,5 +119,5 @@ class LiveTrendGroups(LiveTable):
         self._result.replace(groups_from_summary(self._endpoints.read(), self._stocks, self._years))
 
 
-def _yearly_endpoints(prices: DataFrame) -> DataFrame:
-    return ticker_year_summary(prices).select("ticker", "year", *ENDPOINT_COLUMNS)
+def _endpoints(summary: DataFrame) -> DataFrame:
+    return summary.select("ticker", "year", *ENDPOINT_COLUMNS)

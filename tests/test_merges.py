@@ -46,12 +46,14 @@ def test_a_backdated_change_never_undoes_a_later_one(spark, tmp_path, max_pendin
 
 def test_a_refresh_writes_only_touched_ticker_years_and_equals_a_rebuild(spark, tmp_path):
     prices = frame(spark, "prices", [*trend("A", 1, 2, 3), *trend("B", 4, 5, 6), quote("LONE", DATE, 1.0)])
-    updates = frame(spark, "price_updates", [update(1, 0, "A", DATE, 50.0), update(2, 0, "LONE", DATE)])
-    history, summary = apply_price_updates(prices, updates), TickerYears(spark, tmp_path)
+    earlier = frame(spark, "price_updates", [update(1, 9, "A", DATE, 50.0), update(2, 0, "B", "2017-06-01", 7.0)])
+    news = frame(spark, "price_updates", [update(3, 0, "A", DATE, 60.0), update(4, 0, "LONE", DATE)])
+    summary, feed = TickerYears(spark, tmp_path), earlier.union(news)
     summary.store(prices)
+    summary.refresh(prices, earlier)
     for _ in range(2):
-        summary.refresh(history, updates)
-    assert_rows(summary.read(), ticker_year_summary(history))
+        summary.refresh(prices, feed, news)
+    assert_rows(summary.read(), ticker_year_summary(apply_price_updates(prices, feed)))
     last_write = spark.read.parquet(VersionedFolder(spark, tmp_path).paths()[-1])
     assert_rows(last_write.select("ticker", "year"), [("A", 2016), ("LONE", 2016)])
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quotemill.operators import ranking, skew
+from quotemill import skew
+from quotemill.operators import ranking
 from quotemill.plans import catalog
 from tests.compare import assert_rows, rows_of
 

@@ -42,7 +42,7 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, n_
     rows, batches = spark.range(100, numPartitions=n_files), []
     rows.write.parquet(f"{tmp_path}/table")
     for _ in range(2):
-        stream = replay(spark, f"{tmp_path}/table", rows.schema, f"{tmp_path}/staging", batches=4)
+        stream = replay(spark, f"{tmp_path}/table", rows.schema, f"{tmp_path}/staging", batches=4).stream
         writer = stream.writeStream.trigger(availableNow=True).foreachBatch(lambda df, _: batches.append(df.collect()))
         writer.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
     assert len(batches) == 4
@@ -70,6 +70,12 @@ def test_an_old_quote_that_comes_last_still_becomes_the_first(spark, tmp_path, d
     assert_rows(LiveTickerStats(spark, tmp_path).catch_up(late), expected)
 
 
+def test_a_stream_can_have_fewer_state_stores_than_the_session_has_partitions(spark, tmp_path, deliver):
+    LiveTickerStats(spark, tmp_path).catch_up(deliver("prices", *trend("A", 10)), partitions=1)
+    assert [store.name for store in (tmp_path / "checkpoint/state/0").glob("[0-9]*")] == ["0"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_a_late_quote_revises_its_sector_year(spark, tmp_path, deliver):
     stocks = frame(spark, "stocks", [listing("A"), listing("B")])
     LiveSectorTrends(spark, tmp_path, stocks).catch_up(deliver("prices", *trend("A", 10, 2), *trend("B", 20)))
