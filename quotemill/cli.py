@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -39,9 +39,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quotemill", description="Stock-history analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
+        subparser.add_argument(
+            "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="a Spark setting"
+        )
         subparser.set_defaults(command=command)
         return subparser
 

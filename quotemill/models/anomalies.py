@@ -1,9 +1,10 @@
 """Finding closes that look like recording errors before they become a report's endpoints or extremes.
 
-A real move lasts and an error does not. So a close is judged against the range between the
-ticker's level just before and just after its day, which contains any split or crash, and its
-distance from that range is measured in the ticker's own usual daily moves. Levels and usual moves
-are medians of log closes, so the errors themselves do not shift them.
+A real move lasts and an error does not. So a close is held against the range between the ticker's
+level just before and just after its day, which contains any split or crash, and its distance from
+that range is measured in the ticker's own usual daily moves. Levels and usual moves are medians of
+log closes, so the errors themselves do not shift them. At either end of a history only one side is
+known, and a real jump there is flagged like an error.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -58,6 +58,13 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
+def with_proposed_sectors(stocks: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The directory with unknown sectors filled in: from the ticker's other listings, else by prediction."""
+    unknown = F.coalesce("sector", F.lit("")).isin(*UNCLASSIFIED)
+    sector = F.coalesce(F.when(unknown, F.coalesce("known_sector", "predicted_sector")), "sector")
+    return join_lookup(stocks, predictions, ["ticker"], "left").withColumn("sector", sector).select(*stocks.columns)
+
+
 def _known_sectors(stocks: DataFrame) -> DataFrame:
     sector = F.when(~F.col("sector").isin(*UNCLASSIFIED), F.col("sector"))
     return stocks.groupBy("ticker").agg(F.when(~varies(sector), F.min(sector)).alias("known_sector"))

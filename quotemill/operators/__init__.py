@@ -3,4 +3,6 @@
 Two rules keep them safe when one ticker holds a large share of the history. Quotes are aggregated
 before they are joined, and a window over a ticker only ever sees one row per day, so its size is
 bounded by the calendar. Where neither applies, :mod:`quotemill.skew` spreads the load.
+
+Most are lazy. Those that rank, iterate or measure a lookup run Spark jobs when they are called.
 """

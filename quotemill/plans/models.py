@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.models import anomalies, clusters, factors, forecasts, growth
-from quotemill.models.sector_classifier import held_out_accuracy, predict_sectors
+from quotemill.models.sector_classifier import held_out_accuracy, predict_sectors, with_proposed_sectors
 from quotemill.operators.companies import company_ticker_years, company_year_change
 from quotemill.operators.quotes import in_period, price_columns
 from quotemill.operators.resampling import profile_months, return_profiles
+from quotemill.operators.sectors import sector_trends
 from quotemill.operators.summaries import ticker_year_summary
 from quotemill.operators.tickers import ticker_stats
 from quotemill.plans import sql
@@ -66,6 +67,13 @@ def sector_classifier(spark: SparkSession, data_dir: str, output_dir: str | None
     return predictions
 
 
+def sector_trends_classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sector report with the listings marked N/A or left blank under their proposed sectors."""
+    market = Market(spark, data_dir)
+    stocks = with_proposed_sectors(market.stocks, predict_sectors(market.prices, market.stocks))
+    return sector_trends(market.prices, stocks)
+
+
 def volume_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A forecast of each daily log volume from 2018 on, learned before 2018; stores the ``errors``."""
     forecast = forecasts.volume_forecast(Market(spark, data_dir).prices)

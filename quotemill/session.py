@@ -3,7 +3,6 @@
 import re
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -13,9 +12,6 @@ DEFAULT_SETTINGS = {
     "spark.app.name": "quotemill",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -25,13 +21,9 @@ _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def build_session(settings: Mapping[str, object] | None = None) -> SparkSession:
-    """Start a session. ``settings`` outrank what ``spark-submit`` was given, which outranks the defaults."""
-    conf = SparkConf()
-    for key, value in (settings or {}).items():
-        conf.set(key, str(value))
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. ``settings`` outrank the defaults above; all else comes from ``spark-submit``."""
+    chosen = {key: str(value) for key, value in (settings or {}).items()}
+    return SparkSession.builder.config(map={**DEFAULT_SETTINGS, **chosen}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from quotemill.functions.dates import trade_year
 from quotemill.operators.companies import groups_from_summary
 from quotemill.operators.directory import with_sector
-from quotemill.operators.quotes import TREND_YEARS, in_period, in_years
+from quotemill.operators.quotes import TREND_YEARS, in_period, in_years, is_usable
 from quotemill.operators.sectors import sector_means
 from quotemill.operators.summaries import ENDPOINT_COLUMNS, ticker_year_summary
 from quotemill.operators.tickers import ticker_figures
-from quotemill.operators.updates import updated_ticker_years
+from quotemill.operators.updates import is_withdrawal, updated_ticker_years
 from quotemill.sources.scratch import checkpoint
 from quotemill.sources.tables import KeyedTable, Table
 from quotemill.streaming.base import LiveTable
@@ -43,14 +43,14 @@ class LiveSectorTrends(LiveTable):
     """The sector report over a stream of quotes and a fixed directory.
 
     The state is one summary per ticker and year. A late quote can replace a ticker's yearly change,
-    which a running mean could not take back, so the years that a batch touches are averaged anew
-    from the summaries.
+    which a running mean could not take back, so the sector-years that a batch touches are averaged
+    anew from the stored summaries.
     """
 
     def __init__(self, spark: SparkSession, path: str, stocks: DataFrame):
         super().__init__(spark, path)
         self._stocks = stocks
-        self._summary = KeyedTable(spark, f"{path}/ticker_years", key=["ticker", "year"])
+        self._summary = KeyedTable(spark, f"{path}/ticker_years", key=["sector", "year", "ticker"])
         self._result = KeyedTable(spark, f"{path}/result", key=["sector", "year"])
 
     def read(self) -> DataFrame:
@@ -61,16 +61,19 @@ class LiveSectorTrends(LiveTable):
         return ticker_year_summary(in_period(stream)).writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, changed: DataFrame, _batch_id: int) -> None:
-        years = self._summary.upsert(changed).select("year").distinct()
-        self._result.upsert(sector_means(with_sector(self._summary.read(only=years), self._stocks)))
+        # State is committed only if the whole batch is read, which a join does not promise.
+        labelled = with_sector(checkpoint(changed), self._stocks)
+        touched = self._summary.upsert(labelled).select("sector", "year").distinct()
+        self._result.upsert(sector_means(self._summary.read(only=touched)))
 
 
 class LiveTrendGroups(LiveTable):
     """The same-trend groups of a stored history, revised by a stream of feed messages.
 
-    A trend depends only on each ticker-year's first and last quote, so those endpoints are stored.
-    A batch goes back to the history only for the ticker-years whose endpoints it reaches, and the
-    groups are then formed anew from the endpoints. A batch that reaches none is merely recorded.
+    A trend depends only on each ticker-year's first and last quote, so those endpoints are stored and
+    the groups are formed from them. A batch that reaches no endpoint is merely recorded, and one
+    that corrects or extends some needs only the old ones. The history is read again only when an
+    endpoint is lost, to find the quote that takes its place.
     """
 
     def __init__(
@@ -96,23 +99,27 @@ class LiveTrendGroups(LiveTable):
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
         reached = checkpoint(self._reached(self._winners.merge(batch)))
-        if not reached.isEmpty():
-            summary = updated_ticker_years(self._prices, self._winners.read(), reached)
-            self._endpoints.upsert(_endpoints(summary), touched=reached)
+        n_reached, any_lost = reached.agg(F.count("*"), F.bool_or("lost")).first()
+        if n_reached:
+            quotes = self._prices if any_lost else _as_quotes(self._endpoints.read())
+            touched = reached.drop("lost")
+            self._endpoints.upsert(_endpoints(updated_ticker_years(quotes, self._winners.read(), touched)), touched)
             self._regroup()
 
     def _reached(self, updates: DataFrame) -> DataFrame:
-        """The ticker-years with an update that does not lie strictly between their endpoints.
+        """The ticker-years with an update on or beyond an endpoint, and whether one is ``lost``.
 
         An update that has moved an endpoint still passes this test, so a repeated batch is finished.
         """
-        inside = (F.col("first_date") < F.col("date")) & (F.col("date") < F.col("last_date"))
+        date, first, last = F.col("date"), F.col("first_date"), F.col("last_date")
+        inside = (first < date) & (date < last)
+        lost = date.isin(first, last) & (is_withdrawal() | ~is_usable())
         return (
-            updates.withColumn("year", trade_year(F.col("date")))
+            updates.withColumn("year", trade_year(date))
             .join(self._endpoints.read(), ["ticker", "year"], "left")
             .where(~inside.eqNullSafe(True))
-            .select("ticker", "year")
-            .distinct()
+            .groupBy("ticker", "year")
+            .agg(F.bool_or(lost).alias("lost"))
         )
 
     def _regroup(self) -> None:
@@ -121,3 +128,9 @@ class LiveTrendGroups(LiveTable):
 
 def _endpoints(summary: DataFrame) -> DataFrame:
     return summary.select("ticker", "year", *ENDPOINT_COLUMNS)
+
+
+def _as_quotes(endpoints: DataFrame) -> DataFrame:
+    """A history of two quotes per ticker-year that has the same endpoints as the real one."""
+    ends = F.stack(F.lit(2), *ENDPOINT_COLUMNS).alias("date", "close")
+    return endpoints.select("ticker", ends, F.lit(0).cast("bigint").alias("volume"))

@@ -1,6 +1,8 @@
 """Comparing results with each other and with DuckDB."""
 
+import contextlib
 import datetime
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -32,6 +34,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*columns, strict=True))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], ordered=False):
     """Both hold the same rows, doubles up to the noise of summation order."""
     actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else list(rows) for rows in (actual, expected))

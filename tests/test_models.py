@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.models import anomalies, clusters, factors, forecasts
-from quotemill.models.sector_classifier import held_out_accuracy, predict_sectors
+from quotemill.models.sector_classifier import held_out_accuracy, predict_sectors, with_proposed_sectors
 from quotemill.operators.resampling import profile_months
 from quotemill.operators.summaries import ticker_year_summary
 from quotemill.plans import models as plans
@@ -82,6 +82,14 @@ def test_the_only_labelled_ticker_cannot_be_predicted(spark):
     assert_rows(predict_sectors(prices, stocks), [("A", "TECH", None), ("B", None, "TECH"), ("TORN", None, "TECH")])
 
 
+def test_a_proposal_fills_only_unknown_sectors(spark):
+    sectors = [("A", "TECH"), ("A", "N/A"), ("B", None), ("B", ""), ("UNQUOTED", "N/A"), (None, None)]
+    stocks = frame(spark, "stocks", [listing(ticker, sector=sector) for ticker, sector in sectors])
+    columns = "ticker string, known_sector string, predicted_sector string"
+    filled = with_proposed_sectors(stocks, tuples(spark, columns, [("A", "TECH", "OIL"), ("B", None, "GAS")]))
+    assert_rows(filled.select("ticker", "sector"), [("A", "TECH")] * 2 + [("B", "GAS")] * 2 + sectors[4:])
+
+
 def test_the_volume_forecast_beats_the_previous_day_and_says_so(spark, sample_dir, tmp_path):
     forecast = plans.volume_forecast(spark, sample_dir, str(tmp_path)).toPandas()
     model, previous = (np.sqrt(np.mean((forecast[name] - forecast.actual) ** 2)) for name in ("predicted", "previous"))

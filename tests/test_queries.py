@@ -1,11 +1,12 @@
 """Every ready-made query against its SQL, on a realistic, an awkward and an empty market."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from quotemill.plans import catalog
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 
 QUERIES = catalog.queries()
 MARKETS = ("sample", "awkward", "empty")
@@ -27,6 +28,7 @@ def check(spark, name, market, data_dir):
         assert_matches_sql(result, data_dir, sql, ordered=name in ORDERED)
     else:
         assert bool(rows_of(result)) == (market != "empty")
+    return result
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +48,8 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("market", MARKETS)
 def test_query(outcomes, name, market):
-    outcomes[name, market].result()
+    result = outcomes[name, market].result()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 def test_every_query_states_its_purpose():

@@ -1,7 +1,5 @@
 """What keeps the jobs viable on a cluster: the shape of their plans and the balance of their tasks."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -11,13 +9,7 @@ from pyspark.sql import functions as F
 from quotemill import skew
 from quotemill.operators import ranking
 from quotemill.plans import catalog
-from tests.compare import assert_rows, rows_of
-
-
-def plan_of(frame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+from tests.compare import assert_rows, plan_of, rows_of
 
 
 def largest_task_share(frame) -> float:

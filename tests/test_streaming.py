@@ -86,12 +86,18 @@ def test_a_late_quote_revises_its_sector_year(spark, tmp_path, deliver):
     assert_rows(LiveSectorTrends(spark, tmp_path, stocks).catch_up(late), expected)
 
 
+def test_sector_trends_keep_their_state_while_no_ticker_is_listed(spark, tmp_path, deliver):
+    for ticker in "AB":
+        live = LiveSectorTrends(spark, tmp_path, frame(spark, "stocks", []))
+        assert_rows(live.catch_up(deliver("prices", *trend(ticker, 10))), [])
+
+
 def test_corrections_move_companies_and_dissolve_groups(spark, tmp_path, deliver):
     prices = frame(spark, "prices", trend("A", 10) + trend("B", 10) + trend("C", 20) + trend("D", 30) + trend("E", 30))
     stocks = frame(spark, "stocks", [listing(ticker, ticker) for ticker in "ABCDE"])
 
-    def groups():
-        return LiveTrendGroups(spark, tmp_path, prices, stocks, years=[2016])
+    def groups(history=prices):
+        return LiveTrendGroups(spark, tmp_path, history, stocks, years=[2016])
 
     mid_year = deliver("price_updates", update(1, 0, "B", "2016-06-01", 120.0))
     assert_rows(groups().catch_up(mid_year), [("2016: +10%", "A; B", 2), ("2016: +30%", "D; E", 2)])
@@ -101,6 +107,10 @@ def test_corrections_move_companies_and_dissolve_groups(spark, tmp_path, deliver
         groups().catch_up(withdrawals)
     assert_rows(groups().catch_up(withdrawals), [("2016: +20%", "B; C", 2)])
 
+    # A corrected last close and an earlier first one, which must not need the history.
+    puts = deliver("price_updates", update(7, 2, "A", "2016-12-28", 130.0), update(8, 2, "C", "2016-01-01", 60.0))
+    assert_rows(groups(history=prices.limit(0)).catch_up(puts), [("2016: +30%", "A; D", 2)])
+
 
 def test_a_withdrawal_brings_back_the_quote_before(spark, tmp_path, deliver):
     def board(*messages):
