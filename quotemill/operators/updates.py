@@ -22,6 +22,8 @@ DELETE = "delete"
 QUOTE_KEY = ("ticker", "date")
 MESSAGE_ORDER = ("sent_at", "update_id")
 
+_TICKER_YEAR = ["ticker", "year"]
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key along ``order``. An aggregation, so a busy key shrinks before the shuffle."""
@@ -42,7 +44,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 def untouched_rows(prices: DataFrame, winners: DataFrame) -> DataFrame:
     """The stored rows of the days that have no winning message."""
-    return join_lookup(prices, winners.select(*QUOTE_KEY), QUOTE_KEY, "left_anti").select(*prices.columns)
+    return _mark_replaced(prices, winners, "left").where(~F.col("replaced")).drop("replaced")
 
 
 def apply_price_updates(prices: DataFrame, updates: DataFrame) -> DataFrame:
@@ -54,14 +56,10 @@ def apply_price_updates(prices: DataFrame, updates: DataFrame) -> DataFrame:
 def updated_ticker_years(prices: DataFrame, winners: DataFrame, touched: DataFrame) -> DataFrame:
     """The summaries, after the feed, of just the ``touched`` pairs of ``ticker`` and ``year``.
 
-    Each pair must have a message among the ``winners``. One join against their dates both picks the
-    stored rows that matter and tells which of them are replaced.
+    Each pair must have a message among the ``winners``.
     """
-    key, year = ["ticker", "year"], trade_year(F.col("date"))
-    messages = checkpoint(winners.withColumn("year", year).join(touched, key, "left_semi"))
-    replaced = messages.groupBy(*key).agg(F.collect_list("date").alias("replaced"))
-    stored = join_lookup(usable_quotes(price_columns(prices)).withColumn("year", year), replaced, key)
-    kept = stored.where(~F.array_contains("replaced", F.col("date")))
+    messages = checkpoint(_with_year(winners).join(touched, _TICKER_YEAR, "left_semi"))
+    kept = _mark_replaced(usable_quotes(price_columns(prices)), messages, "inner").where(~F.col("replaced"))
     return ticker_year_summary(price_columns(kept).unionByName(price_columns(messages.where(~is_withdrawal()))))
 
 
@@ -74,8 +72,8 @@ def restated_ticker_stats(
     and those that it leaves, and each side is then put together from parts.
     """
     winners = winning_updates(in_period(updates, start, end))
-    replaced = winners.select(*QUOTE_KEY, F.lit("before").alias("only"))
-    stored = join_lookup(usable_quotes(price_columns(in_period(prices, start, end))), replaced, QUOTE_KEY, "left")
+    marked = _mark_replaced(usable_quotes(price_columns(in_period(prices, start, end))), winners, "left")
+    stored = marked.withColumn("only", F.when(F.col("replaced"), "before")).drop("replaced")
     sent = price_columns(winners.where(~is_withdrawal())).withColumn("only", F.lit("after"))
     parts = summarize(stored.unionByName(sent), "ticker", "only")
 
@@ -90,3 +88,19 @@ def restated_ticker_stats(
         ]
     )
     return winners.groupBy("ticker").agg(F.count("*").alias("n_dates")).join(side_by_side, "ticker", "left")
+
+
+def _with_year(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("year", trade_year(F.col("date")))
+
+
+def _mark_replaced(prices: DataFrame, winners: DataFrame, how: str) -> DataFrame:
+    """Add whether each stored row is ``replaced``. An inner join keeps only ticker-years with a winner.
+
+    The winners' dates are packed into one array per ticker and year, at most 366 long, which keeps
+    a much larger feed small enough to broadcast.
+    """
+    dates = _with_year(winners).groupBy(_TICKER_YEAR).agg(F.collect_list("date").alias("dates"))
+    replaced = F.array_contains("dates", F.col("date")).eqNullSafe(True)
+    marked = join_lookup(_with_year(prices), checkpoint(dates), _TICKER_YEAR, how)
+    return marked.select(*prices.columns, replaced.alias("replaced"))
