@@ -98,13 +98,14 @@ class FeedMonitor(LiveTable):
     """Counts of distinct messages and tickers per UTC hour of sending.
 
     ``n_backdated`` counts messages about a day before the one they were sent on, and ``n_late``
-    those received more than an hour after sending. A copy may come at any time, so the state keeps
-    every message id; run this with the RocksDB state store.
+    those received more than an hour after sending. A copy may come at any time, so messages are
+    remembered in a table keyed by their id: ``dropDuplicates`` would hold them all in state, and send
+    every copy of a message to the same task.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._by_ticker = KeyedTable(spark, f"{path}/by_ticker", key=["hour_start", "ticker"])
+        self._messages = KeyedTable(spark, f"{path}/messages", key=["hour_start", "update_id"])
         self._result = KeyedTable(spark, f"{path}/result", key=["hour_start"])
 
     def read(self) -> DataFrame:
@@ -112,26 +113,21 @@ class FeedMonitor(LiveTable):
         return self._result.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
-        counts = (
-            stream.select("update_id", "sent_at", "received_at", "op", "ticker", "date")
-            .dropDuplicates(["update_id"])
-            .groupBy(utc_hour(F.col("sent_at")).alias("hour_start"), "ticker")
-            .agg(
-                F.count("*").alias("n_updates"),
-                F.count_if(is_withdrawal()).alias("n_deletes"),
-                F.count_if(F.col("date") < utc_date(F.col("sent_at"))).alias("n_backdated"),
-                F.count_if(delay > MICROS_PER_HOUR).alias("n_late"),
-            )
+        messages = stream.select(
+            utc_hour(F.col("sent_at")).alias("hour_start"),
+            "update_id",
+            "ticker",
+            is_withdrawal().alias("deletes"),
+            (F.col("date") < utc_date(F.col("sent_at"))).alias("backdated"),
+            (F.unix_micros("received_at") - F.unix_micros("sent_at") > MICROS_PER_HOUR).alias("late"),
         )
-        return counts.writeStream.outputMode("update").foreachBatch(self._apply)
+        return messages.writeStream.foreachBatch(self._apply)
 
-    def _apply(self, changed: DataFrame, _batch_id: int) -> None:
-        """A stream cannot count distinct values, so hours are added up from their tickers' rows."""
-        hours = self._by_ticker.upsert(changed).select("hour_start").distinct()
-        totals = [F.sum(name).alias(name) for name in ("n_deletes", "n_backdated", "n_late")]
+    def _apply(self, batch: DataFrame, _batch_id: int) -> None:
+        hours = self._messages.upsert(batch.distinct()).select("hour_start").distinct()
+        counts = [F.count_if(flag).alias(f"n_{flag}") for flag in ("deletes", "backdated", "late")]
         self._result.upsert(
-            self._by_ticker.read(only=hours)
+            self._messages.read(only=hours)
             .groupBy("hour_start")
-            .agg(F.sum("n_updates").alias("n_updates"), F.count("*").alias("n_tickers"), *totals)
+            .agg(F.count("*").alias("n_updates"), F.count_distinct("ticker").alias("n_tickers"), *counts)
         )

@@ -1,10 +1,11 @@
-"""Stopping a job at the worst moment: after it has written something and before it has published it."""
+"""Failures at the worst moment: a stop just before publishing, and lost shuffle output half way."""
 
 import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrame
 
 from quotemill.sources.filesystem import Location
 
@@ -24,3 +25,12 @@ def stopped_before_publishing(part_of_path: str, after: int = 0) -> Iterator[Non
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP_MESSAGE):
         patch.setattr(Location, "publish_as", publish_or_stop)
         yield
+
+
+def rows_despite_executor_loss(frame: DataFrame) -> list[tuple]:
+    """Fetch one partition, forget all shuffle output as a lost executor would, and fetch the rest."""
+    rows = frame.toLocalIterator()
+    first = next(rows)
+    environment = frame.sparkSession._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    return [tuple(row) for row in (first, *rows)]

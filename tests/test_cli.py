@@ -42,6 +42,8 @@ def test_unfit_inputs_end_with_a_message(run, prices, tmp_path, options, message
 
 def test_loads_tell_what_they_did(spark, run, prices, tmp_path):
     assert "34 rows loaded, 1 lines quarantined" in run("load-prices", "--input", prices, "--table", tmp_path / "a")[1]
+    stocks = write_files(tmp_path / "stocks", {"stocks.csv": golden.STOCK_LINES})
+    assert "7 rows loaded, 0 lines quarantined" in run("load-stocks", "--input", stocks, "--table", tmp_path / "s")[1]
     assert "prices.csv" in run("load-strict", "--input", prices, "--table", tmp_path / "b")[1]
     run("follow-prices", "--input", prices, "--table", tmp_path / "c")
     assert LivePriceLoad(spark, tmp_path / "c").read().count() == 34

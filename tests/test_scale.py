@@ -10,6 +10,7 @@ from quotemill import skew
 from quotemill.operators import ranking
 from quotemill.plans import catalog
 from tests.compare import assert_rows, plan_of, rows_of
+from tests.faults import rows_despite_executor_loss
 
 
 def largest_task_share(frame) -> float:
@@ -71,6 +72,10 @@ class TestWithoutBroadcast:
         assert largest_task_share(skewed.join(lookup, "key")) > 0.5
         assert largest_task_share(skew.join_lookup(skewed, lookup, ["key"])) < 0.3
 
+    def test_a_salted_join_loses_no_row_when_its_shuffle_is_redone(self, spark, skewed):
+        lookup = spark.range(1000).toDF("key")
+        assert_rows(rows_despite_executor_loss(skew.join_lookup(skewed, lookup, ["key"])), skewed.join(lookup, "key"))
+
     def test_group_totals_equal_a_window_without_its_large_task(self, skewed):
         rows = skewed.dropna().withColumn("id", F.monotonically_increasing_id())
         totalled = skew.with_group_totals(rows, ["key"], spread="id", total=(F.sum, F.col("id")))
