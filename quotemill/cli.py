@@ -1,6 +1,7 @@
 """The command line: reports, loads and ready-made queries."""
 
 import argparse
+import datetime
 import inspect
 import logging
 import sys
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from quotemill.jobs import loads
-from quotemill.jobs.reports import InputError, Report, ReportJob
+from quotemill.jobs.reports import PUBLISHED, InputError, Report, ReportJob, Scope
 from quotemill.plans import catalog
 from quotemill.session import build_session
 from quotemill.sources.text import read_numbered_lines, stream_lines
@@ -53,6 +54,10 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--output", required=True, help="folder for the reports; give it again to resume")
     reports.add_argument("--only", nargs="+", type=int, choices=[report.value for report in Report], default=Report)
     reports.add_argument("--strict", action="store_true", help="write no report if any line is malformed")
+    reports.add_argument("--start", type=_day, help="first day of reports 1 and 2")
+    reports.add_argument("--end", type=_day, help="last day of reports 1 and 2")
+    reports.add_argument("--top", type=int, default=PUBLISHED.top, help="number of tickers in report 1")
+    reports.add_argument("--years", nargs="+", type=int, default=PUBLISHED.years, help="years of report 3")
 
     for name, command in (("load-prices", _load_prices), ("load-stocks", _load_stocks), ("load-strict", _load_strict)):
         _add_load_paths(add(name, command))
@@ -82,13 +87,21 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _day(text: str) -> datetime.date:
+    try:
+        return datetime.date.fromisoformat(text)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"expected a date as YYYY-MM-DD, not {text!r}") from None
+
+
 def _session(args: argparse.Namespace) -> SparkSession:
     return build_session(dict(args.conf))
 
 
 def _reports(args: argparse.Namespace) -> None:
     """Write the ticker (1), sector (2) and trend (3) reports from CSV files."""
-    job = ReportJob(_session(args), args.prices, args.stocks, args.output, args.strict)
+    scope = Scope(args.start, args.end, args.top, args.years)
+    job = ReportJob(_session(args), args.prices, args.stocks, args.output, args.strict, scope)
     tally = job.run(args.only)
     for report in sorted(set(map(Report, args.only))):
         print(job.path(report))

@@ -32,7 +32,7 @@ def trend_label(year: Column, pct: Column) -> Column:
 
 def trend_text(signature: Column, years: Sequence[int], separator: str = ", ") -> Column:
     """The labels of a signature, an array of whole percents with one entry for each of ``years``."""
-    labels = [trend_label(F.lit(year), signature[index]) for index, year in enumerate(sorted(years))]
+    labels = [trend_label(F.lit(year), signature[index]) for index, year in enumerate(sorted(set(years)))]
     return F.concat_ws(separator, *labels)
 
 

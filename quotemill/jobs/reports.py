@@ -2,16 +2,18 @@
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from enum import IntEnum
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.dates import Day
 from quotemill.functions.labels import sector_line, ticker_line, trend_line
 from quotemill.jobs.loads import Load, load_prices, load_stocks
 from quotemill.operators.companies import company_signatures, group_by_trend, shared_trends
-from quotemill.operators.quotes import PERIOD_START, REPORT_COLUMNS, TREND_YEARS, after_date, in_period
+from quotemill.operators.quotes import PERIOD_END, PERIOD_START, REPORT_COLUMNS, TREND_YEARS, after_date, in_period
 from quotemill.operators.sectors import sector_timeline, sector_trends
 from quotemill.operators.tickers import numbered_top_movers, ticker_figures
 from quotemill.sources.filesystem import Location
@@ -37,6 +39,23 @@ class Report(IntEnum):
 _USING_DIRECTORY = (Report.SECTOR, Report.TREND)
 
 
+@dataclass(frozen=True)
+class Scope:
+    """What the reports cover: a period for the first two, the ``top`` tickers, and the ``years`` of a trend.
+
+    A bound that is not given is as published. The ticker report then covers 2008 through 2018, and
+    the sector report runs from 2 January 2008 to the latest quote.
+    """
+
+    start: Day | None = None
+    end: Day | None = None
+    top: int = 10
+    years: Sequence[int] = TREND_YEARS
+
+
+PUBLISHED = Scope()
+
+
 class InputError(ValueError):
     """An input is missing, or a strict run met malformed lines."""
 
@@ -47,26 +66,28 @@ def ticker_lines(figures: DataFrame) -> DataFrame:
     return figures.withColumn("line", ticker_line(*values))
 
 
-def ticker_report(prices: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` tickers that gained most over the period, in order, each with its ``line``."""
-    return ticker_lines(numbered_top_movers(ticker_figures(in_period(prices)), k))
+def ticker_report(prices: DataFrame, scope: Scope = PUBLISHED) -> DataFrame:
+    """The tickers that gained most over the period, in order, each with its ``line``."""
+    period = in_period(prices, scope.start or PERIOD_START, scope.end or PERIOD_END)
+    return ticker_lines(numbered_top_movers(ticker_figures(period), scope.top))
 
 
-def sector_report(prices: DataFrame, stocks: DataFrame) -> DataFrame:
-    """One ``line`` per sector. The published report runs from 2 January 2008 to the latest quote."""
-    trends = sector_trends(after_date(prices, PERIOD_START), stocks, start=None, end=None)
+def sector_report(prices: DataFrame, stocks: DataFrame, scope: Scope = PUBLISHED) -> DataFrame:
+    """One ``line`` per sector with its yearly means."""
+    prices = prices if scope.start else after_date(prices, PERIOD_START)
+    trends = sector_trends(prices, stocks, scope.start, scope.end)
     line = sector_line(F.col("sector"), F.col("timeline"))
     return sector_timeline(trends).select("sector", line.alias("line")).orderBy("sector")
 
 
-def trend_report(prices: DataFrame, stocks: DataFrame, years: Sequence[int] = TREND_YEARS) -> DataFrame:
+def trend_report(prices: DataFrame, stocks: DataFrame, scope: Scope = PUBLISHED) -> DataFrame:
     """One ``line`` per group of two or more companies with the same trend."""
-    groups = shared_trends(group_by_trend(company_signatures(prices, stocks, years)))
-    return groups.select(trend_line(F.col("signature"), years, F.col("companies")).alias("line"), "n_companies")
+    groups = shared_trends(group_by_trend(company_signatures(prices, stocks, scope.years)))
+    return groups.select(trend_line(F.col("signature"), scope.years, F.col("companies")).alias("line"), "n_companies")
 
 
 class ReportJob:
-    """Produces reports from one delivery into one output folder.
+    """Produces reports from one delivery, for one scope, into one output folder.
 
     The CSV files are parsed once, into the tables ``loaded_prices`` and ``loaded_stocks`` there,
     which also hold the malformed lines. With ``strict``, any such line stops the job before it
@@ -75,13 +96,20 @@ class ReportJob:
     """
 
     def __init__(
-        self, spark: SparkSession, prices_path: str, stocks_path: str | None, output_dir: str, strict: bool = False
+        self,
+        spark: SparkSession,
+        prices_path: str,
+        stocks_path: str | None,
+        output_dir: str,
+        strict: bool = False,
+        scope: Scope = PUBLISHED,
     ):
         self._spark = spark
         self._prices_path = prices_path
         self._stocks_path = stocks_path
         self._output_dir = output_dir
         self._strict = strict
+        self._scope = scope
 
     def path(self, report: Report) -> str:
         """The folder that holds a report's text."""
@@ -116,7 +144,7 @@ class ReportJob:
 
     def _rows(self, report: Report) -> DataFrame:
         build = {Report.TICKER: ticker_report, Report.SECTOR: sector_report, Report.TREND: trend_report}[report]
-        return build(*[load.rows for load in self._inputs(report)])
+        return build(*[load.rows for load in self._inputs(report)], self._scope)
 
     def _inputs(self, report: Report) -> list[Load]:
         return [self._prices, self._stocks] if report in _USING_DIRECTORY else [self._prices]

@@ -59,8 +59,8 @@ def approx_active_tickers(prices: DataFrame, stocks: DataFrame, relative_error:
     Periods are months like ``2016-03``, years like ``2016``, and ``all``.
     """
     months = traded_rows(prices).select("ticker", trade_month(F.col("date")).alias("month")).distinct()
-    month = F.format_string("%04d-%02d", F.year("month"), F.month("month"))
-    periods = F.array(month, F.substring_index(month, "-", 1), F.lit("all"))
+    first_day = F.col("month").cast("string")
+    periods = F.array(F.substring_index(first_day, "-", 2), F.substring_index(first_day, "-", 1), F.lit("all"))
     return (
         with_sector(months, stocks)
         .withColumn("period", F.explode(periods))

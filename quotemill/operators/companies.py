@@ -35,7 +35,7 @@ def latest_years(prices: DataFrame, count: int = len(TREND_YEARS)) -> tuple[int,
 
 def year_grid(summary: DataFrame, stocks: DataFrame, years: Sequence[int] = TREND_YEARS) -> DataFrame:
     """A row for every company, summarized ticker and year, with null closes in an empty year."""
-    return _fill_years(_closes_by_year(summary, stocks), F.lit(list(years)))
+    return _fill_years(_closes_by_year(summary, stocks), F.lit(sorted(set(years))))
 
 
 def company_ticker_years(prices: DataFrame, stocks: DataFrame, years: Sequence[int] = TREND_YEARS) -> DataFrame:
@@ -129,7 +129,7 @@ def same_trend_groups(
     missing: Missing = "zero",
 ) -> DataFrame:
     """The groups of companies with the same trend over ``years``; ``None`` means the latest three."""
-    years = latest_years(prices) if years is None else sorted(set(years))
+    years = latest_years(prices) if years is None else years
     return groups_from_summary(ticker_year_summary(in_years(prices, years)), stocks, years, min_size, missing)
 
 

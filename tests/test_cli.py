@@ -1,13 +1,16 @@
 """The command line, run inside the tests' session."""
 
+import re
+
 import pytest
 
 from quotemill import cli
 from quotemill.plans import catalog
 from quotemill.sources.tables import Table
+from quotemill.sources.text import read_report
 from quotemill.streaming.loads import LivePriceLoad
 from tests import golden
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.markets import write_files
 
 
@@ -30,6 +33,17 @@ def test_the_ticker_report_needs_no_directory(run, prices, tmp_path):
     assert "(AAA,150.0,50.0,125.0,138)" in printed
 
 
+def test_the_reports_can_cover_another_period(spark, run, prices, tmp_path):
+    stocks = write_files(tmp_path / "stocks", {"stocks.csv": golden.STOCK_LINES})
+    scope = ["--start", "2017-01-03", "--end", "2017-12-29", "--top", 1, "--years", 2018, 2017, 2018]
+    assert run("reports", "--prices", prices, "--stocks", stocks, "--output", tmp_path, *scope)[0] == 0
+    assert_rows(read_report(spark, tmp_path / "ticker_report"), [("(BBB,0.0,20.0,20.0,20)",)])
+    sector_lines = rows_of(read_report(spark, tmp_path / "sector_report"))
+    assert [re.findall(r"anno (\d+)", line) for (line,) in sector_lines] == [["2017"], ["2017"]]
+    groups = ["((2017: -5%,2018: +25%),ALPHA, INC.; BETA CORP)", "((2017: -2%,2018: +3%),DELTA CO; GAMMA, LTD.)"]
+    assert_rows(read_report(spark, tmp_path / "trend_report"), [(line,) for line in groups])
+
+
 @pytest.mark.parametrize(
     ("options", "message"),
     [(["--only", 1, "--strict"], "1 malformed"), ([], "need the directory"), (["--stocks", "/absent"], "/absent")],
