@@ -67,6 +67,8 @@ def _fit(profiles: DataFrame, k: int) -> list[_Component]:
     if vectors.isEmpty():
         return []
     mean, variance = vectors.select(Summarizer.metrics("mean", "variance").summary(F.col("profile"))).first()[0]
+    if not np.isfinite(variance.toArray().sum()):
+        raise ValueError("The variance of the monthly returns overflows; remove the impossible closes first.")
     if not variance.toArray().any():
         return []
     model = PCA(k=k, inputCol="profile").fit(vectors)

@@ -40,6 +40,11 @@ def test_components_without_variance_are_left_out(spark, levels, n_components):
     assert factors.return_factors(profiles, profile_months()).scores.count() == len(levels) * n_components
 
 
+def test_returns_too_large_to_square_are_refused(spark):
+    with pytest.raises(ValueError, match="overflows"):
+        factors.return_factors(tuples(spark, PROFILES, [("A", [0.1] * 36), ("B", [1e200] * 36)]), profile_months())
+
+
 def test_clusters_are_settled_and_beat_a_split_at_the_medians(spark):
     points = np.random.default_rng(6).standard_t(2, size=(400, 3)) * 20
     points[::4] = 0
