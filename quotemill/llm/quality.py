@@ -28,7 +28,6 @@ _WORD_KINDS = (
     r"^\P{Ll}*\p{Lu}\p{Lu}\P{Ll}*$",  # shouted
     r"[^\pL\pN.,'\"()]{2}",  # with a cluster of symbols
     r"^[^\pL\pN]+$",  # nothing but symbols
-    r"\pN",  # with a digit
     r"^\pL{1,3}\pP?$",  # short, as function words are
 )
 # Every share also enters as ramps that level off at these values, so its effect need not be linear.

@@ -4,8 +4,8 @@ In a classifier chain (Read et al., "Classifier Chains for Multi-label Classific
 category's model also sees the probabilities of the categories before it. In training these come from
 models that have not seen the row, so that later links learn to trust them as far as they deserve.
 
-The text features are *terms*: hashed runs of bytes inside words, which carry over to inflections and
-compounds that the labelled documents lack.
+The text features are *terms*: hashes of words and of their beginnings, which carry over to inflections
+and compounds that the labelled documents lack.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -32,11 +32,10 @@ SEED_WORDS = {
     "threat": ("hurt", "kill", "murder", "shoot", "stab", "strangle"),
 }
 
-_TERM_BYTES = (4, 5, 6)
-_TERM_BITS = 22
+_MIN_TERM_BYTES, _MAX_TERM_BYTES = 3, 16
+_TERM_BITS = 40
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_WORD_BYTES = np.array([byte * (byte > 127 or chr(byte).isalnum()) for byte in range(256)], np.uint8)
-_SLICE_BYTES = 2**19
+_IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # A term is used if it is this many times commoner in flagged documents, and its G statistic has p < 0.001.
 _MIN_LIFT = 5
 _MIN_EVIDENCE = 10.83
@@ -98,7 +97,7 @@ def predict_categories(docs: DataFrame, chain: Chain) -> DataFrame:
             design = design.with_feature(sigmoid(design.times(weights)))
         return list(design.dense[:, 1:])
 
-    chances = map_texts(predict, "array<double>", F.col("text"), slice_bytes=_SLICE_BYTES)
+    chances = map_texts(predict, "array<double>", F.col("text"))
     named = (F.col("chances")[link].alias(f"p_{name}") for link, name in enumerate(chain.categories))
     return docs.select("doc_id", chances.alias("chances")).select("doc_id", *named)
 
@@ -114,7 +113,7 @@ def out_of_fold(design: Design, targets: np.ndarray, folds: np.ndarray) -> np.nd
 
 def _fit(sample: DataFrame, categories: Sequence[str]) -> Chain:
     terms = _telling_terms(sample)
-    known = map_texts(partial(_known_terms, terms=terms), "array<int>", F.col("text"), slice_bytes=_SLICE_BYTES)
+    known = map_texts(partial(_known_terms, terms=terms), "array<int>", F.col("text"))
     row = F.struct(F.xxhash64("text").alias("text_hash"), "marks", known.alias("terms"))
     per_id = sample.select("doc_id", row.alias("row")).groupBy("doc_id").agg(F.min("row").alias("row"))
     per_text = per_id.groupBy("row.text_hash").agg(F.max("row").alias("row"))
@@ -143,12 +142,12 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
     """The ``MAX_TERMS`` terms or fewer that most clearly favour the documents with any mark."""
     marked = sample.withColumn("flagged", F.array_max("marks") > 0)
     n_flagged, n_clean = marked.agg(F.count_if("flagged"), F.count_if(~F.col("flagged"))).first()
-    terms = map_texts(_all_terms, "array<int>", F.col("text"), slice_bytes=_SLICE_BYTES)
+    terms = map_texts(_all_terms, "array<long>", F.col("text"))
     listed = marked.select("flagged", terms.alias("terms"))
-    counted = listed.mapInArrow(_count_terms, "term long, clean long, flagged long")
-    totals = counted.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("flagged").alias("flagged"))
+    counted = listed.mapInArrow(_count_terms, "term long, n_documents long, flagged long")
+    totals = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("n_documents", "flagged")))
 
-    flagged, clean = F.col("flagged"), F.col("clean")
+    flagged, clean = F.col("flagged"), F.col("n_documents") - F.col("flagged")
     rate = (flagged + clean) / max(n_flagged + n_clean, 1)
     cells = [(flagged, rate * n_flagged), (clean, rate * n_clean)]
     cells += [(n_flagged - flagged, (1 - rate) * n_flagged), (n_clean - clean, (1 - rate) * n_clean)]
@@ -158,50 +157,45 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and flagged documents of a partition each term occurs."""
-    counts = np.zeros((2, 2**_TERM_BITS), np.int64)
+    """In how many of a batch's documents, and of its flagged ones, each term occurs."""
     for batch in batches:
-        for flagged in (False, True):
-            terms = batch["terms"].filter(pc.equal(batch["flagged"], flagged)).flatten()
-            np.add.at(counts[int(flagged)], terms.to_numpy(), 1)
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"term": seen, "clean": counts[0, seen], "flagged": counts[1, seen]})
+        flags = batch["flagged"].take(pc.list_parent_indices(batch["terms"])).cast(pa.int8())
+        terms = pa.table({"term": batch["terms"].flatten(), "flagged": flags}).group_by("term", use_threads=False)
+        counts = terms.aggregate([("flagged", "count"), ("flagged", "sum")])
+        yield from counts.rename_columns(["term", "n_documents", "flagged"]).to_batches()
 
 
 def _all_terms(texts: pa.Array) -> pa.ListArray:
-    return _distinct_per_text(*_occurrences(texts))
+    return _distinct_per_text(*_occurrences(texts), len(texts))
 
 
 def _known_terms(texts: pa.Array, terms: np.ndarray) -> pa.ListArray:
     """The places in ``terms`` of those that each text has."""
-    place_of = np.full(2**_TERM_BITS, -1, np.int16)
-    place_of[terms] = np.arange(len(terms))
-    hashes, positions, offsets = _occurrences(texts)
-    places = place_of[hashes]
-    return _distinct_per_text(places[places >= 0], positions[places >= 0], offsets)
+    hashes, owners = _occurrences(texts)
+    places = pc.index_in(hashes, pa.array(terms))
+    return _distinct_per_text(places.drop_null().to_numpy(), owners[np.asarray(places.is_valid())], len(texts))
 
 
-def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash and the position of each term of ``texts`` laid end to end, and where each text begins.
-
-    Everything between words reads as a zero byte, which a term may have only at its ends.
-    """
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each term and the number of its text. A whole word differs from the same beginning."""
     gap, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    data, offsets = flat_bytes(pc.binary_join_element_wise(gap, pc.utf8_lower(texts), gap, nothing))
-    letters = np.append(_WORD_BYTES[data], np.zeros(8, np.uint8))
-    next_eight = np.ndarray(len(data), "<u8", letters, strides=(1,))
-    unbroken, hashes, positions = np.ones(len(data), bool), [], []
-    for width in range(3, max(_TERM_BYTES) + 1):
-        unbroken &= letters[width - 2 :][: len(data)] != 0
-        if width in _TERM_BYTES:
-            positions.append(np.flatnonzero(unbroken))
-            runs = next_eight[positions[-1]] & np.uint64(256**width - 1)
-            hashes.append((runs * _HASH_MULTIPLIER >> np.uint64(64 - _TERM_BITS)).view(np.int64))
-    return np.concatenate(hashes), np.concatenate(positions), offsets
-
-
-def _distinct_per_text(values: np.ndarray, positions: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-    cells = np.sort((np.searchsorted(offsets, positions, "right") - 1) << _TERM_BITS | values)
+    data, offsets = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts), nothing, gap))
+    in_word = _IS_WORD_BYTE[data]
+    positions = np.flatnonzero(in_word & ~np.roll(in_word, 1))
+    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(positions, offsets)))
+    running, hashes, numbers = np.zeros(len(positions), np.uint64), [], []
+    for width in range(1, _MAX_TERM_BYTES + 1):
+        running = (running + data[positions]) * _HASH_MULTIPLIER
+        goes_on = in_word[positions + 1]
+        if width >= _MIN_TERM_BYTES:
+            hashes.append((running + goes_on) * _HASH_MULTIPLIER >> np.uint64(64 - _TERM_BITS))
+            numbers.append(owners)
+        running, positions, owners = running[goes_on], positions[goes_on] + 1, owners[goes_on]
+    return np.concatenate(hashes).view(np.int64), np.concatenate(numbers)
+
+
+def _distinct_per_text(values: np.ndarray, owners: np.ndarray, n_texts: int) -> pa.ListArray:
+    cells = np.sort(owners << _TERM_BITS | values)
     cells = cells[np.diff(cells, prepend=-1) != 0]
-    bounds = np.searchsorted(cells, np.arange(len(offsets)) << _TERM_BITS)
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), (cells & (2**_TERM_BITS - 1)).astype(np.int32))
+    bounds = np.searchsorted(cells, np.arange(n_texts + 1) << _TERM_BITS)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), cells & (2**_TERM_BITS - 1))
