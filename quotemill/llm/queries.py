@@ -11,7 +11,7 @@ from quotemill.llm import decontamination, main_text, packing, quality, secret_s
 from quotemill.llm.batches import or_empty
 from quotemill.llm.learning import is_held_out
 from quotemill.llm.token_counts import count_tokens
-from quotemill.llm.token_ids import tokenizer_file
+from quotemill.llm.tokenizer_files import tokenizer_file
 
 N_SHARDS = 24
 PACKING_TOKENIZER = "byte_bpe_50k.json"

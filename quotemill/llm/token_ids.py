@@ -1,30 +1,27 @@
 """Encoding texts with a byte-level BPE tokenizer, each distinct word only once per worker."""
 
 import json
-import os
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from quotemill.llm.batches import cut_bytes, flat_bytes
+from quotemill.llm.tokenizer_files import special_tokens, token_bytes
 
 MAX_REMEMBERED_WORDS = 2**20
 
+# How every byte-level tokenizer splits a text before merging.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LONG_WORD_BYTES = 256
 # The second-last bytes that the white space characters beyond ASCII have in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a tokenizer's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"Pass the folder that holds {name}, or set TOKENIZER_DIR to it.")
-    return str(Path(folder) / name)
-
-
 def read_byte_level_spec(path: str) -> str:
     """The content of a ``tokenizers`` file, which must be of the kind that :class:`WordEncoder` takes."""
     text = Path(path).read_text(encoding="utf-8")
@@ -32,8 +29,11 @@ def read_byte_level_spec(path: str) -> str:
     splitter = spec["pre_tokenizer"] or {}
     by_words = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     across_words = any(each["lstrip"] or each["rstrip"] or " " in each["content"] for each in spec["added_tokens"])
-    if spec["normalizer"] or across_words or not by_words:
-        raise ValueError(f"{path} is not a plain byte-level tokenizer.")
+    if spec["normalizer"] or across_words or not by_words or spec["model"]["type"] != "BPE":
+        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
+    merged = [spec["model"]["vocab"][left + right] for left, right in spec["model"]["merges"]]
+    if merged != sorted(set(merged)):
+        raise ValueError(f"The ids of {path} do not follow the order of its merges.")
     return text
 
 
@@ -41,13 +41,18 @@ class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, several times faster.
 
     A byte-level tokenizer never joins a space to a visible character before it. Texts are cut at such
-    places into words, and only the words that this worker does not remember go to the tokenizer.
+    places into words, and only the words that this worker does not remember are merged. That is done
+    by ``tiktoken`` on the same vocabulary, which is quicker at short words without special tokens.
     """
 
     def __init__(self, spec: str):
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        parsed = json.loads(spec)
+        ranks = {token_bytes(token): number for token, number in parsed["model"]["vocab"].items()}
+        self._quick = tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._specials = special_tokens(parsed).pattern
         self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,8 +68,14 @@ class WordEncoder:
         return ids.view("<u4"), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        encode = self._tokenizer.encode
-        ids = [encode(word, add_special_tokens=False).ids for word in words.cast(pa.large_string()).to_pylist()]
+        words = words.cast(pa.large_string())
+        is_long = pc.greater(pc.binary_length(words), _LONG_WORD_BYTES)
+        unusual = pc.or_(is_long, pc.match_substring_regex(words, self._specials))
+        quick, general = self._quick.encode_ordinary, self._tokenizer.encode
+        ids = [
+            general(word, add_special_tokens=False).ids if is_unusual else quick(word)
+            for word, is_unusual in zip(np.asarray(words), np.asarray(unusual).tolist())
+        ]
         flat = np.fromiter(chain.from_iterable(ids), "<u4")
         return cut_bytes(flat.view(np.uint8), 4 * np.cumsum([0, *map(len, ids)]))
 

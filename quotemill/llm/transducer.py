@@ -11,7 +11,6 @@ many transitions, those that the texts reach are compiled on first use into a ta
 """
 
 import json
-import re
 import unicodedata
 from bisect import bisect_left
 from pathlib import Path
@@ -19,6 +18,8 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer, normalizers
 
+from quotemill.llm.tokenizer_files import special_tokens, token_bytes
+
 START = 0
 # Two bytes that UTF-8 never uses stand for a special token and for the end of a word or text.
 SPECIAL, END = b"\xfe", b"\xff"
@@ -51,13 +52,10 @@ class _Vocabulary:
     """The tokens in byte order. A set of tokens with one prefix is a bit mask that starts at the first."""
 
     def __init__(self, model: dict):
-        # Byte-level files write a visible byte as itself, and the others in order from U+0100.
-        hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-        to_bytes = {256 + place: byte for place, byte in enumerate(hidden)}
         suffix = model["end_of_word_suffix"]
 
         def spelled(token: str) -> bytes:
-            return token.removesuffix(suffix).translate(to_bytes).encode("latin-1") + END * token.endswith(suffix)
+            return token_bytes(token.removesuffix(suffix)) + END * token.endswith(suffix)
 
         ordered = sorted(model["vocab"], key=spelled)
         number = {token: place for place, token in enumerate(ordered)}
@@ -112,8 +110,7 @@ class Transducer:
         library = Tokenizer.from_str(spec)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._vocabulary = _Vocabulary(parsed["model"])
-        specials = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
-        self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
+        self._specials = special_tokens(parsed)
         self._characters: dict[str, list[tuple[str, str]]] = {}
         self.clear()
 
