@@ -88,7 +88,7 @@ class Page:
         self._texts, self._link_chars = [], 0
 
     def _open(self, tag: str, attributes: str) -> None:
-        """Inline elements are stacked only if they are furniture, and then hide their text."""
+        """Inline elements are stacked only as furniture or inside their like, and then hide their text."""
         if tag in _VOID_TAGS or (attributes.endswith("/") and tag not in _BLOCK_TAGS and tag != "a"):
             self._texts.append(" " * (tag in ("br", "hr")))
             return
@@ -99,7 +99,7 @@ class Page:
             while (top := self.places[self._stack[-1]].tag) == "p" or top in _IMPLIED_ENDS.get(tag, ()):
                 self._close(top)
             self._push(tag, values)
-        elif tag != "html" and (tag in _WIDGET_TAGS or _furniture_names(values)):
+        elif tag != "html" and (tag in _WIDGET_TAGS or self._n_open[tag] or _furniture_names(values)):
             self._push(tag, values)
 
     def _push(self, tag: str, values: dict[str, str]) -> None:

@@ -29,9 +29,10 @@ from quotemill.sources.scratch import materialize
 
 MIN_REPEAT_CHARS = 20
 
-# Even a paragraph is template if this share of a host's pages have it, and no fewer than so many.
+# Even a paragraph is template if this share of a host's pages have it.
 _SITEWIDE_SHARE = 0.8
-_SITEWIDE_PAGES = {"declared": 5, "inferred": 2}
+# Fewer pages than this are too few to overrule an article element, or to leave a page without any text.
+_CONVINCING_PAGES = 5
 _MAX_LINK_SHARE = 0.5
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _STREAM = "struct<tokens: binary, suffixes: array<struct<offset: int, shortest: int, longest: int>>>"
@@ -112,16 +113,15 @@ def _main_text(page: Page, repeats: list[dict], min_chars: int) -> str:
     spread, n_host_pages = _spread(page, repeats, min_chars)
     content = [(block, n) for block, n in zip(page.blocks, spread) if not page.places[block.place].is_furniture]
     declared = _declared_region(page, content)
-    region = declared or _inferred_region(page, content)
-    if not region:
-        return ""
+    rarest = min((n for _, n in declared or content), default=1)
+    sitewide = max(_SITEWIDE_SHARE * n_host_pages, (max if declared else min)(_CONVINCING_PAGES, rarest + 1))
+    own = [(block, n) for block, n in declared or content if n < sitewide]
+    region = own if declared else _inferred_region(page, own)
     body = _heaviest((block.place, len(block.text) / n) for block, n in region)
-    rarest = min(n for _, n in region) if declared else 1
-    sitewide = max(_SITEWIDE_SHARE * n_host_pages, _SITEWIDE_PAGES["declared" if declared else "inferred"])
     return " ".join(
         block.text
         for block, n in region
-        if n == rarest or (n < sitewide and (block.place == body or page.places[block.place].tag in PROSE_TAGS))
+        if n == rarest or block.place == body or page.places[block.place].tag in PROSE_TAGS
     )
 
 
