@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.aggregates import exact_sum
 from quotemill.functions.dates import trade_month, trade_year
-from quotemill.operators.directory import label_quotes, with_attributes, with_sector
-from quotemill.operators.quotes import price_columns, priced_rows, traded_rows
+from quotemill.operators.directory import with_attributes, with_sector
+from quotemill.operators.quotes import priced_rows, traded_rows, usable_quotes
 from quotemill.skew import with_group_totals
 from quotemill.sources.scratch import checkpoint
 
@@ -70,21 +70,31 @@ def approx_active_tickers(prices: DataFrame, stocks: DataFrame, relative_error:
 
 
 def approx_sector_quantiles(
-    prices: DataFrame, stocks: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 1000
+    prices: DataFrame, stocks: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95), sketch_size: int = 1000
 ) -> DataFrame:
-    """A ``close`` and a ``volume`` within ``1 / accuracy`` in rank of each percentile, per sector-year.
+    """An occurring ``close`` and ``volume`` near each percentile, per sector-year.
 
-    The quantile summaries are built before the shuffle and stay small however large a sector is.
+    Each ticker-year is reduced to KLL sketches before any shuffle, and those are merged by sector. The
+    error in rank is about ``2.7 / sketch_size``, however large a sector is.
     """
-    fractions = [percentile / 100 for percentile in percentiles]
+    fractions = F.lit([percentile / 100 for percentile in percentiles])
+    tickers = (
+        usable_quotes(prices)
+        .groupBy("ticker", trade_year(F.col("date")).alias("year"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.kll_sketch_agg_double("close", sketch_size).alias("closes"),
+            F.kll_sketch_agg_bigint("volume", sketch_size).alias("volumes"),
+        )
+    )
     return (
-        label_quotes(price_columns(prices), stocks, "sector")
+        with_sector(tickers, stocks)
         .groupBy(*_SECTOR_YEAR)
         .agg(
             F.lit(list(percentiles)).alias("percentile"),
-            F.count("*").alias("n_rows"),
-            F.percentile_approx("close", fractions, accuracy).alias("close"),
-            F.percentile_approx("volume", fractions, accuracy).alias("volume"),
+            F.sum("n_rows").alias("n_rows"),
+            F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("closes", sketch_size), fractions).alias("close"),
+            F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("volumes", sketch_size), fractions).alias("volume"),
         )
         .select(*_SECTOR_YEAR, "n_rows", F.inline(F.arrays_zip("percentile", "close", "volume")))
         .select(*_SECTOR_YEAR, "percentile", "n_rows", "close", "volume")

@@ -60,8 +60,6 @@ def trend_signature(changes: DataFrame, missing: Missing = "zero", by: Sequence[
     An undefined year counts as 0% with ``missing="zero"``, which makes a gap look like a flat
     year; ``missing="drop"`` leaves such companies out instead.
     """
-    if missing not in ("zero", "drop"):
-        raise ValueError(f"missing must be 'zero' or 'drop', not {missing!r}.")
     signatures = (
         changes.withColumn("pct", round_pct(F.col("avg_pct_change")))
         .groupBy(*by, "name")
@@ -70,14 +68,26 @@ def trend_signature(changes: DataFrame, missing: Missing = "zero", by: Sequence[
             F.bool_and(F.col("pct").isNotNull()).alias("complete"),
         )
     )
-    return signatures.where("complete") if missing == "drop" else signatures
+    return _by_missing_rule(signatures, missing)
+
+
+def signatures_from_summary(
+    summary: DataFrame, stocks: DataFrame, years: Sequence[int] = TREND_YEARS, missing: Missing = "zero"
+) -> DataFrame:
+    """The steps up to :func:`trend_signature` in one aggregation, from summaries of just those ``years``."""
+    slots = [F.try_element_at("closes", F.lit(year)) for year in sorted(set(years))]
+    means = [denoise(mean_if_complete(pct_change(slot["first_close"], slot["last_close"]))) for slot in slots]
+    companies = _closes_by_year(summary, stocks).groupBy("name").agg(F.array(*map(round_pct, means)).alias("pcts"))
+    signature = F.transform("pcts", lambda pct: F.coalesce(pct, F.lit(0)))
+    complete = F.forall("pcts", F.isnotnull)
+    return _by_missing_rule(companies.select("name", signature.alias("signature"), complete.alias("complete")), missing)
 
 
 def company_signatures(
     prices: DataFrame, stocks: DataFrame, years: Sequence[int] = TREND_YEARS, missing: Missing = "zero"
 ) -> DataFrame:
     """The :func:`trend_signature` of every company, straight from quotes and directory."""
-    return trend_signature(company_year_change(company_ticker_years(prices, stocks, years)), missing)
+    return signatures_from_summary(ticker_year_summary(in_years(prices, years)), stocks, years, missing)
 
 
 def with_group_size(signatures: DataFrame) -> DataFrame:
@@ -117,7 +127,7 @@ def groups_from_summary(
     summary: DataFrame, stocks: DataFrame, years: Sequence[int], min_size: int = 2, missing: Missing = "zero"
 ) -> DataFrame:
     """The described groups, from ticker-year summaries of just those ``years``."""
-    signatures = trend_signature(company_year_change(year_grid(summary, stocks, years)), missing)
+    signatures = signatures_from_summary(summary, stocks, years, missing)
     return describe_groups(shared_trends(group_by_trend(signatures), min_size), years)
 
 
@@ -155,6 +165,12 @@ def rolling_trend_groups(
     return shared_trends(group_by_trend(signatures, by)).select(*by, *trend, "companies", "n_companies")
 
 
+def _by_missing_rule(signatures: DataFrame, missing: Missing) -> DataFrame:
+    if missing not in ("zero", "drop"):
+        raise ValueError(f"missing must be 'zero' or 'drop', not {missing!r}.")
+    return signatures.where("complete") if missing == "drop" else signatures
+
+
 def _closes_by_year(summary: DataFrame, stocks: DataFrame) -> DataFrame:
     """One row per company and ticker, with ``closes`` mapping each quoted year to its endpoints."""
     entries = F.collect_list(F.struct("year", F.struct("first_close", "last_close")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import trade_year
 from quotemill.operators.quotes import usable_quotes
 from quotemill.skew import join_lookup
+from quotemill.sources.scratch import checkpoint
 
 # What the directory writes for a sector or industry that it does not know.
 UNCLASSIFIED = ("", "N/A")
@@ -45,5 +46,5 @@ def with_company(rows: DataFrame, stocks: DataFrame) -> DataFrame:
 
 def label_quotes(prices: DataFrame, stocks: DataFrame, *attributes: str) -> DataFrame:
     """Attach directory attributes and the ``year`` to every single quote of a listed ticker."""
-    labelled = join_lookup(usable_quotes(prices), stock_attribute(stocks, *attributes), ["ticker"])
+    labelled = join_lookup(usable_quotes(prices), checkpoint(stock_attribute(stocks, *attributes)), ["ticker"])
     return labelled.withColumn("year", trade_year(F.col("date")))

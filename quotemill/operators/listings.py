@@ -4,15 +4,16 @@ A change either sets a ticker's whole listing or, with the op ``delist``, ends i
 effect in the order of ``effective_date``, then ``change_id``, whenever they were delivered.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import trade_year
+from quotemill.bloom import might_match
+from quotemill.functions.dates import trade_month, trade_year
 from quotemill.operators.directory import stock_attribute
-from quotemill.operators.quotes import price_columns, usable_quotes
 from quotemill.operators.summaries import summarize
 from quotemill.operators.updates import latest_per_key
-from quotemill.skew import join_lookup
 from quotemill.sources.schemas import LISTING_ATTRIBUTES, STOCK_COLUMNS
 from quotemill.sources.scratch import checkpoint
 
@@ -49,19 +50,26 @@ def listing_history(stocks: DataFrame, changes: DataFrame) -> DataFrame:
     return changed.unionByName(original, allowMissingColumns=True)
 
 
-def spell_summary(prices: DataFrame, history: DataFrame) -> DataFrame:
-    """Summaries per ``ticker`` and ``year``, cut into a new ``spell`` wherever the listing changes.
+def summaries_between(prices: DataFrame, cuts: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """Summaries per ``ticker`` and ``year``, in parts none of which spans a ``ticker``'s ``date`` in ``cuts``.
 
-    All quotes of a spell fall under the same versions, so the spell can be looked up in their place.
+    A year with a cut is kept by month and a month with a cut by day. Bloom filters tell which those
+    are, so the quotes are aggregated before any shuffle or join.
     """
-    cuts = (
-        history.select("ticker", F.explode(F.array_compact(F.array("valid_from", "valid_to"))).alias("cut"))
-        .groupBy("ticker", trade_year(F.col("cut")).alias("year"))
-        .agg(F.collect_set("cut").alias("cuts"))
-    )
-    quotes = usable_quotes(price_columns(prices)).withColumn("year", trade_year(F.col("date")))
-    spell = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("date"))).alias("spell")
-    return summarize(join_lookup(quotes, checkpoint(cuts), ["ticker", "year"], "left"), "ticker", "year", spell)
+    cuts, date = checkpoint(cuts), F.col("date")
+
+    def if_cut(period: Column, finer: Column) -> Column:
+        return F.when(might_match(cuts.select("ticker", period.alias("period")), "ticker", period), finer)
+
+    year, month = trade_year(date), trade_month(date)
+    keyed = prices.withColumns({"year": year, "month": if_cut(year, month), "day": if_cut(month, date)})
+    return summarize(keyed, "ticker", "year", "month", "day", extra=extra).drop("month", "day")
+
+
+def spell_summary(prices: DataFrame, history: DataFrame) -> DataFrame:
+    """Parts of ticker-years whose quotes all fall under the same versions, to be looked up in their place."""
+    bounds = F.explode(F.array_compact(F.array("valid_from", "valid_to")))
+    return summaries_between(prices, history.select("ticker", bounds.alias("date")))
 
 
 def with_attribute_as_of(days: DataFrame, history: DataFrame, attribute: str) -> DataFrame:

@@ -9,6 +9,7 @@ from quotemill.functions.aggregates import correlation, slope
 from quotemill.functions.dates import trade_year
 from quotemill.operators.directory import with_attributes, with_sector
 from quotemill.operators.quotes import daily_closes
+from quotemill.sources.scratch import materialize
 
 TRADING_DAYS_PER_YEAR = 252
 INDEX_BASE = 100
@@ -63,6 +64,7 @@ def annual_volatility(returns: DataFrame) -> DataFrame:
 
 def ticker_beta(returns: DataFrame, min_returns: int = 30) -> DataFrame:
     """Each ticker's yearly ``beta`` and ``correlation`` against the mean return of all tickers."""
+    returns = materialize(returns.select("ticker", "date", "return"))
     # One row per trading day, so as small as the calendar.
     market = F.broadcast(returns.groupBy("date").agg(F.avg("return").alias("market_return")))
     own, whole = F.col("return"), F.col("market_return")

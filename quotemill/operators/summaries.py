@@ -6,9 +6,12 @@ close, so competing quotes on an endpoint date resolve the same way on every run
 into coarser ones without loss, which is what lets the reports join them instead of the quotes.
 """
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.bloom import might_match
 from quotemill.functions.aggregates import exact_sum
 from quotemill.functions.dates import trade_year
 from quotemill.functions.numbers import pct_change
@@ -27,10 +30,23 @@ def last_quote() -> Column:
     return F.max(F.struct("date", "close"))
 
 
-def summarize(prices: DataFrame, *keys: Column | str) -> DataFrame:
-    """One summary per group of quotes. ``volume_sum`` is a decimal, so it cannot overflow."""
-    groups = usable_quotes(prices).groupBy(*keys)
-    return _summary(groups, first_quote(), last_quote(), F.sum("close"), exact_sum(F.col("volume")), F.count("*"))
+def summary_columns() -> list[Column]:
+    """Aggregates: the summary of a group of quotes. ``volume_sum`` is a decimal, so it cannot overflow."""
+    return _summary(first_quote(), last_quote(), F.sum("close"), exact_sum(F.col("volume")), F.count("*"))
+
+
+def summarize(prices: DataFrame, *keys: Column | str, extra: Sequence[Column] = ()) -> DataFrame:
+    """One summary per group of quotes, with any ``extra`` aggregates."""
+    return usable_quotes(prices).groupBy(*keys).agg(*summary_columns(), *extra)
+
+
+def date_if_among(days: DataFrame) -> Column:
+    """A grouping key ``day`` that sets apart each ``ticker`` and ``date`` of ``days``, and a few others.
+
+    It is null for the remaining quotes. Summaries by this key can be joined to ``days`` in place of the
+    quotes, which are then aggregated before any shuffle however many the ``days`` are.
+    """
+    return F.when(might_match(days.select("ticker", "date")), F.col("date")).alias("day")
 
 
 def period_endpoints(prices: DataFrame, *keys: str) -> DataFrame:
@@ -43,11 +59,12 @@ def ticker_year_summary(prices: DataFrame) -> DataFrame:
     return summarize(prices, "ticker", trade_year(F.col("date")).alias("year"))
 
 
-def combine_summaries(summaries: DataFrame, *keys: Column | str) -> DataFrame:
+def combine_summaries(summaries: DataFrame, *keys: Column | str, extra: Sequence[Column] = ()) -> DataFrame:
     """One summary per group of summaries, equal to summarizing the quotes behind them."""
     first = F.min(_endpoint(F.col("first_date"), F.col("first_close")))
     last = F.max(_endpoint(F.col("last_date"), F.col("last_close")))
-    return _summary(summaries.groupBy(*keys), first, last, F.sum("close_sum"), F.sum("volume_sum"), F.sum("n_rows"))
+    combined = _summary(first, last, F.sum("close_sum"), F.sum("volume_sum"), F.sum("n_rows"))
+    return summaries.groupBy(*keys).agg(*combined, *extra)
 
 
 def with_bigint_volume(summaries: DataFrame) -> DataFrame:
@@ -59,10 +76,8 @@ def _endpoint(date: Column, close: Column) -> Column:
     return F.struct(date.alias("date"), close.alias("close"))
 
 
-def _summary(
-    groups: GroupedData, first: Column, last: Column, close_sum: Column, volume_sum: Column, n_rows: Column
-) -> DataFrame:
-    return groups.agg(
+def _summary(first: Column, last: Column, close_sum: Column, volume_sum: Column, n_rows: Column) -> list[Column]:
+    return [
         first["date"].alias("first_date"),
         first["close"].alias("first_close"),
         last["date"].alias("last_date"),
@@ -71,4 +86,4 @@ def _summary(
         close_sum.alias("close_sum"),
         volume_sum.alias("volume_sum"),
         n_rows.alias("n_rows"),
-    )
+    ]

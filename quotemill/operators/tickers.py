@@ -11,7 +11,7 @@ from quotemill.functions.dates import Day
 from quotemill.functions.numbers import finite_or_null, is_finite, pct_change, round_pct
 from quotemill.operators.quotes import PERIOD_END, PERIOD_START, in_period, usable_quotes
 from quotemill.operators.ranking import with_place
-from quotemill.operators.summaries import first_quote, last_quote
+from quotemill.operators.summaries import combine_summaries, first_quote, last_quote
 
 Extremes = Literal["close", "intraday"]
 
@@ -37,6 +37,19 @@ def ticker_figures(prices: DataFrame, extremes: Extremes = "close", extra: Seque
     return tickers.agg(change.alias("pct_change"), *_price_range(extremes), _mean_volume(), *extra)
 
 
+def close_range() -> list[Column]:
+    """Aggregates: what a summary needs in addition to serve :func:`figures_from_summaries`."""
+    return _price_range("close")
+
+
+def figures_from_summaries(summaries: DataFrame, **extra: Column) -> DataFrame:
+    """The :func:`ticker_figures`, after any ``extra`` aggregates, from summaries with a :func:`close_range`."""
+    aggregates = {**extra, "min_price": F.min("min_price"), "max_price": F.max("max_price")}
+    tickers = combine_summaries(summaries, "ticker", extra=[value.alias(name) for name, value in aggregates.items()])
+    avg_volume = truncated_mean(F.col("volume_sum"), F.col("n_rows")).alias("avg_volume")
+    return tickers.select("ticker", *extra, "pct_change", "min_price", "max_price", avg_volume)
+
+
 def sort_by_change(figures: DataFrame) -> DataFrame:
     """Largest change first, undefined changes last, equal ones by ticker."""
     return figures.orderBy(*_best_first("pct_change"))

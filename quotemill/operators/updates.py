@@ -10,11 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.bloom import might_match
 from quotemill.functions.aggregates import truncated_mean
 from quotemill.functions.dates import Day, trade_year
-from quotemill.operators.quotes import PERIOD_END, PERIOD_START, in_period, price_columns, usable_quotes
-from quotemill.operators.summaries import combine_summaries, summarize, ticker_year_summary
-from quotemill.skew import join_lookup
+from quotemill.operators.quotes import PERIOD_END, PERIOD_START, in_period
+from quotemill.operators.summaries import combine_summaries, date_if_among, summarize
+from quotemill.skew import join_sparse
 from quotemill.sources.schemas import PRICE_COLUMNS
 from quotemill.sources.scratch import checkpoint
 
@@ -44,7 +45,8 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 def untouched_rows(prices: DataFrame, winners: DataFrame) -> DataFrame:
     """The stored rows of the days that have no winning message."""
-    return _mark_replaced(prices, winners, "left").where(~F.col("replaced")).drop("replaced")
+    marked = join_sparse(prices, checkpoint(winners.select(*QUOTE_KEY, F.lit(True).alias("replaced"))), QUOTE_KEY)
+    return marked.where(F.col("replaced").isNull()).select(*prices.columns)
 
 
 def apply_price_updates(prices: DataFrame, updates: DataFrame) -> DataFrame:
@@ -59,8 +61,10 @@ def updated_ticker_years(prices: DataFrame, winners: DataFrame, touched: DataFra
     Each pair must have a message among the ``winners``.
     """
     messages = checkpoint(_with_year(winners).join(touched, _TICKER_YEAR, "left_semi"))
-    kept = _mark_replaced(usable_quotes(price_columns(prices)), messages, "inner").where(~F.col("replaced"))
-    return ticker_year_summary(price_columns(kept).unionByName(price_columns(messages.where(~is_withdrawal()))))
+    stored = _stored_parts(_with_year(prices).where(might_match(touched.select(*_TICKER_YEAR))), messages, "year")
+    kept = stored.where(~F.col("replaced")).drop("replaced").join(touched, _TICKER_YEAR, "left_semi")
+    sent = summarize(messages.where(~is_withdrawal()), *_TICKER_YEAR)
+    return combine_summaries(kept.unionByName(sent), *_TICKER_YEAR)
 
 
 def restated_ticker_stats(
@@ -68,14 +72,13 @@ def restated_ticker_stats(
 ) -> DataFrame:
     """Change and mean volume before and after the feed, for each ticker that it touches in a period.
 
-    The history is read once. Its quotes are summarized in two parts, those that the feed replaces
-    and those that it leaves, and each side is then put together from parts.
+    The history is read once and summarized before any shuffle, with the days that the feed replaces
+    kept apart. Each side is then put together from those parts.
     """
-    winners = winning_updates(in_period(updates, start, end))
-    marked = _mark_replaced(usable_quotes(price_columns(in_period(prices, start, end))), winners, "left")
-    stored = marked.withColumn("only", F.when(F.col("replaced"), "before")).drop("replaced")
-    sent = price_columns(winners.where(~is_withdrawal())).withColumn("only", F.lit("after"))
-    parts = summarize(stored.unionByName(sent), "ticker", "only")
+    winners = checkpoint(winning_updates(in_period(updates, start, end)))
+    stored = _stored_parts(in_period(prices, start, end), winners)
+    sent = summarize(winners.where(~is_withdrawal()), "ticker").withColumn("only", F.lit("after"))
+    parts = stored.withColumn("only", F.when(F.col("replaced"), "before")).drop("replaced").unionByName(sent)
 
     sides_of_part = F.when(F.col("only").isNull(), F.lit(["before", "after"])).otherwise(F.array("only"))
     sides = combine_summaries(parts.withColumn("side", F.explode(sides_of_part)), "ticker", "side")
@@ -94,13 +97,8 @@ def _with_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn("year", trade_year(F.col("date")))
 
 
-def _mark_replaced(prices: DataFrame, winners: DataFrame, how: str) -> DataFrame:
-    """Add whether each stored row is ``replaced``. An inner join keeps only ticker-years with a winner.
-
-    The winners' dates are packed into one array per ticker and year, at most 366 long, which keeps
-    a much larger feed small enough to broadcast.
-    """
-    dates = _with_year(winners).groupBy(_TICKER_YEAR).agg(F.collect_list("date").alias("dates"))
-    replaced = F.array_contains("dates", F.col("date")).eqNullSafe(True)
-    marked = join_lookup(_with_year(prices), checkpoint(dates), _TICKER_YEAR, how)
-    return marked.select(*prices.columns, replaced.alias("replaced"))
+def _stored_parts(prices: DataFrame, winners: DataFrame, *keys: str) -> DataFrame:
+    """Summaries per ticker and ``keys``, cut so that the ``winners`` have ``replaced`` all of a part or none."""
+    parts = summarize(prices.select("*", date_if_among(winners)), "ticker", *keys, "day")
+    days = winners.select("ticker", F.col("date").alias("day"), F.lit(True).alias("replaced"))
+    return parts.join(days, ["ticker", "day"], "left").fillna(False, ["replaced"]).drop("day")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.bloom import might_match
 from quotemill.session import broadcast_limit, shuffle_partitions
 
 HOT_KEY_SHARE = 0.001
@@ -18,13 +19,28 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     The lookup is measured first. Within the session's ``spark.sql.autoBroadcastJoinThreshold`` it
     is broadcast and ``rows`` are not shuffled at all; beyond that, :func:`join_salted` takes over.
+    Measuring reads the lookup a second time, so checkpoint it if it is costly.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    if limit > 0 and _size_in_bytes(lookup) <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_salted(rows, lookup, on, how)
 
 
+def join_sparse(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left :func:`join_lookup` in which few ``rows`` match. The others are never shuffled."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), "left")
+    concerned = might_match(lookup.select(*on))
+    joined = join_salted(rows.where(concerned), lookup, on, "left")
+    return joined.unionByName(rows.where(~concerned), allowMissingColumns=True)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows``, when measured, are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = broadcast_limit(rows.sparkSession)
+    return limit > 0 and _size_in_bytes(rows) <= limit
+
+
 def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join that spreads each hot key of ``rows`` over all tasks.
 
