@@ -14,6 +14,7 @@ from quotemill.jobs import loads
 from quotemill.jobs.reports import PUBLISHED, InputError, Report, ReportJob, Scope
 from quotemill.plans import catalog
 from quotemill.session import build_session
+from quotemill.sources.scratch import scratch_scope
 from quotemill.sources.text import read_numbered_lines, stream_lines
 from quotemill.streaming.loads import LivePriceLoad
 
@@ -24,7 +25,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("quotemill").setLevel(logging.INFO)
     try:
-        args.command(args)
+        with scratch_scope():
+            args.command(args)
     except (InputError, FileExistsError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

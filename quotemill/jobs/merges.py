@@ -15,6 +15,7 @@ from quotemill.operators.quotes import in_years
 from quotemill.operators.summaries import ticker_year_summary
 from quotemill.operators.updates import (
     MESSAGE_ORDER,
+    QUOTE_KEY,
     is_withdrawal,
     untouched_rows,
     updated_ticker_years,
@@ -22,19 +23,19 @@ from quotemill.operators.updates import (
 )
 from quotemill.sources.schemas import LISTING_ATTRIBUTES, LISTING_CHANGES, PRICE_COLUMNS, PRICE_UPDATES, STOCK_COLUMNS
 from quotemill.sources.scratch import checkpoint
-from quotemill.sources.tables import MAX_PENDING_CHANGES, KeyedTable, Table, UpdatedTable
+from quotemill.sources.tables import MAX_PENDING_CHANGES, KeyedTable, UpdatedTable, bucket
 
 
 class PriceHistory(UpdatedTable):
-    """The price history with the feed merged into it. Rows from the feed form their own partition."""
+    """The price history with the feed merged into it. Each year is a partition, and rows without a date another."""
 
     def __init__(self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING_CHANGES):
-        super().__init__(Table(spark, path, partition_by=["from_feed"]), max_pending)
+        super().__init__(spark, path, QUOTE_KEY, max_pending, F.coalesce(trade_year(F.col("date")), F.lit(0)))
 
     def store(self, prices: DataFrame) -> None:
         """Start over from ``prices``."""
         no_message = {name: F.lit(None).cast(PRICE_UPDATES[name].dataType) for name in ("op", *MESSAGE_ORDER)}
-        self._table.replace(prices.select(*PRICE_COLUMNS).withColumns({**no_message, "from_feed": F.lit(False)}))
+        self._reset(prices.select(*PRICE_COLUMNS).withColumns({**no_message, "from_feed": F.lit(False)}))
 
     def merge(self, updates: DataFrame) -> None:
         """Merge a batch of feed messages: new quotes, corrections and withdrawals."""
@@ -45,6 +46,7 @@ class PriceHistory(UpdatedTable):
         return self._resolved().where(~is_withdrawal()).select(*PRICE_COLUMNS)
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
+        rows = checkpoint(rows)
         winners = winning_updates(rows.where("from_feed")).withColumn("from_feed", F.lit(True))
         return untouched_rows(rows.where(~F.col("from_feed")), winners).unionByName(winners)
 
@@ -53,12 +55,12 @@ class Directory(UpdatedTable):
     """The directory of listings with the log of changes merged into it."""
 
     def __init__(self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING_CHANGES):
-        super().__init__(Table(spark, path), max_pending)
+        super().__init__(spark, path, ["ticker"], max_pending, bucket("ticker"))
 
     def store(self, stocks: DataFrame) -> None:
         """Start over from the distinct listings of ``stocks``."""
         no_change = {name: F.lit(None).cast(LISTING_CHANGES[name].dataType) for name in ("op", *CHANGE_ORDER)}
-        self._table.replace(stock_attribute(stocks, *LISTING_ATTRIBUTES).withColumns(no_change))
+        self._reset(stock_attribute(stocks, *LISTING_ATTRIBUTES).withColumns(no_change))
 
     def merge(self, changes: DataFrame) -> None:
         """Merge a batch of changes. Each sets a whole listing, so a missing attribute is not inherited."""
@@ -78,7 +80,7 @@ class TickerYears(KeyedTable):
     """The stored ticker-year summary, kept up to date by redoing only what the feed touches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, key=["ticker", "year"])
+        super().__init__(spark, path, key=["ticker", "year"], part=F.col("year"))
 
     def store(self, prices: DataFrame) -> None:
         """Build the whole summary from ``prices``."""

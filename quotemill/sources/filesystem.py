@@ -1,8 +1,10 @@
 """The few file operations needed to publish results, on any file system that Spark can reach.
 
-There is deliberately no way to delete or overwrite here.
+Nothing here overwrites, and only a :class:`ScratchFolder`, which picks its own name, can be deleted.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -18,6 +20,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def url(self) -> str:
+        """The absolute path with its file system, which is the same however the path was written."""
+        return self._filesystem.makeQualified(self._hadoop_path).toString()
+
     def sibling(self, name: str) -> "Location":
         """The location called ``name`` in the same parent folder."""
         parent = self._filesystem.makeQualified(self._hadoop_path).getParent()
@@ -27,6 +34,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._filesystem.exists(self._hadoop_path)
 
+    def children(self) -> list[str]:
+        """The sorted names in a folder of few entries."""
+        return sorted(status.getPath().getName() for status in self._filesystem.listStatus(self._hadoop_path))
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._filesystem.open(self._hadoop_path)
@@ -49,3 +60,17 @@ class Location:
             raise FileExistsError(f"{target.path} already exists.")
         if not self._filesystem.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {target.path}.")
+
+
+class ScratchFolder(Location):
+    """A new, uniquely named folder under ``parent`` that lasts until it is released or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self._filesystem.mkdirs(self._hadoop_path)
+        self._filesystem.deleteOnExit(self._hadoop_path)
+
+    def release(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._filesystem.delete(self._hadoop_path, True)
+        self._filesystem.cancelDeleteOnExit(self._hadoop_path)

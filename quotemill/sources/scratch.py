@@ -3,11 +3,18 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.sources.filesystem import ScratchFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[ScratchFolder]] = ContextVar("made_in_block")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -29,6 +36,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`new_folder`, for data that goes with the enclosing :func:`scratch_scope` or the application."""
+    folder = ScratchFolder(spark, shared_folder(spark), purpose)
+    _made_in_block.get([]).append(folder)
+    return f"{folder.path}/data"
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the intermediate tables and unpacked deliveries made in it.
+
+    Frames built in the block may read those, so write or collect them before it ends.
+    """
+    made = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            folder.release()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     spark = rows.sparkSession
@@ -45,6 +75,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     plan's size estimate, which every self-join squares until planning itself grinds to a halt.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "intermediate")
+    path = scratch_path(spark, "intermediate")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,16 +1,25 @@
 """Parquet tables that jobs replace, extend or update without ever exposing a half-written state."""
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quotemill.bloom import might_match
 from quotemill.skew import join_lookup
 from quotemill.sources.versions import Version, VersionedFolder
 
 MAX_PENDING_CHANGES = 16
+# Part of the stored layout: tables written with another number cannot be updated.
+N_BUCKETS = 16
+
+
+def bucket(*columns: str) -> Column:
+    """A partition number for tables whose keys have no natural one, such as a year."""
+    return F.pmod(F.xxhash64(*columns), F.lit(N_BUCKETS))
 
 
 class Table:
@@ -26,12 +35,10 @@ class Table:
         """Whether any write has completed."""
         return self.versions.current().number > 0
 
-    def read(self, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not affect the frame."""
-        version = version or self.versions.current()
-        if version.schema is None:
-            raise FileNotFoundError(f"There is no table at {self._path}.")
-        return self._scan(self.versions.paths(version), StructType.fromJson(version.schema))
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not affect the frame."""
+        version = self.versions.current()
+        return self._scan(self.versions.paths(version), _schema(version, self._path))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -52,60 +59,106 @@ class Table:
 
 
 class UpdatedTable(ABC):
-    """A table whose updates cost as much as the changed rows, not as much as the table.
+    """A table whose updates cost as much as what they touch, not as much as the table.
 
-    Changes are appended and resolved on reading. Once ``max_pending`` batches of them have piled
-    up, the resolved rows are written back as one. Subclasses say which rows win.
+    It is partitioned by ``part``, a number computed from the ``key`` that has boundedly many values.
+    Changes are appended to their partitions and resolved on reading. Once ``max_pending`` batches have
+    piled up in a partition, that partition alone is rewritten. Subclasses say which rows of a key win.
     """
 
-    def __init__(self, table: Table, max_pending: int = MAX_PENDING_CHANGES):
-        self._table = table
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_pending: int, part: Column):
+        self._spark = spark
+        self._path = str(path)
+        self._key = list(key)
         self._max_pending = max_pending
+        self._part = part.cast("int")
+        self._versions = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self._table.exists()
+        return self._versions.current().number > 0
 
-    def compact(self) -> None:
-        """Write the pending changes into the table, so that reading it is a plain scan again."""
-        if self._pending():
-            self._table.replace(self._resolved())
+    def compact(self, min_pending: int = 1) -> None:
+        """Rewrite the partitions with at least ``min_pending`` batches of changes, to be plain scans again."""
+        due = [folder for folders in self._folders().values() if len(folders) > min_pending for folder in folders]
+        if due:
+            self._write(self._merged(due), superseded=due)
 
     @abstractmethod
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that no other stored row supersedes."""
+        """Of all the stored rows of some keys, those that no other supersedes."""
+
+    def _reset(self, rows: DataFrame) -> None:
+        self._write(rows, superseded=self._versions.current().folders)
 
     def _record(self, changes: DataFrame) -> DataFrame:
-        recorded = self._table.append(changes)
-        if self._pending() >= self._max_pending:
-            self.compact()
+        recorded = self._scan(self._write(changes))
+        self.compact(self._max_pending)
         return recorded
 
     def _resolved(self, only: DataFrame | None = None) -> DataFrame:
-        version = self._table.versions.current()
-        rows = self._table.read(version)
-        if only is not None:
-            rows = join_lookup(rows, only, only.columns, "left_semi").select(*rows.columns)
-        return self._resolve(rows) if len(version.folders) > 1 else rows
-
-    def _pending(self) -> int:
-        return max(len(self._table.versions.current().folders) - 1, 0)
+        """The current rows; with ``only``, some key columns that fix the partition, just those that match."""
+        if only is None:
+            return self._merged(self._versions.current().folders)
+        stored = self._folders()
+        wanted = [stored[part] for part in only.agg(F.collect_set(self._part)).first()[0]]
+        rows = self._scan([folder for folders in wanted for folder in folders])
+        rows = join_lookup(rows, only, only.columns, "left_semi").select(*rows.columns)
+        return self._resolve(rows) if any(len(folders) > 1 for folders in wanted) else rows
+
+    def _merged(self, folders: Sequence[str]) -> DataFrame:
+        """The current rows of whole partitions. Rows that no change can concern are not shuffled."""
+        partitions = _by_part(folders).values()
+        settled = self._scan([first for first, *changes in partitions if not changes])
+        pending = [folder for _, *changes in partitions for folder in changes]
+        if not pending:
+            return settled
+        base, changes = self._scan([first for first, *changes in partitions if changes]), self._scan(pending)
+        contested = might_match(changes.select(*self._key))
+        resolved = self._resolve(base.where(contested).unionByName(changes))
+        return settled.unionByName(base.where(~contested)).unionByName(resolved)
+
+    def _folders(self) -> dict[int, list[str]]:
+        return _by_part(self._versions.current().folders)
+
+    def _write(self, rows: DataFrame, superseded: Sequence[str] = ()) -> list[str]:
+        """Publish ``rows`` in place of the ``superseded`` folders, and return the new folders."""
+        earlier = set(self._versions.current().folders)
+        with self._versions.commit_partitions(superseded, rows.schema.jsonValue()) as folder:
+            rows.withColumn("part", self._part).write.partitionBy("part").parquet(folder)
+        return [folder for folder in self._versions.current().folders if folder not in earlier]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = _schema(self._versions.current(), self._path)
+        reader = self._spark.read.schema(StructType([*schema]).add("commit", "string").add("part", "integer"))
+        commits = {f"{self._path}/{folder.partition('/')[0]}" for folder in folders}
+        is_wanted = F.format_string("commit=%s/part=%s", "commit", "part").isin(list(folders))
+        return reader.option("basePath", self._path).parquet(*commits).where(is_wanted).drop("commit", "part")
 
 
 class KeyedTable(UpdatedTable):
-    """A table in which the newest write of a key replaces that key's earlier rows."""
+    """A table in which the newest write of a key replaces that key's earlier rows.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_pending: int = MAX_PENDING_CHANGES):
-        super().__init__(Table(spark, path), max_pending)
-        self._key = list(key)
+    Without a ``part`` it has one partition, which suits a result that stays small.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_pending: int = MAX_PENDING_CHANGES,
+        part: Column | None = None,
+    ):
+        super().__init__(spark, path, key, max_pending, F.lit(0) if part is None else part)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, those that match one of its rows on some key columns."""
+        """The current rows; with ``only``, those that match one of its rows, read from just their partitions."""
         return self._resolved(only).where("_present").drop("_present", "_version")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._table.replace(self._stamped(rows))
+        self._reset(self._stamped(rows))
 
     def upsert(self, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
         """Replace the rows of the keys in ``rows``. Repeating a call changes nothing.
@@ -119,9 +172,23 @@ class KeyedTable(UpdatedTable):
         marked = rows.withColumn("_present", F.lit(True))
         if touched is not None:
             marked = touched.join(marked, self._key, "left").select(*marked.columns)
-        return marked.withColumn("_version", F.lit(self._table.versions.current().number + 1))
+        return marked.withColumn("_version", F.lit(self._versions.current().number + 1))
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
         newest = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
         return newest.where("_present").drop("_age")
+
+
+def _schema(version: Version, path: str) -> StructType:
+    if version.schema is None:
+        raise FileNotFoundError(f"There is no table at {path}.")
+    return StructType.fromJson(version.schema)
+
+
+def _by_part(folders: Sequence[str]) -> dict[int, list[str]]:
+    """Each partition's folders, oldest first: what it held when last rewritten, then the changes since."""
+    parts = defaultdict(list)
+    for folder in folders:
+        parts[int(folder.rpartition("=")[2])].append(folder)
+    return parts

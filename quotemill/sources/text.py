@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from quotemill.functions.names import folder_name
 from quotemill.skew import join_lookup
 from quotemill.sources.filesystem import Location
-from quotemill.sources.scratch import checkpoint, materialize, new_folder
+from quotemill.sources.scratch import checkpoint, materialize, scratch_path
+
+# Left to itself, Spark would also end a line at a lone carriage return, even inside a quoted name.
+_LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the files under ``path``, blank ones included: ``file_name``, ``line``."""
-    return spark.read.text(str(path), recursiveFileLookup=True).select(*_line_columns())
+    return spark.read.text(str(path), **_LINE_OPTIONS).select(*_line_columns())
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -21,7 +24,7 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(str(path), recursiveFileLookup=True).select(*_line_columns())
+    return reader.text(str(path), **_LINE_OPTIONS).select(*_line_columns())
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +34,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     blocks' sizes are added up along the file.
     """
     lines = materialize(
-        spark.read.text(str(path), recursiveFileLookup=True).select(
+        spark.read.text(str(path), **_LINE_OPTIONS).select(
             *_line_columns(),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("serial"),
@@ -48,15 +51,20 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def unpack_archive(lines: DataFrame) -> str:
-    """Restore archived lines as CSV files in the shared folder, to run a file job on them again.
+def unpack_archive(lines: DataFrame, path: str | None = None) -> str:
+    """Restore archived lines as CSV files, to run a file job on them again. Returns the path to read.
 
     Each archived file becomes a folder of parts, so a large one is not funnelled through one task.
-    Returns the path to read.
+    Without a ``path`` the files are scratch data. A ``path`` that is already complete is left as it is.
     """
-    path = new_folder(lines.sparkSession, "delivery")
-    lines.select(folder_name(F.col("file_name")).alias("file"), "line").write.partitionBy("file").text(path)
-    return path
+    target = Location(lines.sparkSession, path or scratch_path(lines.sparkSession, "delivery"))
+    if not target.exists():
+        draft = target.sibling(f"_draft-{uuid.uuid4().hex}")
+        files = lines.select(folder_name(F.col("file_name")).alias("file"), "line")
+        # With both characters as the line end, a line that itself ends in a carriage return keeps it.
+        files.write.partitionBy("file").text(draft.path, lineSep="\r\n")
+        draft.publish_as(target)
+    return target.path
 
 
 def write_report(lines: DataFrame, path: str) -> None:
@@ -79,4 +87,6 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _line_columns() -> list[Column]:
-    return [F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")]
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return [F.col("_metadata.file_path").alias("file_name"), line.alias("line")]

@@ -12,7 +12,7 @@ to the site's retention policy. An output has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
@@ -64,13 +64,27 @@ class VersionedFolder:
         With ``keep_earlier`` it joins the current subfolders; without, it takes their place.
         """
         earlier = self.current()
-        number = earlier.number + 1
-        folder = f"commit={number:08d}-{uuid.uuid4().hex[:8]}"
+        folder = _next_folder(earlier)
         yield f"{self._root.path}/{folder}"
-        folders = [*earlier.folders, folder] if keep_earlier else [folder]
-        draft = self._root / f"_versions/{folder}.draft"
-        draft.write_text(json.dumps(asdict(Version(number, folders, schema))))
-        draft.publish_as(self._manifest(number))
+        self._publish(Version(earlier.number + 1, [*earlier.folders, folder] if keep_earlier else [folder], schema))
+
+    @contextmanager
+    def commit_partitions(self, superseded: Sequence[str], schema: dict) -> Iterator[str]:
+        """Like :meth:`commit` for a partitioned write, whose partitions take the place of ``superseded`` ones."""
+        earlier = self.current()
+        folder = _next_folder(earlier)
+        yield f"{self._root.path}/{folder}"
+        written = [f"{folder}/{name}" for name in (self._root / folder).children() if "=" in name]
+        self._publish(Version(earlier.number + 1, [*sorted(set(earlier.folders) - set(superseded)), *written], schema))
+
+    def _publish(self, version: Version) -> None:
+        draft = self._root / f"_versions/{uuid.uuid4().hex}.draft"
+        draft.write_text(json.dumps(asdict(version)))
+        draft.publish_as(self._manifest(version.number))
 
     def _manifest(self, number: int) -> Location:
         return self._root / f"_versions/{number:08d}.json"
+
+
+def _next_folder(earlier: Version) -> str:
+    return f"commit={earlier.number + 1:08d}-{uuid.uuid4().hex[:8]}"

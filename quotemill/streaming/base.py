@@ -5,8 +5,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quotemill.session import SHUFFLE_PARTITIONS, shuffle_partitions
-
 
 class LiveTable(ABC):
     """A result that a stream keeps current.
@@ -28,26 +26,15 @@ class LiveTable(ABC):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         """The streaming plan and its sink."""
 
-    def start(self, stream: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` with a batch ``every`` interval, like ``1 minute``; by default until caught up.
 
-        ``partitions`` lowers the session's number of shuffle partitions for this stream. Each has a
-        state store that commits on every batch, and adaptive execution does not merge them. The
-        number is fixed when the stream first starts.
+        A stream keeps, for good, the number of shuffle partitions that the session has at its first start.
         """
         writer = self._writer(stream).option("checkpointLocation", f"{self.path}/checkpoint")
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        usual = shuffle_partitions(stream.sparkSession)
-        if partitions is None or partitions >= usual:
-            return writer.start()
-        # A stream takes a copy of the settings as it starts.
-        stream.sparkSession.conf.set(SHUFFLE_PARTITIONS, partitions)
-        try:
-            return writer.start()
-        finally:
-            stream.sparkSession.conf.set(SHUFFLE_PARTITIONS, usual)
-
-    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that ``stream`` holds, batch by batch, and return the result."""
-        self.start(stream, partitions=partitions).awaitTermination()
+        self.start(stream).awaitTermination()
         return self.read()

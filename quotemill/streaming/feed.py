@@ -8,8 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.functions.dates import MICROS_PER_HOUR, utc_date, utc_hour
 from quotemill.functions.numbers import at_least, is_finite, is_positive, pct_change
-from quotemill.operators.updates import is_withdrawal, latest_per_key, winning_updates
-from quotemill.sources.tables import KeyedTable, Table, UpdatedTable
+from quotemill.operators.updates import QUOTE_KEY, is_withdrawal, latest_per_key, winning_updates
+from quotemill.sources.tables import MAX_PENDING_CHANGES, KeyedTable, UpdatedTable, bucket
 from quotemill.streaming.base import LiveTable
 
 
@@ -19,8 +19,8 @@ class FeedWinners(UpdatedTable):
     It grows for as long as the feed runs, so it is a table and not streaming state.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(Table(spark, path))
+    def __init__(self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING_CHANGES):
+        super().__init__(spark, path, QUOTE_KEY, max_pending, bucket("ticker"))
 
     def merge(self, updates: DataFrame) -> DataFrame:
         """Merge a batch of messages and return the batch's own winners, read back."""
@@ -37,13 +37,14 @@ class FeedWinners(UpdatedTable):
 class _PerTickerView(LiveTable):
     """A result in which a ticker's rows depend only on that ticker's standing quotes.
 
-    A batch is reduced to its winners before any shuffle, and only its tickers are derived anew.
+    A batch is reduced to its winners before any shuffle, and only its tickers are derived anew, from
+    the buckets that hold them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self._winners = FeedWinners(spark, f"{path}/winners")
-        self._result = KeyedTable(spark, f"{path}/result", key=["ticker"])
+        self._result = KeyedTable(spark, f"{path}/result", key=["ticker"], part=bucket("ticker"))
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
@@ -100,12 +101,13 @@ class FeedMonitor(LiveTable):
     ``n_backdated`` counts messages about a day before the one they were sent on, and ``n_late``
     those received more than an hour after sending. A copy may come at any time, so messages are
     remembered in a table keyed by their id: ``dropDuplicates`` would hold them all in state, and send
-    every copy of a message to the same task.
+    every copy of a message to the same task. A batch reads only the days on which it was sent.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._messages = KeyedTable(spark, f"{path}/messages", key=["hour_start", "update_id"])
+        sending_day = F.unix_date(utc_date(F.col("hour_start")))
+        self._messages = KeyedTable(spark, f"{path}/messages", key=["hour_start", "update_id"], part=sending_day)
         self._result = KeyedTable(spark, f"{path}/result", key=["hour_start"])
 
     def read(self) -> DataFrame:

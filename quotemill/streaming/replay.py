@@ -1,7 +1,6 @@
 """Replaying a stored table as a stream, to backfill a live table or rehearse a job on past data."""
 
 import math
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,14 +8,7 @@ from pyspark.sql.types import StructType
 from quotemill.sources.versions import VersionedFolder
 
 
-class Replay(NamedTuple):
-    """A ``stream``, and how many ``partitions`` it can keep busy: one per core or per file."""
-
-    stream: DataFrame
-    partitions: int
-
-
-def replay(spark: SparkSession, path: str, schema: StructType, staging_path: str, batches: int = 3) -> Replay:
+def replay(spark: SparkSession, path: str, schema: StructType, staging_path: str, batches: int = 3) -> DataFrame:
     """The Parquet table at ``path`` as a file stream that delivers it in about ``batches`` batches.
 
     A batch consists of whole files. A table with enough of them is streamed where it lies; any other
@@ -28,8 +20,7 @@ def replay(spark: SparkSession, path: str, schema: StructType, staging_path: str
         path = _pieces(rows, VersionedFolder(spark, staging_path), batches)
         rows = spark.read.schema(schema).parquet(path)
     n_files = len(rows.inputFiles())
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max(n_files // batches, 1)).parquet(path)
-    return Replay(stream, max(n_files, spark.sparkContext.defaultParallelism))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max(n_files // batches, 1)).parquet(path)
 
 
 def _pieces(rows: DataFrame, staging: VersionedFolder, count: int) -> str:

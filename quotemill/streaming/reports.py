@@ -1,21 +1,23 @@
 """The three reports, kept current. They are built from the same operators as the batch reports."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from quotemill.functions.dates import trade_year
-from quotemill.operators.companies import groups_from_summary
-from quotemill.operators.directory import with_sector
+from quotemill.operators.companies import describe_groups, group_by_trend, shared_trends, signatures_from_summary
+from quotemill.operators.directory import stock_attribute, with_sector
 from quotemill.operators.quotes import TREND_YEARS, in_period, in_years, is_usable
 from quotemill.operators.sectors import sector_means
 from quotemill.operators.summaries import ENDPOINT_COLUMNS, ticker_year_summary
 from quotemill.operators.tickers import ticker_figures
 from quotemill.operators.updates import is_withdrawal, updated_ticker_years
+from quotemill.skew import join_lookup
 from quotemill.sources.scratch import checkpoint
-from quotemill.sources.tables import KeyedTable, Table
+from quotemill.sources.tables import KeyedTable, bucket
 from quotemill.streaming.base import LiveTable
 from quotemill.streaming.feed import FeedWinners
 
@@ -25,7 +27,7 @@ class LiveTickerStats(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._result = KeyedTable(spark, f"{path}/result", key=["ticker"])
+        self._result = KeyedTable(spark, f"{path}/result", key=["ticker"], part=bucket("ticker"))
 
     def read(self) -> DataFrame:
         """One row per ticker, with its number of quotes as ``n_rows``."""
@@ -44,13 +46,13 @@ class LiveSectorTrends(LiveTable):
 
     The state is one summary per ticker and year. A late quote can replace a ticker's yearly change,
     which a running mean could not take back, so the sector-years that a batch touches are averaged
-    anew from the stored summaries.
+    anew from the stored summaries of those years.
     """
 
     def __init__(self, spark: SparkSession, path: str, stocks: DataFrame):
         super().__init__(spark, path)
         self._stocks = stocks
-        self._summary = KeyedTable(spark, f"{path}/ticker_years", key=["sector", "year", "ticker"])
+        self._summary = KeyedTable(spark, f"{path}/ticker_years", key=["sector", "year", "ticker"], part=F.col("year"))
         self._result = KeyedTable(spark, f"{path}/result", key=["sector", "year"])
 
     def read(self) -> DataFrame:
@@ -68,12 +70,12 @@ class LiveSectorTrends(LiveTable):
 
 
 class LiveTrendGroups(LiveTable):
-    """The same-trend groups of a stored history, revised by a stream of feed messages.
+    """The same-trend groups of a stored history and a fixed directory, revised by a stream of feed messages.
 
-    A trend depends only on each ticker-year's first and last quote, so those endpoints are stored and
-    the groups are formed from them. A batch that reaches no endpoint is merely recorded, and one
-    that corrects or extends some needs only the old ones. The history is read again only when an
-    endpoint is lost, to find the quote that takes its place.
+    A trend depends only on each ticker-year's first and last quote, so those endpoints are stored. A
+    batch that reaches no endpoint is merely recorded, and one that corrects or extends some needs only
+    the old ones. The history is read again only when an endpoint is lost, to find the quote that takes
+    its place. The companies are stored by signature, and only groups that one leaves or joins are redone.
     """
 
     def __init__(
@@ -84,46 +86,71 @@ class LiveTrendGroups(LiveTable):
         self._stocks = stocks
         self._years = years
         self._winners = FeedWinners(spark, f"{path}/winners")
-        self._endpoints = KeyedTable(spark, f"{path}/endpoints", key=["ticker", "year"])
-        self._result = Table(spark, f"{path}/result")
+        self._endpoints = KeyedTable(spark, f"{path}/endpoints", key=["ticker", "year"], part=bucket("ticker"))
+        self._members = KeyedTable(spark, f"{path}/members", key=["signature", "name"], part=bucket("signature"))
+        self._result = KeyedTable(spark, f"{path}/result", key=["signature"], part=bucket("signature"))
 
     def read(self) -> DataFrame:
         """One row per trend that two or more companies share."""
-        return self._result.read()
+        return describe_groups(self._result.read(), self._years)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        if not self._result.exists():
-            self._endpoints.replace(_endpoints(ticker_year_summary(self._prices)))
-            self._regroup()
+        if not self._endpoints.exists():
+            endpoints = checkpoint(_endpoints(ticker_year_summary(self._prices)))
+            self._members.replace(self._signatures(endpoints, self._names))
+            self._result.replace(shared_trends(group_by_trend(self._members.read())))
+            self._endpoints.replace(endpoints)
         return in_years(stream, self._years).writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
         reached = checkpoint(self._reached(self._winners.merge(batch)))
         n_reached, any_lost = reached.agg(F.count("*"), F.bool_or("lost")).first()
-        if n_reached:
-            quotes = self._prices if any_lost else _as_quotes(self._endpoints.read())
-            touched = reached.drop("lost")
-            self._endpoints.upsert(_endpoints(updated_ticker_years(quotes, self._winners.read(), touched)), touched)
-            self._regroup()
+        if not n_reached:
+            return
+        touched = reached.drop("lost")
+        listings = self._listings_of_owners(touched)
+        before = checkpoint(self._endpoints.read(only=listings.select("ticker")))
+        winners = self._winners.read(only=touched.select("ticker"))
+        quotes = self._prices if any_lost else _as_quotes(before)
+        revised = checkpoint(_endpoints(updated_ticker_years(quotes, winners, touched)))
+        after = before.join(touched, ["ticker", "year"], "left_anti").unionByName(revised)
+        self._regroup(self._signatures(before, listings), self._signatures(after, listings))
+        # Written last: until then, a repeated batch finds the same moves and finishes them.
+        self._endpoints.upsert(revised, touched)
+
+    @cached_property
+    def _names(self) -> DataFrame:
+        return checkpoint(stock_attribute(self._stocks, "name"))
+
+    def _listings_of_owners(self, touched: DataFrame) -> DataFrame:
+        """All listings of the companies that own one of the ``touched`` tickers."""
+        owners = checkpoint(self._names.join(touched, "ticker", "left_semi").select("name").distinct())
+        return checkpoint(join_lookup(self._names, owners, ["name"], "left_semi"))
+
+    def _signatures(self, endpoints: DataFrame, listings: DataFrame) -> DataFrame:
+        return signatures_from_summary(endpoints, listings, self._years).select("signature", "name")
 
     def _reached(self, updates: DataFrame) -> DataFrame:
-        """The ticker-years with an update on or beyond an endpoint, and whether one is ``lost``.
-
-        An update that has moved an endpoint still passes this test, so a repeated batch is finished.
-        """
+        """The ticker-years with an update on or beyond an endpoint, and whether one is ``lost``."""
         date, first, last = F.col("date"), F.col("first_date"), F.col("last_date")
         inside = (first < date) & (date < last)
         lost = date.isin(first, last) & (is_withdrawal() | ~is_usable())
         return (
             updates.withColumn("year", trade_year(date))
-            .join(self._endpoints.read(), ["ticker", "year"], "left")
+            .join(self._endpoints.read(only=updates.select("ticker")), ["ticker", "year"], "left")
             .where(~inside.eqNullSafe(True))
             .groupBy("ticker", "year")
             .agg(F.bool_or(lost).alias("lost"))
         )
 
-    def _regroup(self) -> None:
-        self._result.replace(groups_from_summary(self._endpoints.read(), self._stocks, self._years))
+    def _regroup(self, before: DataFrame, after: DataFrame) -> None:
+        """Move the companies whose signature has changed, and redo the groups on both ends of each move."""
+        steps = before.withColumn("step", F.lit(-1)).unionByName(after.withColumn("step", F.lit(1)))
+        moves = checkpoint(steps.groupBy("signature", "name").agg(F.sum("step").alias("step")).where("step <> 0"))
+        if not moves.isEmpty():
+            written = self._members.upsert(moves.where("step > 0").drop("step"), touched=moves.drop("step"))
+            changed = checkpoint(written.select("signature").distinct())
+            self._result.upsert(shared_trends(group_by_trend(self._members.read(only=changed))), touched=changed)
 
 
 def _endpoints(summary: DataFrame) -> DataFrame:

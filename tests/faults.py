@@ -1,8 +1,9 @@
-"""Failures at the worst moment: a stop just before publishing, and lost shuffle output half way."""
+"""Failures at the worst moment: a stop just before publishing, lost shuffle output, unreadable files."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -34,3 +35,16 @@ def rows_despite_executor_loss(frame: DataFrame) -> list[tuple]:
     environment = frame.sparkSession._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     return [tuple(row) for row in (first, *rows)]
+
+
+@contextmanager
+def only_readable_partitions(table: Path, parts: Container[int]) -> Iterator[None]:
+    """Within the block, reading any other partition of a test's table fails."""
+    others = [file for file in table.rglob("*.parquet") if int(file.parent.name.removeprefix("part=")) not in parts]
+    contents = {file: file.read_bytes() for file in others}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)

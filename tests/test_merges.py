@@ -8,7 +8,7 @@ from quotemill.operators.summaries import ticker_year_summary
 from quotemill.operators.updates import apply_price_updates
 from quotemill.sources.versions import VersionedFolder
 from tests.compare import assert_rows
-from tests.faults import stopped_before_publishing
+from tests.faults import only_readable_partitions, stopped_before_publishing
 from tests.markets import day, delisting, frame, listing, quote, relisting, series, trend, update
 
 DATE = "2016-01-04"
@@ -44,6 +44,17 @@ def test_a_backdated_change_never_undoes_a_later_one(spark, tmp_path, max_pendin
     assert_rows(directory.read().select("ticker", "name", "sector"), expected)
 
 
+def test_a_merge_rewrites_only_the_years_that_it_touches(spark, tmp_path):
+    prices = frame(spark, "prices", [*trend("A", 1, 2, 3), quote("A", None, 1.0)])
+    updates = frame(spark, "price_updates", [update(1, 0, "A", DATE, 50.0)])
+    history = PriceHistory(spark, tmp_path, max_pending=1)
+    history.store(prices)
+    with only_readable_partitions(tmp_path, {2016}):
+        history.merge(updates)
+    assert len(VersionedFolder(spark, tmp_path).paths()) == 4
+    assert_rows(history.read(), apply_price_updates(prices, updates))
+
+
 def test_a_refresh_writes_only_touched_ticker_years_and_equals_a_rebuild(spark, tmp_path):
     prices = frame(spark, "prices", [*trend("A", 1, 2, 3), *trend("B", 4, 5, 6), quote("LONE", DATE, 1.0)])
     earlier = frame(spark, "price_updates", [update(1, 9, "A", DATE, 50.0), update(2, 0, "B", "2017-06-01", 7.0)])

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.sources import scratch
+from quotemill.sources.csv import read_stocks, typed_stocks
 from quotemill.sources.tables import KeyedTable, Table
-from quotemill.sources.text import write_report
+from quotemill.sources.text import unpack_archive, write_report
 from quotemill.sources.versions import VersionedFolder
 from tests.compare import assert_rows
-from tests.faults import stopped_before_publishing
-from tests.markets import tuples
+from tests.faults import only_readable_partitions, stopped_before_publishing
+from tests.markets import archive, frame, tuples
 
 
 @pytest.fixture
@@ -65,6 +66,37 @@ def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, pairs, max_pendi
     assert len(VersionedFolder(spark, tmp_path).paths()) == (1 if max_pending == 2 else 3)
 
 
+def test_an_update_reads_and_compacts_only_its_partition(spark, tmp_path, pairs):
+    table = KeyedTable(spark, tmp_path, ["key"], max_pending=2, part=F.length("key"))
+    table.replace(pairs(("a", 1), ("b", 1), ("cc", 1), ("ddd", 1)))
+    table.upsert(pairs(("cc", 2)))
+    with only_readable_partitions(tmp_path, {1}):
+        for value in (2, 3):
+            table.upsert(pairs(("a", value)))
+            assert_rows(table.read(only=pairs(("a", 0)).select("key")), [("a", value)])
+    assert sorted(path[-1] for path in VersionedFolder(spark, tmp_path).paths()) == ["1", "2", "2", "3"]
+    assert_rows(table.read(), [("a", 3), ("b", 1), ("cc", 2), ("ddd", 1)])
+
+
+def test_a_carriage_return_inside_a_line_does_not_end_it(spark):
+    lines = frame(spark, "stock_lines", archive({"a.csv": ['A,NYSE,"ONE\rTWO",TECH,CHIPS', "B,NYSE,N,TECH,CHIPS\r"]}))
+    assert typed_stocks(lines).count() == 2
+    assert_rows(read_stocks(spark, unpack_archive(lines)), typed_stocks(lines))
+
+
+def test_a_scope_releases_its_own_scratch_folders_and_no_others(spark, tmp_path):
+    shared, lines = Path(scratch.shared_folder(spark)), frame(spark, "stock_lines", archive({"a.csv": ["x"]}))
+    earlier = scratch.materialize(spark.range(3))
+    before = set(shared.iterdir())
+    with scratch.scratch_scope():
+        scratch.materialize(spark.range(3))
+        unpack_archive(lines)
+        given = unpack_archive(lines, f"{tmp_path}/given")
+        assert len(set(shared.iterdir()) - before) == 2
+    assert set(shared.iterdir()) == before
+    assert earlier.count() == 3 and Path(given).exists()
+
+
 def test_report_parts_keep_the_order_and_an_existing_folder_is_refused(spark, settings, tmp_path):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     lines = spark.range(200).orderBy(F.desc("id")).select(F.col("id").cast("string"))

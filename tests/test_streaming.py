@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotemill.sources.schemas import TABLES
+from quotemill.sources.tables import bucket
 from quotemill.sources.text import stream_lines
 from quotemill.streaming.feed import FeedMonitor, LatestQuotes, MoveAlerts
 from quotemill.streaming.loads import LivePriceLoad
 from quotemill.streaming.replay import replay
 from quotemill.streaming.reports import LiveSectorTrends, LiveTickerStats, LiveTrendGroups
 from tests.compare import assert_rows
-from tests.faults import stopped_before_publishing
+from tests.faults import only_readable_partitions, stopped_before_publishing
 from tests.markets import arrow_table, day, frame, listing, quote, trend, update, write_files
 
 MON, TUE, WED = "2019-01-14", "2019-01-15", "2019-01-16"
@@ -42,7 +43,7 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, tmp_path, n_
     rows, batches = spark.range(100, numPartitions=n_files), []
     rows.write.parquet(f"{tmp_path}/table")
     for _ in range(2):
-        stream = replay(spark, f"{tmp_path}/table", rows.schema, f"{tmp_path}/staging", batches=4).stream
+        stream = replay(spark, f"{tmp_path}/table", rows.schema, f"{tmp_path}/staging", batches=4)
         writer = stream.writeStream.trigger(availableNow=True).foreachBatch(lambda df, _: batches.append(df.collect()))
         writer.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
     assert len(batches) == 4
@@ -70,10 +71,31 @@ def test_an_old_quote_that_comes_last_still_becomes_the_first(spark, tmp_path, d
     assert_rows(LiveTickerStats(spark, tmp_path).catch_up(late), expected)
 
 
-def test_a_stream_can_have_fewer_state_stores_than_the_session_has_partitions(spark, tmp_path, deliver):
-    LiveTickerStats(spark, tmp_path).catch_up(deliver("prices", *trend("A", 10)), partitions=1)
-    assert [store.name for store in (tmp_path / "checkpoint/state/0").glob("[0-9]*")] == ["0"]
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+def test_a_stream_takes_its_partitions_from_the_session_and_changes_no_setting(spark, tmp_path, deliver):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.conf), "set", lambda *_: pytest.fail("A setting was changed."))
+        LiveTickerStats(spark, tmp_path).catch_up(deliver("prices", *trend("A", 10)))
+    assert sorted(store.name for store in (tmp_path / "checkpoint/state/0").glob("[0-9]*")) == ["0", "1"]
+
+
+def test_a_batch_about_one_ticker_reads_only_its_bucket(spark, tmp_path, deliver):
+    messages = [update(number, 0, f"T{number}", MON, 1.0) for number in range(20)]
+    LatestQuotes(spark, tmp_path).catch_up(deliver("price_updates", *messages))
+    own_bucket = frame(spark, "price_updates", messages[:1]).select(bucket("ticker")).first()
+    with only_readable_partitions(tmp_path / "winners", set(own_bucket)):
+        LatestQuotes(spark, tmp_path).start(deliver("price_updates", update(99, 1, "T0", TUE, 2.0))).awaitTermination()
+    assert_rows(LatestQuotes(spark, tmp_path).read().groupBy("close").count(), [(1.0, 19), (2.0, 1)])
+
+
+def test_only_the_groups_that_a_company_leaves_or_joins_are_redone(spark, tmp_path, deliver):
+    changes = {"A": 10, "A.B": 10, "B": 10, "C": 20, "D": 30, "E": 30}
+    prices = frame(spark, "prices", [row for ticker, change in changes.items() for row in trend(ticker, change)])
+    stocks = frame(spark, "stocks", [listing(ticker, ticker[0]) for ticker in changes])
+    moves = deliver("price_updates", update(1, 0, "A", "2016-12-28", 130.0), update(2, 0, "D", "2016-12-28", 130.1))
+    groups = LiveTrendGroups(spark, tmp_path, prices, stocks, years=[2016]).catch_up(moves)
+    assert_rows(groups, [("2016: +20%", "A; C", 2), ("2016: +30%", "D; E", 2)])
+    last_write = spark.read.parquet(str(max((tmp_path / "result").glob("commit=*"))))
+    assert_rows(last_write.select("signature"), [([10],), ([20],)])
 
 
 def test_a_late_quote_revises_its_sector_year(spark, tmp_path, deliver):
