@@ -5,14 +5,22 @@ level just before and just after its day, which contains any split or crash, and
 that range is measured in the ticker's own usual daily moves. Levels and usual moves are medians of
 log closes, so the errors themselves do not shift them. At either end of a history only one side is
 known, and a real jump there is flagged like an error.
+
+The day's own open, low and high are a further witness. They stand in for missing neighbours, so even
+a history of one day is scored, and they expose an error between neighbours that are months away.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.numbers import is_finite
+from quotemill.bloom import might_match
+from quotemill.functions.dates import Day
+from quotemill.functions.numbers import is_finite, is_positive
 from quotemill.operators.directory import with_sector
-from quotemill.skew import join_lookup
+from quotemill.operators.quotes import PERIOD_END, PERIOD_START, in_period
+from quotemill.operators.summaries import date_if_among, summarize
+from quotemill.operators.tickers import close_range, figures_from_summaries, rank_by_change
+from quotemill.skew import join_lookup, join_sparse
 from quotemill.sources.scratch import checkpoint
 
 # Log moves per day: what is assumed of a ticker without a sector, and the least assumed of any.
@@ -20,47 +28,90 @@ DEFAULT_MOVE = 0.01
 MIN_MOVE = 0.002
 # A ticker's usual move is pulled toward its sector's as if it had this many more typical days.
 SECTOR_WEIGHT = 10
+MIN_SCORE = 20.0
 
 
-def suspect_quotes(prices: DataFrame, stocks: DataFrame, min_score: float = 20.0) -> DataFrame:
+def suspect_quotes(prices: DataFrame, stocks: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """One row per suspect ``ticker``, ``date`` and ``close``, which ``n_quotes`` rows carry.
 
     ``reason`` is ``too_high`` or ``too_low`` for a ``score`` of at least ``min_score`` usual moves,
     and ``not_positive``, without a score, for a close that no share can have. ``expected_close`` is
     the level of the surrounding days.
     """
-    quotes = prices.select("ticker", "date", "close").dropna().where(is_finite(F.col("close")))
-    # A sector can only add to a usual move. So few days can be suspect that only those are kept,
-    # along with each ticker's first day, which stands for the ticker in its sector's median.
-    least_move = _usual_move(sector_move=F.lit(0.0))
-    days = checkpoint(_days_in_context(quotes).where(F.col("is_first") | _has_suspect(least_move, min_score)))
-    suspect_days = (
-        days.join(_sector_moves(days.where("is_first"), stocks), "ticker", "left")
-        .withColumn("usual_move", _usual_move(F.coalesce("sector_move", F.lit(DEFAULT_MOVE))))
-        .where(_has_suspect(F.col("usual_move"), min_score))
-        .select("ticker", "date", "floor", "ceiling", "days_away", "usual_move")
-    )
+    days = _suspect_days(prices, stocks, min_score)
+    quotes = _dated_closes(prices).where(might_match(days.select("ticker", "date")))
+    closes = quotes.groupBy("ticker", "date", "close").agg(F.count("*").alias("n_quotes"))
     close, expected = F.col("close"), F.exp((F.col("floor") + F.col("ceiling")) / 2)
     reason = F.when(close <= 0, "not_positive").when(close > expected, "too_high").otherwise("too_low")
     return (
-        join_lookup(quotes, checkpoint(suspect_days), ["ticker", "date"])
+        closes.join(days, ["ticker", "date"])
+        .where(_is_suspect(close, min_score))
         .withColumns({"expected_close": expected, "score": _score(close, F.col("usual_move")), "reason": reason})
-        .where((close <= 0) | (F.col("score") >= min_score))
-        .groupBy("ticker", "date", "close", "expected_close", "score", "reason")
-        .agg(F.count("*").alias("n_quotes"))
+        .select("ticker", "date", "close", "expected_close", "score", "reason", "n_quotes")
     )
 
 
 def without_suspects(prices: DataFrame, suspects: DataFrame) -> DataFrame:
     """The history without the rows that :func:`suspect_quotes` has listed."""
     key = ["ticker", "date", "close"]
-    return join_lookup(prices, checkpoint(suspects.select(*key)), key, "left_anti").select(*prices.columns)
+    marked = join_sparse(prices, checkpoint(suspects.select(*key, "reason")), key)
+    return marked.where(F.col("reason").isNull()).select(*prices.columns)
+
+
+def cleaned_ticker_stats(
+    prices: DataFrame,
+    stocks: DataFrame,
+    start: Day | None = PERIOD_START,
+    end: Day | None = PERIOD_END,
+    min_score: float = MIN_SCORE,
+) -> DataFrame:
+    """The ticker ranking without the :func:`suspect_quotes`.
+
+    The history is read twice and never joined or shuffled as it is: once to find the suspect days, and
+    once to summarize it with the closes of those days kept apart.
+    """
+    days = _suspect_days(prices, stocks, min_score)
+    quotes = in_period(prices, start, end).select("*", date_if_among(days))
+    doubted = F.when(F.col("day").isNotNull(), F.col("close")).alias("doubted")
+    parts = summarize(quotes, "ticker", "day", doubted, extra=close_range())
+    judged = parts.join(days.withColumnRenamed("date", "day"), ["ticker", "day"], "left")
+    return rank_by_change(figures_from_summaries(judged.where(~_is_suspect(F.col("doubted"), min_score))))
+
+
+def _dated_closes(prices: DataFrame) -> DataFrame:
+    return prices.dropna(subset=["ticker", "date"]).where(is_finite(F.col("close")))
+
+
+def _suspect_days(prices: DataFrame, stocks: DataFrame, min_score: float) -> DataFrame:
+    """The few days on which a ticker has a suspect close, with what its closes are scored against."""
+    # A sector can only add to a usual move. So few days can be suspect that only those are kept,
+    # along with each ticker's first day, which stands for the ticker in its sector's median.
+    may_matter = F.col("is_first") | _has_suspect(_usual_move(sector_move=F.lit(0.0)), min_score)
+    days = checkpoint(_days_in_context(_dated_closes(prices)).where(may_matter))
+    return checkpoint(
+        days.join(_sector_moves(days.where("is_first"), stocks), "ticker", "left")
+        .withColumn("usual_move", _usual_move(F.coalesce("sector_move", F.lit(DEFAULT_MOVE))))
+        .where(_has_suspect(F.col("usual_move"), min_score))
+        .select("ticker", "date", "floor", "ceiling", "session_low", "session_high", "days_away", "usual_move")
+    )
 
 
 def _score(close: Column, usual_move: Column) -> Column:
-    """Moves grow with the square root of time, so distant neighbours allow a wider margin."""
-    outside = F.greatest(F.col("floor") - F.log(close), F.log(close) - F.col("ceiling"))
-    return outside / (usual_move * F.sqrt("days_away"))
+    """Moves grow with the square root of time, so distant neighbours allow a wider margin.
+
+    They allow none as far as the close also lies outside its own day's trading range.
+    """
+
+    def outside(low: str, high: str) -> Column:
+        return F.greatest(F.col(low) - F.log(close), F.log(close) - F.col(high))
+
+    astray = outside("floor", "ceiling")
+    unbacked = F.least(astray, F.coalesce(outside("session_low", "session_high"), F.lit(0.0)))
+    return F.when(close > 0, F.greatest(astray / F.sqrt("days_away"), unbacked) / usual_move)
+
+
+def _is_suspect(close: Column, min_score: float) -> Column:
+    return ((close <= 0) | (_score(close, F.col("usual_move")) >= min_score)).eqNullSafe(True)
 
 
 def _has_suspect(usual_move: Column, min_score: float) -> Column:
@@ -69,9 +120,12 @@ def _has_suspect(usual_move: Column, min_score: float) -> Column:
 
 
 def _usual_move(sector_move: Column) -> Column:
-    """A ticker's median move, leaning on its sector's while it has few days of its own."""
-    own_part = F.coalesce(F.col("own_move") * F.col("n_moves"), F.lit(0.0))
-    return F.greatest((own_part + sector_move * SECTOR_WEIGHT) / (F.col("n_moves") + SECTOR_WEIGHT), F.lit(MIN_MOVE))
+    """A ticker's median move, leaning on its sector's while it has few days of its own.
+
+    The mean is geometric, since in a history of a few days the median move may itself be the error.
+    """
+    own, peers = (F.log(F.greatest(move, F.lit(MIN_MOVE))) for move in (F.col("own_move"), sector_move))
+    return F.exp((own * F.col("n_moves") + peers * SECTOR_WEIGHT) / (F.col("n_moves") + SECTOR_WEIGHT))
 
 
 def _days_in_context(quotes: DataFrame) -> DataFrame:
@@ -79,26 +133,39 @@ def _days_in_context(quotes: DataFrame) -> DataFrame:
     history = Window.partitionBy("ticker").orderBy("date")
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     day, level = F.col("day"), F.col("level")
-    previous, before_that = (F.lag(level, back).over(history) for back in (1, 2))
-    three = (level, previous, before_that)
-    sides = [F.lag("middle", 1).over(history), F.lead("middle", len(three)).over(history)]
+    traded = [F.when(is_positive(F.col(name)), F.col(name)) for name in ("open", "low", "high")]
+    own_witness = F.coalesce((F.col("session_low") + F.col("session_high")) / 2, level)
+    sides, distances = [], []
+    for neighbour in (F.lag, F.lead):
+        nearest, second, third = (neighbour(level, steps).over(history) for steps in (1, 2, 3))
+        three = (nearest, second, F.coalesce(third, own_witness))
+        sides.append(F.coalesce(sum(three) - F.least(*three) - F.greatest(*three), nearest, second, third))
+        distances.append(F.abs(F.coalesce(*(neighbour(day, steps).over(history) for steps in (2, 1))) - day))
+    # At either end the adjacent day stands in for the missing side, and a single other day outvotes nothing.
+    adjacent = F.coalesce(F.lag(level).over(history), F.lead(level).over(history))
+    sides = [F.coalesce(side, adjacent) for side in sides]
+    sides.append(F.when(F.count(level).over(whole) <= 2, own_witness))
     return (
         quotes.groupBy("ticker", "date")
-        .agg(F.avg(F.log("close")).alias("level"), F.min("close").alias("lowest"), F.max("close").alias("highest"))
+        .agg(
+            F.avg(F.log("close")).alias("level"),
+            F.min("close").alias("lowest"),
+            F.max("close").alias("highest"),
+            F.log(F.min(F.least(*traded))).alias("session_low"),
+            F.log(F.max(F.greatest(*traded))).alias("session_high"),
+        )
         .withColumn("day", F.unix_date("date"))
         .select(
             "*",
-            # The median of the last three days; null with fewer, when one error could not be outvoted.
-            (sum(three) - F.least(*three) - F.greatest(*three)).alias("middle"),
-            (F.abs(level - previous) / F.sqrt(day - F.lag(day).over(history))).alias("move"),
-            F.least(day - F.lag(day, 2).over(history), F.lead(day, 2).over(history) - day).alias("days_away"),
+            F.least(*sides).alias("floor"),
+            F.greatest(*sides).alias("ceiling"),
+            (F.abs(level - F.lag(level).over(history)) / F.sqrt(day - F.lag(day).over(history))).alias("move"),
+            F.coalesce(F.least(*distances), F.lit(1)).alias("days_away"),
             F.lag(day).over(history).isNull().alias("is_first"),
         )
         .select(
             "*",
-            F.least(*sides).alias("floor"),
-            F.greatest(*sides).alias("ceiling"),
-            F.percentile("move", 0.5).over(whole).alias("own_move"),
+            F.percentile_approx("move", 0.5).over(whole).alias("own_move"),
             F.count("move").over(whole).alias("n_moves"),
         )
     )
@@ -106,7 +173,7 @@ def _days_in_context(quotes: DataFrame) -> DataFrame:
 
 def _sector_moves(tickers: DataFrame, stocks: DataFrame) -> DataFrame:
     """For each listed ticker, the median move in its sector, or in the liveliest of its sectors."""
-    members = with_sector(tickers.select("ticker", "own_move"), stocks)
+    members = with_sector(tickers.select("ticker", _usual_move(F.lit(DEFAULT_MOVE)).alias("own_move")), stocks)
     sectors = members.groupBy("sector").agg(F.percentile_approx("own_move", 0.5).alias("sector_move"))
     peers = join_lookup(members, checkpoint(sectors), ["sector"])
     return peers.groupBy("ticker").agg(F.max("sector_move").alias("sector_move"))

@@ -19,7 +19,7 @@ class TrendClusters(NamedTuple):
 
 
 def trend_clusters(
-    changes: DataFrame, years: Sequence[int] = TREND_YEARS, tolerance: float = 0.02, max_passes: int = 100
+    changes: DataFrame, years: Sequence[int] = TREND_YEARS, tolerance: float = 0.02, max_passes: int = 1000
 ) -> TrendClusters:
     """k-means on the yearly changes of the companies that have all years; three years give 8 clusters.
 
@@ -27,7 +27,7 @@ def trend_clusters(
     start as the cells formed by being above each year's median or not, a start that MLlib does not
     accept. It needs no random draw, and since every pass lowers the squared error, the result is
     never worse than that simple split. Passes end once all but the share ``tolerance`` of the
-    companies lie nearest their own cluster's mean.
+    companies lie nearest their own cluster's mean; it is an error if that takes over ``max_passes``.
     """
     columns = [f"pct_{year}" for year in years]
     by_year = changes.groupBy("name").pivot("year", list(years)).agg(F.max("avg_pct_change"))
@@ -35,13 +35,13 @@ def trend_clusters(
 
     cluster = _median_cell(points, columns)
     centres = _centres(points, columns, cluster).collect()
-    for _ in range(max_passes if centres else 0):
-        nearest = _nearest(centres, columns)
+    for _ in range(max_passes):
+        nearest = _nearest(centres, columns) if centres else cluster
         centres = _centres(points, columns, nearest, F.count_if(nearest != cluster).alias("n_moved")).collect()
         if sum(row["n_moved"] for row in centres) <= tolerance * sum(row["n_companies"] for row in centres):
-            break
+            return TrendClusters(points.withColumn("cluster", cluster), _centres(points, columns, cluster))
         cluster = nearest
-    return TrendClusters(points.withColumn("cluster", cluster), _centres(points, columns, cluster))
+    raise RuntimeError(f"The clusters have not settled after {max_passes} passes.")
 
 
 def _median_cell(points: DataFrame, columns: Sequence[str]) -> Column:

@@ -63,12 +63,14 @@ def return_factors(profiles: DataFrame, months: Sequence[datetime.date], k: int
 
 
 def _fit(profiles: DataFrame, k: int) -> list[_Component]:
-    vectors = profiles.select(array_to_vector("returns").alias("profile"))
-    if vectors.isEmpty():
+    """Fitted on profiles divided by the largest return, so that squares cannot overflow; the axes stay the same."""
+    scale = profiles.agg(F.max(F.greatest(F.array_max("returns"), -F.array_min("returns")))).first()[0]
+    if not scale:
         return []
+    if not np.isfinite(scale):
+        raise ValueError("A monthly return is infinite; remove the impossible closes first.")
+    vectors = profiles.select(array_to_vector(F.transform("returns", lambda value: value / scale)).alias("profile"))
     mean, variance = vectors.select(Summarizer.metrics("mean", "variance").summary(F.col("profile"))).first()[0]
-    if not np.isfinite(variance.toArray().sum()):
-        raise ValueError("The variance of the monthly returns overflows; remove the impossible closes first.")
     if not variance.toArray().any():
         return []
     model = PCA(k=k, inputCol="profile").fit(vectors)
@@ -76,5 +78,5 @@ def _fit(profiles: DataFrame, k: int) -> list[_Component]:
     for number, (axis, share) in enumerate(zip(model.pc.toArray().T, model.explainedVariance, strict=True), start=1):
         weights = axis * np.sign(axis[np.abs(axis).argmax()])
         if share >= MIN_VARIANCE_SHARE:
-            components.append(_Component(number, weights.tolist(), float(mean.dot(weights)), float(share)))
+            components.append(_Component(number, weights.tolist(), float(mean.dot(weights)) * scale, float(share)))
     return components

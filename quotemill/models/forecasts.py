@@ -21,8 +21,9 @@ from quotemill.sources.scratch import checkpoint, materialize
 
 # Just enough regularisation to keep the fit defined when features coincide.
 RIDGE = 1e-6
-# Yearly log changes beyond this, about -78% and +350%, would otherwise steer the whole fit.
-MAX_LOG_CHANGE = 1.5
+# The shares of a yearly forecast that are tried on the last training years; 0 predicts no change.
+SHRINKAGES = (0.0, 0.25, 0.5, 0.75, 1.0)
+VALIDATION_YEARS = 4
 
 
 def volume_forecast(prices: DataFrame, test_from: Day = datetime.date(PERIOD_END.year, 1, 1)) -> DataFrame:
@@ -47,27 +48,29 @@ def volume_forecast(prices: DataFrame, test_from: Day = datetime.date(PERIOD_END
     return days.where(is_test).select("ticker", "date", "actual", "previous", predicted.alias("predicted"))
 
 
-def next_year_change_forecast(summary: DataFrame, stocks: DataFrame, test_from: int = PERIOD_END.year) -> DataFrame:
+def next_year_change_forecast(
+    summary: DataFrame, stocks: DataFrame, test_from: int = PERIOD_END.year, max_log_change: float = 1.5
+) -> DataFrame:
     """Forecast each ticker's percent change in ``year`` from its summaries up to the year before.
 
     There is a row for every year from ``test_from`` on that follows a quoted one, so the last rows
     look into the future and have no ``actual``. Only earlier years are trained on. The features are
-    the ticker's last and usual change, the level and trend of its volume, and its sector's change.
+    the ticker's last and usual change, the level and trend of its volume, and its sector's change. A
+    change that a close of zero or less leaves undefined enters as none. Log changes count up to
+    ``max_log_change`` either way, by default -78% and +350%, so that a few cannot steer the fit.
 
-    Yearly changes are close to a random walk, so compare the errors with those of predicting no
-    change at all before relying on the forecast.
+    Yearly changes are close to a random walk. The forecast is therefore shrunk toward no change, all
+    the way unless it has beaten that in each of the last training years.
     """
-    log_change = clamp(F.log(F.col("last_close")) - F.log(F.col("first_close")), MAX_LOG_CHANGE)
+    log_change = clamp(F.log(F.col("last_close")) - F.log(F.col("first_close")), max_log_change)
     log_volume = F.log1p(F.greatest(F.col("volume_sum").cast("double") / F.col("n_rows"), F.lit(0.0)))
     years = checkpoint(
-        summary.select("ticker", "year", "pct_change", log_change.alias("change"), log_volume.alias("volume")).where(
-            F.col("change").isNotNull()
-        )
+        summary.select("ticker", "year", "pct_change", log_change.alias("change"), log_volume.alias("volume"))
     )
     history = Window.partitionBy("ticker").orderBy("year")
     year_after = history.rangeBetween(1, 1)
     examples = checkpoint(
-        years.join(_sector_changes(years, stocks), ["ticker", "year"], "left").select(
+        years.join(_sector_changes(years.dropna(subset="change"), stocks), ["ticker", "year"], "left").select(
             "ticker",
             (F.col("year") + 1).alias("next_year"),
             F.max("pct_change").over(year_after).alias("actual"),
@@ -75,14 +78,16 @@ def next_year_change_forecast(summary: DataFrame, stocks: DataFrame, test_from:
             F.max("change").over(year_after).alias("next_change"),
             "change",
             F.avg("change").over(history).alias("usual_change"),
-            F.coalesce("sector_change", F.lit(0.0)).alias("sector_change"),
+            "sector_change",
             "volume",
             (F.col("volume") - F.avg("volume").over(history)).alias("volume_trend"),
         )
     ).withColumnRenamed("next_year", "year")
     is_test = F.col("year") >= test_from
-    features = {name: F.col(name) for name in ("change", "usual_change", "sector_change", "volume", "volume_trend")}
-    predicted = F.expm1(_fit_linear(examples.where(~is_test), features, F.col("next_change"))) * 100
+    names = ("change", "usual_change", "sector_change", "volume", "volume_trend")
+    features = {name: F.coalesce(name, F.lit(0.0)) for name in names}
+    model = _fit_linear(examples.where(~is_test), features, F.col("next_change"))
+    predicted = F.expm1(_shrinkage(examples.where(~is_test), features) * model) * 100
     return examples.where(is_test).select("ticker", "year", "actual", "previous", predicted.alias("predicted"))
 
 
@@ -97,6 +102,20 @@ def forecast_errors(forecast: DataFrame, **baselines: Column) -> DataFrame:
     )
 
 
+def _shrinkage(examples: DataFrame, features: Mapping[str, Column]) -> float:
+    """The shrinkage whose worst validation year, forecast from the years before it, is best against no change."""
+    year, label = F.col("year"), F.col("next_change")
+    labelled = examples.where(label.isNotNull())
+    years = sorted(labelled.agg(F.collect_set(year)).first()[0])[1:][-VALIDATION_YEARS:]
+    if not years:
+        return 0.0
+    forecast = F.coalesce(*(F.when(year == y, _fit_linear(labelled.where(year < y), features, label)) for y in years))
+    errors = [F.avg(F.abs(F.expm1(share * forecast) - F.expm1(label))) for share in SHRINKAGES]
+    by_year = labelled.where(year.isin(years)).groupBy(year).agg(*errors).drop("year").collect()
+    worst = [max(row[place] - row[0] for row in by_year) for place in range(len(SHRINKAGES))]
+    return min(zip(worst, SHRINKAGES, strict=True))[1]
+
+
 def _sector_changes(years: DataFrame, stocks: DataFrame) -> DataFrame:
     """Per ticker and year, the mean change of its sector, or of its sectors if it has several."""
     totals = {"total": (F.sum, F.col("change")), "size": (F.sum, F.lit(1))}

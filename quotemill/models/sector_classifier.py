@@ -17,8 +17,6 @@ from quotemill.operators.resampling import monthly_returns
 from quotemill.skew import join_lookup
 from quotemill.sources.scratch import checkpoint
 
-# A larger monthly move is mostly a split or a recording error, and says no more about the sector.
-MAX_MOVE = 0.2
 # A sector's mean move is pulled toward the market's as if this many average tickers belonged to it.
 MARKET_WEIGHT = 10
 
@@ -26,14 +24,16 @@ MARKET_WEIGHT = 10
 _ANY_NAME = ""
 
 
-def predict_sectors(prices: DataFrame, stocks: DataFrame) -> DataFrame:
+def predict_sectors(prices: DataFrame, stocks: DataFrame, max_move: float = 0.2) -> DataFrame:
     """``known_sector`` and ``predicted_sector`` for each ticker that is both listed and quoted.
 
     A sector is known if the directory gives exactly one real one. The prediction is null only when
-    no other ticker has a known sector.
+    no other ticker has a known sector. Monthly moves count up to ``max_move`` either way: a larger one
+    is mostly a split or a recording error, and says no more about the sector.
     """
     tickers = checkpoint(_known_sectors(stocks).join(prices.select("ticker").distinct(), "ticker"))
-    evidence = _name_evidence(tickers, stocks).unionByName(_move_evidence(tickers, prices), allowMissingColumns=True)
+    by_moves = _move_evidence(tickers, prices, max_move)
+    evidence = _name_evidence(tickers, stocks).unionByName(by_moves, allowMissingColumns=True)
     predictions = (
         evidence.groupBy("ticker", "sector")
         .agg(denoise(F.max("prior") + F.sum("evidence")).alias("score"))
@@ -83,8 +83,8 @@ def _name_evidence(tickers: DataFrame, stocks: DataFrame) -> DataFrame:
     """The log ``prior`` of every sector, and each word's log odds for the sectors that use it."""
     word = F.explode(F.array_append(name_words(F.coalesce("name", F.lit(""))), _ANY_NAME))
     words = checkpoint(stocks.select("ticker", word.alias("word")).distinct().join(tickers, "ticker"))
-    sizes = _labelled(tickers).groupBy("sector").agg(F.count("*").alias("size"))
-    counts = _labelled(words).groupBy("word", "sector").agg(F.count("*").alias("uses"))
+    sizes = checkpoint(_labelled(tickers).groupBy("sector").agg(F.count("*").alias("size")))
+    counts = checkpoint(_labelled(words).groupBy("word", "sector").agg(F.count("*").alias("uses")))
 
     n_others = _labelled(tickers).count() - F.col("known_sector").isNotNull().cast("int")
     odds = F.log1p(F.try_divide(_without_own("uses") * n_others, _without_own("size")))
@@ -97,11 +97,11 @@ def _name_evidence(tickers: DataFrame, stocks: DataFrame) -> DataFrame:
     )
 
 
-def _move_evidence(tickers: DataFrame, prices: DataFrame) -> DataFrame:
+def _move_evidence(tickers: DataFrame, prices: DataFrame, max_move: float) -> DataFrame:
     """How much better each sector's mean move explains a ticker's month than the market's does."""
     moves = checkpoint(
         monthly_returns(prices)
-        .select("ticker", "month", clamp(F.col("return"), MAX_MOVE).alias("move"))
+        .select("ticker", "month", clamp(F.col("return"), max_move).alias("move"))
         .join(tickers, "ticker")
     )
     market = moves.groupBy("month").agg(F.avg("move").alias("market_move"), F.var_pop("move").alias("variance"))

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from quotemill.models import anomalies, clusters, factors, forecasts, growth
 from quotemill.models.sector_classifier import held_out_accuracy, predict_sectors, with_proposed_sectors
 from quotemill.operators.companies import company_ticker_years, company_year_change
-from quotemill.operators.quotes import in_period, price_columns
+from quotemill.operators.quotes import in_period
 from quotemill.operators.resampling import profile_months, return_profiles
 from quotemill.operators.sectors import sector_trends
 from quotemill.operators.summaries import ticker_year_summary
-from quotemill.operators.tickers import ticker_stats
 from quotemill.plans import sql
 from quotemill.sources.market import Market
 from quotemill.sources.scratch import new_folder
@@ -97,5 +96,5 @@ def suspect_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_stats_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticker ranking without suspect quotes, so that no recording error is an endpoint or extreme."""
-    prices = price_columns(Market(spark, data_dir).prices)
-    return ticker_stats(anomalies.without_suspects(prices, suspect_quotes(spark, data_dir)))
+    market = Market(spark, data_dir)
+    return anomalies.cleaned_ticker_stats(market.prices, market.stocks)

@@ -40,9 +40,17 @@ def test_components_without_variance_are_left_out(spark, levels, n_components):
     assert factors.return_factors(profiles, profile_months()).scores.count() == len(levels) * n_components
 
 
-def test_returns_too_large_to_square_are_refused(spark):
-    with pytest.raises(ValueError, match="overflows"):
-        factors.return_factors(tuples(spark, PROFILES, [("A", [0.1] * 36), ("B", [1e200] * 36)]), profile_months())
+def test_returns_too_large_to_square_still_have_their_factor(spark):
+    profiles = tuples(spark, PROFILES, [("A", [0.1] * 36), ("B", [1e200] * 36)])
+    scores = factors.return_factors(profiles, profile_months()).scores
+    assert_rows(scores, [("A", 1, -3e200, 1.0), ("B", 1, 3e200, 1.0)])
+
+
+def test_unsettled_clusters_are_an_error(spark):
+    points = np.random.default_rng(6).standard_t(2, size=(200, 3))
+    rows = [(str(n), 2016 + y, float(value)) for n, point in enumerate(points) for y, value in enumerate(point)]
+    with pytest.raises(RuntimeError, match="not settled"):
+        clusters.trend_clusters(tuples(spark, "name string, year int, avg_pct_change double", rows), max_passes=1)
 
 
 def test_clusters_are_settled_and_beat_a_split_at_the_medians(spark):
@@ -115,7 +123,7 @@ def test_a_volume_forecast_uses_nothing_from_its_own_day_on(spark):
 
 
 def test_the_yearly_forecast_learns_a_planted_reversal(spark):
-    chance, rows = random.Random(8), [quote("ZERO", "2017-01-04", 0.0)]
+    chance, rows = random.Random(8), [quote("ZERO", "2018-01-04", 0.0), quote("NEGATIVE", "2018-01-04", -1.0)]
     for number in range(60):
         changes = [chance.gauss(0, 0.3)]
         for _ in range(4):
@@ -123,12 +131,43 @@ def test_the_yearly_forecast_learns_a_planted_reversal(spark):
         rows += trend(f"T{number}", *[100 * math.expm1(change) for change in changes], first_year=2014)
     summary, stocks = ticker_year_summary(frame(spark, "prices", rows)), frame(spark, "stocks", [listing("T0")])
     forecast = forecasts.next_year_change_forecast(summary, stocks)
-    assert_rows(forecast.groupBy("year").agg(F.count("predicted"), F.count("actual")), [(2018, 60, 60), (2019, 60, 0)])
+    assert_rows(forecast.groupBy("year").agg(F.count("predicted"), F.count("actual")), [(2018, 60, 60), (2019, 62, 0)])
     errors = forecasts.forecast_errors(forecast, no_change=F.lit(0.0)).first()
     assert errors.model_rmse < 3 < 15 < errors.previous_rmse
     assert errors.model_rmse < errors.no_change_rmse / 3
 
 
+def test_without_a_signal_the_yearly_forecast_is_as_good_as_predicting_no_change(spark):
+    chance, rows = random.Random(10), []
+    market = [chance.gauss(0, 0.1) for _ in range(11)]
+    for number in range(80):
+        rows += trend(f"T{number}", *[100 * math.expm1(chance.gauss(move, 0.3)) for move in market], first_year=2008)
+    summary, stocks = ticker_year_summary(frame(spark, "prices", rows)), frame(spark, "stocks", [listing("T0")])
+    forecast = forecasts.next_year_change_forecast(summary, stocks)
+    errors = forecasts.forecast_errors(forecast, no_change=F.lit(0.0)).first()
+    assert errors.model_mae <= 1.01 * errors.no_change_mae
+
+
+def test_a_tenfold_error_is_found_however_short_or_sparse_the_history(spark):
+    # Made-up recording errors. Where the whole row is wrong, only the neighbouring days can tell.
+    session = {"open": 10.0, "low": 9.9, "high": 10.3}
+    rows = [
+        quote("ONE", "2016-01-04", 102.0, **session),
+        *[quote("TWO", "2016-01-04", 10.0), quote("TWO", "2016-01-05", 102.0, **session)],
+        *series("THREE", [10.0, 102.0, 10.1]),
+        *series("FIRST", [102.0, 10.0, 10.1]),
+        *series("FIVE", [10.0, 10.1, 102.0, 10.1, 10.0]),
+        *[quote("SPARSE", f"{year}-01-04", 102.0 if year == 2013 else 10.0, **session) for year in range(2010, 2017)],
+        *series("SPLIT", [100.0, 101.0, 10.0, 10.1, 10.0]),
+        quote("SOUND", "2016-01-04", 10.2, **session),
+    ]
+    prices, stocks = frame(spark, "prices", rows), frame(spark, "stocks", [listing("THREE"), listing("FIVE")])
+    wrong = ("ONE", "TWO", "THREE", "FIRST", "FIVE", "SPARSE")
+    assert_rows(anomalies.suspect_quotes(prices, stocks).select("ticker", "close"), [(name, 102.0) for name in wrong])
+    highest = {"TWO": 10.0, "THREE": 10.1, "FIRST": 10.1, "FIVE": 10.1, "SPARSE": 10.0, "SPLIT": 101.0, "SOUND": 10.2}
+    assert_rows(anomalies.cleaned_ticker_stats(prices, stocks).select("ticker", "max_price"), highest.items())
+
+
 def test_planted_errors_are_found_and_a_split_is_not(spark):
     chance = random.Random(9)
     closes = np.exp(np.cumsum([chance.gauss(0, 0.02) for _ in range(200)])) * 50

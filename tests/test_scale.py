@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quotemill import skew
+from quotemill import bloom, skew
 from quotemill.operators import ranking
 from quotemill.plans import catalog
 from tests.compare import assert_rows, plan_of, rows_of
@@ -18,6 +18,17 @@ def largest_task_share(frame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def without_subqueries(plan: str) -> list[str]:
+    """The steps of a plan's main tree."""
+    steps, skipped_from = [], None
+    for step in filter(None, plan.splitlines()):
+        depth = len(step) - len(step.lstrip(" :+-"))
+        if skipped_from is None or depth <= skipped_from:
+            skipped_from = depth if step[depth:].startswith(("Subquery", "ReusedSubquery")) else None
+            steps += [step] * (skipped_from is None)
+    return steps
+
+
 @pytest.fixture
 def plan(spark, settings, sample_dir):
     settings("spark.sql.maxMetadataStringLength", "2000")
@@ -60,8 +71,40 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, settings, skewed, li
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize(("max_words", "most_others"), [(bloom.MAX_WORDS, 200), (8, 18_000)], ids=["roomy", "full"])
+def test_a_bloom_filter_passes_every_key_and_few_others(spark, monkeypatch, max_words, most_others):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    passed = spark.range(20_000).where(bloom.might_match(spark.range(2000)))
+    n_keys, n_others = passed.agg(F.count_if(F.col("id") < 2000), F.count_if(F.col("id") >= 2000)).first()
+    assert n_keys == 2000 and n_others <= most_others
+
+
 @pytest.mark.usefixtures("no_broadcast")
 class TestWithoutBroadcast:
+    @pytest.mark.parametrize(
+        "name",
+        [
+            "sector_trends_point_in_time",
+            "restated_ticker_stats",
+            "approx_sector_quantiles",
+            "suspect_quotes",
+            "ticker_stats_cleaned",
+        ],
+    )
+    def test_quotes_are_aggregated_before_they_meet_a_lookup(self, plan, monkeypatch, name):
+        # Ranking would hide the plan behind its checkpoint.
+        monkeypatch.setattr("quotemill.models.anomalies.rank_by_change", lambda figures: figures)
+        steps = [step for step in without_subqueries(plan(name)) if re.search("Aggregate|Exchange|Join|Scan", step)]
+        (scan,) = [number for number, step in enumerate(steps) if "prices.parquet" in step]
+        assert "partial_" in steps[scan - 1]
+
+    def test_a_sparse_join_equals_a_plain_one_and_leaves_most_rows_in_place(self, spark, skewed):
+        lookup = spark.range(5).select(F.col("id").alias("key"), F.lit("found").alias("label"))
+        joined = skew.join_sparse(skewed, lookup, ["key"])
+        last_branch = [step for step in without_subqueries(plan_of(joined)) if not step.lstrip().startswith(":")]
+        assert "Union" in last_branch[2] and "Exchange" not in "".join(last_branch)
+        assert_rows(joined, skewed.join(lookup, "key", "left"))
+
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_a_salted_join_equals_a_plain_one(self, spark, skewed, how):
         lookup = spark.range(600).select((F.col("id") % 500).alias("key"), F.col("id").alias("label"))
