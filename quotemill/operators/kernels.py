@@ -54,12 +54,19 @@ def most_correlated(seekers: np.ndarray, candidates: np.ndarray, k: int) -> tupl
 
 
 def best_peers(seekers: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Rows of each seeker with a ``peer`` and its ``correlation``, among them its ``k`` best peers."""
+    """Rows of each seeker with a ``peer`` and its ``correlation``, among them its ``k`` best peers.
+
+    Where both sides list ``regions``, a seeker is compared only with the candidates in one of its own.
+    """
     candidates = candidates.sort_values("ticker")
-    positions, scores = most_correlated(unit_vectors(seekers["returns"]), unit_vectors(candidates["returns"]), k + 1)
-    pairs = seekers.drop(columns="returns").iloc[np.arange(len(seekers)).repeat(positions.shape[1])]
+    sides = unit_vectors(seekers["returns"]), unit_vectors(candidates["returns"])
+    if "regions" in seekers:
+        positions, scores = _most_correlated_in(_members(seekers), _members(candidates), *sides, k + 1)
+    else:
+        positions, scores = most_correlated(*sides, k + 1)
+    pairs = seekers.filter(["cell", "ticker"]).iloc[np.arange(len(seekers)).repeat(positions.shape[1])]
     pairs = pairs.assign(peer=candidates["ticker"].to_numpy()[positions.ravel()], correlation=scores.ravel())
-    return pairs[pairs["ticker"] != pairs["peer"]]
+    return pairs[(pairs["ticker"] != pairs["peer"]) & (pairs["correlation"] != -np.inf)]
 
 
 def local_stars(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -75,6 +82,32 @@ def local_stars(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"high": nodes, "low": nodes[lowest]})[lowest != np.arange(len(nodes))]
 
 
+def _members(tickers: pd.DataFrame) -> dict[int, np.ndarray]:
+    """For each region, the ascending positions of the tickers that list it."""
+    positions = np.arange(len(tickers)).repeat(tickers["regions"].map(len))
+    listed = pd.Series(positions).groupby(np.concatenate(tickers["regions"].to_list()))
+    return {region: positions[places] for region, places in listed.indices.items()}
+
+
+def _most_correlated_in(
+    visitors: Mapping[int, np.ndarray],
+    residents: Mapping[int, np.ndarray],
+    seekers: np.ndarray,
+    candidates: np.ndarray,
+    k: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`most_correlated` region by region. Places that stay empty have a correlation of minus infinity."""
+    positions, scores = np.zeros((len(seekers), k), dtype=np.intp), np.full((len(seekers), k), -np.inf)
+    for region in sorted(visitors.keys() & residents.keys()):
+        rows, columns = visitors[region], residents[region]
+        found, found_scores = most_correlated(seekers[rows], candidates[columns], k)
+        merged_positions, merged = np.hstack([positions[rows], columns[found]]), np.hstack([scores[rows], found_scores])
+        best = np.argsort(-merged, axis=1, kind="stable")[:, :k]
+        positions[rows] = np.take_along_axis(merged_positions, best, axis=1)
+        scores[rows] = np.take_along_axis(merged, best, axis=1)
+    return positions, scores
+
+
 def _whole_tickers(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Move the batch boundaries so that no ticker straddles one."""
     held_back = None

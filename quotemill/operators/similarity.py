@@ -1,27 +1,28 @@
 """Each ticker's most similar tickers, by the correlation of their monthly return profiles.
 
-Tickers are compared only within cells: an industry, or a region of the space of profiles. A cell is
-cut into tiles of bounded size, a tile is one matrix product inside a task, and only each ticker's
+Tickers are compared only within cells: an industry, or some regions of the space of profiles. A cell
+is cut into tiles of bounded size, a tile is one matrix product inside a task, and only each ticker's
 best few peers leave it. Pairs of tickers never become rows.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.aggregates import values_in_order
 from quotemill.operators import kernels
 from quotemill.operators.directory import classified
 from quotemill.operators.ranking import top_per_group
-from quotemill.skew import join_lookup
+from quotemill.skew import fits_broadcast, join_lookup
 from quotemill.sources.scratch import checkpoint
 
 TILE_SIZE = 20_000
-MAX_REGIONS = 32_768
-CALIBRATION_TICKERS = 400
+# Regions per square root of the number of tickers. Finer ones are cheaper to search but dearer to choose.
+REGION_DENSITY = 4
+TRAINING_PASSES = 2
 
 
 def industry_peers(profiles: DataFrame, stocks: DataFrame, k: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -36,29 +37,38 @@ def industry_peers(profiles: DataFrame, stocks: DataFrame, k: int = 5, tile_size
     return peers.withColumnRenamed("cell", "industry")
 
 
-def similar_tickers(profiles: DataFrame, k: int = 5, recall: float = 0.96, tile_size: int = TILE_SIZE) -> DataFrame:
+def similar_tickers(
+    profiles: DataFrame,
+    k: int = 5,
+    recall: float = 0.93,
+    tolerance: float = 0.01,
+    n_probes: int = 1000,
+    tile_size: int = TILE_SIZE,
+) -> DataFrame:
     """About the ``k`` most correlated peers of each ticker in the whole market, with true correlations.
 
-    This is an inverted-file search. About the square root of the number of tickers are drawn as
-    centres of regions, every ticker lives in the region of its nearest centre, and it searches its
-    nearest few regions. How many is measured rather than assumed: enough to find the share
-    ``recall`` of the true peers of a fixed-size sample.
+    This is an inverted-file search. k-means on all profiles cuts the market into regions, and each
+    ticker searches its nearest few. How many is measured rather than assumed: enough that the share
+    ``recall`` of the peers found are within ``tolerance`` of the true ``k``-th best correlation, for
+    ``n_probes`` tickers that are picked by hash and compared with all others.
+
+    A cell holds as many regions as fill a tile, so a profile travels once per cell, not per region.
     """
     profiles = checkpoint(_varying(profiles))
     n_tickers = profiles.count()
     if n_tickers < 2:
         return profiles.sparkSession.createDataFrame([], "ticker string, place int, peer string, correlation double")
 
-    n_regions = min(math.isqrt(n_tickers), MAX_REGIONS)
-    drawn = profiles.orderBy(F.xxhash64("ticker"), "ticker").limit(n_regions + CALIBRATION_TICKERS).toPandas()
-    centres = _distinct_centres(kernels.unit_vectors(drawn["returns"].head(n_regions)))
-    # Every region holds at least its centre, so k + 1 regions always yield k peers.
-    n_searched = max(_regions_needed(profiles, drawn.tail(CALIBRATION_TICKERS), centres, k, recall), k + 1)
+    centres = _fit_centres(profiles, REGION_DENSITY * math.isqrt(n_tickers))
+    residents = checkpoint(_with_nearest_regions(profiles, centres, 1))
+    centres = checkpoint(centres.join(residents.select(F.col("regions")[0].alias("region")).distinct(), "region"))
+    # Every region now has a resident, so k + 1 regions always yield k peers.
+    depth = max(_regions_needed(residents, _drawn(profiles, n_probes), centres, k, recall, tolerance), k + 1)
 
-    routed = checkpoint(_with_nearest_regions(profiles, centres, n_searched))
-    residents = routed.select("ticker", "returns", F.col("regions")[0].alias("cell"))
-    seekers = routed.select("ticker", "returns", F.explode("regions").alias("cell"))
-    return _best(_compare_in_cells(seekers, residents, k, tile_size), ["ticker"], k)
+    n_cells = math.ceil(n_tickers / tile_size)
+    seekers = checkpoint(_with_nearest_regions(profiles, centres, depth))
+    pairs = _compare_in_cells(_by_cell(seekers, n_cells), _by_cell(residents, n_cells), k, tile_size)
+    return _best(pairs, ["ticker"], k)
 
 
 def _varying(profiles: DataFrame) -> DataFrame:
@@ -79,7 +89,7 @@ def _compare_in_cells(seekers: DataFrame, residents: DataFrame, k: int, tile_siz
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         if tile["seeks"].nunique() < 2:
             return pd.DataFrame()
-        return kernels.best_peers(tile.loc[tile["seeks"], ["cell", "ticker", "returns"]], tile[~tile["seeks"]], k)
+        return kernels.best_peers(tile[tile["seeks"]], tile[~tile["seeks"]], k)
 
     cell_type = seekers.schema["cell"].dataType.simpleString()
     tiles = _in_tiles(members, tile_size).groupBy("cell", "row", "column")
@@ -102,40 +112,73 @@ def _in_tiles(members: DataFrame, tile_size: int) -> DataFrame:
     return placed.withColumn("row", bands("n_rows", seeks)).withColumn("column", bands("n_columns", ~seeks))
 
 
-def _distinct_centres(centres: np.ndarray) -> np.ndarray:
-    """The centres that are their own nearest centre; a duplicate would head an empty region."""
-    nearest, _ = kernels.most_correlated(centres, centres, 1)
-    return centres[nearest[:, 0] == np.arange(len(centres))]
+def _by_cell(routed: DataFrame, n_cells: int) -> DataFrame:
+    """One row for each cell in which a ticker has ``regions``, listing just those."""
+    cells = F.array_distinct(F.transform("regions", lambda region: F.pmod(region, F.lit(n_cells))))
+    local = F.filter("regions", lambda region: F.pmod(region, F.lit(n_cells)) == F.col("cell"))
+    return routed.withColumn("cell", F.explode(cells)).withColumn("regions", local)
 
 
-def _regions_needed(profiles: DataFrame, sample: pd.DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many regions the sample's tickers must search to find the share ``recall`` of their peers.
+def _drawn(profiles: DataFrame, count: int) -> DataFrame:
+    return checkpoint(profiles.orderBy(F.xxhash64("ticker"), "ticker").limit(count))
 
-    Their true peers are found in one linear pass over all profiles.
-    """
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield kernels.best_peers(sample, batch, k).merge(batch.rename(columns={"ticker": "peer"}), on="peer")
+def _fit_centres(profiles: DataFrame, n_regions: int) -> DataFrame:
+    """Each ``region`` with the ``returns`` at its centre, by spherical k-means from drawn profiles."""
+
+    @F.pandas_udf("array<double>")
+    def unit(returns: pd.Series) -> pd.Series:
+        return pd.Series(list(kernels.unit_vectors(returns)))
 
-    pairs = profiles.mapInPandas(compare, "ticker string, peer string, correlation double, returns array<double>")
-    peers = top_per_group(pairs, ["ticker"], [F.desc("correlation"), "peer"], k).toPandas()
-    homes, _ = kernels.most_correlated(kernels.unit_vectors(peers["returns"]), centres, 1)
-    seekers = kernels.unit_vectors(sample.set_index("ticker").loc[peers["ticker"], "returns"])
-    depths = []
-    for seeker, home in zip(seekers, homes[:, 0], strict=True):
-        closeness = centres @ seeker
-        depths.append(np.count_nonzero(closeness >= closeness[home]))
-    return int(np.quantile(depths, recall, method="higher"))
+    centres = _drawn(profiles, n_regions).select(F.xxhash64("ticker").alias("region"), "returns")
+    total = F.array(*(F.sum(F.col("unit")[month]) for month in range(len(centres.first().returns))))
+    for _ in range(TRAINING_PASSES):
+        members = _with_nearest_regions(profiles, centres, 1).withColumn("unit", unit("returns"))
+        centres = checkpoint(_varying(members.groupBy(F.col("regions")[0].alias("region")).agg(total.alias("returns"))))
+    return centres
 
 
-def _with_nearest_regions(profiles: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add ``regions``, the ``count`` nearest centres in order. At most ``MAX_REGIONS`` are broadcast."""
-    shared = profiles.sparkSession.sparkContext.broadcast(centres)
+def _regions_needed(
+    residents: DataFrame, probes: DataFrame, centres: DataFrame, k: int, recall: float, tolerance: float
+) -> int:
+    """How many regions the ``probes`` must search to fill the share ``recall`` of their places with good peers.
 
-    @F.pandas_udf("array<int>")
+    The good peers are taken from each probe's few best, found in one linear pass over all profiles.
+    """
+    seekers, n_best = probes.toPandas(), 4 * k
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            pairs = kernels.best_peers(seekers, batch, n_best)
+            yield pairs.assign(home=pairs["peer"].map(batch.set_index("ticker")["regions"].str[0]))
+
+    pairs = residents.mapInPandas(compare, "ticker string, peer string, correlation double, home long")
+    best = top_per_group(pairs, ["ticker"], [F.desc("correlation"), "peer"], n_best)
+    bar = F.min(F.when(F.col("place") <= k, F.col("correlation"))).over(Window.partitionBy("ticker")) - tolerance
+    good = best.withColumn("bar", bar).where(F.col("correlation") >= F.col("bar"))
+    homes = good.groupBy("ticker").agg(F.collect_list("home").alias("homes"))
+    depths = F.slice(F.sort_array(F.transform("homes", lambda home: F.array_position("regions", home))), 1, k)
+    searched = homes.join(_with_nearest_regions(probes, centres, centres.count()), "ticker")
+    return math.ceil(searched.select(F.explode(depths).alias("depth")).agg(F.percentile("depth", recall)).first()[0])
+
+
+def _with_nearest_regions(profiles: DataFrame, centres: DataFrame, count: int) -> DataFrame:
+    """Add ``regions``, the ``count`` nearest in order. Centres too large to broadcast are met in tiles instead."""
+    if not fits_broadcast(centres):
+        # A tile never pairs a ticker with itself, so the centres get names that no ticker has.
+        named = centres.select(F.concat(F.lit("\0"), "region").alias("ticker"), "returns")
+        sides = (side.withColumn("cell", F.lit(0)) for side in (profiles, named))
+        best = _best(_compare_in_cells(*sides, count, TILE_SIZE), ["ticker"], count)
+        regions = values_in_order(F.substr("peer", F.lit(2)).cast("long"), F.col("place"))
+        return profiles.join(best.groupBy("ticker").agg(regions.alias("regions")), "ticker")
+
+    table = centres.toPandas().sort_values("region")
+    index = table["region"].to_numpy(), kernels.unit_vectors(table["returns"])
+    shared = profiles.sparkSession.sparkContext.broadcast(index)
+
+    @F.pandas_udf("array<long>")
     def nearest(returns: pd.Series) -> pd.Series:
-        regions, _ = kernels.most_correlated(kernels.unit_vectors(returns), shared.value, count)
-        return pd.Series(list(regions))
+        regions, directions = shared.value
+        return pd.Series(list(regions[kernels.most_correlated(kernels.unit_vectors(returns), directions, count)[0]]))
 
     return profiles.withColumn("regions", nearest("returns"))

@@ -39,7 +39,7 @@ def test_similar_tickers_are_nearly_all_true_peers_even_in_pure_noise(spark, n_t
     correlations, k = np.corrcoef(matrix), min(5, n_tickers - 1)
     np.fill_diagonal(correlations, -np.inf)
     last_true = np.sort(correlations)[:, -k]
-    rows = rows_of(similarity.similar_tickers(profiles_of(spark, matrix), tile_size=500))
+    rows = rows_of(similarity.similar_tickers(profiles_of(spark, matrix), recall=0.96, tolerance=0, tile_size=500))
     found = {(int(ticker[1:]), int(peer[1:])): value for ticker, _, peer, value in rows}
     assert sorted((int(row[0][1:]), row[1]) for row in rows) == [(n, p + 1) for n in range(n_tickers) for p in range(k)]
     assert len(found) == len(rows)
@@ -47,6 +47,23 @@ def test_similar_tickers_are_nearly_all_true_peers_even_in_pure_noise(spark, n_t
     assert np.mean([value >= last_true[ticker] - 1e-7 for (ticker, _), value in found.items()]) >= 0.93
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_nine_in_ten_similar_tickers_are_within_a_hundredth_of_the_best(spark, settings, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    chance = np.random.default_rng(3)
+    matrix = chance.normal(size=(1500, 4)) @ chance.normal(size=(4, 36)) + 2 * chance.normal(size=(1500, 36))
+    fifth_best = np.sort(np.corrcoef(matrix))[:, -6]
+    rows = rows_of(similarity.similar_tickers(profiles_of(spark, matrix)))
+    assert len(rows) == 5 * len(matrix)
+    assert np.mean([value >= fifth_best[int(ticker[1:])] - 0.01 for ticker, _, _, value in rows]) >= 0.9
+
+
+def test_a_volume_beyond_the_precision_of_a_double_comes_back_as_it_is(spark):
+    prices = frame(spark, "prices", [quote(ticker, "2016-01-04", 1.5, 2**53 + 1) for ticker in "AB"])
+    quantiles = activity.approx_sector_quantiles(prices, frame(spark, "stocks", [listing("A"), listing("B")]), [50])
+    assert rows_of(quantiles) == [("TECH", 2016, 50, 2, 1.5, 2**53 + 1)]
+
+
 def test_quantiles_lie_within_a_percent_of_their_rank(spark):
     chance = random.Random(4)
     rows = [quote("HOT", "2016-01-04", chance.lognormvariate(0, 2), chance.randrange(2**40)) for _ in range(20_000)]
