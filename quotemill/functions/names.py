@@ -17,6 +17,12 @@ ABBREVIATIONS = {
     "LIMITED": "LTD",
 }
 
+# Legal forms that end a company's name, as :func:`name_words` spells them.
+LEGAL_FORMS = ("AG", "CO", "CORP", "INC", "LLC", "LP", "LTD", "NV", "PLC", "SA")
+
+# A word that numbers a series of funds or issues: a single letter, a Roman numeral or one with a digit.
+_SERIES_MARK = r"^(\p{L}|(XC|XL|L?X{0,3})(IX|IV|V?I{0,3})|.*\p{N}.*)$"
+
 # HTML escapes that survive in names taken from web pages.
 _HTML_ESCAPES = ("&amp;", "&#39;", "&apos;", "&quot;", "&nbsp;")
 
@@ -43,6 +49,22 @@ def name_key(name: Column) -> Column:
     return F.coalesce(F.nullif(F.replace(_normalized(name), F.lit(" ")), F.lit("")), name)
 
 
+def name_stem(name: Column) -> Column:
+    """The :func:`name_key` without its :func:`series_marks` and the legal forms at its end."""
+    informal = F.regexp_replace(_normalized(name), rf"(?<=\S)( AND)?( ({'|'.join(LEGAL_FORMS)})\b)++ ?$", "")
+    return F.array_join(F.filter(F.split(informal, " "), lambda word: ~word.rlike(_SERIES_MARK)), "")
+
+
+def series_marks(name: Column) -> Column:
+    """The numerals and single letters of a name, which tell a series of companies apart."""
+    return F.array_join(F.filter(name_words(name), lambda word: word.rlike(_SERIES_MARK)), " ")
+
+
+def share_class_root(ticker: Column) -> Column:
+    """A symbol in upper case and without blanks or a class suffix such as ``.B``, ``-W`` or ``^A``."""
+    return F.regexp_replace(F.upper(F.trim(ticker)), r"(?<=.)[.^-].*", "")
+
+
 def _normalized(name: Column) -> Column:
     for escape in _HTML_ESCAPES:
         name = F.replace(name, F.lit(escape), F.lit(html.unescape(escape)))

@@ -1,16 +1,16 @@
 """Which tickers and names belong to the same company."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.names import name_key
+from quotemill.functions.dates import Day
+from quotemill.functions.names import name_key, name_stem, series_marks, share_class_root
 from quotemill.operators.graph import edges_within, follow_pointers, with_component
-from quotemill.operators.listings import is_delisting, last_changes
+from quotemill.operators.listings import is_delisting, last_changes, summaries_between
+from quotemill.operators.quotes import PERIOD_END, PERIOD_START, in_period
+from quotemill.operators.tickers import close_range, figures_from_summaries, rank_by_change
 from quotemill.skew import join_lookup, with_group_totals
-from quotemill.sources.scratch import checkpoint
-
-# In a shorter name key, one letter is too much of the name to be put down to a slip.
-MIN_LENGTH_FOR_TYPOS = 8
+from quotemill.sources.scratch import checkpoint, materialize
 
 
 def ticker_names(stocks: DataFrame, changes: DataFrame) -> DataFrame:
@@ -42,11 +42,7 @@ def ticker_successors(changes: DataFrame) -> DataFrame:
 
     ``outcome`` says whether that symbol is ``live`` or ``delisted``, or that the path is a ``loop``.
     """
-    retired = checkpoint(
-        last_changes(changes.select("ticker", "effective_date", "change_id", "op", "successor"))
-        .where(is_delisting())
-        .select("ticker", "successor")
-    )
+    retired = checkpoint(_retirements(changes).drop("date"))
     pointers = retired.where(F.col("successor").isNotNull()).toDF("node", "target")
     paths = follow_pointers(pointers).toDF("ticker", "final_ticker", "n_steps")
     dead_ends = retired.select(F.col("ticker").alias("final_ticker"), F.lit(True).alias("delisted"))
@@ -54,12 +50,34 @@ def ticker_successors(changes: DataFrame) -> DataFrame:
     return join_lookup(paths, dead_ends, ["final_ticker"], "left").select(*paths.columns, outcome.alias("outcome"))
 
 
+def continued_ticker_stats(
+    prices: DataFrame, changes: DataFrame, start: Day | None = PERIOD_START, end: Day | None = PERIOD_END
+) -> DataFrame:
+    """The ticker ranking with each renamed symbol's quotes counted under the symbol that it ended up as.
+
+    A retirement is a renaming if the successor had no quotes of its own before it; otherwise it is a
+    takeover and changes nothing, like renamings that run in a circle. What is quoted under an old
+    symbol from its renaming on is left out. ``n_symbols`` counts the symbols behind a row.
+    """
+    retired = checkpoint(_retirements(changes).where(F.col("successor").isNotNull()))
+    parts = materialize(summaries_between(in_period(prices, start, end), retired, close_range()))
+    debuts = materialize(parts.groupBy(F.col("ticker").alias("successor")).agg(F.min("first_date").alias("debut")))
+    is_takeover = (F.col("debut") < F.col("date")).eqNullSafe(True)
+    renamed = checkpoint(join_lookup(retired, debuts, ["successor"], "left").where(~is_takeover))
+    paths = follow_pointers(renamed.select("ticker", "successor").toDF("node", "target")).dropna()
+    fates = renamed.join(paths.withColumnRenamed("node", "ticker"), "ticker").select("ticker", "date", "end")
+    kept = parts.join(fates, "ticker", "left").where(F.col("date").isNull() | (F.col("first_date") < F.col("date")))
+    continued = kept.withColumns({"symbol": F.col("ticker"), "ticker": F.coalesce("end", "ticker")})
+    return rank_by_change(figures_from_summaries(continued, n_symbols=F.count_distinct("symbol")))
+
+
 def match_company_names(stocks: DataFrame, changes: DataFrame) -> DataFrame:
     """Map every ``name`` to the ``canonical_name`` of its company, the spelling with the most rows.
 
-    Names match if they have the same :func:`~quotemill.functions.names.name_key`, or if their keys
-    are one slip of the pen apart and one ticker has carried both. Without that ticker, a single
-    letter may well tell two companies apart. ``n_spellings`` counts the company's names.
+    Names match if they have the same :func:`~quotemill.functions.names.name_key`. Among the share
+    classes of one symbol they may also differ in their legal form and by one slip of the pen, but never
+    in a numeral or series letter. Without the common symbol, a single letter may well tell two
+    companies apart. ``n_spellings`` counts the company's names.
     """
     links = checkpoint(ticker_names(stocks, changes).withColumn("key", name_key(F.col("name"))))
     names = links.groupBy("name", F.md5("key").alias("key_id")).agg(F.sum("n_rows").alias("n_rows"))
@@ -77,20 +95,24 @@ def with_canonical_names(stocks: DataFrame, matches: DataFrame) -> DataFrame:
     return matched.withColumn("name", F.coalesce("canonical_name", "name")).select(*stocks.columns)
 
 
+def _retirements(changes: DataFrame) -> DataFrame:
+    """The ``date`` and the ``successor``, if any, of each ticker whose last change is a delisting."""
+    last = last_changes(changes.select("ticker", "effective_date", "change_id", "op", "successor"))
+    return last.where(is_delisting()).select("ticker", "successor", F.col("effective_date").alias("date"))
+
+
 def _typo_edges(links: DataFrame) -> DataFrame:
-    """Edges between keys of one ticker that become equal when each loses at most one letter.
+    """Edges between names of one symbol and series whose stems become equal when each loses at most one letter.
 
     That covers a letter added, dropped, changed or swapped, and finds them by equality instead of
-    by comparing pairs. Keys can be thousands of letters long, so only digests are shuffled.
+    by comparing pairs. Stems can be thousands of letters long, so only digests of the variants are shuffled.
     """
-    keys = links.where(F.length("key") >= MIN_LENGTH_FOR_TYPOS).select("ticker", "key").distinct()
-    rivals = with_group_totals(keys, ["ticker"], spread="key", n_keys=(F.sum, F.lit(1))).where(F.col("n_keys") > 1)
-    variants = rivals.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("key") + 1))).select(
-        F.md5("key").alias("key_id"), _variant_id().alias("variant")
-    )
-    return edges_within(variants, "variant", "key_id")
-
-
-def _variant_id() -> Column:
-    shortened = F.overlay("key", F.lit(""), "position", 1)
-    return F.md5(F.concat(F.md5("ticker"), shortened))
+    name = F.col("name")
+    block = F.md5(F.concat(F.md5(share_class_root(F.col("ticker"))), series_marks(name)))
+    stems = links.select(block.alias("block"), F.md5("key").alias("key_id"), name_stem(name).alias("stem")).distinct()
+    counted = with_group_totals(checkpoint(stems), ["block"], spread="key_id", n_stems=(F.sum, F.lit(1)))
+    positions = F.explode(F.sequence(F.lit(1), F.length("stem") + 1))
+    shortened = F.overlay("stem", F.lit(""), "position", 1)
+    variants = counted.where(F.col("n_stems") > 1).withColumn("position", positions)
+    digests = variants.select("key_id", F.md5(F.concat("block", shortened)).alias("variant"))
+    return edges_within(digests, "variant", "key_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions import labels, numbers
-from quotemill.operators import standings, summaries, tickers
+from quotemill.operators import backtest, identity, standings, summaries, tickers
 from quotemill.operators.quotes import PERIOD_END, in_period
 from quotemill.plans import sql
 from quotemill.sources.market import Market
@@ -172,3 +172,57 @@ WHERE this.year < 2018 GROUP BY ALL"""
 def change_quintile_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether winners stay winners: moves between fifths of the ranking from one year to the next."""
     return standings.quintile_transitions(pct_change(spark, data_dir), PERIOD_END.year)
+
+
+TICKER_STATS_CONTINUED_SQL = f"""
+WITH RECURSIVE renamed AS (
+    SELECT ticker, successor, effective_date FROM {sql.LAST_CHANGES} this
+    WHERE op = 'delist' AND successor IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM {sql.QUOTES} WHERE ticker = this.successor AND date < this.effective_date)),
+reached AS (
+    SELECT * FROM renamed
+    UNION SELECT reached.ticker, renamed.successor, reached.effective_date
+    FROM reached JOIN renamed ON reached.successor = renamed.ticker),
+continued AS (
+    SELECT coalesce(successor, ticker) AS ticker, ticker AS symbol, date, close, volume
+    FROM {sql.QUOTES} LEFT JOIN (FROM reached WHERE successor NOT IN (SELECT ticker FROM renamed)) USING (ticker)
+    WHERE effective_date IS NULL OR date < effective_date)
+SELECT row_number() OVER (ORDER BY pct_change DESC NULLS LAST, ticker) AS place, *
+FROM (SELECT ticker, count(DISTINCT symbol) AS n_symbols, {sql.change()} AS pct_change, min(close) AS min_price,
+             max(close) AS max_price, {sql.MEAN_VOLUME} AS avg_volume
+      FROM continued GROUP BY ticker)
+ORDER BY place"""
+
+
+def ticker_stats_continued(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker ranking with a renamed symbol's history carried on under its successor."""
+    market = Market(spark, data_dir)
+    return identity.continued_ticker_stats(market.prices, market.listing_changes)
+
+
+RANKING_BACKTEST_SQL = f"""
+WITH closes AS (
+    SELECT ticker, date_trunc('month', date)::DATE AS month, max_by(close, date) AS close
+    FROM {sql.DAILY_CLOSES} GROUP BY ALL),
+candidates AS (
+    SELECT recent.ticker, (recent.month + INTERVAL 1 MONTH)::DATE AS month,
+           coalesce(later.close / recent.close, 1) AS growth,
+           row_number() OVER (PARTITION BY recent.month
+               ORDER BY {sql.change("early.close", "recent.close")} DESC, recent.ticker) AS place
+    FROM closes recent
+    JOIN closes early ON early.ticker = recent.ticker AND early.month = recent.month - INTERVAL 12 MONTH
+    LEFT JOIN closes later ON later.ticker = recent.ticker AND later.month = recent.month + INTERVAL 1 MONTH),
+months AS (
+    SELECT month, count(*) AS n_candidates, list(ticker ORDER BY place) FILTER (place <= 10) AS holdings,
+           avg(growth) FILTER (place <= 10) AS portfolio, avg(growth) AS market
+    FROM candidates WHERE year(month) BETWEEN 2008 AND 2018 GROUP BY month)
+SELECT this.month, this.n_candidates, this.holdings,
+       (len(this.holdings) - len(list_intersect(this.holdings, coalesce(earlier.holdings, []))))::INT AS n_bought,
+       100 * product(this.portfolio) OVER (ORDER BY this.month) AS portfolio_value,
+       100 * product(this.market) OVER (ORDER BY this.month) AS market_value
+FROM months this LEFT JOIN months earlier ON earlier.month = this.month - INTERVAL 1 MONTH"""
+
+
+def ranking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding the past year's ten top gainers each month would have made, beside the whole market."""
+    return backtest.ranking_backtest(Market(spark, data_dir).prices)

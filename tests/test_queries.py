@@ -15,6 +15,7 @@ ORDERED = {
     "ticker_stats_rounded",
     "ticker_stats_intraday",
     "ticker_stats_adjusted",
+    "ticker_stats_continued",
     "sort_by_change",
     "top_movers",
     "first_groups",
