@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs import exports
 from quotemill.jobs.merges import Directory, PriceHistory, TickerYears
-from quotemill.operators import listings, updates
+from quotemill.operators import listings, revisions, updates
 from quotemill.operators.summaries import with_bigint_volume
 from quotemill.plans import sql
 from quotemill.sources.market import Market
@@ -60,6 +60,27 @@ def restated_ticker_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.restated_ticker_stats(market.prices, market.price_updates)
 
 
+QUOTE_REVISION_HISTORY_SQL = """
+WITH messages AS (SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(received_at)) AS received_at) FROM price_updates)
+SELECT * FROM (
+    SELECT ticker, date, open, close, adj_close, low, high, volume, update_id, received_at AS known_from,
+           (SELECT min(received_at) FROM messages WHERE ticker = this.ticker AND date = this.date
+            AND (sent_at > this.sent_at OR sent_at = this.sent_at AND update_id > this.update_id)) AS known_to
+    FROM messages this WHERE op <> 'delete')
+WHERE known_to IS NULL OR known_to > known_from
+UNION ALL
+SELECT ticker, date, open, close, adj_close, low, high, volume, NULL, NULL,
+       (SELECT min(received_at) FROM messages WHERE ticker = this.ticker AND date = this.date)
+FROM prices this WHERE ticker IS NOT NULL AND date IS NOT NULL"""
+
+
+def quote_revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every version of every quote with the instants between which it was the known one."""
+    market = Market(spark, data_dir)
+    versions = revisions.quote_versions(market.prices, market.price_updates)
+    return Table(spark, output_dir or new_folder(spark, "quote_versions")).replace(versions)
+
+
 COMPACT_DAILY_QUOTES_SQL = f"""
 SELECT ticker, date, open, close, adj_close, low, high, volume, count(*) OVER same_day AS n_quotes
 FROM {sql.ALL_QUOTES} WINDOW same_day AS (PARTITION BY ticker, date)
