@@ -1,5 +1,7 @@
 """Rewriting the history for other readers: compacted, or as CSV folders per sector and year."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,13 @@ from quotemill.operators.directory import label_quotes, stock_attribute
 from quotemill.operators.quotes import is_usable, one_quote_per_day
 from quotemill.operators.summaries import with_bigint_volume
 from quotemill.skew import join_lookup
+from quotemill.sources.filesystem import Location
 from quotemill.sources.schemas import PRICE_COLUMNS, PRICES
 from quotemill.sources.tables import Table
-from quotemill.sources.versions import VersionedFolder
 
 LINES_PER_FILE = 2_000_000
 
+_SECTOR_TABLE = "_sectors/table"
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -29,29 +32,34 @@ def compact_daily_quotes(prices: DataFrame, output_dir: str) -> DataFrame:
 
 
 def export_sector_files(prices: DataFrame, stocks: DataFrame, path: str) -> str:
-    """Write each listed quote as a price CSV line into ``files/folder=<sector>/year=<year>``.
+    """Write each listed quote as a price CSV line into ``<path>/current/folder=<sector>/year=<year>``.
 
-    The table ``sectors`` beside the files maps folder names back to sectors. An export takes the
-    place of the one before it as a whole. Returns the folder of this one.
+    The table ``_sectors`` beside the files maps folder names back to sectors. A finished export takes
+    the place of the one before it, which is kept as ``_replaced-<id>``. Spark skips names that start
+    with an underscore, so the reports can read ``path`` itself. Returns the current folder.
     """
     listings = stock_attribute(stocks, "sector").withColumn("folder", folder_name(F.col("sector")))
     quotes = label_quotes(prices, listings, "folder").select(*PRICE_COLUMNS, "folder", "year")
-    with VersionedFolder(prices.sparkSession, path).commit(keep_earlier=False) as export:
-        listings.select("folder", "sector").distinct().write.parquet(f"{export}/sectors")
-        # Rebalancing gathers each small folder into one file and spreads a large one over many tasks.
-        writer = quotes.hint("rebalance", "folder", "year").write.partitionBy("folder", "year")
-        writer.options(maxRecordsPerFile=LINES_PER_FILE, **_CSV_DIALECT).csv(f"{export}/files")
-    return export
+    current = Location(prices.sparkSession, path) / "current"
+    draft = current.sibling(f"_draft-{uuid.uuid4().hex}")
+    # Rebalancing gathers each small folder into one file and spreads a large one over many tasks.
+    writer = quotes.hint("rebalance", "folder", "year").write.partitionBy("folder", "year")
+    writer.options(maxRecordsPerFile=LINES_PER_FILE, **_CSV_DIALECT).csv(draft.path)
+    listings.select("folder", "sector").distinct().write.parquet(f"{draft.path}/{_SECTOR_TABLE}")
+    if current.exists():
+        current.publish_as(current.sibling(f"_replaced-{uuid.uuid4().hex}"))
+    draft.publish_as(current)
+    return current.path
 
 
 def read_sector_files(spark: SparkSession, path: str) -> DataFrame:
     """The quotes of the latest export, with their ``sector`` and ``year``."""
-    exports = VersionedFolder(spark, path).paths()
-    if not exports:
+    current = Location(spark, path) / "current"
+    if not current.exists():
         raise FileNotFoundError(f"There is no export at {path}.")
     reader = spark.read.schema(f"{PRICES.toDDL()}, folder STRING, year INT").options(multiLine=True, **_CSV_DIALECT)
-    quotes = reader.csv(f"{exports[-1]}/files").fillna("", ["ticker"])
-    sectors = spark.read.schema("folder STRING, sector STRING").parquet(f"{exports[-1]}/sectors")
+    quotes = reader.csv(current.path).fillna("", ["ticker"])
+    sectors = spark.read.schema("folder STRING, sector STRING").parquet(f"{current.path}/{_SECTOR_TABLE}")
     return join_lookup(quotes, sectors, ["folder"]).select(*PRICE_COLUMNS, "sector", "year")
 
 

@@ -6,21 +6,24 @@ from dataclasses import dataclass
 from enum import IntEnum
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import Day
+from quotemill.functions.dates import Day, day_literal, trade_year
 from quotemill.functions.labels import sector_line, ticker_line, trend_line
-from quotemill.jobs.loads import Load, load_prices, load_stocks
-from quotemill.operators.companies import company_signatures, group_by_trend, shared_trends
-from quotemill.operators.quotes import PERIOD_END, PERIOD_START, REPORT_COLUMNS, TREND_YEARS, after_date, in_period
-from quotemill.operators.sectors import sector_timeline, sector_trends
-from quotemill.operators.tickers import numbered_top_movers, ticker_figures
+from quotemill.jobs.loads import QUARANTINE_COLUMNS, STATUS, with_status
+from quotemill.operators.companies import group_by_trend, shared_trends, signatures_from_summary
+from quotemill.operators.directory import with_sector
+from quotemill.operators.quotes import PERIOD_END, PERIOD_START, REPORT_COLUMNS, TREND_YEARS
+from quotemill.operators.sectors import sector_means, sector_timeline
+from quotemill.operators.summaries import combine_summaries, summary_columns
+from quotemill.operators.tickers import close_range, figures_from_summaries, numbered_top_movers
+from quotemill.sources.csv import check_price_lines, check_stock_lines, drop_headers, is_malformed
 from quotemill.sources.filesystem import Location
 from quotemill.sources.schemas import STOCK_COLUMNS
 from quotemill.sources.scratch import checkpoint
 from quotemill.sources.tables import Table
-from quotemill.sources.text import read_report, write_report
+from quotemill.sources.text import read_lines, read_report, write_report
 
 PREVIEW_LINES = 10
 PREVIEW_WIDTH = 160
@@ -52,12 +55,23 @@ class Scope:
     top: int = 10
     years: Sequence[int] = TREND_YEARS
 
+    def __str__(self) -> str:
+        return f"start={self.start}, end={self.end}, top={self.top}, years={sorted(set(self.years))}"
+
+    def periods(self) -> list[Column]:
+        """Whether a quote's date is ``in_ticker_report`` and ``in_sector_report``."""
+        date = F.col("date")
+        ranked = date.between(day_literal(self.start or PERIOD_START), day_literal(self.end or PERIOD_END))
+        begun = date >= day_literal(self.start) if self.start else date > day_literal(PERIOD_START)
+        unended = date <= day_literal(self.end) if self.end else F.lit(True)
+        return [ranked.alias("in_ticker_report"), (begun & unended).alias("in_sector_report")]
+
 
 PUBLISHED = Scope()
 
 
 class InputError(ValueError):
-    """An input is missing, or a strict run met malformed lines."""
+    """An input is missing, is not the one that the output folder holds reports of, or fails a strict run."""
 
 
 def ticker_lines(figures: DataFrame) -> DataFrame:
@@ -66,33 +80,46 @@ def ticker_lines(figures: DataFrame) -> DataFrame:
     return figures.withColumn("line", ticker_line(*values))
 
 
-def ticker_report(prices: DataFrame, scope: Scope = PUBLISHED) -> DataFrame:
+def ticker_report(parts: DataFrame, scope: Scope) -> DataFrame:
     """The tickers that gained most over the period, in order, each with its ``line``."""
-    period = in_period(prices, scope.start or PERIOD_START, scope.end or PERIOD_END)
-    return ticker_lines(numbered_top_movers(ticker_figures(period), scope.top))
+    return ticker_lines(numbered_top_movers(figures_from_summaries(parts.where("in_ticker_report")), scope.top))
 
 
-def sector_report(prices: DataFrame, stocks: DataFrame, scope: Scope = PUBLISHED) -> DataFrame:
+def sector_report(parts: DataFrame, stocks: DataFrame) -> DataFrame:
     """One ``line`` per sector with its yearly means."""
-    prices = prices if scope.start else after_date(prices, PERIOD_START)
-    trends = sector_trends(prices, stocks, scope.start, scope.end)
-    line = sector_line(F.col("sector"), F.col("timeline"))
-    return sector_timeline(trends).select("sector", line.alias("line")).orderBy("sector")
+    summary = combine_summaries(parts.where("in_sector_report"), "ticker", "year")
+    timelines = sector_timeline(sector_means(with_sector(summary, stocks)))
+    return timelines.select("sector", sector_line(F.col("sector"), F.col("timeline")).alias("line")).orderBy("sector")
 
 
-def trend_report(prices: DataFrame, stocks: DataFrame, scope: Scope = PUBLISHED) -> DataFrame:
+def trend_report(parts: DataFrame, stocks: DataFrame, scope: Scope) -> DataFrame:
     """One ``line`` per group of two or more companies with the same trend."""
-    groups = shared_trends(group_by_trend(company_signatures(prices, stocks, scope.years)))
+    summary = combine_summaries(parts.where(F.col("year").isin(list(scope.years))), "ticker", "year")
+    groups = shared_trends(group_by_trend(signatures_from_summary(summary, stocks, scope.years)))
     return groups.select(trend_line(F.col("signature"), scope.years, F.col("companies")).alias("line"), "n_companies")
 
 
+class _Input:
+    """A loaded table, as its valid ``rows`` and its ``quarantine`` of malformed lines."""
+
+    def __init__(self, stored: DataFrame):
+        self.rows, self.quarantine = stored.where(~is_malformed()), stored.where(is_malformed())
+
+    @cached_property
+    def n_malformed(self) -> int:
+        return self.quarantine.agg(F.sum("n_rows")).first()[0] or 0
+
+
 class ReportJob:
     """Produces reports from one delivery, for one scope, into one output folder.
 
-    The CSV files are parsed once, into the tables ``loaded_prices`` and ``loaded_stocks`` there,
-    which also hold the malformed lines. With ``strict``, any such line stops the job before it
-    writes a report. Each report appears whole or not at all, and running the job again keeps the
-    finished ones and makes the rest from the same loaded tables.
+    The CSV files are parsed once, into the tables ``loaded_prices`` and ``loaded_stocks`` there. The
+    first holds no quotes but the *parts* that the reports are made of: a summary per ticker and year,
+    cut at the bounds of the scope. Both also hold the malformed lines, and ``n_rows`` counts the lines
+    behind each row. With ``strict``, any malformed line stops the job before it writes a report.
+
+    Each report appears whole or not at all. Running the job again with the same paths and scope keeps
+    the finished ones and makes the rest from the loaded tables; with others, it is refused.
     """
 
     def __init__(
@@ -143,41 +170,59 @@ class ReportJob:
         read_report(self._spark, self.path(report)).show(PREVIEW_LINES, truncate=PREVIEW_WIDTH)
 
     def _rows(self, report: Report) -> DataFrame:
-        build = {Report.TICKER: ticker_report, Report.SECTOR: sector_report, Report.TREND: trend_report}[report]
-        return build(*[load.rows for load in self._inputs(report)], self._scope)
-
-    def _inputs(self, report: Report) -> list[Load]:
+        parts = self._prices.rows
+        if report == Report.TICKER:
+            return ticker_report(parts, self._scope)
+        if report == Report.SECTOR:
+            return sector_report(parts, self._stocks.rows)
+        return trend_report(parts, self._stocks.rows, self._scope)
+
+    def _inputs(self, report: Report) -> list[_Input]:
         return [self._prices, self._stocks] if report in _USING_DIRECTORY else [self._prices]
 
     @cached_property
-    def _prices(self) -> Load:
-        return self._load("prices", load_prices, self._prices_path, REPORT_COLUMNS, used_by=Report)
+    def _prices(self) -> _Input:
+        def parts(lines: DataFrame) -> DataFrame:
+            keys = ["ticker", trade_year(F.col("date")).alias("year"), *self._scope.periods()]
+            groups = with_status(check_price_lines(lines), REPORT_COLUMNS).groupBy(*keys, *QUARANTINE_COLUMNS, STATUS)
+            return groups.agg(*summary_columns(), *close_range())
+
+        return self._load("prices", parts, self._prices_path, used_by=Report)
 
     @cached_property
-    def _stocks(self) -> Load:
+    def _stocks(self) -> _Input:
+        def listings(lines: DataFrame) -> DataFrame:
+            checked = with_status(check_stock_lines(lines), STOCK_COLUMNS)
+            return checked.groupBy(*checked.columns).agg(F.count("*").alias("n_rows"))
+
         if self._stocks_path is None:
             raise InputError("The sector and trend reports need the directory files.")
-        return self._load("stocks", load_stocks, self._stocks_path, STOCK_COLUMNS, used_by=_USING_DIRECTORY)
+        return self._load("stocks", listings, self._stocks_path, used_by=_USING_DIRECTORY)
 
     def _load(
-        self, name: str, loader: Callable[..., Load], csv_path: str, columns: Sequence[str], used_by: Iterable[Report]
-    ) -> Load:
+        self, name: str, condense: Callable[[DataFrame], DataFrame], csv_path: str, used_by: Iterable[Report]
+    ) -> _Input:
         """Load an input, unless a finished report already rests on an earlier load of it."""
         table_path = f"{self._output_dir}/loaded_{name}"
+        table, origin = Table(self._spark, table_path), f"{Location(self._spark, csv_path).url} ({self._scope})"
         if any(map(self.is_finished, used_by)):
+            stored = table.read()
+            if (earlier := stored.schema[STATUS].metadata.get("origin")) != origin:
+                raise InputError(f"{self._output_dir} holds reports of {earlier}, not of {origin}. Use another folder.")
             _log.info("Resuming from %s; %s is not read again", table_path, csv_path)
-            load = Load(Table(self._spark, table_path).read(), columns)
         else:
-            load = loader(self._spark, csv_path, table_path, columns)
+            condensed = condense(drop_headers(read_lines(self._spark, csv_path)))
+            stored = table.replace(condensed.withMetadata(STATUS, {"origin": origin}))
+        load = _Input(stored)
         if self._strict and load.n_malformed:
-            file_name, line, reason = load.quarantine.first()
+            file_name, line, reason = load.quarantine.select(*QUARANTINE_COLUMNS).first()
             raise InputError(
                 f"{csv_path} has {load.n_malformed} malformed lines, now quarantined in {table_path}. "
                 f"One in {file_name} fails on its {reason}: {line[:PREVIEW_WIDTH]!r}"
             )
         return load
 
-    def _tally(self, report: Report, inputs: Sequence[Load]) -> DataFrame:
+    def _tally(self, report: Report, inputs: Sequence[_Input]) -> DataFrame:
         return read_report(self._spark, self.path(report)).agg(
             F.lit(report.value).alias("report"),
             F.count("*").alias("n_lines"),

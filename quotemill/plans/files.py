@@ -4,22 +4,33 @@ A market folder archives its deliveries line by line. The jobs that take a folde
 on the archive unpacked again.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.jobs import exports, loads
 from quotemill.jobs.reports import Report, ReportJob, ticker_lines
 from quotemill.operators.quotes import in_period
+from quotemill.operators.revisions import consolidated_history
 from quotemill.operators.tickers import sort_by_change, ticker_figures
 from quotemill.plans import sql
 from quotemill.sources import csv, text
+from quotemill.sources.filesystem import Location
 from quotemill.sources.market import Market
 from quotemill.sources.scratch import new_folder
+from quotemill.sources.tables import Table
 
 
 def _report_job(spark: SparkSession, data_dir: str, output_dir: str | None, with_directory: bool = True) -> ReportJob:
+    """The job on a market's archive. With an ``output_dir`` the files are unpacked there, once, to resume from."""
     market = Market(spark, data_dir)
-    prices_path = text.unpack_archive(market.price_lines)
-    stocks_path = text.unpack_archive(market.stock_lines) if with_directory else None
+    source = hashlib.sha256(Location(spark, data_dir).url.encode()).hexdigest()[:16]
+
+    def unpacked(lines: DataFrame, name: str) -> str:
+        return text.unpack_archive(lines, output_dir and f"{output_dir}/delivery-{source}/{name}")
+
+    prices_path = unpacked(market.price_lines, "prices")
+    stocks_path = unpacked(market.stock_lines, "stocks") if with_directory else None
     return ReportJob(spark, prices_path, stocks_path, output_dir or new_folder(spark, "reports"))
 
 
@@ -105,6 +116,28 @@ def strict_price_load(spark: SparkSession, data_dir: str, output_dir: str | None
     return table.verdicts()
 
 
+CONSOLIDATED_HISTORY_JOB_SQL = f"""
+WITH offered AS (
+    SELECT ticker, date, open, close, adj_close, low, high, volume, 'feed' AS source FROM {sql.WINNERS}
+    UNION ALL BY NAME SELECT *, 'stored' AS source FROM prices
+    UNION ALL BY NAME SELECT *, 'delivered' AS source FROM {sql.DELIVERED_PRICES}),
+highest AS (
+    SELECT * FROM offered ANTI JOIN (SELECT * FROM {sql.WINNERS} WHERE op = 'delete') USING (ticker, date)
+    WHERE ticker IS NOT NULL AND date IS NOT NULL AND volume IS NOT NULL AND isfinite(close)
+    QUALIFY row_number() OVER (PARTITION BY ticker, date, source
+        ORDER BY close DESC, volume DESC, open DESC, adj_close DESC, low DESC, high DESC) = 1)
+SELECT *, (count(*) OVER same_day)::INT AS n_sources, min(close) OVER same_day < max(close) OVER same_day AS disputed
+FROM highest WINDOW same_day AS (PARTITION BY ticker, date)
+QUALIFY row_number() OVER (same_day ORDER BY list_position(['feed', 'stored', 'delivered'], source)) = 1"""
+
+
+def consolidated_history_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one daily history from the feed, the stored quotes and the CSV files, with each quote's source."""
+    market, path = Market(spark, data_dir), output_dir or new_folder(spark, "consolidated")
+    delivered = loads.load_prices(spark, text.unpack_archive(market.price_lines), f"{path}/delivered").rows
+    return Table(spark, f"{path}/history").replace(consolidated_history(market.prices, delivered, market.price_updates))
+
+
 EXPORT_SECTOR_FILES_SQL = f"""
 SELECT sector, year(date)::INT AS year, count(*) AS n_rows, count(DISTINCT ticker) AS n_tickers,
        try_cast(sum(volume) AS BIGINT) AS volume_sum, min(close) AS min_close, max(close) AS max_close

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from quotemill.jobs import exports, loads
-from quotemill.jobs.reports import InputError, Report, ReportJob
+from quotemill.jobs.reports import InputError, Report, ReportJob, Scope
 from quotemill.plans import files, tickers
 from quotemill.sources.csv import read_prices
 from quotemill.sources.tables import Table
@@ -59,6 +59,31 @@ def test_a_stopped_run_resumes_and_writes_the_published_formats(spark, tmp_path)
     ]
 
 
+def test_a_folder_of_reports_refuses_another_input_or_scope(spark, tmp_path):
+    job = report_job(spark, tmp_path)
+    published = rows_of(job.publish(Report.TICKER))
+    other = write_files(tmp_path / "other", {"1.csv": ["NEW,1,1,1,1,1,1,2016-01-04"]})
+    for prices, scope in ((other, Scope()), (f"{tmp_path}/prices", Scope(start="2015-01-01"))):
+        rerun = ReportJob(spark, prices, None, f"{tmp_path}/out", scope=scope)
+        with pytest.raises(InputError, match="holds reports of"):
+            rerun.run([Report.TICKER])
+        with pytest.raises(InputError, match="holds reports of"):
+            rerun.publish(Report.TICKER)
+    same_input = ReportJob(spark, f"file://{tmp_path}/prices/", None, f"{tmp_path}/out")
+    assert_rows(same_input.publish(Report.TICKER), published)
+
+
+def test_a_resumed_job_neither_unpacks_again_nor_stores_quotes(spark, sample_dir, awkward_dir, tmp_path):
+    first = rows_of(files.ticker_report_job(spark, sample_dir, str(tmp_path)))
+    written = set(tmp_path.rglob("*"))
+    assert_rows(files.ticker_report_job(spark, sample_dir, str(tmp_path)), first)
+    assert set(tmp_path.rglob("*")) == written
+    n_stored, n_lines = Table(spark, tmp_path / "loaded_prices").read().selectExpr("count(*)", "sum(n_rows)").first()
+    assert n_stored < n_lines / 4
+    with pytest.raises(InputError, match="holds reports of"):
+        files.ticker_report_job(spark, awkward_dir, str(tmp_path))
+
+
 def test_a_strict_run_writes_nothing_until_all_inputs_are_repaired(spark, tmp_path):
     job = report_job(spark, tmp_path, bad_stocks=["X,NYSE"], strict=True)
     with pytest.raises(InputError, match="1 malformed"):
@@ -116,8 +141,8 @@ def test_an_export_round_trips_and_replaces_the_one_before(spark, tmp_path):
 
     expected = [(*row, sectors[row[0]] or "", 2016) for row in rows_of(prices)]
     assert sorted(rows_of(exports.read_sector_files(spark, tmp_path))) == sorted(expected)
-    assert sorted(rows_of(read_prices(spark, f"{export}/files"))) == sorted(rows_of(prices))
-    assert len({folder.name.lower() for folder in Path(export, "files").glob("folder=*")}) == len(sectors)
+    assert sorted(rows_of(read_prices(spark, tmp_path, strict=True))) == sorted(rows_of(prices))
+    assert len({folder.name.lower() for folder in Path(export).glob("folder=*")}) == len(sectors)
 
 
 def test_compaction_keeps_one_whole_quote_and_sets_the_unusable_aside(spark, tmp_path):
