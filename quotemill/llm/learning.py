@@ -33,7 +33,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str],
 
 @dataclass(frozen=True)
 class Design:
-    """A feature matrix: ``n_sparse`` columns that are 1 at ``(rows, columns)``, then ``dense`` ones."""
+    """A feature matrix: ``n_sparse`` columns that count the pairs ``(rows, columns)``, then ``dense`` ones."""
 
     dense: np.ndarray
     rows: np.ndarray = field(default_factory=lambda: np.empty(0, np.intp))

@@ -32,8 +32,6 @@ _WORD_KINDS = (
 )
 # Every share also enters as ramps that level off at these values, so its effect need not be linear.
 _RAMPS = np.array([0.1, 0.25, 0.5, 1.0])
-# Added to a text's length, so that a handful of words is weak evidence.
-_PRIOR_WORDS = 2
 _PENALTY_PER_PAIR = 1e-4
 _CALIBRATION_PENALTY = 1e-3
 _STEPS_PER_UNIT = 256
@@ -162,5 +160,6 @@ def _features(texts: pa.Array) -> np.ndarray:
         count(owner[follows][before == after]),
         repeats(owner[follows], before * n_codes + after),
     ]
-    shares = np.column_stack(counts) / (count(owner) + _PRIOR_WORDS)[:, None]
+    # One word of a kind is no pattern, however short the text.
+    shares = np.maximum(np.column_stack(counts) - 1, 0) / np.maximum(count(owner), 1)[:, None]
     return np.minimum(shares[:, :, None] / _RAMPS, 1).reshape(len(texts), -1)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.batches import flat_bytes, map_texts
 from quotemill.llm.learning import Design, fit_logistic, labelled_sample, sigmoid
+from quotemill.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 40_000
 MAX_TERMS = 8192
@@ -36,9 +37,11 @@ _MIN_TERM_BYTES, _MAX_TERM_BYTES = 3, 16
 _TERM_BITS = 40
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-# A term is used if it is this many times commoner in flagged documents, and its G statistic has p < 0.001.
+# A repeated term is better evidence than a single one, up to this many times in a text.
+_MAX_COUNTED = 3
+# A term is used if it is this many times commoner in flagged texts, and its G statistic has p < 0.0001.
 _MIN_LIFT = 5
-_MIN_EVIDENCE = 10.83
+_MIN_EVIDENCE = 15.14
 _TERM_PENALTY = 1.0
 _LINK_PENALTY = 0.05
 
@@ -86,9 +89,9 @@ def fit_flags(
 def predict_categories(docs: DataFrame, chain: Chain) -> DataFrame:
     """``doc_id`` and the probability ``p_<category>`` of each category, for every row, without a shuffle.
 
-    A term counts once wherever it stands, so abuse is not diluted in a very long text. Null and empty
-    texts get the probabilities of a text without terms. Repeated rows and null ids each keep their row,
-    an empty table stays empty, and other columns are left out.
+    Terms count wherever they stand and length plays no part, so abuse is not diluted in a very long
+    text. Null and empty texts get the probabilities of a text without terms. Repeated rows and null ids
+    each keep their row, an empty table stays empty, and other columns are left out.
     """
 
     def predict(texts: pa.Array) -> list[np.ndarray]:
@@ -140,14 +143,13 @@ def _design(known: pa.ListArray, n_terms: int) -> Design:
 
 def _telling_terms(sample: DataFrame) -> np.ndarray:
     """The ``MAX_TERMS`` terms or fewer that most clearly favour the documents with any mark."""
-    marked = sample.withColumn("flagged", F.array_max("marks") > 0)
-    n_flagged, n_clean = marked.agg(F.count_if("flagged"), F.count_if(~F.col("flagged"))).first()
     terms = map_texts(_all_terms, "array<long>", F.col("text"))
-    listed = marked.select("flagged", terms.alias("terms"))
-    counted = listed.mapInArrow(_count_terms, "term long, n_documents long, flagged long")
-    totals = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("n_documents", "flagged")))
+    listed = sample.select((F.array_max("marks") > 0).alias("flagged"), terms.alias("terms"))
+    counted = listed.mapInArrow(_count_terms, "term long, total long, flagged long").groupBy("term")
+    flagged, clean = F.col("flagged"), F.col("total") - F.col("flagged")
+    totals = materialize(counted.agg(F.sum("total").alias("total"), F.sum(flagged).alias("flagged")))
+    n_flagged, n_clean = (float(n or 0) for n in totals.agg(F.sum(flagged), F.sum(clean)).first())
 
-    flagged, clean = F.col("flagged"), F.col("n_documents") - F.col("flagged")
     rate = (flagged + clean) / max(n_flagged + n_clean, 1)
     cells = [(flagged, rate * n_flagged), (clean, rate * n_clean)]
     cells += [(n_flagged - flagged, (1 - rate) * n_flagged), (n_clean - clean, (1 - rate) * n_clean)]
@@ -157,23 +159,23 @@ def _telling_terms(sample: DataFrame) -> np.ndarray:
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a batch's documents, and of its flagged ones, each term occurs."""
+    """How often each term counts in all of a batch's documents, and in the flagged ones."""
     for batch in batches:
         flags = batch["flagged"].take(pc.list_parent_indices(batch["terms"])).cast(pa.int8())
         terms = pa.table({"term": batch["terms"].flatten(), "flagged": flags}).group_by("term", use_threads=False)
         counts = terms.aggregate([("flagged", "count"), ("flagged", "sum")])
-        yield from counts.rename_columns(["term", "n_documents", "flagged"]).to_batches()
+        yield from counts.rename_columns(["term", "total", "flagged"]).to_batches()
 
 
 def _all_terms(texts: pa.Array) -> pa.ListArray:
-    return _distinct_per_text(*_occurrences(texts), len(texts))
+    return _listed_per_text(*_occurrences(texts), len(texts))
 
 
 def _known_terms(texts: pa.Array, terms: np.ndarray) -> pa.ListArray:
-    """The places in ``terms`` of those that each text has."""
+    """The places in ``terms`` of those that each text has, as often as they count."""
     hashes, owners = _occurrences(texts)
     places = pc.index_in(hashes, pa.array(terms))
-    return _distinct_per_text(places.drop_null().to_numpy(), owners[np.asarray(places.is_valid())], len(texts))
+    return _listed_per_text(places.drop_null().to_numpy(), owners[np.asarray(places.is_valid())], len(texts))
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -194,8 +196,8 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes).view(np.int64), np.concatenate(numbers)
 
 
-def _distinct_per_text(values: np.ndarray, owners: np.ndarray, n_texts: int) -> pa.ListArray:
+def _listed_per_text(values: np.ndarray, owners: np.ndarray, n_texts: int) -> pa.ListArray:
     cells = np.sort(owners << _TERM_BITS | values)
-    cells = cells[np.diff(cells, prepend=-1) != 0]
+    cells = cells[cells != np.append(np.full(_MAX_COUNTED, -1), cells)[: len(cells)]]
     bounds = np.searchsorted(cells, np.arange(n_texts + 1) << _TERM_BITS)
     return pa.ListArray.from_arrays(bounds.astype(np.int32), cells & (2**_TERM_BITS - 1))
