@@ -33,22 +33,23 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str],
 
 @dataclass(frozen=True)
 class Design:
-    """A feature matrix: ``n_sparse`` columns that count the pairs ``(rows, columns)``, then ``dense`` ones."""
+    """A feature matrix: ``n_sparse`` columns of ``values`` added at ``(rows, columns)``, then ``dense`` ones."""
 
     dense: np.ndarray
     rows: np.ndarray = field(default_factory=lambda: np.empty(0, np.intp))
     columns: np.ndarray = field(default_factory=lambda: np.empty(0, np.intp))
+    values: np.ndarray = field(default_factory=lambda: np.empty(0))
     n_sparse: int = 0
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The weighted sum of each row's features."""
-        sparse = np.bincount(self.rows, weights[self.columns], len(self.dense))
+        sparse = np.bincount(self.rows, self.values * weights[self.columns], len(self.dense))
         return sparse + np.einsum("ij,j->i", self.dense, weights[self.n_sparse :])
 
-    def transposed_times(self, values: np.ndarray) -> np.ndarray:
-        """The sum of each feature over the rows, weighted by ``values``."""
-        sparse = np.bincount(self.columns, values[self.rows], self.n_sparse)
-        return np.append(sparse, np.einsum("ij,i->j", self.dense, values))
+    def transposed_times(self, weights: np.ndarray) -> np.ndarray:
+        """The weighted sum of each feature over the rows."""
+        sparse = np.bincount(self.columns, self.values * weights[self.rows], self.n_sparse)
+        return np.append(sparse, np.einsum("ij,i->j", self.dense, weights))
 
     def with_feature(self, values: np.ndarray) -> "Design":
         """The matrix with one more column at its end."""
@@ -57,7 +58,8 @@ class Design:
     def only(self, chosen: np.ndarray) -> "Design":
         """The rows at which ``chosen`` is true."""
         cells = chosen[self.rows]
-        return Design(self.dense[chosen], (chosen.cumsum() - 1)[self.rows[cells]], self.columns[cells], self.n_sparse)
+        rows = (chosen.cumsum() - 1)[self.rows[cells]]
+        return Design(self.dense[chosen], rows, self.columns[cells], self.values[cells], self.n_sparse)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -37,8 +37,9 @@ _MIN_TERM_BYTES, _MAX_TERM_BYTES = 3, 16
 _TERM_BITS = 40
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
-# A repeated term is better evidence than a single one, up to this many times in a text.
+# A term counts up to this many times in a text, its repeats for less, so that once can be enough.
 _MAX_COUNTED = 3
+_REPEAT_VALUE = 0.4
 # A term is used if it is this many times commoner in flagged texts, and its G statistic has p < 0.0001.
 _MIN_LIFT = 5
 _MIN_EVIDENCE = 15.14
@@ -138,7 +139,8 @@ def _fit_link(design: Design, targets: np.ndarray) -> np.ndarray:
 
 def _design(known: pa.ListArray, n_terms: int) -> Design:
     rows, columns = pc.list_parent_indices(known).to_numpy(), known.flatten().to_numpy().astype(np.intp)
-    return Design(np.ones((len(known), 1)), rows, columns, n_terms)
+    is_repeat = np.diff(rows * n_terms + columns, prepend=-1) == 0
+    return Design(np.ones((len(known), 1)), rows, columns, np.where(is_repeat, _REPEAT_VALUE, 1), n_terms)
 
 
 def _telling_terms(sample: DataFrame) -> np.ndarray:

@@ -32,7 +32,8 @@ def test_a_logistic_fit_reaches_the_optimum_of_the_dense_problem():
     chance = np.random.default_rng(1)
     sparse, dense, targets = chance.random((200, 6)) < 0.3, chance.normal(size=(200, 3)), chance.random(200) < 0.4
     chosen = chance.random(200) < 0.8
-    weights = fit_logistic(Design(dense, *np.nonzero(sparse), 6).only(chosen), targets[chosen], 0.5)
+    design = Design(dense, *np.nonzero(sparse), np.ones(sparse.sum()), 6)
+    weights = fit_logistic(design.only(chosen), targets[chosen], 0.5)
     matrix = np.column_stack([sparse, dense])[chosen]
     assert matrix.T @ (sigmoid(matrix @ weights) - targets[chosen]) + 0.5 * weights == pytest.approx(0, abs=1e-3)
 
@@ -107,7 +108,7 @@ class TestToxicity:
 
     def test_out_of_fold_probabilities_cannot_memorise_their_rows(self):
         rows, targets = np.arange(100), np.arange(100) % 2 == 0
-        own_term_each = Design(np.ones((100, 1)), rows, rows, 100)
+        own_term_each = Design(np.ones((100, 1)), rows, rows, np.ones(100), 100)
         assert toxicity.out_of_fold(own_term_each, targets, rows % 5) == pytest.approx(0.5, abs=0.01)
 
     @pytest.mark.parametrize("labels", [ODD_LABELS, []], ids=["odd labels", "no labels"])
