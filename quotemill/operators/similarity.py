@@ -62,8 +62,9 @@ def similar_tickers(
     centres = _fit_centres(profiles, REGION_DENSITY * math.isqrt(n_tickers))
     residents = checkpoint(_with_nearest_regions(profiles, centres, 1))
     centres = checkpoint(centres.join(residents.select(F.col("regions")[0].alias("region")).distinct(), "region"))
+    probes = _drawn(profiles, n_probes, "probes")
     # Every region now has a resident, so k + 1 regions always yield k peers.
-    depth = max(_regions_needed(residents, _drawn(profiles, n_probes), centres, k, recall, tolerance), k + 1)
+    depth = max(_regions_needed(residents, probes, centres, k, recall, tolerance), k + 1)
 
     n_cells = math.ceil(n_tickers / tile_size)
     seekers = checkpoint(_with_nearest_regions(profiles, centres, depth))
@@ -119,8 +120,9 @@ def _by_cell(routed: DataFrame, n_cells: int) -> DataFrame:
     return routed.withColumn("cell", F.explode(cells)).withColumn("regions", local)
 
 
-def _drawn(profiles: DataFrame, count: int) -> DataFrame:
-    return checkpoint(profiles.orderBy(F.xxhash64("ticker"), "ticker").limit(count))
+def _drawn(profiles: DataFrame, count: int, purpose: str) -> DataFrame:
+    """Profiles picked anew for each ``purpose``: those that seeded the centres would flatter the index."""
+    return checkpoint(profiles.orderBy(F.xxhash64("ticker", F.lit(purpose)), "ticker").limit(count))
 
 
 def _fit_centres(profiles: DataFrame, n_regions: int) -> DataFrame:
@@ -130,7 +132,7 @@ def _fit_centres(profiles: DataFrame, n_regions: int) -> DataFrame:
     def unit(returns: pd.Series) -> pd.Series:
         return pd.Series(list(kernels.unit_vectors(returns)))
 
-    centres = _drawn(profiles, n_regions).select(F.xxhash64("ticker").alias("region"), "returns")
+    centres = _drawn(profiles, n_regions, "centres").select(F.hash("ticker").alias("region"), "returns")
     total = F.array(*(F.sum(F.col("unit")[month]) for month in range(len(centres.first().returns))))
     for _ in range(TRAINING_PASSES):
         members = _with_nearest_regions(profiles, centres, 1).withColumn("unit", unit("returns"))
@@ -152,7 +154,7 @@ def _regions_needed(
             pairs = kernels.best_peers(seekers, batch, n_best)
             yield pairs.assign(home=pairs["peer"].map(batch.set_index("ticker")["regions"].str[0]))
 
-    pairs = residents.mapInPandas(compare, "ticker string, peer string, correlation double, home long")
+    pairs = residents.mapInPandas(compare, "ticker string, peer string, correlation double, home int")
     best = top_per_group(pairs, ["ticker"], [F.desc("correlation"), "peer"], n_best)
     bar = F.min(F.when(F.col("place") <= k, F.col("correlation"))).over(Window.partitionBy("ticker")) - tolerance
     good = best.withColumn("bar", bar).where(F.col("correlation") >= F.col("bar"))
@@ -169,14 +171,14 @@ def _with_nearest_regions(profiles: DataFrame, centres: DataFrame, count: int) -
         named = centres.select(F.concat(F.lit("\0"), "region").alias("ticker"), "returns")
         sides = (side.withColumn("cell", F.lit(0)) for side in (profiles, named))
         best = _best(_compare_in_cells(*sides, count, TILE_SIZE), ["ticker"], count)
-        regions = values_in_order(F.substr("peer", F.lit(2)).cast("long"), F.col("place"))
+        regions = values_in_order(F.substr("peer", F.lit(2)).cast("int"), F.col("place"))
         return profiles.join(best.groupBy("ticker").agg(regions.alias("regions")), "ticker")
 
     table = centres.toPandas().sort_values("region")
     index = table["region"].to_numpy(), kernels.unit_vectors(table["returns"])
     shared = profiles.sparkSession.sparkContext.broadcast(index)
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<int>")
     def nearest(returns: pd.Series) -> pd.Series:
         regions, directions = shared.value
         return pd.Series(list(regions[kernels.most_correlated(kernels.unit_vectors(returns), directions, count)[0]]))

@@ -58,6 +58,13 @@ def test_nine_in_ten_similar_tickers_are_within_a_hundredth_of_the_best(spark, s
     assert np.mean([value >= fifth_best[int(ticker[1:])] - 0.01 for ticker, _, _, value in rows]) >= 0.9
 
 
+def test_the_search_depth_also_suits_the_tickers_that_it_was_not_measured_on(spark):
+    matrix = np.random.default_rng(4).normal(size=(4000, 36))
+    fifth_best = np.partition(np.corrcoef(matrix), -6)[:, -6]
+    rows = rows_of(similarity.similar_tickers(profiles_of(spark, matrix), n_probes=250))
+    assert np.mean([value >= fifth_best[int(ticker[1:])] - 0.01 for ticker, _, _, value in rows]) >= 0.9
+
+
 def test_a_volume_beyond_the_precision_of_a_double_comes_back_as_it_is(spark):
     prices = frame(spark, "prices", [quote(ticker, "2016-01-04", 1.5, 2**53 + 1) for ticker in "AB"])
     quantiles = activity.approx_sector_quantiles(prices, frame(spark, "stocks", [listing("A"), listing("B")]), [50])
