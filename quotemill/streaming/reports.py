@@ -109,7 +109,7 @@ class LiveTrendGroups(LiveTable):
             return
         touched = reached.drop("lost")
         listings = self._listings_of_owners(touched)
-        before = checkpoint(self._endpoints.read(only=listings.select("ticker")))
+        before = checkpoint(self._endpoints.read(only=listings.select("ticker").union(touched.select("ticker"))))
         winners = self._winners.read(only=touched.select("ticker"))
         quotes = self._prices if any_lost else _as_quotes(before)
         revised = checkpoint(_endpoints(updated_ticker_years(quotes, winners, touched)))
@@ -137,7 +137,7 @@ class LiveTrendGroups(LiveTable):
         lost = date.isin(first, last) & (is_withdrawal() | ~is_usable())
         return (
             updates.withColumn("year", trade_year(date))
-            .join(self._endpoints.read(only=updates.select("ticker")), ["ticker", "year"], "left")
+            .join(self._endpoints.read(only=updates.select("ticker").distinct()), ["ticker", "year"], "left")
             .where(~inside.eqNullSafe(True))
             .groupBy("ticker", "year")
             .agg(F.bool_or(lost).alias("lost"))
