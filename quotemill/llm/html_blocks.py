@@ -38,11 +38,12 @@ class Place(NamedTuple):
     """A path of tags and classes from the root, shared by all the elements that lie on such a path.
 
     ``parent`` and ``declared``, the enclosing article or else main element, are numbers of places.
+    ``furniture_depth`` counts the elements on the path, below any main one, that look like furniture.
     """
 
     tag: str
     parent: int
-    is_furniture: bool
+    furniture_depth: int
     declared: int | None
 
 
@@ -55,7 +56,7 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The ``blocks`` of a page in order, and its ``places``, each after its parent.
+    """The ``blocks`` of a page in order, its ``places``, each after its parent, and their ``n_elements``.
 
     Scripts, styles and comments are skipped. Unclosed and stray tags are tolerated, and time is linear
     in the length of the page however deeply it nests.
@@ -63,7 +64,8 @@ class Page:
 
     def __init__(self, html: str):
         self.blocks: list[Block] = []
-        self.places = [Place("", 0, False, None)]
+        self.places = [Place("", 0, 0, None)]
+        self.n_elements = Counter([0])
         self._numbers, self._stack, self._n_open = {}, [0], Counter()
         self._texts, self._link_chars, self._in_link = [], 0, False
         parts = _MARKUP.split(html.removeprefix("\N{BYTE ORDER MARK}"))
@@ -111,13 +113,14 @@ class Page:
         if in_article:
             signs.discard("header")
         is_main = tag == "main" or values.get("role") == "main"
-        is_furniture = not is_main and (parent.is_furniture or bool(signs))
-        key = (self._stack[-1], tag, values.get("class"), is_furniture, is_main)
+        depth = 0 if is_main else parent.furniture_depth + bool(signs)
+        key = (self._stack[-1], tag, values.get("class"), depth, is_main)
         number = self._numbers.setdefault(key, len(self.places))
         if number == len(self.places):
             declared = number if (is_main or tag == "article") and not in_article else parent.declared
-            self.places.append(Place(tag, self._stack[-1], is_furniture, declared))
+            self.places.append(Place(tag, self._stack[-1], depth, declared))
         self._stack.append(number)
+        self.n_elements[number] += 1
         self._n_open[tag] += 1
 
     def _close(self, tag: str) -> None:

@@ -6,7 +6,7 @@ unique runs are the article.
 
 Repetition alone would keep the menus of a host's only page and adverts that differ each time, and
 would cut quotations and syndicated paragraphs out of articles. So markup is heard too: what it calls
-furniture always goes, and a covered paragraph amid the article stays unless most of the host has it.
+furniture goes, and a covered paragraph amid the article stays unless most of the host has it.
 """
 
 from bisect import bisect_left
@@ -34,6 +34,7 @@ _SITEWIDE_SHARE = 0.8
 # Fewer pages than this are too few to overrule an article element, or to leave a page without any text.
 _CONVINCING_PAGES = 5
 _MAX_LINK_SHARE = 0.5
+_HEADLINE_WEIGHT = 4
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _STREAM = "struct<tokens: binary, suffixes: array<struct<offset: int, shortest: int, longest: int>>>"
 
@@ -111,7 +112,8 @@ def _long_runs(blocks: list[Block], min_chars: int) -> Iterator[tuple[int, range
 def _main_text(page: Page, repeats: list[dict], min_chars: int) -> str:
     """The unique blocks of the article's region, and the repeated ones that belong to its body."""
     spread, n_host_pages = _spread(page, repeats, min_chars)
-    content = [(block, n) for block, n in zip(page.blocks, spread) if not page.places[block.place].is_furniture]
+    depth = _wrapper_depth(page)
+    content = [(block, n) for block, n in zip(page.blocks, spread) if page.places[block.place].furniture_depth <= depth]
     declared = _declared_region(page, content)
     rarest = min((n for _, n in declared or content), default=1)
     sitewide = max(_SITEWIDE_SHARE * n_host_pages, (max if declared else min)(_CONVINCING_PAGES, rarest + 1))
@@ -137,6 +139,14 @@ def _spread(page: Page, repeats: list[dict], min_chars: int) -> tuple[list[int],
     return spread, n_pages.get(b"", 1)
 
 
+def _wrapper_depth(page: Page) -> int:
+    """How many layers of seeming furniture, such as a form around the whole page, enclose its only article."""
+    places = [page.places[block.place] for block in page.blocks]
+    if any(place.tag in PROSE_TAGS and not place.furniture_depth for place in places):
+        return 0
+    return min((place.furniture_depth for place in places if place.tag == "h1" and place.declared), default=0)
+
+
 def _declared_region(page: Page, content: list[tuple[Block, int]]) -> list[tuple[Block, int]]:
     """The blocks of the article, or else main, element with the most text of its own; none without one."""
     owned = [(page.places[block.place].declared, block, n) for block, n in content]
@@ -147,13 +157,20 @@ def _declared_region(page: Page, content: list[tuple[Block, int]]) -> list[tuple
 
 
 def _inferred_region(page: Page, content: list[tuple[Block, int]]) -> list[tuple[Block, int]]:
-    """The headline and the blocks of the container with the most text of its own, without lists of links."""
+    """The headline and the blocks of the container with the most text of its own, without lists of links.
+
+    Text counts per element, so that many comments do not add up, and more where it stands with the headline.
+    """
     places = page.places
     prose = [(block, n) for block, n in content if block.link_chars <= _MAX_LINK_SHARE * len(block.text)]
-    container = _heaviest(
-        (places[block.place].parent if places[block.place].tag in PROSE_TAGS else block.place, len(block.text) / n)
-        for block, n in prose
-    )
+    headed = {places[block.place].parent for block, _ in prose if places[block.place].tag == "h1"}
+
+    def vote(block: Block, n_pages: int) -> tuple[int, float]:
+        holder = places[block.place].parent if places[block.place].tag in PROSE_TAGS else block.place
+        weight = _HEADLINE_WEIGHT if headed & {holder, places[holder].parent} else 1
+        return holder, weight * len(block.text) / n_pages / page.n_elements[holder]
+
+    container = _heaviest(vote(block, n) for block, n in prose)
     inside = {container}
     inside.update(number for number, place in enumerate(places) if place.parent in inside)
     return [(block, n) for block, n in prose if block.place in inside or places[block.place].tag == "h1"]

@@ -93,11 +93,16 @@ def test_furniture_goes_by_its_markup_and_widgets_in_an_article_by_their_repetit
     assert texts == [f"Title {n} {prose(n)} Point {n}" for n in range(6)]
 
 
+def test_a_form_around_the_whole_page_is_not_furniture(spark):
+    page = "<form><nav>Menu</nav><article><h1>Title</h1><p>Text<aside>Box</aside></article><p>Imprint</form>"
+    assert extracted(spark, [("old.example", page)]) == ["Title Text"]
+
+
 def test_without_an_article_element_the_container_with_most_unique_text_is_taken(spark):
     def page(n):
         return f"""<div class="a"><a href="/{n}">{prose(n + 10, 300)}</a></div><div class="b">{prose(77, 400)}</div>
             <h1>Title {n}</h1><div class="c"><p>{prose(n)}</p><h2>More {n}</h2></div><div class="d">Offer {n}</div>
-            <div class="c"><p>End {n}</p></div>"""
+            <div class="c"><p>End {n}</p></div>{f'<div class="e"><p>{prose(n + 20, 40)}</div>' * 9}"""
 
     texts = extracted(spark, [("soup.example", page(n)) for n in range(2)])
     assert texts == [f"Title {n} {prose(n)} More {n} End {n}" for n in range(2)]
