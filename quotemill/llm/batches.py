@@ -14,22 +14,23 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 2**21
 
 
-def map_texts(kernel: Callable, returns: str, text: Column, *others: Column, slice_bytes: int = SLICE_BYTES) -> Column:
+def map_texts(kernel: Callable, returns: str, text: Column, *others: Column) -> Column:
     """The column of type ``returns`` that ``kernel`` computes from Arrow arrays of ``text`` and ``others``.
 
     The kernel gets null texts as empty ones and invalid UTF-8 as U+FFFD. It sees at most
-    ``slice_bytes`` of text plus one document at once, which bounds its working memory.
+    ``SLICE_BYTES`` of text plus one document at once, which bounds its working memory.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     @F.arrow_udf(spark_type)
-    def over_slices(*columns: pa.Array) -> pa.Array:
-        parts = [
-            pa.array(kernel(*(column[rows] for column in columns)), arrow_type)
-            for rows in _slices(columns[0], slice_bytes)
-        ]
-        return pa.concat_arrays(parts) if parts else pa.array([], arrow_type)
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in _slices(columns[0]):
+                yield pa.array(kernel(*(column[rows] for column in columns)), arrow_type)
+        # Workers outlive their task, and Arrow would keep its peak memory for as long as they do.
+        pa.default_memory_pool().release_unused()
 
     return over_slices(F.make_valid_utf8(or_empty(text)), *others)
 
@@ -66,7 +67,7 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
+def _slices(texts: pa.Array) -> Iterator[slice]:
     sizes = pc.binary_length(texts).to_numpy()
-    _, firsts = np.unique((sizes.cumsum() - sizes) // slice_bytes, return_index=True)
+    _, firsts = np.unique((sizes.cumsum() - sizes) // SLICE_BYTES, return_index=True)
     return (slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)]))

@@ -21,7 +21,6 @@ from quotemill.operators.ranking import with_place
 from quotemill.sources.scratch import materialize
 
 _ID_BYTES = 4
-_SLICE_BYTES = 2**23
 
 
 class Slots(NamedTuple):
@@ -52,7 +51,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         ids, offsets = encoder().encode(texts)
         return _pieces(np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
 
-    pieces = map_texts(cut, "array<struct<start: long, ids: binary>>", F.col("text"), slice_bytes=_SLICE_BYTES)
+    pieces = map_texts(cut, "array<struct<start: long, ids: binary>>", F.col("text"))
     length = (F.octet_length("cut.ids") / _ID_BYTES).cast("long")
     exploded = docs.select("doc_id", F.posexplode_outer(pieces).alias("piece", "cut"))
     return exploded.select("doc_id", "piece", "cut.start", length.alias("length"), "cut.ids")

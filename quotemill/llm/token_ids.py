@@ -1,6 +1,7 @@
 """Encoding texts with a byte-level BPE tokenizer, each distinct word only once per worker."""
 
 import json
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from quotemill.llm.batches import cut_bytes, flat_bytes
 from quotemill.llm.tokenizer_files import special_tokens, token_bytes
 
-MAX_REMEMBERED_WORDS = 2**20
+MAX_REMEMBERED_WORDS = 2**18
 
 # How every byte-level tokenizer splits a text before merging.
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -46,10 +47,7 @@ class WordEncoder:
     """
 
     def __init__(self, spec: str):
-        self._tokenizer = Tokenizer.from_str(spec)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        parsed = json.loads(spec)
+        self._spec, parsed = spec, json.loads(spec)
         ranks = {token_bytes(token): number for token, number in parsed["model"]["vocab"].items()}
         self._quick = tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._specials = special_tokens(parsed).pattern
@@ -67,13 +65,20 @@ class WordEncoder:
         self._words, self._ids = coded.dictionary[:MAX_REMEMBERED_WORDS], ids_of[:MAX_REMEMBERED_WORDS]
         return ids.view("<u4"), word_offsets[np.searchsorted(cuts, offsets)] // 4
 
+    @cached_property
+    def _general(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._spec)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         words = words.cast(pa.large_string())
         is_long = pc.greater(pc.binary_length(words), _LONG_WORD_BYTES)
         unusual = pc.or_(is_long, pc.match_substring_regex(words, self._specials))
-        quick, general = self._quick.encode_ordinary, self._tokenizer.encode
+        quick = self._quick.encode_ordinary
         ids = [
-            general(word, add_special_tokens=False).ids if is_unusual else quick(word)
+            self._general.encode(word, add_special_tokens=False).ids if is_unusual else quick(word)
             for word, is_unusual in zip(np.asarray(words), np.asarray(unusual).tolist())
         ]
         flat = np.fromiter(chain.from_iterable(ids), "<u4")
