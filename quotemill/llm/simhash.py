@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from quotemill.bloom import might_match
 from quotemill.llm.batches import map_texts
 from quotemill.operators.graph import with_component
 from quotemill.operators.ranking import top_per_group
@@ -66,15 +67,20 @@ def drop_near_duplicates(
     """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
 
     The lowest id stays, with null ids last and a hash of the text deciding between equal ids. Of rows
-    that repeat both id and text, one stays.
+    that repeat both id and text, one stays. Only the texts that may have to go are shuffled.
     """
-    identity = F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    ).alias("identity")
-    hashed = materialize(docs.select(identity, simhash(F.col("text"), shingle_words).alias("fingerprint")))
-    keepers = _grouped(hashed, F.col("identity"), max_distance).groupBy("group").agg(F.min("first").alias("identity"))
-    unrepeated = top_per_group(docs.select(identity, F.struct("*").alias("document")), ["identity"], ["identity"], 1)
-    return unrepeated.join(keepers, "identity", "semi").select("document.*")
+    identity = {"unnamed": F.isnull("doc_id"), "number": F.coalesce("doc_id", F.lit(0)), "hash": F.xxhash64("text")}
+    key = list(identity)
+    rows = docs.select(F.struct("*").alias("document"), *(value.alias(name) for name, value in identity.items()))
+    hashed = materialize(rows.select(*key, simhash(F.col("document.text"), shingle_words).alias("fingerprint")))
+    groups = _grouped(hashed, F.struct(*key), max_distance).groupBy("group")
+    keepers = materialize(groups.agg(F.min("first").alias("first")).select("first.*"))
+
+    balance = hashed.select(*key, F.lit(1).alias("surplus")).union(keepers.withColumn("surplus", F.lit(-1)))
+    surplus = balance.groupBy(key).agg(F.sum("surplus").alias("surplus")).where(F.col("surplus") > 0)
+    may_go = might_match(materialize(surplus.select(key)))
+    survivors = top_per_group(rows.where(may_go), key, key, 1).join(keepers, key, "semi")
+    return rows.where(~may_go).select("document.*").union(survivors.select("document.*"))
 
 
 def covering_masks(bits: int, radius: int) -> list[int]:
