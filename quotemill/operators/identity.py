@@ -104,8 +104,9 @@ def _retirements(changes: DataFrame) -> DataFrame:
 def _typo_edges(links: DataFrame) -> DataFrame:
     """Edges between names of one symbol and series whose stems become equal when each loses at most one letter.
 
-    That covers a letter added, dropped, changed or swapped, and finds them by equality instead of
-    by comparing pairs. Stems can be thousands of letters long, so only digests of the variants are shuffled.
+    That covers a letter added, dropped, changed or swapped, as long as most of each stem is shared, and
+    finds them by equality instead of by comparing pairs. Stems can be thousands of letters long, so only
+    digests of the variants are shuffled.
     """
     name = F.col("name")
     block = F.md5(F.concat(F.md5(share_class_root(F.col("ticker"))), series_marks(name)))
@@ -114,5 +115,6 @@ def _typo_edges(links: DataFrame) -> DataFrame:
     positions = F.explode(F.sequence(F.lit(1), F.length("stem") + 1))
     shortened = F.overlay("stem", F.lit(""), "position", 1)
     variants = counted.where(F.col("n_stems") > 1).withColumn("position", positions)
-    digests = variants.select("key_id", F.md5(F.concat("block", shortened)).alias("variant"))
+    similar = variants.where((shortened == F.col("stem")) | (2 * F.length(shortened) > F.length("stem")))
+    digests = similar.select("key_id", F.md5(F.concat("block", shortened)).alias("variant"))
     return edges_within(digests, "variant", "key_id")
