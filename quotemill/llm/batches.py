@@ -15,10 +15,15 @@ SLICE_BYTES = 2**21
 
 
 def map_texts(kernel: Callable, returns: str, text: Column, *others: Column) -> Column:
-    """The column of type ``returns`` that ``kernel`` computes from Arrow arrays of ``text`` and ``others``.
+    """:func:`map_slices` for a kernel on texts, which gets null ones as empty and invalid UTF-8 as U+FFFD."""
+    return map_slices(kernel, returns, F.make_valid_utf8(or_empty(text)), *others)
 
-    The kernel gets null texts as empty ones and invalid UTF-8 as U+FFFD. It sees at most
-    ``SLICE_BYTES`` of text plus one document at once, which bounds its working memory.
+
+def map_slices(kernel: Callable, returns: str, payload: Column, *others: Column) -> Column:
+    """The column of type ``returns`` that ``kernel`` computes from Arrow arrays of ``payload`` and ``others``.
+
+    The kernel sees at most ``SLICE_BYTES`` of the never null ``payload`` plus one row at once, which
+    bounds its working memory.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
@@ -32,7 +37,7 @@ def map_texts(kernel: Callable, returns: str, text: Column, *others: Column) ->
         # Workers outlive their task, and Arrow would keep its peak memory for as long as they do.
         pa.default_memory_pool().release_unused()
 
-    return over_slices(F.make_valid_utf8(or_empty(text)), *others)
+    return over_slices(payload, *others)
 
 
 def or_empty(text: Column) -> Column:

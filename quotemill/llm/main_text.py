@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
-from quotemill.llm.batches import map_texts, or_empty
+from quotemill.llm.batches import map_slices, map_texts, or_empty
 from quotemill.llm.html_blocks import PROSE_TAGS, Block, Page
 from quotemill.llm.suffix_array import repeated_substrings
 from quotemill.skew import join_lookup
@@ -33,11 +33,16 @@ MIN_REPEAT_CHARS = 20
 _SITEWIDE_SHARE = 0.8
 # Fewer pages than this are too few to overrule an article element, or to leave a page without any text.
 _CONVINCING_PAGES = 5
+# An article element with less than this share of text of its own is a near copy, not a template.
+_MIN_OWN_SHARE = 0.25
 _MAX_LINK_SHARE = 0.5
 _HEADLINE_WEIGHT = 4
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _STREAM = "struct<tokens: binary, suffixes: array<struct<offset: int, shortest: int, longest: int>>>"
 
+# Blocks, each with the number of pages that share it.
+Counted = list[tuple[Block, int]]
+
 
 def extract_main_text(pages: DataFrame, min_repeat_chars: int = MIN_REPEAT_CHARS) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every row; other columns are left out.
@@ -56,17 +61,11 @@ def extract_main_text(pages: DataFrame, min_repeat_chars: int = MIN_REPEAT_CHARS
     repeats = repeated_substrings(streams).groupBy("page")
     repeats = materialize(repeats.agg(F.collect_list(F.struct("offset", "length", "n_pages")).alias("repeats")))
 
-    @F.arrow_udf("string")
-    def main_texts(packed: pa.Array, found: pa.Array) -> pa.Array:
-        unpack = zstandard.ZstdDecompressor().decompress
-        parsed = (Page(unpack(each.as_py()).decode()) for each in packed)
-        texts = [_main_text(each, its.as_py() or [], min_repeat_chars) for each, its in zip(parsed, found)]
-        return pa.array(texts, pa.string())
-
     # The pages are most of what the join moves, and the shuffle's own codec would leave them far larger.
     packed = pages.select("page_id", "url", page, map_texts(_compressed, "binary", html).alias("packed"))
     joined = join_lookup(packed, repeats, ["page"], "left")
-    return joined.select("page_id", "url", main_texts("packed", "repeats").alias("text"))
+    text = map_slices(partial(_main_texts, min_chars=min_repeat_chars), "string", F.col("packed"), F.col("repeats"))
+    return joined.select("page_id", "url", text.alias("text"))
 
 
 def _compressed(htmls: pa.Array) -> list[bytes]:
@@ -109,16 +108,23 @@ def _long_runs(blocks: list[Block], min_chars: int) -> Iterator[tuple[int, range
             yield offset, range(end - offset, last_end - offset + 1)
 
 
+def _main_texts(packed: pa.Array, repeats: pa.Array, min_chars: int) -> list[str]:
+    htmls = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
+    return [_main_text(Page(html.decode()), found or [], min_chars) for html, found in zip(htmls, repeats.to_pylist())]
+
+
 def _main_text(page: Page, repeats: list[dict], min_chars: int) -> str:
     """The unique blocks of the article's region, and the repeated ones that belong to its body."""
     spread, n_host_pages = _spread(page, repeats, min_chars)
     depth = _wrapper_depth(page)
     content = [(block, n) for block, n in zip(page.blocks, spread) if page.places[block.place].furniture_depth <= depth]
-    declared = _declared_region(page, content)
-    rarest = min((n for _, n in declared or content), default=1)
-    sitewide = max(_SITEWIDE_SHARE * n_host_pages, (max if declared else min)(_CONVINCING_PAGES, rarest + 1))
-    own = [(block, n) for block, n in declared or content if n < sitewide]
-    region = own if declared else _inferred_region(page, own)
+    if region := _declared_region(page, content):
+        own = [(block, n) for block, n in region if n < max(_SITEWIDE_SHARE * n_host_pages, _CONVINCING_PAGES)]
+        region = own if _n_chars(own) >= _MIN_OWN_SHARE * _n_chars(region) else region
+    else:
+        own = [(block, n) for block, n in content if n == 1 or n < _SITEWIDE_SHARE * n_host_pages]
+        region = _inferred_region(page, own if own or n_host_pages >= _CONVINCING_PAGES else content)
+    rarest = min((n for _, n in region), default=1)
     body = _heaviest((block.place, len(block.text) / n) for block, n in region)
     return " ".join(
         block.text
@@ -147,7 +153,7 @@ def _wrapper_depth(page: Page) -> int:
     return min((place.furniture_depth for place in places if place.tag == "h1" and place.declared), default=0)
 
 
-def _declared_region(page: Page, content: list[tuple[Block, int]]) -> list[tuple[Block, int]]:
+def _declared_region(page: Page, content: Counted) -> Counted:
     """The blocks of the article, or else main, element with the most text of its own; none without one."""
     owned = [(page.places[block.place].declared, block, n) for block, n in content]
     owned = [each for each in owned if each[0] is not None]
@@ -156,7 +162,7 @@ def _declared_region(page: Page, content: list[tuple[Block, int]]) -> list[tuple
     return [(block, n) for owner, block, n in owned if owner == chosen]
 
 
-def _inferred_region(page: Page, content: list[tuple[Block, int]]) -> list[tuple[Block, int]]:
+def _inferred_region(page: Page, content: Counted) -> Counted:
     """The headline and the blocks of the container with the most text of its own, without lists of links.
 
     Text counts per element, so that many comments do not add up, and more where it stands with the headline.
@@ -176,6 +182,10 @@ def _inferred_region(page: Page, content: list[tuple[Block, int]]) -> list[tuple
     return [(block, n) for block, n in prose if block.place in inside or places[block.place].tag == "h1"]
 
 
+def _n_chars(blocks: Counted) -> int:
+    return sum(len(block.text) for block, _ in blocks)
+
+
 def _heaviest(weighted: Iterator[tuple[int, float]]) -> int | None:
     """The place with the greatest total weight; the first of equals."""
     totals = Counter()

@@ -80,6 +80,11 @@ def test_quotations_and_copies_of_an_article_are_not_boilerplate(spark):
     assert extracted(spark, plain + tagged) == [" ".join(article) for article in articles] * 2
 
 
+def test_a_host_of_nothing_but_near_copies_keeps_their_article(spark):
+    pages = [("mirror.example", f"<article><p>{prose(1)}<p>Seen {n} times.</article>") for n in range(8)]
+    assert extracted(spark, pages) == [f"{prose(1)} Seen {n} times." for n in range(8)]
+
+
 def test_furniture_goes_by_its_markup_and_widgets_in_an_article_by_their_repetition(spark):
     def page(n):
         return f"""<html><body class="has-sidebar"><header><h1>Site {n}</h1></header><nav>Menu {n}</nav>
