@@ -36,6 +36,7 @@ SEED_WORDS = {
 _MIN_TERM_BYTES, _MAX_TERM_BYTES = 3, 16
 _TERM_BITS = 40
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 _IS_WORD_BYTE = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 # A term counts up to this many times in a text, its repeats for less, so that once can be enough.
 _MAX_COUNTED = 3
@@ -183,7 +184,8 @@ def _known_terms(texts: pa.Array, terms: np.ndarray) -> pa.ListArray:
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each term and the number of its text. A whole word differs from the same beginning."""
     gap, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    data, offsets = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts), nothing, gap))
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " ")
+    data, offsets = flat_bytes(pc.binary_join_element_wise(plain, nothing, gap))
     in_word = _IS_WORD_BYTE[data]
     positions = np.flatnonzero(in_word & ~np.roll(in_word, 1))
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(positions, offsets)))

@@ -94,7 +94,7 @@ class TestToxicity:
     def test_unseen_inflections_are_caught_even_at_the_end_of_a_long_text(self, spark):
         training = documents(spark, [self.abusive(n, ["a", "en", "ix", "os", "um"]) for n in range(300)])
         chain = toxicity.fit_flags(training, tuples(spark, LABELS, [(n, 1, int(n % 5 < 2)) for n in range(300)]))
-        texts = [self.abusive(n, ["ful", "ster", "y"]) for n in range(1000, 1100)] + [f"{prose(7, 3000)} Grawlness"]
+        texts = [self.abusive(n, ["ful", "ster", "y"]) for n in range(1000, 1100)] + [f"{prose(7, 3000)} «Grawlness»"]
         predicted = toxicity.predict_categories(documents(spark, texts), chain)
         flags = [F.col(f"p_{name}") > 0.5 for name in ("insult", "threat", "other_abuse", "toxic")]
         expected = [(n, n % 5 == 1, False, n % 5 == 0, n % 5 < 2) for n in range(101)]
