@@ -9,7 +9,7 @@ A text too short to have a hash below the threshold keeps its lowest one instead
 do not all look alike. That hash counts for resemblance but never for containment.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +38,7 @@ class ScaledSketch:
         one shingle. A null, empty or blank text has the empty sketch.
         """
         words = F.array_remove(F.split(F.lower(or_empty(text)), r"\s+"), "")
-        return self._retained(_once(words, self._shingle_hashes))
+        return self._retained(_once(F.transform(words, lambda word: F.xxhash64(word)), self._shingle_hashes))
 
     def merge(self, *sketches: Column) -> Column:
         """The sketch of all the shingles behind ``sketches`` together."""
@@ -62,10 +62,11 @@ class ScaledSketch:
         return F.concat(F.lit("["), F.lower(F.array_join(digits, ",")), F.lit("]"))
 
     def _shingle_hashes(self, words: Column) -> Column:
-        starts = F.slice(words, 1, F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1)))
-        return F.transform(
-            starts, lambda _, at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at + 1, self.shingle_words)), 1)
-        )
+        def shingle_at(first: Column, place: Column) -> Column:
+            others = (F.get(words, place + step) for step in range(1, self.shingle_words))
+            return F.shiftrightunsigned(F.xxhash64(first, *others), 1)
+
+        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))), shingle_at)
 
     def _is_sampled(self, value: Column) -> Column:
         return value <= int(self.fraction * _HASH_RANGE) - 1
@@ -85,6 +86,27 @@ def fingerprint_documents(docs: DataFrame, sketcher: ScaledSketch = ScaledSketch
     return sketched.withColumn("fingerprint", sketcher.as_text(F.col("sketch")))
 
 
+def compare_texts(rows: DataFrame, others: Sequence[str], sketcher: ScaledSketch = ScaledSketch()) -> DataFrame:
+    """Hold each row's ``text`` against its text columns ``others``, such as a revision or a suspected source.
+
+    Returns the input as the struct ``row``, the text's ``fingerprint``, and for each other column a
+    struct of the same name: its ``fingerprint``, its ``resemblance`` to the text, and the text's
+    ``containment`` in it. Odd rows are treated as by :func:`fingerprint_documents`.
+    """
+    sketches = F.array(*(sketcher.of(F.col(name)) for name in ("text", *others)))
+    own, *theirs = (F.col("sketches")[place] for place in range(len(others) + 1))
+    compared = (
+        F.struct(
+            sketcher.as_text(other).alias("fingerprint"),
+            sketcher.resemblance(own, other).alias("resemblance"),
+            sketcher.containment(own, other).alias("containment"),
+        ).alias(name)
+        for name, other in zip(others, theirs)
+    )
+    sketched = rows.select(F.struct("*").alias("row"), sketches.alias("sketches"))
+    return sketched.select("row", sketcher.as_text(own).alias("fingerprint"), *compared)
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once even where ``use`` reads it for each element of an array."""
     return F.transform(F.array(value), use)[0]

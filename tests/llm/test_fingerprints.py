@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.llm.fingerprints import ScaledSketch, fingerprint_documents
+from quotemill.llm.fingerprints import ScaledSketch, compare_texts, fingerprint_documents
 from tests.compare import plan_of, rows_of
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
 from tests.markets import tuples
@@ -17,16 +17,15 @@ def shingles(text):
 
 
 def compared(spark, pairs, sketcher, measure):
-    texts = tuples(spark, "one string, other string", pairs)
-    sketches = texts.select(*(sketcher.of(F.col(name)).alias(name) for name in texts.columns))
-    return [value for (value,) in rows_of(sketches.select(measure(F.col("one"), F.col("other"))))]
+    results = compare_texts(tuples(spark, "text string, other string", pairs), ["other"], sketcher)
+    return [value for (value,) in rows_of(results.select(F.col("other")[measure]))]
 
 
 def test_a_full_sketch_gives_the_exact_similarities(spark):
     pairs = [(prose(1, 40), f"{prose(2)} {prose(1, 25).upper()}"), ("a b c d e " * 9, "a\tb\nc  d e"), ("a b", "a b c")]
     sets = [(shingles(one), shingles(other)) for one, other in pairs]
-    assert compared(spark, pairs, EVERYTHING, EVERYTHING.containment) == [len(a & b) / len(a) for a, b in sets]
-    assert compared(spark, pairs, EVERYTHING, EVERYTHING.resemblance) == [len(a & b) / len(a | b) for a, b in sets]
+    assert compared(spark, pairs, EVERYTHING, "containment") == [len(a & b) / len(a) for a, b in sets]
+    assert compared(spark, pairs, EVERYTHING, "resemblance") == [len(a & b) / len(a | b) for a, b in sets]
 
 
 def test_a_sketch_is_every_hash_below_the_threshold(spark):
@@ -40,7 +39,7 @@ def test_a_passage_is_found_in_a_text_a_hundred_times_as_long(spark):
     passage = prose(4, 600)
     book = f"{prose(5, 30_000)} {passage} {prose(6, 30_000)}"
     pairs = [(passage, book), (f"{passage} {prose(7, 600)}", book), (book, passage), (prose(8, 600), book), ("", book)]
-    estimates = compared(spark, pairs, SKETCHER, SKETCHER.containment)
+    estimates = compared(spark, pairs, SKETCHER, "containment")
     assert estimates == [1.0, pytest.approx(0.5, abs=0.12), pytest.approx(0.01, abs=0.004), 0.0, None]
 
 
@@ -53,7 +52,7 @@ def test_the_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
 
 def test_short_texts_resemble_only_themselves(spark):
     pairs = [("one", "ONE"), ("one", "two"), (None, " "), ("one", "")]
-    assert compared(spark, pairs, SKETCHER, SKETCHER.resemblance) == [1.0, 0.0, 1.0, 0.0]
+    assert compared(spark, pairs, SKETCHER, "resemblance") == [1.0, 0.0, 1.0, 0.0]
 
 
 def test_odd_rows_and_an_empty_table(spark):
