@@ -14,14 +14,17 @@ _FIELD_OVERHEAD_BYTES = 16
 Combiner = Callable[[Column], Column]
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", n_bytes: int | None = None
+) -> DataFrame:
     """Join unaggregated ``rows`` to a ``lookup`` that has few rows per key but grows with the data.
 
     The lookup is measured first. Within the session's ``spark.sql.autoBroadcastJoinThreshold`` it
     is broadcast and ``rows`` are not shuffled at all; beyond that, :func:`join_salted` takes over.
-    Measuring reads the lookup a second time, so checkpoint it if it is costly.
+    Measuring reads the lookup a second time, so checkpoint it if it is costly, or pass its
+    :func:`total_bytes` as ``n_bytes``.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, n_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
     return join_salted(rows, lookup, on, how)
 
@@ -35,10 +38,16 @@ def join_sparse(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     return joined.unionByName(rows.where(~concerned), allowMissingColumns=True)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, n_bytes: int | None = None) -> bool:
     """Whether ``rows``, when measured, are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = broadcast_limit(rows.sparkSession)
-    return limit > 0 and _size_in_bytes(rows) <= limit
+    return limit > 0 and (rows.agg(total_bytes(rows.columns)).first()[0] if n_bytes is None else n_bytes) <= limit
+
+
+def total_bytes(columns: Sequence[str]) -> Column:
+    """Aggregate: a generous measure of the memory that ``columns`` take."""
+    widths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in columns]
+    return F.coalesce(F.sum(sum(widths) + _FIELD_OVERHEAD_BYTES * len(widths)), F.lit(0))
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -76,8 +85,3 @@ def with_group_totals(
     group = Window.partitionBy(*by)
     per_slice = subtotals.withColumns({name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()})
     return sliced.join(per_slice, [*by, "_slice"]).select(*rows.columns, *totals)
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    widths = [F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) for name in rows.columns]
-    return rows.agg(F.sum(sum(widths) + _FIELD_OVERHEAD_BYTES * len(widths))).first()[0] or 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.bloom import might_match
-from quotemill.skew import join_lookup
+from quotemill.skew import join_lookup, total_bytes
 from quotemill.sources.versions import Version, VersionedFolder
 
 MAX_PENDING_CHANGES = 16
@@ -101,9 +101,10 @@ class UpdatedTable(ABC):
         if only is None:
             return self._merged(self._versions.current().folders)
         stored = self._folders()
-        wanted = [stored[part] for part in only.agg(F.collect_set(self._part)).first()[0]]
+        parts, n_bytes = only.agg(F.collect_set(self._part), total_bytes(only.columns)).first()
+        wanted = [stored[part] for part in parts]
         rows = self._scan([folder for folders in wanted for folder in folders])
-        rows = join_lookup(rows, only, only.columns, "left_semi").select(*rows.columns)
+        rows = join_lookup(rows, only, only.columns, "left_semi", n_bytes).select(*rows.columns)
         return self._resolve(rows) if any(len(folders) > 1 for folders in wanted) else rows
 
     def _merged(self, folders: Sequence[str]) -> DataFrame:

@@ -72,10 +72,11 @@ class LiveSectorTrends(LiveTable):
 class LiveTrendGroups(LiveTable):
     """The same-trend groups of a stored history and a fixed directory, revised by a stream of feed messages.
 
-    A trend depends only on each ticker-year's first and last quote, so those endpoints are stored. A
-    batch that reaches no endpoint is merely recorded, and one that corrects or extends some needs only
-    the old ones. The history is read again only when an endpoint is lost, to find the quote that takes
-    its place. The companies are stored by signature, and only groups that one leaves or joins are redone.
+    A trend depends only on each ticker-year's first and last quote, so those endpoints are stored for
+    the listed tickers. A batch that reaches no endpoint is merely recorded, and one that corrects or
+    extends some needs only the old ones. The history is read again only when an endpoint is lost, to
+    find the quote that takes its place. The companies are stored by signature, and only the groups that
+    one leaves or joins are redone.
     """
 
     def __init__(
@@ -96,20 +97,21 @@ class LiveTrendGroups(LiveTable):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         if not self._endpoints.exists():
-            endpoints = checkpoint(_endpoints(ticker_year_summary(self._prices)))
+            endpoints = checkpoint(_endpoints(ticker_year_summary(self._prices)).join(self._names, "ticker", "semi"))
             self._members.replace(self._signatures(endpoints, self._names))
             self._result.replace(shared_trends(group_by_trend(self._members.read())))
             self._endpoints.replace(endpoints)
         return in_years(stream, self._years).writeStream.foreachBatch(self._apply)
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
-        reached = checkpoint(self._reached(self._winners.merge(batch)))
+        updates = self._winners.merge(batch)
+        listings = checkpoint(self._listings_of_owners(updates))
+        before = checkpoint(self._endpoints.read(only=listings.select("ticker")))
+        reached = checkpoint(_reached(updates.join(listings, "ticker", "left_semi"), before))
         n_reached, any_lost = reached.agg(F.count("*"), F.bool_or("lost")).first()
         if not n_reached:
             return
         touched = reached.drop("lost")
-        listings = self._listings_of_owners(touched)
-        before = checkpoint(self._endpoints.read(only=listings.select("ticker").union(touched.select("ticker"))))
         winners = self._winners.read(only=touched.select("ticker"))
         quotes = self._prices if any_lost else _as_quotes(before)
         revised = checkpoint(_endpoints(updated_ticker_years(quotes, winners, touched)))
@@ -122,27 +124,14 @@ class LiveTrendGroups(LiveTable):
     def _names(self) -> DataFrame:
         return checkpoint(stock_attribute(self._stocks, "name"))
 
-    def _listings_of_owners(self, touched: DataFrame) -> DataFrame:
-        """All listings of the companies that own one of the ``touched`` tickers."""
-        owners = checkpoint(self._names.join(touched, "ticker", "left_semi").select("name").distinct())
-        return checkpoint(join_lookup(self._names, owners, ["name"], "left_semi"))
+    def _listings_of_owners(self, updates: DataFrame) -> DataFrame:
+        """All listings of the companies that own a ticker of ``updates``."""
+        owners = self._names.join(updates, "ticker", "left_semi").select("name")
+        return join_lookup(self._names, checkpoint(owners.distinct()), ["name"], "left_semi")
 
     def _signatures(self, endpoints: DataFrame, listings: DataFrame) -> DataFrame:
         return signatures_from_summary(endpoints, listings, self._years).select("signature", "name")
 
-    def _reached(self, updates: DataFrame) -> DataFrame:
-        """The ticker-years with an update on or beyond an endpoint, and whether one is ``lost``."""
-        date, first, last = F.col("date"), F.col("first_date"), F.col("last_date")
-        inside = (first < date) & (date < last)
-        lost = date.isin(first, last) & (is_withdrawal() | ~is_usable())
-        return (
-            updates.withColumn("year", trade_year(date))
-            .join(self._endpoints.read(only=updates.select("ticker").distinct()), ["ticker", "year"], "left")
-            .where(~inside.eqNullSafe(True))
-            .groupBy("ticker", "year")
-            .agg(F.bool_or(lost).alias("lost"))
-        )
-
     def _regroup(self, before: DataFrame, after: DataFrame) -> None:
         """Move the companies whose signature has changed, and redo the groups on both ends of each move."""
         steps = before.withColumn("step", F.lit(-1)).unionByName(after.withColumn("step", F.lit(1)))
@@ -153,6 +142,20 @@ class LiveTrendGroups(LiveTable):
             self._result.upsert(shared_trends(group_by_trend(self._members.read(only=changed))), touched=changed)
 
 
+def _reached(updates: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """The ticker-years with an update on or beyond an endpoint, and whether one is ``lost``."""
+    date, first, last = F.col("date"), F.col("first_date"), F.col("last_date")
+    inside = (first < date) & (date < last)
+    lost = date.isin(first, last) & (is_withdrawal() | ~is_usable())
+    return (
+        updates.withColumn("year", trade_year(date))
+        .join(endpoints, ["ticker", "year"], "left")
+        .where(~inside.eqNullSafe(True))
+        .groupBy("ticker", "year")
+        .agg(F.bool_or(lost).alias("lost"))
+    )
+
+
 def _endpoints(summary: DataFrame) -> DataFrame:
     return summary.select("ticker", "year", *ENDPOINT_COLUMNS)
 
