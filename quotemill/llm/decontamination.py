@@ -3,9 +3,10 @@
 Texts are normalised to words, the runs of digits, letters and non-ASCII characters, with A-Z
 lower-cased. A *window* is a run of consecutive words of a benchmark item, or all of a shorter item.
 
-The automaton holds every item cut into stretches of half a window, so it has one state per byte of
-the benchmark instead of a dozen. Every window contains such a stretch. One scan of a document finds
-them all, and the windows around each are then confirmed word for word.
+The automaton reads whole words. It holds the short items as they are and the others cut into stretches
+of half a window, so it has one state per word of the benchmark instead of a dozen. Every window contains
+such a stretch. One scan of a document finds them all, and the windows around each are then confirmed
+word for word.
 """
 
 import math
@@ -13,22 +14,31 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import islice
+from typing import NamedTuple
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.batches import map_texts, per_worker
+from quotemill.llm.aho_corasick import Automaton
+from quotemill.llm.batches import cut_bytes, flat_bytes, map_texts, or_empty, per_worker
 from quotemill.skew import join_lookup
 from quotemill.sources.scratch import materialize
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
-AUTOMATON_BYTES = 2**21
+AUTOMATON_BYTES = 2**25
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-_NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
+_NORMAL_BYTES = np.frombuffer(bytes(n if _WORD.match(chr(n)) else ord(" ") for n in range(256)).lower(), np.uint8)
+# Words are numbered from ``_FIRST_WORD``. A word that the benchmark lacks is foreign, as is a document's end.
+_PADDING, _ITEM_END, _FOREIGN, _FIRST_WORD = range(4)
+# A short item is padded to a window, which counts as this much text for each word of it.
+_MIN_WORD_BYTES = 4
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FINDINGS = f"struct<n_words: long, n_hit: long, items: array<string>, spans: {_SPANS}>"
 
@@ -43,8 +53,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> Data
     - ``fields``: the benchmark's text columns, such as question and answer. No window crosses two.
     - ``window_words``: the length of a window.
     - ``min_hit_percent``: the share of hit words from which a document with hits is contaminated.
-    - ``automaton_bytes``: the benchmark text per automaton, which takes a worker about a hundred times
-      as much memory. A larger benchmark is matched in several scans, with the same result.
+    - ``automaton_bytes``: the benchmark text per automaton. A worker needs about five times as much
+      memory, and twenty while it builds. A larger benchmark takes several scans, with the same result.
 
     Null and empty texts have no words and match nothing. An item with a null id hits words but is not
     listed. Repeated rows and null ids of ``docs`` each keep their row, and other columns are left out.
@@ -68,8 +78,10 @@ def _scan(
     automaton_bytes: int = AUTOMATON_BYTES,
 ) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text"))
-    items = items.where(F.col("text").isNotNull()).distinct()
-    n_parts = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / automaton_bytes)
+    items = items.where(F.col("text").isNotNull()).withColumn("text", F.make_valid_utf8("text")).distinct()
+    text_bytes = F.greatest(F.octet_length("text"), F.lit(_MIN_WORD_BYTES * window_words))
+    n_bytes = items.agg(F.sum(text_bytes + F.octet_length(or_empty(F.col("item_id"))))).first()[0]
+    n_parts = math.ceil((n_bytes or 1) / automaton_bytes)
     last, *others = (items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_parts)) == n) for n in range(n_parts))
 
     digest = F.sha2("document.text", 256).alias("digest")
@@ -86,71 +98,121 @@ def _scan(
 
 def _findings(items: DataFrame, window_words: int) -> Column:
     """What ``document`` shares with ``items``, whose size was checked, merged with the ``earlier`` findings."""
-    pairs = [tuple(item) for item in items.collect()]
-    matcher = per_worker(items.sparkSession, pairs, partial(_Matcher, window_words=window_words))
+    matcher = per_worker(items.sparkSession, items.toArrow(), partial(_Matcher, window_words=window_words))
 
     def scan(texts: pa.Array, earlier: pa.Array) -> list[dict]:
-        return list(map(matcher().findings, texts.cast(pa.large_binary()).to_pylist(), earlier.to_pylist()))
+        return list(map(_summary, texts, matcher().search(texts), earlier.to_pylist()))
 
     return map_texts(scan, _FINDINGS, F.col("document.text"), F.col("earlier")).alias("findings")
 
 
+class _Hits(NamedTuple):
+    """A text's number of words, the ranges of those that are windows, and the ids of the items met."""
+
+    n_words: int
+    windows: list[tuple[int, int]]
+    items: set[str]
+
+
 class _Matcher:
-    """The automaton over some benchmark items, and the windows that confirm its matches."""
-
-    def __init__(self, items: list[tuple[str | None, str]], window_words: int):
-        self._items_of = defaultdict(set)
-        placements = defaultdict(set)
-        for item_id, text in items:
-            words = _words(text.encode())
-            width = min(window_words, len(words))
-            stride = min((window_words + 1) // 2, width)
-            for first in range(len(words) - width + 1 if words else 0):
-                self._items_of[b" ".join(words[first : first + width])].add(item_id)
-                stretch_end = math.ceil(first / stride) * stride + stride
-                placements[_spaced(words[stretch_end - stride : stretch_end])].add((stretch_end - first, width))
-        self._automaton = ahocorasick.Automaton()
-        for stretch, windows in placements.items():
-            self._automaton.add_word(stretch, tuple(windows))
-        self._automaton.make_automaton()
-
-    def findings(self, text: bytes, earlier: list[dict] | None) -> dict:
-        words = _words(text)
-        windows, items = [], set()
-        for first, end in set(self._candidates(words)):
-            if met := self._items_of.get(b" ".join(words[first:end])):
-                windows.append((first, end))
-                items |= met
-        for found in earlier or ():
-            windows += [(span["first_word"], span["end_word"]) for span in found["spans"]]
-            items.update(found["items"])
-        runs = _merged(windows)
-        places = [word.span() for word in _WORD.finditer(text.decode())] if runs else []
-        return {
-            "n_words": len(words),
-            "n_hit": sum(end - first for first, end in runs),
-            "items": sorted(items - {None}),
-            "spans": [(first, end, places[first][0], places[end - 1][1]) for first, end in runs],
-        }
-
-    def _candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
-        """The ranges of ``words`` that hold a stretch where one of its windows has it."""
-        spaced, counted_to, n_before = _spaced(words), 0, 0
-        for last, windows in self._automaton.iter(spaced) if self._items_of else ():
-            n_before += spaced.count(" ", counted_to, last)
-            counted_to = last
-            for lead, width in windows:
-                if 0 <= n_before - lead <= len(words) - width:
-                    yield n_before - lead, n_before - lead + width
-
-
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
-
-
-def _spaced(words: list[bytes]) -> str:
-    """One character per byte, with a space on both sides of each word so that only whole words match."""
-    return f" {b' '.join(words).decode('latin-1')} "
+    """The automaton over some benchmark items, and their sorted windows to confirm its matches."""
+
+    def __init__(self, items: pa.Table, window_words: int):
+        self._width, self._stride = window_words, (window_words + 1) // 2
+        self._ids = items["item_id"].combine_chunks()
+        words, n_words = _words(items["text"].combine_chunks())
+        self._vocabulary = words.dictionary
+        codes, self._bounds = _laid_out(words.indices.to_numpy() + _FIRST_WORD, n_words, window_words, _ITEM_END)
+
+        lengths = np.where(n_words < window_words, n_words, self._stride)
+        n_patterns = n_words // np.maximum(lengths, 1)
+        starts = np.repeat(self._bounds[:-1], n_patterns) + _ranges(0, n_patterns) * self._stride
+        self._automaton = Automaton(codes, starts, np.repeat(lengths, n_patterns))
+        self._windows = _as_keys(self._sliding(codes))
+        self._order = np.argsort(self._windows)
+
+    def search(self, texts: pa.Array) -> Iterator[_Hits]:
+        """The hits of each text. A window that a text repeats is traced to its items only once."""
+        words, n_words = _words(texts)
+        code_of = np.full(len(words.dictionary), _FOREIGN)
+        known = pc.index_in(self._vocabulary, words.dictionary)
+        code_of[known.drop_null()] = np.flatnonzero(known.is_valid()) + _FIRST_WORD
+        codes, bounds = _laid_out(code_of[words.indices], n_words, 0, _FOREIGN)
+
+        windows, sources = defaultdict(list), defaultdict(set)
+        for firsts, widths in self._candidates(codes):
+            keys = _as_keys(np.where(np.arange(self._width) < widths[:, None], self._sliding(codes)[firsts], _PADDING))
+            lows, highs = (np.searchsorted(self._windows, keys, side, self._order) for side in ("left", "right"))
+            rows = np.searchsorted(bounds, firsts, "right") - 1
+            confirmed = np.column_stack([rows, firsts - bounds[rows], widths, lows, highs - lows])[lows < highs]
+            for row, first, width, low, n_sources in zip(*confirmed.T.tolist()):
+                windows[row].append((first, first + width))
+                sources[row].add((low, n_sources))
+        return (_Hits(n, windows[row], self._items(sources[row])) for row, n in enumerate(n_words.tolist()))
+
+    def _candidates(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first words and the widths of the automaton's matches, and of the windows around its stretches."""
+        has_stretch = np.zeros(len(codes), bool)
+        for ends, lengths in self._automaton.matches(codes):
+            yield ends - lengths, lengths
+            for lead in range(self._stride, self._width + 1):
+                has_stretch[np.maximum(ends[lengths == self._stride] - lead, 0)] = True
+        yield np.flatnonzero(has_stretch), np.full(has_stretch.sum(), self._width)
+
+    def _items(self, sources: set[tuple[int, int]]) -> set[str]:
+        """The ids behind some runs, each a start and a length, of the sorted windows."""
+        if not sources:
+            return set()
+        places = self._order[_ranges(*np.array(list(sources)).T)]
+        items = np.unique(np.searchsorted(self._bounds, places, "right") - 1)
+        return set(self._ids.take(items).to_pylist()) - {None}
+
+    def _sliding(self, codes: np.ndarray) -> np.ndarray:
+        return sliding_window_view(np.pad(codes, (0, self._width), constant_values=_PADDING), self._width)
+
+
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The normalised words of all ``texts`` end to end, and how many each text has."""
+    data, offsets = flat_bytes(texts)
+    split = pc.ascii_split_whitespace(cut_bytes(_NORMAL_BYTES[data], offsets).view(pa.large_string()))
+    is_word = pc.binary_length(split.flatten()).to_numpy() > 0
+    n_blanks = np.searchsorted(np.flatnonzero(~is_word), split.offsets)
+    return split.flatten().filter(is_word).dictionary_encode(), np.diff(split.offsets - n_blanks)
+
+
+def _laid_out(codes: np.ndarray, n_words: np.ndarray, min_words: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's codes, padded to ``min_words`` and closed by ``end``, and the bounds of the texts there."""
+    bounds = np.append(0, np.cumsum(np.maximum(n_words, min_words) + 1))
+    spaced = np.full(bounds[-1], _PADDING, np.int32)
+    spaced[_ranges(bounds[:-1], n_words)] = codes
+    spaced[bounds[1:] - 1] = end
+    return spaced, bounds
+
+
+def _ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of some ranges, end to end."""
+    return np.repeat(starts + lengths - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+
+
+def _as_keys(windows: np.ndarray) -> np.ndarray:
+    """Each row of codes as one sortable value, without copying it."""
+    return windows.view(f"S{windows.shape[1] * windows.itemsize}")[:, 0]
+
+
+def _summary(text: pa.Scalar, hits: _Hits, earlier: list[dict] | None) -> dict:
+    """The findings of a text, with its runs of hit words mapped back to code points."""
+    n_words, windows, items = hits
+    for found in earlier or ():
+        windows += [(span["first_word"], span["end_word"]) for span in found["spans"]]
+        items.update(found["items"])
+    runs = _merged(windows)
+    places = [word.span() for word in islice(_WORD.finditer(text.as_py()), runs[-1][1])] if runs else []
+    return {
+        "n_words": n_words,
+        "n_hit": sum(end - first for first, end in runs),
+        "items": sorted(items),
+        "spans": [(first, end, places[first][0], places[end - 1][1]) for first, end in runs],
+    }
 
 
 def _merged(ranges: list[tuple[int, int]]) -> list[list[int]]:

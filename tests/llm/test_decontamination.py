@@ -3,10 +3,14 @@
 import random
 import re
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from quotemill.llm.aho_corasick import Automaton
 from quotemill.llm.decontamination import drop_contaminated, find_contamination
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose
 from tests.markets import tuples
 
@@ -30,6 +34,17 @@ def brute_force(rows, items, window=13):
         yield doc_id, len(words), len(hit), sorted(map(str, met - {None})), bool(hit) and 20 * len(hit) >= len(words)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(1, 3), min_size=1, max_size=7), max_size=12), st.integers(0, 400))
+def test_the_automaton_reports_every_occurrence_once(patterns, n_symbols):
+    text = random.Random(n_symbols).choices([1, 2, 3, 4], [6, 3, 2, 1], k=n_symbols)
+    lengths = np.array([len(pattern) for pattern in patterns], np.int64)
+    automaton = Automaton(np.array(sum(patterns, []), np.int32), lengths.cumsum() - lengths, lengths)
+    found = [match for portion in automaton.matches(np.array(text, np.int32)) for match in zip(*portion)]
+    pieces = ((end, length) for end in range(n_symbols + 1) for length in range(1, min(end, 7) + 1))
+    assert sorted(found) == [(end, length) for end, length in pieces if text[end - length : end] in patterns]
+
+
 @pytest.mark.parametrize(("window", "automaton_bytes"), [(13, 10**6), (13, 400), (6, 10**6), (1, 10**6)])
 def test_overlapping_windows_of_a_tiny_vocabulary(spark, window, automaton_bytes):
     chance = random.Random(window)
@@ -57,6 +72,23 @@ def test_a_document_goes_from_one_hit_word_in_twenty(spark):
     assert_rows(kept, list(enumerate(texts))[1:])
 
 
+def test_no_window_joins_two_documents_or_two_items_and_no_tail_passes_for_a_short_item(spark):
+    words = [f"w{n}" for n in range(40)]
+    items = [(n, " ".join(words[first:end])) for n, (first, end) in enumerate([(0, 20), (20, 40), (37, 40), (38, 40)])]
+    texts = [" ".join(words[first:end]) for first, end in [(0, 10), (10, 20), (8, 32), (37, 38), (38, 40), (28, 40)]]
+    found = find_contamination(documents(spark, texts).coalesce(1), tuples(spark, ITEMS, items))
+    assert_rows(found.drop("spans"), brute_force(enumerate(texts), items))
+    assert_rows(found.where("n_hit > 0").select("doc_id", "items"), [(4, ["3"]), (5, ["2", "3"])])
+
+
+def test_a_benchmark_of_several_megabytes_takes_one_scan_and_no_shuffle(spark):
+    items = [(n, prose(n, 500)) for n in range(2000)]
+    found = find_contamination(documents(spark, [items[0][1], prose(9999), items[-1][1]]), tuples(spark, ITEMS, items))
+    plan = plan_of(found)
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert_rows(found.select("doc_id", "n_hit", "items"), [(0, 500, ["0"]), (1, 0, []), (2, 500, ["1999"])])
+
+
 def test_odd_rows_and_empty_tables(spark):
     items = [(1, None), (2, "?!"), (None, "one"), (10, prose(2, 40)), (10, prose(2, 40)), (9, prose(2, 14))]
     items.append((3, LONG_TEXT[-300:]))
