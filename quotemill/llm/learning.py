@@ -55,6 +55,10 @@ class Design:
         """The matrix with one more column at its end."""
         return replace(self, dense=np.column_stack([self.dense, values]))
 
+    def using(self, is_used: np.ndarray) -> "Design":
+        """The matrix with zeros in the sparse columns at which ``is_used`` is false."""
+        return replace(self, values=self.values * is_used[self.columns])
+
     def only(self, chosen: np.ndarray) -> "Design":
         """The rows at which ``chosen`` is true."""
         cells = chosen[self.rows]

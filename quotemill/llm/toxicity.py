@@ -2,7 +2,8 @@
 
 In a classifier chain (Read et al., "Classifier Chains for Multi-label Classification", 2011) each
 category's model also sees the probabilities of the categories before it. In training these come from
-models that have not seen the row, so that later links learn to trust them as far as they deserve.
+models that have seen the row neither for their weights nor for their choice of terms, so that later
+links learn to trust them as far as they deserve.
 
 The text features are *terms*: hashes of words and of their beginnings, which carry over to inflections
 and compounds that the labelled documents lack.
@@ -15,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotemill.llm.batches import flat_bytes, map_texts
@@ -107,29 +108,53 @@ def predict_categories(docs: DataFrame, chain: Chain) -> DataFrame:
     return docs.select("doc_id", chances.alias("chances")).select("doc_id", *named)
 
 
-def out_of_fold(design: Design, targets: np.ndarray, folds: np.ndarray) -> np.ndarray:
-    """Each row's probability under a model that was fitted without the rows of its fold."""
+def out_of_fold(design: Design, targets: np.ndarray, folds: np.ndarray, is_used: Sequence[np.ndarray]) -> np.ndarray:
+    """Each row's probability under a model fitted without the rows of its fold, on the terms ``is_used[fold]``."""
     chances = np.empty(len(targets))
     for fold in np.unique(folds):
         unseen = folds == fold
-        chances[unseen] = sigmoid(design.only(unseen).times(_fit_link(design.only(~unseen), targets[~unseen])))
+        weights = _fit_link(design.only(~unseen).using(is_used[fold]), targets[~unseen])
+        chances[unseen] = sigmoid(design.only(unseen).times(weights))
     return chances
 
 
+def fold_of(text: Column) -> Column:
+    """A text's fold, which all its copies share."""
+    return F.pmod(F.xxhash64(text), F.lit(N_FOLDS)).cast("byte")
+
+
+def telling_terms(sample: DataFrame) -> list[np.ndarray]:
+    """The terms that favour the documents with any of the ``marks``: without each fold in turn, then with all."""
+    terms, fold = map_texts(_all_terms, "array<long>", F.col("text")), fold_of(F.col("text"))
+    listed = sample.select(fold.alias("fold"), (F.array_max("marks") > 0).alias("flagged"), terms.alias("terms"))
+    counted = listed.mapInArrow(_count_terms, "term long, fold byte, total long, flagged long").groupBy("term")
+    left_out = range(N_FOLDS + 1)
+    sums = {
+        f"{count}_{n}": F.sum(F.when(F.col("fold") != n, F.col(count)).otherwise(0))
+        for n in left_out
+        for count in ("total", "flagged")
+    }
+    counts = materialize(counted.agg(*(value.alias(name) for name, value in sums.items())))
+    overall = counts.agg(*(F.sum(name).alias(name) for name in sums)).fillna(0).first()
+    return [_most_telling(counts, f"total_{n}", f"flagged_{n}", overall) for n in left_out]
+
+
 def _fit(sample: DataFrame, categories: Sequence[str]) -> Chain:
-    terms = _telling_terms(sample)
+    choices = telling_terms(sample)
+    terms = np.unique(np.concatenate(choices))
+    *used_without_fold, used = (np.isin(terms, chosen) for chosen in choices)
     known = map_texts(partial(_known_terms, terms=terms), "array<int>", F.col("text"))
-    row = F.struct(F.xxhash64("text").alias("text_hash"), "marks", known.alias("terms"))
+    fold = fold_of(F.col("text")).alias("fold")
+    row = F.struct(F.xxhash64("text").alias("text_hash"), "marks", fold, known.alias("terms"))
     per_id = sample.select("doc_id", row.alias("row")).groupBy("doc_id").agg(F.min("row").alias("row"))
     per_text = per_id.groupBy("row.text_hash").agg(F.max("row").alias("row"))
     table = per_text.select("row.*").toArrow().sort_by("text_hash")
 
     design, weights = _design(table["terms"].combine_chunks(), len(terms)), []
-    folds = np.arange(len(table)) % N_FOLDS
     for targets in pc.list_flatten(table["marks"]).to_numpy().reshape(-1, len(categories)).T > 0:
-        weights.append(_fit_link(design, targets))
+        weights.append(_fit_link(design.using(used), targets))
         if len(weights) < len(categories):
-            design = design.with_feature(out_of_fold(design, targets, folds))
+            design = design.with_feature(out_of_fold(design, targets, table["fold"].to_numpy(), used_without_fold))
     return Chain(tuple(categories), terms, tuple(weights))
 
 
@@ -144,30 +169,28 @@ def _design(known: pa.ListArray, n_terms: int) -> Design:
     return Design(np.ones((len(known), 1)), rows, columns, np.where(is_repeat, _REPEAT_VALUE, 1), n_terms)
 
 
-def _telling_terms(sample: DataFrame) -> np.ndarray:
-    """The ``MAX_TERMS`` terms or fewer that most clearly favour the documents with any mark."""
-    terms = map_texts(_all_terms, "array<long>", F.col("text"))
-    listed = sample.select((F.array_max("marks") > 0).alias("flagged"), terms.alias("terms"))
-    counted = listed.mapInArrow(_count_terms, "term long, total long, flagged long").groupBy("term")
-    flagged, clean = F.col("flagged"), F.col("total") - F.col("flagged")
-    totals = materialize(counted.agg(F.sum("total").alias("total"), F.sum(flagged).alias("flagged")))
-    n_flagged, n_clean = (float(n or 0) for n in totals.agg(F.sum(flagged), F.sum(clean)).first())
-
+def _most_telling(counts: DataFrame, in_all: str, in_flagged: str, overall: Row) -> np.ndarray:
+    """The ``MAX_TERMS`` terms or fewer with the most evidence in two columns of ``counts`` and their sums."""
+    flagged, clean = F.col(in_flagged), F.col(in_all) - F.col(in_flagged)
+    n_flagged, n_clean = float(overall[in_flagged]), float(overall[in_all] - overall[in_flagged])
     rate = (flagged + clean) / max(n_flagged + n_clean, 1)
     cells = [(flagged, rate * n_flagged), (clean, rate * n_clean)]
     cells += [(n_flagged - flagged, (1 - rate) * n_flagged), (n_clean - clean, (1 - rate) * n_clean)]
     evidence = 2 * sum(F.coalesce(seen * F.log(F.try_divide(seen, due)), F.lit(0.0)) for seen, due in cells)
-    telling = totals.where((flagged * n_clean >= _MIN_LIFT * clean * n_flagged) & (evidence >= _MIN_EVIDENCE))
-    return np.array([row.term for row in telling.orderBy(evidence.desc(), "term").limit(MAX_TERMS).collect()], np.intp)
+    telling = counts.where((flagged * n_clean >= _MIN_LIFT * clean * n_flagged) & (evidence >= _MIN_EVIDENCE))
+    strongest = telling.orderBy(evidence.desc(), "term").limit(MAX_TERMS).select("term")
+    return np.array([row.term for row in strongest.collect()], np.intp)
 
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each term counts in all of a batch's documents, and in the flagged ones."""
+    """How often each term counts in a batch's documents of each fold, and in the flagged ones of those."""
     for batch in batches:
-        flags = batch["flagged"].take(pc.list_parent_indices(batch["terms"])).cast(pa.int8())
-        terms = pa.table({"term": batch["terms"].flatten(), "flagged": flags}).group_by("term", use_threads=False)
-        counts = terms.aggregate([("flagged", "count"), ("flagged", "sum")])
-        yield from counts.rename_columns(["term", "total", "flagged"]).to_batches()
+        owners = pc.list_parent_indices(batch["terms"])
+        flags, folds = batch["flagged"].take(owners).cast(pa.int8()), batch["fold"].take(owners)
+        terms = pa.table({"term": batch["terms"].flatten(), "fold": folds, "flagged": flags})
+        grouped = terms.group_by(["term", "fold"], use_threads=False)
+        counts = grouped.aggregate([("flagged", "count"), ("flagged", "sum")])
+        yield from counts.rename_columns(["term", "fold", "total", "flagged"]).to_batches()
 
 
 def _all_terms(texts: pa.Array) -> pa.ListArray:

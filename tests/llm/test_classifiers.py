@@ -109,7 +109,19 @@ class TestToxicity:
     def test_out_of_fold_probabilities_cannot_memorise_their_rows(self):
         rows, targets = np.arange(100), np.arange(100) % 2 == 0
         own_term_each = Design(np.ones((100, 1)), rows, rows, np.ones(100), 100)
-        assert toxicity.out_of_fold(own_term_each, targets, rows % 5) == pytest.approx(0.5, abs=0.01)
+        chances = toxicity.out_of_fold(own_term_each, targets, rows % 5, np.ones((5, 100), bool))
+        assert chances == pytest.approx(0.5, abs=0.01)
+
+    def test_the_labels_of_a_fold_have_no_say_in_the_terms_that_predict_it(self, spark):
+        kind, in_first_fold = F.col("doc_id") % 5, toxicity.fold_of(F.col("text")) == 0
+        # Only the first fold has the English insult, which is flagged the second time.
+        docs = documents(spark, [self.abusive(n, ["a", "en"]) for n in range(400)]).where((kind != 1) | in_first_fold)
+        before, after = (
+            toxicity.telling_terms(docs.withColumn("marks", F.array(flagged.cast("int"))))
+            for flagged in (kind == 0, kind <= 1)
+        )
+        assert len(before[0]) and set(before[0]) == set(after[0])
+        assert set(before[-1]) < set(after[-1])
 
     @pytest.mark.parametrize("labels", [ODD_LABELS, []], ids=["odd labels", "no labels"])
     def test_odd_rows_and_an_empty_table(self, spark, labels):
