@@ -4,6 +4,8 @@ The folder holds the Parquet tables ``documents``, ``pages``, ``benchmark`` and
 applies one operator to a whole table and reports digests in place of bulky texts, spans and ids.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,30 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+_WORDS_SQL = rf"""regexp_extract_all(
+    translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_OVERLAP_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS doc, doc_id, {_WORDS_SQL} AS words FROM documents),
+items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS_SQL} AS words, least(len(words), 13) AS width FROM benchmark),
+windows AS (
+    SELECT DISTINCT item_id, width, array_to_string(words[place:place + width - 1], ' ') AS passage
+    FROM items, generate_series(1, len(words) - width + 1) AS places(place) WHERE width > 0),
+passages AS (
+    SELECT doc, place, width, string_agg(word, ' ') OVER (
+        PARTITION BY doc, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING) AS passage
+    FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+         (SELECT DISTINCT width FROM windows)),
+hits AS (
+    SELECT doc, count(DISTINCT hit) AS n, list_sort(list_distinct(list(item_id))) AS ids
+    FROM (SELECT doc, item_id, unnest(range(place, place + width)) AS hit FROM passages NATURAL JOIN windows)
+    GROUP BY doc)
+SELECT doc_id, len(words) AS n_words, coalesce(n, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256,
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+FROM docs LEFT JOIN hits USING (doc)"""
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

@@ -5,6 +5,7 @@ import html
 import re
 import zlib
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,15 @@ def test_digests(spark, planted_dir):
     assert_rows(groups.drop("fingerprint"), expected.items())
 
 
+def test_the_overlap_of_the_sample_with_its_benchmark_is_that_of_the_sql(spark, sample_dir):
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+        expected = database.sql(queries.BENCHMARK_OVERLAP_SQL).fetchall()
+    assert {contaminated for *_, contaminated in expected} == {True, False}
+    assert_rows(queries.benchmark_overlap(spark, sample_dir), expected)
+
+
 def test_sample_pages_give_their_articles(spark, sample_dir):
     expected = []
     for page_id, url, page in rows_of(queries.read_table(spark, sample_dir, "pages")):
