@@ -4,6 +4,7 @@ Nothing here overwrites, and only a :class:`ScratchFolder`, which picks its own
 """
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -14,11 +15,17 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._filesystem = self._hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        child = Location(self._spark, f"{self.path}/{name}")
+        child._filesystem = self._filesystem
+        return child
+
+    @cached_property
+    def _filesystem(self):
+        """Finding it copies all of the session's settings, so a folder hands it down to what is in it."""
+        return self._hadoop_path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
     def url(self) -> str:
