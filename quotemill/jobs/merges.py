@@ -23,7 +23,7 @@ from quotemill.operators.updates import (
 )
 from quotemill.sources.schemas import LISTING_ATTRIBUTES, LISTING_CHANGES, PRICE_COLUMNS, PRICE_UPDATES, STOCK_COLUMNS
 from quotemill.sources.scratch import checkpoint
-from quotemill.sources.tables import MAX_PENDING_CHANGES, KeyedTable, UpdatedTable, bucket
+from quotemill.sources.tables import MAX_PENDING_CHANGES, Buckets, KeyedTable, UpdatedTable
 
 
 class PriceHistory(UpdatedTable):
@@ -54,8 +54,10 @@ class PriceHistory(UpdatedTable):
 class Directory(UpdatedTable):
     """The directory of listings with the log of changes merged into it."""
 
-    def __init__(self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING_CHANGES):
-        super().__init__(spark, path, ["ticker"], max_pending, bucket("ticker"))
+    def __init__(
+        self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING_CHANGES, n_buckets: int | None = None
+    ):
+        super().__init__(spark, path, ["ticker"], max_pending, Buckets("ticker", n_buckets))
 
     def store(self, stocks: DataFrame) -> None:
         """Start over from the distinct listings of ``stocks``."""

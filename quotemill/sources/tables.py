@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,13 +14,31 @@ from quotemill.skew import join_lookup, total_bytes
 from quotemill.sources.versions import Version, VersionedFolder
 
 MAX_PENDING_CHANGES = 16
-# Part of the stored layout: tables written with another number cannot be updated.
-N_BUCKETS = 16
+MIN_DEFAULT_BUCKETS = 8
 
+# What a bucketed table has if its manifest names no number.
+_UNRECORDED_BUCKETS = 16
 
-def bucket(*columns: str) -> Column:
-    """A partition number for tables whose keys have no natural one, such as a year."""
-    return F.pmod(F.xxhash64(*columns), F.lit(N_BUCKETS))
+
+@dataclass(frozen=True)
+class Buckets:
+    """Partitions by a hash of ``column``, for tables whose keys have no natural ones, such as years.
+
+    A batch reads the buckets of its keys, so ``count`` should be well above the keys of a usual batch.
+    It defaults to one for each core of the cluster. A table keeps the number that it was first written with.
+    """
+
+    column: str
+    count: int | None = None
+
+    def __post_init__(self):
+        if self.count is not None and self.count < 1:
+            raise ValueError("A table needs at least one bucket.")
+
+
+def bucket(column: str, n_buckets: int) -> Column:
+    """The number of a row's bucket."""
+    return F.pmod(F.xxhash64(column), F.lit(n_buckets))
 
 
 class Table:
@@ -61,17 +80,17 @@ class Table:
 class UpdatedTable(ABC):
     """A table whose updates cost as much as what they touch, not as much as the table.
 
-    It is partitioned by ``part``, a number computed from the ``key`` that has boundedly many values.
+    It is partitioned by ``part``: buckets of the ``key``, or a number from it with boundedly many values.
     Changes are appended to their partitions and resolved on reading. Once ``max_pending`` batches have
     piled up in a partition, that partition alone is rewritten. Subclasses say which rows of a key win.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_pending: int, part: Column):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_pending: int, part: Column | Buckets):
         self._spark = spark
         self._path = str(path)
         self._key = list(key)
         self._max_pending = max_pending
-        self._part = part.cast("int")
+        self._layout = part
         self._versions = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
@@ -101,7 +120,7 @@ class UpdatedTable(ABC):
         if only is None:
             return self._merged(self._versions.current().folders)
         stored = self._folders()
-        parts, n_bytes = only.agg(F.collect_set(self._part), total_bytes(only.columns)).first()
+        parts, n_bytes = only.agg(F.collect_set(self._part(self._n_buckets())), total_bytes(only.columns)).first()
         wanted = [stored[part] for part in parts]
         rows = self._scan([folder for folders in wanted for folder in folders])
         rows = join_lookup(rows, only, only.columns, "left_semi", n_bytes).select(*rows.columns)
@@ -119,21 +138,33 @@ class UpdatedTable(ABC):
         resolved = self._resolve(base.where(contested).unionByName(changes))
         return settled.unionByName(base.where(~contested)).unionByName(resolved)
 
+    def _n_buckets(self) -> int | None:
+        if not isinstance(self._layout, Buckets):
+            return None
+        version = self._versions.current()
+        if version.number:
+            return version.n_buckets or _UNRECORDED_BUCKETS
+        return self._layout.count or max(self._spark.sparkContext.defaultParallelism, MIN_DEFAULT_BUCKETS)
+
+    def _part(self, n_buckets: int | None) -> Column:
+        return (bucket(self._layout.column, n_buckets) if n_buckets else self._layout).cast("int")
+
     def _folders(self) -> dict[int, list[str]]:
         return _by_part(self._versions.current().folders)
 
     def _write(self, rows: DataFrame, superseded: Sequence[str] = ()) -> list[str]:
         """Publish ``rows`` in place of the ``superseded`` folders, and return the new folders."""
-        earlier = set(self._versions.current().folders)
-        with self._versions.commit_partitions(superseded, rows.schema.jsonValue()) as folder:
-            rows.withColumn("part", self._part).write.partitionBy("part").parquet(folder)
+        earlier, n_buckets = set(self._versions.current().folders), self._n_buckets()
+        with self._versions.commit_partitions(superseded, rows.schema.jsonValue(), n_buckets) as folder:
+            rows.withColumn("part", self._part(n_buckets)).write.partitionBy("part").parquet(folder)
         return [folder for folder in self._versions.current().folders if folder not in earlier]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = _schema(self._versions.current(), self._path)
         reader = self._spark.read.schema(StructType([*schema]).add("commit", "string").add("part", "integer"))
         commits = {f"{self._path}/{folder.partition('/')[0]}" for folder in folders}
-        is_wanted = F.format_string("commit=%s/part=%s", "commit", "part").isin(list(folders))
+        # As SQL, the list reaches the JVM in one call however many buckets it names.
+        is_wanted = f"format_string('commit=%s/part=%s', commit, part) IN ({', '.join(map(repr, folders)) or 'NULL'})"
         return reader.option("basePath", self._path).parquet(*commits).where(is_wanted).drop("commit", "part")
 
 
@@ -149,7 +180,7 @@ class KeyedTable(UpdatedTable):
         path: str,
         key: Sequence[str],
         max_pending: int = MAX_PENDING_CHANGES,
-        part: Column | None = None,
+        part: Column | Buckets | None = None,
     ):
         super().__init__(spark, path, key, max_pending, F.lit(0) if part is None else part)
 

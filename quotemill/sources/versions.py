@@ -28,6 +28,7 @@ class Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
+    n_buckets: int | None = None
 
 
 class VersionedFolder:
@@ -69,13 +70,14 @@ class VersionedFolder:
         self._publish(Version(earlier.number + 1, [*earlier.folders, folder] if keep_earlier else [folder], schema))
 
     @contextmanager
-    def commit_partitions(self, superseded: Sequence[str], schema: dict) -> Iterator[str]:
+    def commit_partitions(self, superseded: Sequence[str], schema: dict, n_buckets: int | None) -> Iterator[str]:
         """Like :meth:`commit` for a partitioned write, whose partitions take the place of ``superseded`` ones."""
         earlier = self.current()
         folder = _next_folder(earlier)
         yield f"{self._root.path}/{folder}"
         written = [f"{folder}/{name}" for name in (self._root / folder).children() if "=" in name]
-        self._publish(Version(earlier.number + 1, [*sorted(set(earlier.folders) - set(superseded)), *written], schema))
+        kept = sorted(set(earlier.folders) - set(superseded))
+        self._publish(Version(earlier.number + 1, [*kept, *written], schema, n_buckets))
 
     def _publish(self, version: Version) -> None:
         draft = self._root / f"_versions/{uuid.uuid4().hex}.draft"

@@ -11,7 +11,8 @@ class LiveTable(ABC):
 
     Everything it needs, the stream's checkpoint included, lies under ``path``: a new object on the
     same path carries on where the last one stopped. Spark repeats an unfinished batch after a
-    restart, so every step of a batch must be safe to repeat.
+    restart, so every step of a batch must be safe to repeat. Where one takes ``n_buckets``, that is the
+    count of its tables' :class:`~quotemill.sources.tables.Buckets`.
     """
 
     def __init__(self, spark: SparkSession, path: str):

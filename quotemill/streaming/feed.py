@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quotemill.functions.dates import MICROS_PER_HOUR, utc_date, utc_hour
 from quotemill.functions.numbers import at_least, is_finite, is_positive, pct_change
 from quotemill.operators.updates import QUOTE_KEY, is_withdrawal, latest_per_key, winning_updates
-from quotemill.sources.tables import MAX_PENDING_CHANGES, KeyedTable, UpdatedTable, bucket
+from quotemill.sources.tables import MAX_PENDING_CHANGES, Buckets, KeyedTable, UpdatedTable
 from quotemill.streaming.base import LiveTable
 
 
@@ -19,8 +19,10 @@ class FeedWinners(UpdatedTable):
     It grows for as long as the feed runs, so it is a table and not streaming state.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING_CHANGES):
-        super().__init__(spark, path, QUOTE_KEY, max_pending, bucket("ticker"))
+    def __init__(
+        self, spark: SparkSession, path: str, max_pending: int = MAX_PENDING_CHANGES, n_buckets: int | None = None
+    ):
+        super().__init__(spark, path, QUOTE_KEY, max_pending, Buckets("ticker", n_buckets))
 
     def merge(self, updates: DataFrame) -> DataFrame:
         """Merge a batch of messages and return the batch's own winners, read back."""
@@ -41,10 +43,10 @@ class _PerTickerView(LiveTable):
     the buckets that hold them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
         super().__init__(spark, path)
-        self._winners = FeedWinners(spark, f"{path}/winners")
-        self._result = KeyedTable(spark, f"{path}/result", key=["ticker"], part=bucket("ticker"))
+        self._winners = FeedWinners(spark, f"{path}/winners", n_buckets=n_buckets)
+        self._result = KeyedTable(spark, f"{path}/result", key=["ticker"], part=Buckets("ticker", n_buckets))
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
@@ -79,8 +81,8 @@ class MoveAlerts(_PerTickerView):
     A late quote, correction or withdrawal adds, revises or withdraws the alerts around it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, threshold: float = 5.0):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, threshold: float = 5.0, n_buckets: int | None = None):
+        super().__init__(spark, path, n_buckets)
         self._threshold = threshold
 
     def _derive(self, quotes: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from quotemill.operators.tickers import ticker_figures
 from quotemill.operators.updates import is_withdrawal, updated_ticker_years
 from quotemill.skew import join_lookup
 from quotemill.sources.scratch import checkpoint
-from quotemill.sources.tables import KeyedTable, bucket
+from quotemill.sources.tables import Buckets, KeyedTable
 from quotemill.streaming.base import LiveTable
 from quotemill.streaming.feed import FeedWinners
 
@@ -25,9 +25,9 @@ from quotemill.streaming.feed import FeedWinners
 class LiveTickerStats(LiveTable):
     """The ticker report's figures over a stream of quotes. The state is one small row per ticker."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
         super().__init__(spark, path)
-        self._result = KeyedTable(spark, f"{path}/result", key=["ticker"], part=bucket("ticker"))
+        self._result = KeyedTable(spark, f"{path}/result", key=["ticker"], part=Buckets("ticker", n_buckets))
 
     def read(self) -> DataFrame:
         """One row per ticker, with its number of quotes as ``n_rows``."""
@@ -80,16 +80,23 @@ class LiveTrendGroups(LiveTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, prices: DataFrame, stocks: DataFrame, years: Sequence[int] = TREND_YEARS
+        self,
+        spark: SparkSession,
+        path: str,
+        prices: DataFrame,
+        stocks: DataFrame,
+        years: Sequence[int] = TREND_YEARS,
+        n_buckets: int | None = None,
     ):
         super().__init__(spark, path)
         self._prices = in_years(prices, years)
         self._stocks = stocks
         self._years = years
-        self._winners = FeedWinners(spark, f"{path}/winners")
-        self._endpoints = KeyedTable(spark, f"{path}/endpoints", key=["ticker", "year"], part=bucket("ticker"))
-        self._members = KeyedTable(spark, f"{path}/members", key=["signature", "name"], part=bucket("signature"))
-        self._result = KeyedTable(spark, f"{path}/result", key=["signature"], part=bucket("signature"))
+        by_ticker, by_signature = Buckets("ticker", n_buckets), Buckets("signature", n_buckets)
+        self._winners = FeedWinners(spark, f"{path}/winners", n_buckets=n_buckets)
+        self._endpoints = KeyedTable(spark, f"{path}/endpoints", key=["ticker", "year"], part=by_ticker)
+        self._members = KeyedTable(spark, f"{path}/members", key=["signature", "name"], part=by_signature)
+        self._result = KeyedTable(spark, f"{path}/result", key=["signature"], part=by_signature)
 
     def read(self) -> DataFrame:
         """One row per trend that two or more companies share."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.sources import scratch
 from quotemill.sources.csv import read_stocks, typed_stocks
-from quotemill.sources.tables import KeyedTable, Table
+from quotemill.sources.tables import Buckets, KeyedTable, Table
 from quotemill.sources.text import unpack_archive, write_report
 from quotemill.sources.versions import VersionedFolder
 from tests.compare import assert_rows
@@ -78,6 +78,16 @@ def test_an_update_reads_and_compacts_only_its_partition(spark, tmp_path, pairs)
     assert_rows(table.read(), [("a", 3), ("b", 1), ("cc", 2), ("ddd", 1)])
 
 
+def test_a_table_keeps_the_buckets_that_it_was_first_written_with(spark, tmp_path):
+    first, second = (KeyedTable(spark, tmp_path, ["id"], part=Buckets("id", count)) for count in (3, 64))
+    first.replace(spark.range(30).withColumn("value", F.lit(0)))
+    second.upsert(spark.range(10).withColumn("value", F.lit(1)))
+    assert {folder.name for folder in tmp_path.glob("*/part=*")} == {"part=0", "part=1", "part=2"}
+    assert_rows(second.read(only=spark.range(8, 12)), [(8, 1), (9, 1), (10, 0), (11, 0)])
+    with pytest.raises(ValueError, match="bucket"):
+        Buckets("id", 0)
+
+
 def test_a_carriage_return_inside_a_line_does_not_end_it(spark):
     lines = frame(spark, "stock_lines", archive({"a.csv": ['A,NYSE,"ONE\rTWO",TECH,CHIPS', "B,NYSE,N,TECH,CHIPS\r"]}))
     assert typed_stocks(lines).count() == 2

@@ -80,8 +80,8 @@ def test_a_stream_takes_its_partitions_from_the_session_and_changes_no_setting(s
 
 def test_a_batch_about_one_ticker_reads_only_its_bucket(spark, tmp_path, deliver):
     messages = [update(number, 0, f"T{number}", MON, 1.0) for number in range(20)]
-    LatestQuotes(spark, tmp_path).catch_up(deliver("price_updates", *messages))
-    own_bucket = frame(spark, "price_updates", messages[:1]).select(bucket("ticker")).first()
+    LatestQuotes(spark, tmp_path, n_buckets=1000).catch_up(deliver("price_updates", *messages))
+    own_bucket = frame(spark, "price_updates", messages[:1]).select(bucket("ticker", 1000)).first()
     with only_readable_partitions(tmp_path / "winners", set(own_bucket)):
         LatestQuotes(spark, tmp_path).start(deliver("price_updates", update(99, 1, "T0", TUE, 2.0))).awaitTermination()
     assert_rows(LatestQuotes(spark, tmp_path).read().groupBy("close").count(), [(1.0, 19), (2.0, 1)])
