@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 2**21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def map_texts(kernel: Callable, returns: str, text: Column, *others: Column) -> Column:
@@ -23,8 +24,9 @@ def map_slices(kernel: Callable, returns: str, payload: Column, *others: Column)
     """The column of type ``returns`` that ``kernel`` computes from Arrow arrays of ``payload`` and ``others``.
 
     The kernel sees at most ``SLICE_BYTES`` of the never null ``payload`` plus one row at once, which
-    bounds its working memory.
+    bounds its working memory. :func:`limit_batches` does the same for the buffers that feed it.
     """
+    limit_batches(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -40,6 +42,16 @@ def map_slices(kernel: Callable, returns: str, payload: Column, *others: Column)
     return over_slices(payload, *others)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send its workers one slice at a time, unless it sets ``BATCH_BYTES_SETTING`` itself.
+
+    By default a batch of texts has tens of megabytes, of which each task holds several copies outside
+    the JVM's heap. Spark reads the setting when a plan runs, so it has to stay. No result depends on it.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def or_empty(text: Column) -> Column:
     """``text`` with null read as the empty text."""
     return F.coalesce(text, F.lit(""))
