@@ -66,15 +66,20 @@ SHAPE_KINDS = tuple(_SHAPES)
 
 
 def find_secrets(
-    docs: DataFrame, classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
+    docs: DataFrame,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """``doc_id`` and the ``spans`` of every row: ``kind``, ``start`` and exclusive ``end`` in code points.
 
     Spans are ordered by start, then by kind as ``SHAPE_KINDS`` lists them with ``entropy`` last. Spans
     of different kinds may overlap. Null and empty texts have none, and time is linear in a text's
     length. Repeated rows and null ids each keep their row; other columns are left out.
+
+    An ``assign`` span covers the value alone; with ``whole_matches`` it starts at the name before it.
     """
-    kernel = _Scanner(classes, allow_list).spans
+    kernel = _Scanner(classes, allow_list, whole_matches).spans
     spans = map_texts(kernel, "array<struct<kind: string, start: long, end: long>>", F.col("text"))
     return docs.select("doc_id", spans.alias("spans"))
 
@@ -112,7 +117,8 @@ def window_entropies(candidate: str, window: int) -> Iterator[float]:
 
 
 class _Scanner:
-    def __init__(self, classes: Sequence[CharacterClass], allow_list: Sequence[str]):
+    def __init__(self, classes: Sequence[CharacterClass], allow_list: Sequence[str], whole_matches: bool = False):
+        self._reported_group = 0 if whole_matches else 1
         self._shapes = [(kind, re.compile(pattern, re.ASCII), least) for kind, (pattern, least) in _SHAPES.items()]
         self._classes = [(re.compile(each.run_pattern), each.window, each.min_bits) for each in classes]
         self._allowed = [re.compile(pattern) for pattern in allow_list]
@@ -136,7 +142,8 @@ class _Scanner:
 
     def _by_shape(self, text: str) -> Iterator[tuple[str, int, int]]:
         for kind, pattern, least in self._shapes:
-            yield from ((kind, *match.span(1)) for match in pattern.finditer(text) if len(match[1]) >= least)
+            matches = (match for match in pattern.finditer(text) if len(match[1]) >= least)
+            yield from ((kind, *match.span(self._reported_group)) for match in matches)
 
     def _by_entropy(self, text: str) -> Iterator[tuple[str, int, int]]:
         """Random runs, without those that lie inside a random run of a wider class."""

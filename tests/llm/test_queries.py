@@ -14,7 +14,7 @@ from quotemill.llm import queries
 from quotemill.llm.learning import is_held_out
 from quotemill.sources.scratch import materialize
 from tests.compare import assert_rows, rows_of
-from tests.llm.corpora import DOCUMENTS, ODD_ROWS, prose, with_clashing_columns
+from tests.llm.corpora import DOCUMENTS, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.markets import tuples
 
 ITEM = prose(500, 30)
@@ -73,7 +73,7 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, planted_dir, numbe
 def test_digests(spark, planted_dir):
     overlap = queries.benchmark_overlap(spark, planted_dir).where("doc_id IN (0, 202)")
     assert_rows(overlap, [(0, 60, 0, 0, sha256(""), False), (202, 150, 30, 2, sha256("10,9"), True)])
-    secrets, shapes = queries.secret_findings(spark, planted_dir).where("doc_id IN (0, 203)"), "assign:7:39,hex:7:39"
+    secrets, shapes = queries.secret_findings(spark, planted_dir).where("doc_id IN (0, 203)"), "assign:0:39,hex:7:39"
     assert_rows(secrets, [(0, 0, 0, 0, sha256(""), ""), (203, 1, 0, 1, sha256(shapes), f"{shapes},entropy:7:39")])
     manifest = queries.shard_manifest(spark, planted_dir).where("doc_id = 0").drop("shard", "slot")
     assert_rows(manifest, [(0, len(CLEAN[0].encode()) + 8, zlib.crc32(CLEAN[0].encode()), "bytes", None)])
@@ -82,6 +82,19 @@ def test_digests(spark, planted_dir):
     assert_rows(groups.drop("fingerprint"), expected.items())
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = {
+        "𠮷é my_API_Key' :  \"hunter2\" passwd=short": (1, 0, 0, "assign:6:26"),
+        f"token={'a' * 24} secret: AKIA{'A' * 16}": (2, 1, 1, "assign:0:30,hex:6:30,assign:31:59,access:39:59"),
+        "secret=token: abcdefg": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(doc_id, *counts, sha256(spans), spans) for doc_id, (*counts, spans) in enumerate(cases.values())]
+    assert_rows(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_the_overlap_of_the_sample_with_its_benchmark_is_that_of_the_sql(spark, sample_dir):
     with duckdb.connect() as database:
         for table in ("documents", "benchmark"):
