@@ -116,5 +116,5 @@ def _typo_edges(links: DataFrame) -> DataFrame:
     shortened = F.overlay("stem", F.lit(""), "position", 1)
     variants = counted.where(F.col("n_stems") > 1).withColumn("position", positions)
     similar = variants.where((shortened == F.col("stem")) | (2 * F.length(shortened) > F.length("stem")))
-    digests = similar.select("key_id", F.md5(F.concat("block", shortened)).alias("variant"))
+    digests = similar.select("key_id", F.unhex(F.md5(F.concat("block", shortened))).alias("variant"))
     return edges_within(digests, "variant", "key_id")

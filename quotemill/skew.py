@@ -76,6 +76,9 @@ def with_group_totals(
     Groups are cut into slices by a hash of the column ``spread``; only the slices' subtotals meet,
     and each slice gets the total back. The columns ``by`` must not be null. ``rows`` is read twice,
     so checkpoint it if it is costly.
+
+    The totals return by a shuffle, never by a broadcast: there can be as many as there are rows, and
+    the planner takes rows that come out of an ``explode`` to be as few as those that went in.
     """
     n_slices = shuffle_partitions(rows.sparkSession)
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread), F.lit(n_slices)))
@@ -84,4 +87,4 @@ def with_group_totals(
     )
     group = Window.partitionBy(*by)
     per_slice = subtotals.withColumns({name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()})
-    return sliced.join(per_slice, [*by, "_slice"]).select(*rows.columns, *totals)
+    return sliced.join(per_slice.hint("merge"), [*by, "_slice"]).select(*rows.columns, *totals)

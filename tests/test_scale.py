@@ -71,6 +71,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, settings, skewed, li
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
+def test_group_totals_are_not_broadcast_when_few_rows_explode_into_many_groups(spark):
+    rows = spark.range(3).select("id", F.explode(F.sequence(F.lit(1), F.lit(1000))).alias("key"))
+    totalled = skew.with_group_totals(rows, ["key"], spread="id", total=(F.sum, F.col("id")))
+    assert "Broadcast" not in plan_of(totalled)
+    assert_rows(totalled, [(number, key, 3) for number in range(3) for key in range(1, 1001)])
+
+
 @pytest.mark.parametrize(("max_words", "most_others"), [(bloom.MAX_WORDS, 200), (8, 18_000)], ids=["roomy", "full"])
 def test_a_bloom_filter_passes_every_key_and_few_others(spark, monkeypatch, max_words, most_others):
     monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
