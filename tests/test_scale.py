@@ -7,10 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotemill import bloom, skew
-from quotemill.operators import ranking
+from quotemill.operators import graph, ranking
 from quotemill.plans import catalog
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.faults import rows_despite_executor_loss
+from tests.markets import listing, trend, write_market
 
 
 def largest_task_share(frame) -> float:
@@ -78,6 +79,26 @@ def test_group_totals_are_not_broadcast_when_few_rows_explode_into_many_groups(s
     assert_rows(totalled, [(number, key, 3) for number in range(3) for key in range(1, 1001)])
 
 
+def test_trend_groups_merge_spellings_without_broadcasting_their_variants(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def recorded_edges(*arguments):
+        edges = graph.edges_within(*arguments)
+        plans.append(plan_of(edges))
+        return edges
+
+    monkeypatch.setattr("quotemill.operators.identity.edges_within", recorded_edges)
+    # These companies are made up for the test.
+    names = {"A": "ACME MINING", "A.B": "ACME MINNING", "Z": "ZENITH"}
+    stocks = [listing(ticker, name) for ticker, name in names.items()]
+    prices = [row for ticker in names for row in trend(ticker, 1, 2, 3)]
+    market = write_market(tmp_path, {"stocks": stocks, "prices": prices})
+    groups = catalog.queries()["same_trend_groups_matched"](spark, market)
+    assert_rows(groups, [("2016: +1%, 2017: +2%, 2018: +3%", "ACME MINING; ZENITH", 2)])
+    (edges_plan,) = plans
+    assert not re.search(r"BroadcastHashJoin \[variant", edges_plan)
+
+
 @pytest.mark.parametrize(("max_words", "most_others"), [(bloom.MAX_WORDS, 200), (8, 18_000)], ids=["roomy", "full"])
 def test_a_bloom_filter_passes_every_key_and_few_others(spark, monkeypatch, max_words, most_others):
     monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
