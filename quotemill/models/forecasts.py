@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import Day, day_literal
 from quotemill.functions.numbers import clamp
 from quotemill.operators.directory import with_sector
-from quotemill.operators.quotes import PERIOD_END, daily_volumes
+from quotemill.operators.quotes import PERIOD_END, daily_volumes, ticker_histories
 from quotemill.skew import with_group_totals
 from quotemill.sources.scratch import checkpoint, materialize
 
@@ -36,7 +36,7 @@ def volume_forecast(prices: DataFrame, test_from: Day = datetime.date(PERIOD_END
     frames = {"week": -5, "month": -20, "ever": Window.unboundedPreceding}
     means = {name: F.avg("actual").over(history.rowsBetween(start, -1)) for name, start in frames.items()}
     days = materialize(
-        daily_volumes(prices)
+        ticker_histories(prices, daily_volumes)
         .select("ticker", "date", F.log1p("volume").alias("actual"))
         .withColumns({"previous": F.lag("actual").over(history), **means})
         .where(F.col("previous").isNotNull())

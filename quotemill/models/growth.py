@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import correlation, slope
 from quotemill.operators.quotes import daily_closes
 from quotemill.operators.returns import STATISTIC_DECIMALS
+from quotemill.skew import in_small_tasks
 
 DAYS_PER_YEAR = 365.25
 
@@ -17,7 +18,7 @@ def price_trend_fit(prices: DataFrame, min_days: int = 3) -> DataFrame:
     """
     log_close, years = F.col("log_close"), F.col("years")
     return (
-        daily_closes(prices)
+        daily_closes(in_small_tasks(prices, ["ticker", "date"]))
         .withColumns({"log_close": F.log("close"), "years": F.unix_date("date") / DAYS_PER_YEAR})
         .groupBy("ticker")
         .agg(

@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import exact_sum
 from quotemill.functions.numbers import at_least, at_most, denoise, pct_change
 from quotemill.operators import kernels
-from quotemill.operators.quotes import daily_closes, daily_volumes
+from quotemill.operators.quotes import daily_closes, daily_volumes, ticker_histories
 
 _PHASE = "struct<bull: boolean, start_date: date, end_date: date, n_days: bigint, extreme: double>"
 
 
 def daily_changes(prices: DataFrame) -> DataFrame:
     """Each daily close with its percent change from the previous one and from the year's first."""
-    year_to_date = Window.partitionBy("ticker", F.year("date")).orderBy("date")
-    return daily_closes(prices).select(
-        "*",
-        F.lag("date").over(_history()).alias("previous_date"),
-        pct_change(F.lag("close").over(_history()), F.col("close")).alias("pct_change"),
-        pct_change(F.first("close").over(year_to_date), F.col("close")).alias("ytd_pct_change"),
+    # The year's first close is carried forward, since a window per year would sort all rows a second time.
+    opens_year = ~F.year("date").eqNullSafe(F.year("previous_date"))
+    so_far = _history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_of_year = F.last(F.when(opens_year, F.col("close")), ignorenulls=True).over(so_far)
+    return (
+        ticker_histories(prices, daily_closes)
+        .withColumn("previous_date", F.lag("date").over(_history()))
+        .withColumn("pct_change", pct_change(F.lag("close").over(_history()), F.col("close")))
+        .withColumn("ytd_pct_change", pct_change(first_of_year, F.col("close")))
     )
 
 
@@ -43,7 +46,7 @@ def moving_average_crossings(prices: DataFrame, short: int = 50, long: int = 200
     above = F.when(F.col("n_closes") >= long, ~at_most(F.col("short_mean") - F.col("long_mean"), 0))
     direction = F.when(F.col("above"), "up").otherwise("down")
     return (
-        daily_closes(prices)
+        ticker_histories(prices, daily_closes)
         .withColumn("n_closes", F.row_number().over(_history()))
         .withColumn("short_sum", F.sum("close").over(_history().rowsBetween(1 - short, 0)))
         .withColumns({"short_mean": F.col("short_sum") / short, "long_mean": sum(parts) / long})
@@ -60,11 +63,10 @@ def smoothed_closes(prices: DataFrame, fast_span: int = 12, slow_span: int = 26)
     A span of n gives the newest close the weight 2 / (n + 1). The recurrence has no window form,
     so sorted partitions stream through pandas, many tickers to a batch.
     """
-    days = daily_closes(prices).select("ticker", F.unix_date("date").alias("day"), "close")
+    days = ticker_histories(prices, daily_closes).select("ticker", F.unix_date("date").alias("day"), "close")
     smooth = partial(kernels.exponential_means, spans={"fast": fast_span, "slow": slow_span})
     return (
-        days.repartition("ticker")
-        .sortWithinPartitions("ticker", "day")
+        days.sortWithinPartitions("ticker", "day")
         .mapInPandas(smooth, "ticker string, day int, close double, fast double, slow double")
         .select("ticker", F.date_from_unix_date("day").alias("date"), "close", "fast", "slow")
     )
@@ -79,7 +81,7 @@ def new_highs_and_lows(prices: DataFrame, days: int = 364) -> DataFrame:
     recent = by_day.rangeBetween(-days, -1)
     is_high, is_low = F.col("close") > F.col("highest"), F.col("close") < F.col("lowest")
     return (
-        _block_records(daily_closes(prices).withColumn("day", F.unix_date("date")), days)
+        _block_records(ticker_histories(prices, daily_closes).withColumn("day", F.unix_date("date")), days)
         .withColumn("age", F.col("day") - F.first("day").over(by_day))
         .withColumns({"highest": F.max("close").over(recent), "lowest": F.min("close").over(recent)})
         .where((F.col("age") >= days) & (is_high | is_low))
@@ -106,7 +108,7 @@ def max_drawdown(prices: DataFrame) -> DataFrame:
     fell = F.col("worst.depth") > 0
     recovered = fell & (F.col("date") > F.col("worst.date")) & (F.col("close") >= F.col("worst.peak.close"))
     return (
-        daily_closes(prices)
+        ticker_histories(prices, daily_closes)
         .withColumn("peak", F.max(F.struct("close", earliness, "date")).over(so_far))
         .withColumn("fall", F.struct(depth, earliness, "date", "peak"))
         .withColumn("worst", F.max("fall").over(whole))
@@ -154,7 +156,7 @@ def bull_bear_phases(prices: DataFrame, reversal: float = 0.2) -> DataFrame:
     )
     kind = F.when(F.col("bull"), "bull").otherwise("bear").alias("kind")
     return (
-        daily_closes(prices)
+        ticker_histories(prices, daily_closes)
         .groupBy("ticker")
         .agg(F.sort_array(F.collect_list(F.struct("date", "close"))).alias("days"))
         .select("ticker", F.posexplode(phases).alias("index", "phase"))
@@ -172,7 +174,7 @@ def volume_spikes(prices: DataFrame, lookback: int = 20, factor: int = 3) -> Dat
     earlier = exact_sum(F.col("volume")).over(_history().rowsBetween(Window.unboundedPreceding, -1))
     recent = F.col("recent_total")
     return (
-        daily_volumes(prices)
+        ticker_histories(prices, daily_volumes)
         .withColumn("earlier_total", F.coalesce(earlier, F.lit(0)))
         .withColumn("recent_total", F.col("earlier_total") - F.lag("earlier_total", lookback).over(_history()))
         .where((recent > 0) & (F.col("volume").cast("decimal(20,0)") * lookback > recent * factor))

@@ -2,7 +2,7 @@
 
 import datetime
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import Day, day_literal
 from quotemill.functions.numbers import is_finite, is_positive
+from quotemill.skew import in_small_tasks
 
 # What the reports cover unless told otherwise: a period, both days included, and the years of a trend.
 PERIOD_START = datetime.date(2008, 1, 1)
@@ -81,6 +82,17 @@ def daily_volumes(prices: DataFrame) -> DataFrame:
     return rows.groupBy("ticker", "date").agg(F.max("volume").alias("volume"))
 
 
+def ticker_histories(prices: DataFrame, daily: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``daily``, such as :func:`daily_closes`, makes of ``prices``, with each ticker in one partition.
+
+    A larger history gets more tasks instead of larger ones. Quotes meet by ticker and date first, so
+    only one row a day of a much quoted ticker reaches that ticker's task.
+    """
+    n_rows = prices.count()
+    days = daily(in_small_tasks(prices, ["ticker", "date"], n_rows))
+    return in_small_tasks(days.repartition("ticker"), ["ticker"], n_rows)
+
+
 def one_quote_per_day(prices: DataFrame) -> DataFrame:
     """The quote with the highest close of each ticker and date, and their number as ``n_quotes``.
 

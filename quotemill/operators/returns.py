@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.aggregates import correlation, slope
 from quotemill.functions.dates import trade_year
 from quotemill.operators.directory import with_attributes, with_sector
-from quotemill.operators.quotes import daily_closes
+from quotemill.operators.quotes import daily_closes, ticker_histories
 from quotemill.sources.scratch import materialize
 
 TRADING_DAYS_PER_YEAR = 252
@@ -39,7 +39,7 @@ def daily_returns(prices: DataFrame, trading_days: DataFrame) -> DataFrame:
     history = Window.partitionBy("ticker").orderBy("date")
     previous_close = F.when(F.lag("date").over(history) == F.col("day_before"), F.lag("close").over(history))
     return (
-        daily_closes(prices)
+        ticker_histories(prices, daily_closes)
         .join(numbered_sessions(trading_days), "date")
         .select("ticker", "date", "close", previous_close.alias("previous_close"))
         .where(F.col("previous_close").isNotNull())

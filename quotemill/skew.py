@@ -1,5 +1,6 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows, and tasks that stay small."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from quotemill.bloom import might_match
 from quotemill.session import broadcast_limit, shuffle_partitions
 
 HOT_KEY_SHARE = 0.001
+ROWS_PER_TASK = 1_000_000
 _FIELD_OVERHEAD_BYTES = 16
 
 Combiner = Callable[[Column], Column]
@@ -88,3 +90,17 @@ def with_group_totals(
     group = Window.partitionBy(*by)
     per_slice = subtotals.withColumns({name: combine(F.col(name)).over(group) for name, (combine, _) in totals.items()})
     return sliced.join(per_slice.hint("merge"), [*by, "_slice"]).select(*rows.columns, *totals)
+
+
+def in_small_tasks(rows: DataFrame, by: Sequence[str], n_rows: int | None = None) -> DataFrame:
+    """Partition ``rows`` for a grouping or window on ``by``, into tasks of about ``ROWS_PER_TASK``.
+
+    With the session's fixed number of shuffle partitions, a task's memory would grow with the data.
+    Rows too few to overfill the tasks that run at once are left to Spark. They are counted first,
+    which is cheap for a Parquet table; checkpoint them if they are costly, or pass a bound as ``n_rows``.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil((rows.count() if n_rows is None else n_rows) / ROWS_PER_TASK)
+    if n_tasks <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return rows
+    return rows.repartition(n_tasks, *by)

@@ -7,11 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotemill import bloom, skew
-from quotemill.operators import graph, ranking
+from quotemill.operators import graph, indicators, ranking
 from quotemill.plans import catalog
+from tests import markets
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.faults import rows_despite_executor_loss
-from tests.markets import listing, trend, write_market
 
 
 def largest_task_share(frame) -> float:
@@ -61,6 +61,34 @@ def test_top_lists_are_cut_before_they_are_sorted(plan):
     assert re.search(r"WindowGroupLimit .*Partial", plan("top_movers_by_sector"))
 
 
+def test_daily_changes_sort_the_history_once(spark):
+    closes = {"2015-06-01": 4.0, "2015-06-02": 5.0, "2017-06-01": 10.0, "2017-06-02": 20.0, "2017-12-31": 5.0}
+    prices = markets.frame(spark, "prices", [markets.quote("A", date, close) for date, close in closes.items()])
+    changes = indicators.daily_changes(prices)
+    assert plan_of(changes).count("Sort [") == 1
+    expected = [(None, 0.0), (25.0, 25.0), (100.0, 0.0), (100.0, 100.0), (-75.0, -50.0)]
+    assert_rows(changes.orderBy("date").select("pct_change", "ytd_pct_change"), expected, ordered=True)
+
+
+@pytest.mark.parametrize("n_rows", [3000, 12_000])
+def test_a_larger_history_gets_more_tasks_instead_of_larger_ones(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 300)
+    ticker, date = F.floor(F.col("id") / 3).cast("string"), F.date_from_unix_date((F.col("id") % 3).cast("int"))
+    prices = spark.range(n_rows).select(ticker.alias("ticker"), date.alias("date"), F.lit(1.0).alias("close"))
+    assert largest_task_share(indicators.daily_changes(prices)) * n_rows < 1.5 * skew.ROWS_PER_TASK
+
+
+@pytest.mark.parametrize(
+    "name", ["daily_changes", "smoothed_closes", "volume_spikes", "annual_volatility", "price_trend_fit"]
+)
+def test_small_tasks_leave_the_rows_as_they_are(spark, monkeypatch, awkward_dir, name):
+    query = catalog.queries()[name]
+    expected = rows_of(query(spark, awkward_dir))
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", spark.read.parquet(f"{awkward_dir}/prices.parquet").count() // 10)
+    assert expected
+    assert_rows(query(spark, awkward_dir), expected)
+
+
 def test_a_line_is_split_only_once(plan):
     assert plan("typed_prices").count("split(") == 1
 
@@ -90,9 +118,9 @@ def test_trend_groups_merge_spellings_without_broadcasting_their_variants(spark,
     monkeypatch.setattr("quotemill.operators.identity.edges_within", recorded_edges)
     # These companies are made up for the test.
     names = {"A": "ACME MINING", "A.B": "ACME MINNING", "Z": "ZENITH"}
-    stocks = [listing(ticker, name) for ticker, name in names.items()]
-    prices = [row for ticker in names for row in trend(ticker, 1, 2, 3)]
-    market = write_market(tmp_path, {"stocks": stocks, "prices": prices})
+    stocks = [markets.listing(ticker, name) for ticker, name in names.items()]
+    prices = [row for ticker in names for row in markets.trend(ticker, 1, 2, 3)]
+    market = markets.write_market(tmp_path, {"stocks": stocks, "prices": prices})
     groups = catalog.queries()["same_trend_groups_matched"](spark, market)
     assert_rows(groups, [("2016: +1%, 2017: +2%, 2018: +3%", "ACME MINING; ZENITH", 2)])
     (edges_plan,) = plans
