@@ -22,28 +22,27 @@ def consolidated_history(stored: DataFrame, delivered: DataFrame, updates: DataF
     deciding withdrawal removes the day from all three. ``n_sources`` counts those that quote the day,
     which is ``disputed`` if their highest closes differ. All this is one aggregation, without a join.
     """
-    worst_first = {
-        "delivered": usable_quotes(delivered).withColumn("withdrawn", F.lit(False)),
-        "stored": usable_quotes(stored).withColumn("withdrawn", F.lit(False)),
+    sources = {
         "feed": winning_updates(updates).withColumn("withdrawn", is_withdrawal()).where(is_withdrawal() | is_usable()),
+        "stored": usable_quotes(stored).withColumn("withdrawn", F.lit(False)),
+        "delivered": usable_quotes(delivered).withColumn("withdrawn", F.lit(False)),
     }
     ranked = [
-        rows.select(*QUOTE_KEY, *_VALUES, "withdrawn", F.lit(trust).alias("trust"))
-        for trust, rows in enumerate(worst_first.values())
+        rows.select(*QUOTE_KEY, *_VALUES, "withdrawn", F.lit(rank).alias("rank"))
+        for rank, rows in enumerate(sources.values())
     ]
-    closes = [F.max(F.when(F.col("trust") == trust, F.col("close"))) for trust in range(len(ranked))]
-    days = reduce(DataFrame.union, ranked).groupBy(*QUOTE_KEY)
-    chosen = days.agg(
-        F.max(F.struct("trust", "close", "volume", "open", "adj_close", "low", "high")).alias("best"),
-        F.array_compact(F.array(*closes)).alias("closes"),
-        F.bool_or("withdrawn").alias("withdrawn"),
-    )
-    return chosen.where(~F.col("withdrawn")).select(
+    # A task reads one source, so each shuffled row holds one quote and nulls for the other sources.
+    quote = F.struct("close", "volume", "open", "adj_close", "low", "high")
+    highest = [F.max(F.when(F.col("rank") == rank, quote)).alias(source) for rank, source in enumerate(sources)]
+    days = reduce(DataFrame.union, ranked).groupBy(*QUOTE_KEY).agg(*highest, F.bool_or("withdrawn").alias("withdrawn"))
+
+    best, closes = F.coalesce(*sources), [F.col(source)["close"] for source in sources]
+    return days.where(~F.col("withdrawn")).select(
         *QUOTE_KEY,
-        *(f"best.{name}" for name in _VALUES),
-        F.lit(list(worst_first))[F.col("best.trust")].alias("source"),
-        F.size("closes").alias("n_sources"),
-        (F.array_min("closes") < F.array_max("closes")).alias("disputed"),
+        *(best[name].alias(name) for name in _VALUES),
+        F.coalesce(*(F.when(F.isnotnull(source), source) for source in sources)).alias("source"),
+        sum(F.isnotnull(source).cast("int") for source in sources).alias("n_sources"),
+        (F.least(*closes) < F.greatest(*closes)).alias("disputed"),
     )
 
 
