@@ -3,7 +3,7 @@
 import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import utc_hour
@@ -53,14 +53,15 @@ def quote_versions(prices: DataFrame, updates: DataFrame) -> DataFrame:
     from its arrival until one that outranks it arrives. One that is outranked on arrival never holds,
     and a withdrawal ends a version without being one.
     """
-    arrivals = materialize(latest_per_key(updates, [*QUOTE_KEY, "received_at"], MESSAGE_ORDER))
-    rank = F.struct(*MESSAGE_ORDER)
-    ranked = _with_extreme(arrivals, "best_before", rank, earlier=True)
-    standing = materialize(ranked.where(F.col("best_before").isNull() | (rank > F.col("best_before"))))
-    ended = _with_extreme(standing, "known_to", F.col("received_at"), earlier=False)
-    sent = ended.where(~is_withdrawal()).withColumnRenamed("received_at", "known_from")
-
-    first_arrivals = materialize(arrivals.groupBy(*QUOTE_KEY).agg(F.min("received_at").alias("known_to")))
+    messages = updates.dropna(subset=QUOTE_KEY)
+    hours = materialize(_sending_hours(messages))
+    arrivals = latest_per_key(messages, [*QUOTE_KEY, "received_at"], MESSAGE_ORDER)
+    ended = _with_extreme(arrivals, "known_to", hours).withColumnRenamed("received_at", "known_from")
+    start, end = F.col("known_from"), F.col("known_to")
+    sent = ended.where(start.isNotNull() & (end.isNull() | (end > start)) & ~is_withdrawal())
+
+    last_hours = hours.where(F.col("carried").isNull())
+    first_arrivals = last_hours.select(*QUOTE_KEY, F.col("first_arrival").alias("known_to"))
     stored = join_sparse(prices.dropna(subset=QUOTE_KEY), first_arrivals, QUOTE_KEY)
     versions = sent.unionByName(stored, allowMissingColumns=True)
     return versions.select(*QUOTE_KEY, *_VALUES, "update_id", "known_from", "known_to")
@@ -73,18 +74,41 @@ def known_at(versions: DataFrame, instant: datetime.datetime) -> DataFrame:
     return versions.where(begun & unended).select("ticker", *_VALUES, "date")
 
 
-def _with_extreme(messages: DataFrame, name: str, value: Column, earlier: bool) -> DataFrame:
-    """Add the highest ``value`` among the ``earlier`` arrivals for the same quote, or the lowest among the later.
+def _sending_hours(messages: DataFrame) -> DataFrame:
+    """One row for each quote and ``hour`` in which a message about it was sent.
 
-    A window sees one hour of a quote's messages, or one row per hour, so a busy quote spans tasks.
+    ``carried`` is the earliest arrival among the messages of later hours, so null in just the quote's last
+    hour. ``first_arrival`` is the earliest among all its messages.
     """
-    combine, pick, direction = (F.max, F.greatest, F.asc) if earlier else (F.min, F.least, F.desc)
+    hours = messages.groupBy(*QUOTE_KEY, _sending_hour().alias("hour")).agg(
+        F.min(_or_earliest("received_at")).alias("carried"), F.min("received_at").alias("first_arrival")
+    )
+    latest_first = Window.partitionBy(*QUOTE_KEY).orderBy(F.desc("hour"))
+    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
+    every = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return hours.withColumns(
+        {"carried": F.min("carried").over(later), "first_arrival": F.min("first_arrival").over(every)}
+    )
+
+
+def _with_extreme(messages: DataFrame, name: str, hours: DataFrame) -> DataFrame:
+    """Add the earliest arrival among the messages that outrank each one, or are earlier deliveries of it.
+
+    A window sees one hour of a quote's messages, and later ones come from the :func:`_sending_hours`, so a
+    busy quote spans tasks. The join follows the window in order to reuse its sort.
+    """
+    key = [*QUOTE_KEY, "hour"]
+    best_first = Window.partitionBy(*key).orderBy(*map(F.desc, MESSAGE_ORDER), "received_at")
+    within_hour = F.min(_or_earliest("received_at")).over(best_first.rowsBetween(Window.unboundedPreceding, -1))
+    hourly = messages.withColumn("hour", _sending_hour()).withColumn(name, within_hour)
+    carried = hours.select(*key, "carried").where(F.col("carried").isNotNull())
+    return hourly.join(carried, key, "left").select(*messages.columns, F.least(name, "carried").alias(name))
+
+
+def _sending_hour() -> Column:
+    return utc_hour(_or_earliest("sent_at"))
 
-    def before(order: str, *by: str) -> WindowSpec:
-        return Window.partitionBy(*QUOTE_KEY, *by).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, -1)
 
-    hourly = messages.withColumn("hour", utc_hour(F.col("received_at")))
-    hours = hourly.groupBy(*QUOTE_KEY, "hour").agg(combine(value).alias("carried"))
-    carried = hours.withColumn("carried", combine(F.col("carried")).over(before("hour")))
-    extreme = pick("carried", combine(value).over(before("received_at", "hour")))
-    return hourly.join(carried, [*QUOTE_KEY, "hour"]).select(*messages.columns, extreme.alias(name))
+def _or_earliest(instant: str) -> Column:
+    """A missing instant sorts before every other, but minima and joins would pass over it."""
+    return F.coalesce(instant, F.lit("0001-01-01 00:00:00Z").cast("timestamp"))

@@ -1,10 +1,16 @@
 """The consolidated history and the audit trail: what they read and shuffle, and what they make of odd rows."""
 
 import math
+import random
 
-from quotemill.operators.revisions import consolidated_history
+import pytest
+from pyspark.sql import functions as F
+
+from quotemill.operators import revisions
+from quotemill.operators.revisions import consolidated_history, quote_versions
+from quotemill.sources.scratch import materialize
 from tests.compare import assert_rows, plan_of
-from tests.markets import day, frame, quote, update
+from tests.markets import FEED_START, day, frame, quote, update
 
 MON, TUE, WED, THU = "2019-01-14", "2019-01-15", "2019-01-16", "2019-01-17"
 
@@ -46,3 +52,62 @@ def test_consolidation_breaks_ties_and_passes_over_unusable_rows(spark):
     ]
     assert_rows(history.select("date", "open", "close", "volume", "source", "n_sources", "disputed"), expected)
     assert_rows(consolidated(spark, [], [], []), [])
+
+
+def spans(spark, prices, updates):
+    """Each version's ticker and message, and the minutes of the feed between which it was known."""
+    versions = quote_versions(frame(spark, "prices", prices), frame(spark, "price_updates", updates))
+    minutes = [F.timestamp_diff("minute", F.lit(FEED_START), name) for name in ("known_from", "known_to")]
+    return versions.select("ticker", "update_id", *minutes)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_messages_are_ranked_in_one_pass_and_only_a_summary_is_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(revisions, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
+    plan = plan_of(spans(spark, [quote("A", MON, 1.0)], [update(1, 0, "A", MON, 2.0)]))
+    (summary,) = stored
+    assert "close" not in summary
+    assert plan.count("Window [") == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_versions_follow_a_feed_replayed_in_order_of_arrival(spark, settings, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    pick = random.Random(7).choice
+    messages = [
+        (pick("ABCDEFGH"), number, pick(range(0, 600, 20)), pick([0, 0, 20, 40, 200]), pick([1.0, 1.0, 1.0, None]))
+        for number in range(200)
+    ]
+    expected = []
+    for ticker in "ABCDEFGH":
+        own = [(sent + delay, sent, number, close) for name, number, sent, delay, close in messages if name == ticker]
+        best, version = (-1, -1), (ticker, None, None)
+        for received, sent, number, close in sorted(own, key=lambda row: (row[0], -row[1], -row[2])):
+            if (sent, number) > best:
+                expected += [(*version, received)] if version else []
+                best, version = (sent, number), (ticker, number, received) if close else None
+        expected += [(*version, None)] if version else []
+    updates = [update(number, sent, ticker, MON, close, delay) for ticker, number, sent, delay, close in messages]
+    assert_rows(spans(spark, [quote(ticker, MON, 1.0) for ticker in "ABCDEFGH"], updates + updates[::3]), expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_versions_of_repeated_and_incomplete_rows(spark, settings, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    # All of these messages are made up, the incomplete ones on purpose.
+    redelivered = [update(1, 0, "A", MON, 1.0, delay) for delay in (5, 5, 500)]
+    unsent = [{**update(2, 10, "B", MON, 1.0), "sent_at": None}, update(3, 90, "B", MON, 1.0)]
+    unreceived = [update(4, 0, "C", MON, 1.0), update(5, 70, "C", MON, 1.0), update(7, 200, "C", MON, 1.0)]
+    unreceived += [{**update(6, 80, ticker, MON, 1.0), "received_at": None} for ticker in "CD"]
+    unnumbered = [update(None, 0, "E", MON, 1.0), {**update(8, 0, "E", MON, 1.0, delay=3), "op": None}]
+    keyless = [update(9, 0, None, MON, 1.0), update(10, 0, "A", None, 1.0)]
+    prices = [quote(ticker, MON, None) for ticker in ("A", "A", "C", "D", "F", None)] + [quote("A", None, 1.0)]
+    expected = [
+        *[("A", None, None, 5), ("A", None, None, 5), ("A", 1, 5, None)],
+        *[("B", 2, 10, 90), ("B", 3, 90, None)],
+        *[("C", None, None, 0), ("C", 7, 200, None), ("D", None, None, None)],
+        *[("E", None, 0, 3), ("E", 8, 3, None), ("F", None, None, None)],
+    ]
+    assert_rows(spans(spark, prices, redelivered + unsent + unreceived + unnumbered + keyless), expected)
+    assert_rows(spans(spark, [], []), [])
