@@ -9,14 +9,15 @@ _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 4
 
 
-def might_match(keys: DataFrame, *values: Column | str) -> Column:
+def might_match(keys: DataFrame, *values: Column | str, n_keys: int | None = None) -> Column:
     """A Bloom filter: true wherever ``values`` equal a row of ``keys``, and for about 1 in 200 others.
 
     ``values`` default to the columns named like those of ``keys``, and must have their types. The
     filter never exceeds ``MAX_WORDS`` longs, or 8 MB. Past four million keys it lets more other rows
-    through, which costs time but cannot change a result. ``keys`` is read twice.
+    through, which costs time but cannot change a result. ``keys`` is read twice, or once if their
+    number is passed as ``n_keys``.
     """
-    n_words = min(keys.count() // _KEYS_PER_WORD + 1, MAX_WORDS)
+    n_words = min((keys.count() if n_keys is None else n_keys) // _KEYS_PER_WORD + 1, MAX_WORDS)
     blank = keys.sparkSession.range(n_words, numPartitions=1).toDF("word").withColumn("bits", F.lit(0).cast("long"))
     words = blank.union(keys.select(*_place(keys.columns, n_words))).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     table = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
@@ -24,6 +25,11 @@ def might_match(keys: DataFrame, *values: Column | str) -> Column:
     return F.get(table, word.cast("int")).bitwiseAND(bits) == bits
 
 
+def has_room_for(n_keys: int) -> bool:
+    """Whether a filter of so many keys still lets only about 1 in 200 other rows through."""
+    return n_keys <= MAX_WORDS * _KEYS_PER_WORD
+
+
 def _place(key: list[Column | str], n_words: int) -> tuple[Column, Column]:
     """The word of the filter that a key falls in, and the bits that it sets there."""
     code, bits = F.xxhash64(*key), F.lit(0).cast("long")

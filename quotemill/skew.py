@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.bloom import might_match
+from quotemill.bloom import has_room_for, might_match
 from quotemill.session import broadcast_limit, shuffle_partitions
+from quotemill.sources.scratch import checkpoint
 
 HOT_KEY_SHARE = 0.001
 ROWS_PER_TASK = 1_000_000
@@ -32,11 +33,17 @@ def join_lookup(
 
 
 def join_sparse(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A left :func:`join_lookup` in which few ``rows`` match. The others are never shuffled."""
-    if fits_broadcast(lookup):
+    """A left :func:`join_lookup` in which few ``rows`` match. The others are never shuffled.
+
+    The salted join reads its rows twice, so the few that may match are set aside for it in one scan. An
+    overfull Bloom filter passes too many to be worth storing; then ``rows`` is scanned again instead.
+    """
+    n_keys, n_bytes = lookup.agg(F.count("*"), total_bytes(lookup.columns)).first()
+    if fits_broadcast(lookup, n_bytes):
         return rows.join(F.broadcast(lookup), list(on), "left")
-    concerned = might_match(lookup.select(*on))
-    joined = join_salted(rows.where(concerned), lookup, on, "left")
+    concerned = might_match(lookup.select(*on), n_keys=n_keys)
+    candidates = checkpoint(rows.where(concerned)) if has_room_for(n_keys) else rows.where(concerned)
+    joined = join_salted(candidates, lookup, on, "left")
     return joined.unionByName(rows.where(~concerned), allowMissingColumns=True)
 
 

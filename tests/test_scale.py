@@ -161,6 +161,26 @@ class TestWithoutBroadcast:
         assert "Union" in last_branch[2] and "Exchange" not in "".join(last_branch)
         assert_rows(joined, skewed.join(lookup, "key", "left"))
 
+    @pytest.mark.parametrize(("max_words", "n_scans"), [(bloom.MAX_WORDS, 2), (1, 3)], ids=["roomy", "full"])
+    def test_a_sparse_join_sets_its_rows_aside_only_while_they_are_few(
+        self, spark, skewed, monkeypatch, max_words, n_scans
+    ):
+        monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+        n_read = spark.sparkContext.accumulator(0)
+
+        def counted(batches):
+            for batch in batches:
+                n_read.add(batch.num_rows)
+                yield batch
+
+        lookup = spark.range(10).select(F.nullif("id", F.lit(7)).alias("key"), F.lit("found").alias("label"))
+        joined = skew.join_sparse(skewed.mapInArrow(counted, skewed.schema), lookup, ["key"])
+        assert_rows(joined, skewed.join(lookup, "key", "left"))
+        assert n_read.value == n_scans * skewed.count()
+
+    def test_a_sparse_join_spreads_exact_copies(self, spark, skewed):
+        assert largest_task_share(skew.join_sparse(skewed, spark.range(5).toDF("key"), ["key"])) < 0.3
+
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
     def test_a_salted_join_equals_a_plain_one(self, spark, skewed, how):
         lookup = spark.range(600).select((F.col("id") % 500).alias("key"), F.col("id").alias("label"))
