Write one file per bucket and batch in stream_ticker_stats

Symptom: stream_ticker_stats used 159 CPU seconds a GB, and less than a third of that went into reading and aggregating quotes.
Evidence: Each of 12 state partitions wrote its own tiny file into each of 8 buckets on every batch, and reading the 24,097-row result back took 266 scan tasks. The number of files grows with partitions times buckets, so with the square of the cluster.
Fix: Gather a batch's changed tickers by bucket before writing them. They are one row per ticker, so a busy ticker cannot skew that step; the stream's state and the table's layout stay as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 748 -> 387 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.34 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 836 -> 556 s, shuffle 0.20 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 2.10 -> 1.98 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 712 -> 356 s, shuffle 0.05 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.34 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotemill.bloom import might_match
+from quotemill.session import shuffle_partitions
 from quotemill.skew import join_lookup, total_bytes
 from quotemill.sources.versions import Version, VersionedFolder
 
@@ -103,6 +104,14 @@ class UpdatedTable(ABC):
         if due:
             self._write(self._merged(due), superseded=due)
 
+    def by_bucket(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with each bucket in one task, for a table with :class:`Buckets` and few rows per key.
+
+        Writing them adds one file to a bucket, where otherwise every task adds its own.
+        """
+        n_buckets = self._n_buckets()
+        return rows.repartitionById(min(n_buckets, shuffle_partitions(self._spark)), self._part(n_buckets))
+
     @abstractmethod
     def _resolve(self, rows: DataFrame) -> DataFrame:
         """Of all the stored rows of some keys, those that no other supersedes."""

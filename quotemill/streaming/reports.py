@@ -38,7 +38,7 @@ class LiveTickerStats(LiveTable):
         return figures.writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, changed: DataFrame, _batch_id: int) -> None:
-        self._result.upsert(changed)
+        self._result.upsert(self._result.by_bucket(changed))
 
 
 class LiveSectorTrends(LiveTable):

@@ -2,6 +2,7 @@
 
 import datetime
 import itertools
+import math
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,6 +72,29 @@ def test_an_old_quote_that_comes_last_still_becomes_the_first(spark, tmp_path, d
     assert_rows(LiveTickerStats(spark, tmp_path).catch_up(late), expected)
 
 
+@pytest.mark.parametrize("n_buckets", [1, 5])
+def test_a_batch_of_ticker_stats_adds_one_file_to_a_bucket(spark, tmp_path, deliver, n_buckets):
+    for close in (1.0, 2.0):
+        quotes = [quote(f"T{number}", "2016-01-04", close) for number in range(50)]
+        stats = LiveTickerStats(spark, tmp_path, n_buckets).catch_up(deliver("prices", *quotes))
+    folders = (tmp_path / "result").glob("commit=*/part=*")
+    assert [len(list(folder.glob("*.parquet"))) for folder in folders] == [1] * 2 * n_buckets
+    assert_rows(stats, [(f"T{number}", 100.0, 1.0, 2.0, 100, 2) for number in range(50)])
+
+
+def test_ticker_stats_count_repeats_and_pass_over_unusable_rows(spark, tmp_path, deliver):
+    def stats(*quotes):
+        return LiveTickerStats(spark, tmp_path).catch_up(deliver("prices", *quotes))
+
+    # These quotes are made up, the broken ones on purpose.
+    broken = [quote(None, "2016-01-04", 1.0), quote("A", None, 1.0), quote("A", "2016-01-04", 1.0, None)]
+    broken += [quote("A", "2016-01-04", close) for close in (None, math.nan, math.inf)]
+    assert_rows(stats(*broken), [])
+    expected = [("", None, 0.0, 0.0, 100, 1), ("A", 10.0, 100.0, 110.0, 100, 4)]
+    assert_rows(stats(*trend("A", 10) * 2, quote("", "2016-01-04", 0.0), *broken), expected)
+    assert_rows(stats(), expected)
+
+
 def test_a_stream_takes_its_partitions_from_the_session_and_changes_no_setting(spark, tmp_path, deliver):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(type(spark.conf), "set", lambda *_: pytest.fail("A setting was changed."))
